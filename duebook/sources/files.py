@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from duebook.errors import MissingInputError
 from duebook.operators.columns import union_by_name
-from duebook.sources import decoding, workbook
+from duebook.operators.grids import spine
+from duebook.sources import decoding, large_csv, workbook
 from duebook.sources.decoding import READABLE, UNREADABLE
 from duebook.sources.filesystem import Location
 from duebook.sources.layouts import Layout, distinct_headers, first_position
@@ -34,6 +36,11 @@ LOADED = "loaded"
 WORKBOOK_FORMATS = {"xlsx": "workbook", "xls": "workbook"}
 ALL_FORMATS = {"csv": "csv", **WORKBOOK_FORMATS}
 
+# A CSV file larger than this is decoded by several tasks. A workbook is one zip stream and can't be.
+LARGE_CSV_BYTES = 32 * 2**20
+_BLOCKS_PER_LARGE_FILE = 16
+_URI = "_metadata.file_path"
+
 # The decoders travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(workbook)
@@ -49,23 +56,37 @@ def archived_folder(archive: DataFrame, *folders: str) -> DataFrame:
     return files if is_spread else files.repartition(cores, "file_path")
 
 
-def read_drop_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -> DataFrame:
+def read_drop_folder(
+    spark: SparkSession, path: str, name: str = DROP_FOLDER, large_csv_bytes: int = LARGE_CSV_BYTES
+) -> DataFrame:
     """The files of a real folder, or a single file, as if they lay in the archive's folder ``name``.
 
-    Spark's file source passes over empty files and names that start with a dot or an underscore. They
-    are listed here all the same, so that every file is accounted for.
+    A large CSV file comes as many rows, one for each ``block``, so there is no limit to its size. Files
+    that won't be decoded come without content. That includes those which Spark's file source passes over,
+    whose names start with a dot or an underscore, so that every file is accounted for.
     """
     target = Location(spark, path)
     if not target.exists():
         raise MissingInputError(f"the folder {target} does not exist")
     folder = posixpath.dirname(target.absolute_path) if target.is_file() else target.absolute_path
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(target.pattern)
-    files = _as_files(scan, folder, name)
 
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = listed.select(_archive_path("uri", folder, name)).join(files.select("file_path"), "file_path", "left_anti")
-    hidden = spark.createDataFrame([(f"{name}/{entry}",) for entry in target.names("[._]*")], "file_path string")
-    return union_by_name([files, empty.withColumn("content", F.lit(b"")), hidden])
+    # Conditions on _metadata are applied to the listing, before any file is opened.
+    file_path = _archive_path(_URI, folder, name)
+    is_large = _is_visible_csv(file_path) & (F.col("_metadata.file_size") > large_csv_bytes)
+    is_wanted = _is_visible(file_path) & _extension(file_path).isin(*ALL_FORMATS)
+    listed = spine(spark, "uri", F.split(F.lit("\n".join(scan.inputFiles()) or None).cast("string"), "\n"))
+    empty = listed.select(_archive_path("uri", folder, name)).join(scan.select(file_path), "file_path", "left_anti")
+    hidden = F.lit([f"{name}/{entry}" for entry in target.names("[._]*")]).cast("array<string>")
+    parts = [
+        _as_files(scan.where(is_wanted & ~is_large), folder, name),
+        _as_files(scan.where(~is_wanted), folder, name).drop("content"),
+        empty.withColumn("content", F.lit(b"")),
+        spine(spark, "file_path", hidden),
+    ]
+    if large := [Location(spark, unquote(uri)).pattern for (uri,) in scan.where(is_large).select(_URI).collect()]:
+        parts.append(large_csv.blocks_of_files(spark, large, file_path, large_csv_bytes // _BLOCKS_PER_LARGE_FILE))
+    return union_by_name(parts)
 
 
 def watch_drop_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -> DataFrame:
@@ -80,7 +101,7 @@ def watch_drop_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -
 
 def _as_files(scan: DataFrame, folder: str, name: str) -> DataFrame:
     modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return scan.select(_archive_path("_metadata.file_path", folder, name), modified_at, "content")
+    return scan.select(_archive_path(_URI, folder, name), modified_at, "content")
 
 
 def _archive_path(uri: str, folder: str, name: str) -> Column:
@@ -96,9 +117,14 @@ class Delivery:
     Use it in a ``with`` block when several results are taken from it, so that files are decoded once.
     """
 
-    def __init__(self, files: DataFrame, formats: Mapping[str, str] = ALL_FORMATS):
-        schema = from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True)
-        self._chunks = _screened(files, formats).mapInArrow(decoding.decode_files, schema)
+    def __init__(
+        self, files: DataFrame, formats: Mapping[str, str] = ALL_FORMATS, large_csv_bytes: int = LARGE_CSV_BYTES
+    ):
+        whole, blocks = _whole_files_and_blocks(files, "csv" in formats, large_csv_bytes)
+        self._chunks = _decode(whole, formats)
+        if blocks:
+            pieced = large_csv.decode_blocks(union_by_name(blocks), lambda pieces: _decode(pieces, formats))
+            self._chunks = self._chunks.unionByName(pieced)
 
     def __enter__(self) -> Delivery:
         self._chunks.persist()
@@ -174,17 +200,48 @@ def load_status(layout: Layout) -> Column:
     return F.when(status != READABLE, status).when(layout.has_key(F.col("header")), LOADED).otherwise(NO_KEY)
 
 
+def _whole_files_and_blocks(files: DataFrame, reads_csv: bool, large_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Set apart the CSV files that come in blocks already or are large enough to be cut up."""
+    blocks = []
+    if "block" in files.columns:
+        blocks.append(files.where(F.col("block").isNotNull()))
+        files = files.where(F.col("block").isNull())
+    if not reads_csv:
+        return union_by_name([files, *(rows.select("file_path", "modified_at").distinct() for rows in blocks)]), []
+    is_large = _is_visible_csv(F.col("file_path")) & (F.zeroifnull(F.length("content")) > large_bytes)
+    if not files.isStreaming and files.where(is_large).count():
+        blocks.append(large_csv.blocks_of_cells(files.where(is_large), large_bytes // _BLOCKS_PER_LARGE_FILE))
+        files = files.where(~is_large)
+    return files, blocks
+
+
+def _decode(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:
+    schema = from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True)
+    return _screened(files, formats).mapInArrow(decoding.decode_files, schema)
+
+
+def _is_visible(path: Column) -> Column:
+    return path.rlike(r"^[^/]+/[^/.][^/]*\z")
+
+
+def _extension(path: Column) -> Column:
+    return F.lower(F.regexp_extract(path, r"\.([^./]*)\z", 1))
+
+
+def _is_visible_csv(path: Column) -> Column:
+    return _is_visible(path) & (_extension(path) == "csv")
+
+
 def _screened(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:
     """Settle what a file's name alone decides, so that only files worth decoding send their bytes."""
     path = F.col("file_path")
-    extension = F.lower(F.regexp_extract(path, r"\.([^./]*)\z", 1))
-    file_format = F.coalesce(*(F.when(extension == known, kind) for known, kind in formats.items()))
+    file_format = F.coalesce(*(F.when(_extension(path) == known, kind) for known, kind in formats.items()))
 
     def verdict(status: str, reason: str) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason"))
 
     refusal = (
-        F.when(~path.rlike(r"^[^/]+/[^/.][^/]*\z"), verdict(IGNORED, "hidden or in a subfolder"))
+        F.when(~_is_visible(path), verdict(IGNORED, "hidden or in a subfolder"))
         .when(file_format.isNull(), verdict(UNSUPPORTED, f"the extension is not one of {', '.join(formats)}"))
         .when(F.col("content").isNull(), verdict(UNREADABLE, "Spark does not open names that start with _"))
     )

@@ -1,0 +1,136 @@
+"""Reading one large CSV file with many tasks, although its quoted cells may hold line breaks.
+
+The file is cut into blocks of whole lines. Each block says on its own whether it ends inside a quoted
+cell, for either way that it might begin; chaining those answers finds the blocks that begin with a new
+record. The file is regrouped into pieces at those blocks, and each piece gets a copy of the header and is
+decoded like a small file. The result is the same as that of decoding the file whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from duebook.sources.decoding import UNREADABLE
+from duebook.sources.scratch import stage
+
+# Blocks are handled as Latin-1 text, in which every byte is one character and none is invalid.
+_BYTES = "ISO-8859-1"
+_BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
+# A quote opens a quoted cell only at the start of a cell; anywhere else it is an ordinary character.
+_QUOTES = r'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{_QUOTES})*+\z'
+_FIRST_RECORD = rf'\A(?:[^"\r\n]++|{_QUOTES})*+'
+
+_TYPICAL_LINE_BYTES = 256
+
+
+def blocks_of_cells(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Cut files that are held in a ``content`` cell into one row per ``block``."""
+    block = F.lit(rf"(?s).{{1,{block_bytes}}}+[^\n]*+\n?")
+    blocks = F.posexplode(F.regexp_extract_all(F.decode("content", _BYTES), block, 0)).alias("number", "text")
+    return files.select("file_path", "modified_at", blocks).select(
+        "file_path",
+        "modified_at",
+        F.array(F.col("number").cast("long")).alias("block"),
+        F.encode("text", _BYTES).alias("content"),
+    )
+
+
+def blocks_of_files(spark: SparkSession, paths: Sequence[str], file_path: Column, block_bytes: int) -> DataFrame:
+    """Read stored files of any size as one row per ``block``, with a task for each of their splits."""
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        file_path,
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat("value", F.lit("\n")).alias("text"),
+    )
+    block = F.array("split", F.expr(f"line div {max(block_bytes // _TYPICAL_LINE_BYTES, 1)}"))
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+    return lines.groupBy("file_path", "modified_at", block.alias("block")).agg(
+        F.array_join(in_order, "").cast("binary").alias("content")
+    )
+
+
+def decode_blocks(blocks: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The chunks of files that come as blocks, given the function that decodes whole files."""
+    pieces = _pieces(stage(blocks)).withColumn("file_path", F.concat_ws(":", "piece", "file_path"))
+    tag = F.split("file_path", ":", 2)
+    return _as_whole_files(stage(decode(pieces).withColumns({"piece": tag[0].cast("long"), "file_path": tag[1]})))
+
+
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """Regroup blocks into pieces that hold whole records, each led by the file's header."""
+    starts = blocks.groupBy("file_path").agg(F.min("block").alias("block")).withColumn("is_first", F.lit(True))
+    raw = F.decode("content", _BYTES)
+    texts = blocks.join(starts, ["file_path", "block"], "left").withColumn(
+        "text", F.when(F.col("is_first"), F.regexp_replace(raw, _BYTE_ORDER_MARK, "")).otherwise(raw)
+    )
+    headers = texts.where("is_first").select(
+        "file_path", F.concat(F.regexp_extract("text", _FIRST_RECORD, 0), F.lit("\n")).alias("header")
+    )
+    records = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "")
+    return (
+        texts.join(_piece_numbers(texts), ["file_path", "block"])
+        .groupBy("file_path", "modified_at", "piece")
+        .agg(records.alias("records"))
+        .join(headers, "file_path")
+        .withColumn("content", F.encode(F.concat_ws("", F.when(F.col("piece") > 1, F.col("header")), "records"), _BYTES))
+    )
+
+
+def _piece_numbers(texts: DataFrame) -> DataFrame:
+    """The ``piece`` of each block, counted from 1. The windows here see two flags per block, not its text."""
+    ends = texts.select(
+        "file_path",
+        "block",
+        (~F.col("text").rlike(_ALL_QUOTES_CLOSED)).cast("int").alias("from_outside"),
+        (~F.concat(F.lit('"'), "text").rlike(_ALL_QUOTES_CLOSED)).cast("int").alias("from_inside"),
+    )
+    # A block passes on the state that it begins in, flips it, or settles it whatever it was before.
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    whole_file = Window.partitionBy("file_path")
+    so_far = whole_file.orderBy("block")
+    settled = F.last(F.when(outside == inside, outside - F.col("flips")), ignorenulls=True).over(so_far)
+    numbered = (
+        ends.withColumn("flips", F.count_if(outside > inside).over(so_far))
+        .withColumn("ends_inside", F.pmod(F.zeroifnull(settled) + F.col("flips"), F.lit(2)) == 1)
+        .withColumn("opens_piece", ~F.lag("ends_inside", default=False).over(so_far))
+        .withColumn("piece", F.count_if("opens_piece").over(so_far))
+        .withColumn("last", F.max(F.struct("block", "piece", "ends_inside")).over(whole_file))
+    )
+    # A quote that never closes would swallow the rest of the file. Its first block is enough to fail on.
+    is_swallowed = F.col("last.ends_inside") & (F.col("piece") == F.col("last.piece")) & ~F.col("opens_piece")
+    return numbered.where(~is_swallowed).select("file_path", "block", "piece")
+
+
+def _as_whole_files(chunks: DataFrame) -> DataFrame:
+    """Number the rows on from piece to piece, and let one unreadable piece make its whole file unreadable."""
+    whole_file = Window.partitionBy("file_path")
+    pieces = chunks.where(F.col("first_row_no") == 1).select(
+        "file_path",
+        "piece",
+        (F.sum("data_rows").over(whole_file.orderBy("piece")) - F.col("data_rows")).alias("rows_before"),
+        F.sum("data_rows").over(whole_file).alias("file_rows"),
+        F.min(F.concat(F.lit("in piece "), "piece", F.lit(", "), "reason")).over(whole_file).alias("failure"),
+    )
+    is_sound = F.col("failure").isNull()
+    stands_for_file = (F.col("piece") == 1) & (F.col("first_row_no") == 1)
+    is_kept = F.when(is_sound & (F.col("file_rows") > 0), F.size("rows") > 0).otherwise(stands_for_file)
+    return (
+        chunks.join(pieces, ["file_path", "piece"])
+        .where(is_kept)
+        .select(
+            "file_path",
+            "modified_at",
+            F.when(is_sound, F.col("status")).otherwise(UNREADABLE).alias("status"),
+            F.col("failure").alias("reason"),
+            F.when(is_sound, F.col("header")).alias("header"),
+            F.when(is_sound, F.col("file_rows")).alias("data_rows"),
+            F.when(is_sound, F.col("first_row_no") + F.col("rows_before")).otherwise(1).alias("first_row_no"),
+            F.when(is_sound, F.col("rows")).otherwise(F.array()).alias("rows"),
+        )
+    )

@@ -7,7 +7,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.errors import MissingInputError
+from duebook.errors import ConfigurationError, MissingInputError
 from duebook.sources.filesystem import Location
 
 Supplied = DataFrame | Callable[[], DataFrame]
@@ -23,28 +23,29 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str | PathLike | None = None, **supplied: Supplied):
         self.spark = spark
         self.folder = folder
-        self._tables = supplied
+        self._supplied = supplied
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(self._locate(name).pattern)
-        table = self._tables[name]
-        if not isinstance(table, DataFrame):
-            table = self._tables[name] = table()
-        return table
+        if name not in self._opened:
+            table = self._supplied.get(name, lambda: self.spark.read.parquet(self._locate(name).pattern))
+            self._opened[name] = table if isinstance(table, DataFrame) else table()
+        return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables or (self.folder is not None and self._place_of(name).exists())
+        return name in self._supplied or (self.folder is not None and self._place_of(name).exists())
 
     def replacing(self, **supplied: Supplied) -> Tables:
         """The same tables, with some taken from elsewhere."""
-        return Tables(self.spark, self.folder, **{**self._tables, **supplied})
+        return Tables(self.spark, self.folder, **{**self._supplied, **supplied})
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: the streaming DataFrame that was supplied, or its files as they land."""
         table = self[name]
         if table.isStreaming:
             return table
+        if name in self._supplied:
+            raise ConfigurationError(f"the table {name} was supplied as a fixed table and can't be watched")
         location = self._locate(name)
         watched = location.pattern
         if location.is_file():
