@@ -35,8 +35,10 @@ def month_end_forecast(spark: SparkSession, source: Source, *, as_of: date = DEF
     counts = union_by_name([payments.select(day, F.lit(True).alias("paid")), calendar]).groupBy(day)
     days = stage(counts.agg(F.count("paid").alias("actual_payments"))).withColumn("features", _calendar_effects(as_of))
 
+    # Days before the feed's first payment are not days without payments.
+    (feed_start,) = days.where(F.col("actual_payments") > 0).agg(F.least(F.min(day), F.lit(as_of))).first()
     regression = GeneralizedLinearRegression(family="poisson", labelCol="actual_payments", regParam=1e-4, tol=1e-4)
-    model = regression.fit(days.where(day <= F.lit(as_of)))
+    model = regression.fit(days.where(day.between(feed_start, as_of)))
     return model.transform(days.where(day > F.lit(as_of))).select(
         day.alias("payment_day"), F.round("prediction", 3).alias("forecast_payments"), "actual_payments"
     )

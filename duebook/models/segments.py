@@ -48,12 +48,12 @@ def customer_segments(
     uses_app = (F.col("app_login") == "Yes").cast("int").alias("uses_app")
     customers = stage(master.select(KEY, uses_app, *COUNTS).fillna(0))
 
-    if customers.isEmpty():
-        assigned = customers.withColumn("segment", F.lit(0))
+    point = _standardised_point(customers)
+    points = stage(customers.groupBy(*MEASURES).count().select(point.alias("point"), "count"))
+    if (possible := min(segments, points.count())) > 1:
+        assigned = _best_clustering(points, possible).transform(customers.withColumn("point", point))
     else:
-        point = _standardised_point(customers)
-        points = stage(customers.groupBy(*MEASURES).count().select(point.alias("point"), "count"))
-        assigned = _best_clustering(points, segments).transform(customers.withColumn("point", point))
+        assigned = customers.withColumn("segment", F.lit(0))
 
     profiles = assigned.groupBy("segment").agg(
         F.count("*").alias("customers"), *(F.avg(name).alias(f"mean_{name}") for name in MEASURES)
@@ -73,7 +73,8 @@ def _standardised_point(customers: DataFrame) -> Column:
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         columns = {"featuresCol": "point", "weightCol": "count", "predictionCol": "segment"}
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, **columns).fit(points)
+        # One seeding step per segment finds enough distinct centres even among very few points.
+        return KMeans(k=segments, seed=seed, initSteps=segments, maxIter=50, tol=0.01, **columns).fit(points)
 
     models = run_together(points.sparkSession, fit, range(RESTARTS))
     return min(models, key=lambda model: round(model.summary.trainingCost, 6))

@@ -14,6 +14,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The named statement, complete with all that it uses."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

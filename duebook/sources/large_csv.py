@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import broadcast_if_small
 from duebook.sources.decoding import UNREADABLE
 from duebook.sources.scratch import stage
 
@@ -69,17 +70,16 @@ def _pieces(blocks: DataFrame) -> DataFrame:
     texts = blocks.join(starts, ["file_path", "block"], "left").withColumn(
         "text", F.when(F.col("is_first"), F.regexp_replace(raw, _BYTE_ORDER_MARK, "")).otherwise(raw)
     )
-    headers = texts.where("is_first").select(
-        "file_path", F.concat(F.regexp_extract("text", _FIRST_RECORD, 0), F.lit("\n")).alias("header")
-    )
-    records = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "")
-    return (
-        texts.join(_piece_numbers(texts), ["file_path", "block"])
+    in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
+    pieces = (
+        texts.join(stage(_piece_numbers(texts)), ["file_path", "block"])
         .groupBy("file_path", "modified_at", "piece")
-        .agg(records.alias("records"))
-        .join(headers, "file_path")
-        .withColumn("content", F.encode(F.concat_ws("", F.when(F.col("piece") > 1, F.col("header")), "records"), _BYTES))
+        .agg(F.array_join(in_order, "").alias("records"))
     )
+    is_first = F.col("piece") == 1
+    headers = pieces.where(is_first).select("file_path", F.regexp_extract("records", _FIRST_RECORD, 0).alias("header"))
+    content = F.concat_ws("\n", F.when(~is_first, F.col("header")), "records")
+    return pieces.join(broadcast_if_small(stage(headers)), "file_path").withColumn("content", F.encode(content, _BYTES))
 
 
 def _piece_numbers(texts: DataFrame) -> DataFrame:
