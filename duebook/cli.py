@@ -17,11 +17,10 @@ from pyspark.sql import SparkSession
 from duebook.catalog import all_jobs, options_of, purpose_of
 from duebook.errors import ConfigurationError, JobError
 from duebook.features.tickets import TICKETS_SINCE
-from duebook.operators.columns import union_by_name
 from duebook.plans.daily_run import JOBS, DailyRun, Folder
 from duebook.session import build_session
 from duebook.sources.databases import MySQL, Redshift, operational_tables, warehouse_tables
-from duebook.sources.files import ALLOCATION_FOLDER, DROP_FOLDER, read_drop_folder, watch_drop_folder
+from duebook.sources.folders import ALLOCATION_FOLDER, DROP_FOLDER, read_drop_folder
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Tables
 
@@ -46,13 +45,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run_daily(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    folders = _folders(spark, options)
     run = DailyRun(
         _tables(spark, options),
         OutputFolder(spark, options.output),
         options.as_of,
-        allocation_folder=folders.get(ALLOCATION_FOLDER),
-        drop_folder=folders.get(DROP_FOLDER),
+        allocation_folder=_folder(spark, options.allocation, ALLOCATION_FOLDER),
+        drop_folder=_folder(spark, options.drops, DROP_FOLDER),
         tickets_since=options.tickets_since,
         call_date_mode=options.call_date_mode,
     )
@@ -68,13 +66,14 @@ def _run_job(options: argparse.Namespace) -> None:
         raise ConfigurationError(f"{options.name} needs --as-of")
 
     spark = build_session(options.master)
-    tables = _tables(spark, options)
-    if options.drops and "every" in accepted:
-        tables = tables.replacing(drop_files=watch_drop_folder(spark, options.drops))
-    elif folders := _folders(spark, options):
-        tables = tables.replacing(drop_files=lambda: union_by_name(read() for read in folders.values()))
-    offered = {"as_of": options.as_of, "output_dir": options.output, "every": options.every}
-    result = job(spark, tables, **{name: value for name, value in offered.items() if name in accepted})
+    offered = {
+        "as_of": options.as_of,
+        "allocation_dir": options.allocation,
+        "drop_dir": options.drops,
+        "output_dir": options.output,
+        "every": options.every,
+    }
+    result = job(spark, _tables(spark, options), **{name: offered[name] for name in accepted if name in offered})
     OutputFolder(spark, f"{options.output}/results").write_table(options.name, result)
 
 
@@ -92,9 +91,8 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return Tables(spark, options.tables, **supplied)
 
 
-def _folders(spark: SparkSession, options: argparse.Namespace) -> dict[str, Folder]:
-    paths = {ALLOCATION_FOLDER: options.allocation, DROP_FOLDER: options.drops}
-    return {name: partial(read_drop_folder, spark, path, name) for name, path in paths.items() if path}
+def _folder(spark: SparkSession, path: str | None, name: str) -> Folder | None:
+    return partial(read_drop_folder, spark, path, name) if path else None
 
 
 class _Parser(argparse.ArgumentParser):

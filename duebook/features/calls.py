@@ -18,6 +18,7 @@ from duebook.operators.columns import drop_null_keys, with_optional_columns
 from duebook.operators.joins import align_to_roster
 from duebook.period import days_of_month
 from duebook.sources.feeds import CALL_TIMES, typed_calls
+from duebook.sources.scratch import stage
 
 DateMode = Literal["column", "row"]
 # The days that get a column, for each of the measures "AI" and "CI".
@@ -55,9 +56,9 @@ def attempts_and_connects() -> list[Column]:
     return [F.count("*").alias("attempts"), F.count_if("answered").alias("connects")]
 
 
-def observed_days(counted: DataFrame, has_disposition: bool) -> DayColumns:
+def observed_days(daily: DataFrame, has_disposition: bool) -> DayColumns:
     """The days with any attempt and the days with any connect, on or off the roster: 31 rows at most."""
-    days = sorted(counted.groupBy("day").agg(F.bool_or("answered")).collect())
+    days = sorted(daily.groupBy("day").agg(F.bool_or(F.col("connects") > 0)).collect())
     return {
         "AI": [day for day, _ in days],
         "CI": [day for day, answered in days if answered or not has_disposition],
@@ -93,13 +94,14 @@ def ivr_features(
 ) -> DataFrame:
     """The month's calls as day columns and totals; all null for a customer without a counted call.
 
-    Only observed days get a column, which takes one narrow pass over the feed to find out. Pass ``days``
-    to fix the columns instead. A feed without dispositions has 0 connects on all its days.
+    Only observed days get a column. To find them without reading the feed twice, the daily counts are
+    staged; pass ``days`` to fix the columns instead. A feed without dispositions has 0 connects.
     """
     has_disposition = "disposition" in calls.columns
-    counted = counted_calls(calls, as_of, date_mode)
-    days = observed_days(counted, has_disposition) if days is None else days
-    daily = counted.groupBy(KEY, "day").agg(*attempts_and_connects())
+    daily = counted_calls(calls, as_of, date_mode).groupBy(KEY, "day").agg(*attempts_and_connects())
+    if days is None:
+        daily = stage(daily)
+        days = observed_days(daily, has_disposition)
     return align_to_roster(pivot_daily(daily, days, has_disposition), roster)
 
 

@@ -12,7 +12,7 @@ from duebook.functions.dates import after_date
 from duebook.functions.keys import KEY
 from duebook.functions.labels import flag_label
 from duebook.operators.columns import require_input
-from duebook.operators.joins import align_to_roster
+from duebook.operators.joins import align_to_roster, only_customers
 from duebook.period import month_start
 from duebook.sources.feeds import dated_events
 
@@ -25,7 +25,7 @@ def month_logins(logins: DataFrame, as_of: date) -> DataFrame:
 def in_collections(summary: DataFrame, collection_view: DataFrame) -> DataFrame:
     """Keep the customers now in collections. Apply it to a summary, not to the raw feed."""
     require_input(collection_view, "the collection view")
-    return summary.join(distinct_keys(collection_view), KEY, "left_semi")
+    return only_customers(summary, distinct_keys(collection_view))
 
 
 def latest_logins(logins: DataFrame, as_of: date) -> DataFrame:

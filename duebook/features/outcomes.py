@@ -22,6 +22,7 @@ UNREACHED_OUTCOMES = (
     "Dialer Not Connected Calls", "Language Barrier", "Not Right Party", "Phone Not Picked", "Call Drop",
     "Home Address", "Mode of Tracing", "Reference 1", "Reference 2", "Not Contactable",
 )
+PAYMENT_OUTCOMES = CONTACTABLE_OUTCOMES[:3]
 PAID, REFUSED, STOP_CALLING = "Paid", "RTP", "Stop Calling"
 
 _MOST_LADDER_STEPS = 1_000

@@ -23,12 +23,13 @@ def normalize_key(raw: Column, numeric: bool = True) -> Column:
     if numeric:
         cleaned = F.regexp_replace(cleaned, _DRESSED_NUMBER, "$1")
     # Nearly all ids are clean already, and one match is several times cheaper than two rewrites.
-    return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(F.nullif(cleaned, F.lit("")))
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(r"(?U)\S"), cleaned)
 
 
 def phone_digits(number: Column) -> Column:
     """The digits of a phone number, or null if it has none."""
-    return F.when(number.rlike("[0-9]"), F.regexp_replace(number, "[^0-9]+", ""))
+    digits = F.regexp_replace(number, "[^0-9]+", "")
+    return F.when(number.rlike(_PLAIN_NUMBER), number).when(number.rlike("[0-9]"), digits)
 
 
 def row_fingerprint(*columns: Column) -> Column:

@@ -43,7 +43,8 @@ def payment_anomaly_scores(spark: SparkSession, source: Source, *, as_of: date =
     own_modes = lines.where(is_example).groupBy(KEY, "mode").agg(F.count("*").alias("own_uses"))
     all_modes = lines.where(is_example).groupBy("mode").agg(F.count("*").alias("all_uses"))
     month = salted_join(paced.where(is_new), profiles, [KEY], "left", hot)
-    month = salted_join(month, own_modes, [KEY, "mode"], "left", hot).join(broadcast_if_small(all_modes), "mode", "left")
+    month = salted_join(month, own_modes, [KEY, "mode"], "left", hot)
+    month = month.join(broadcast_if_small(all_modes), "mode", "left")
 
     surprises = {
         "size": _surprise("size", everyone["size"]),

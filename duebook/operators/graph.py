@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.columns import union_by_name
 from duebook.operators.skew import with_group_aggregates
 from duebook.sources.scratch import scratch_folder, stage
 
@@ -39,22 +40,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each other ``node`` that a chain joins to a source, with the fewest ``hops`` and the least such ``source``.
+    """Each ``node`` that a chain joins to a source, with the fewest ``hops`` and the least such ``source``.
 
-    This is a breadth-first search from all sources at once. Each pass drops the links of the nodes that
-    it starts from, so the table shrinks as the search goes on.
+    This is a breadth-first search from all sources at once, which are 0 hops from themselves. Each pass
+    drops the links of the nodes that it starts from, so the table shrinks as the search goes on.
     """
+
+    def take_best_offers(offers: DataFrame) -> DataFrame:
+        return with_group_aggregates(offers, "node", "hub", F.min("offer").alias("source")).drop("offer")
+
     folder = scratch_folder(links.sparkSession)
     is_reached = F.col("source").isNotNull()
-    state = stage(links.select("node", "hub").join(sources.withColumn("source", F.col("node")), "node", "left"))
-    for hops in count(1):
-        offers = with_group_aggregates(state, "hub", "node", F.min("source").alias("offer"))
-        waiting = offers.where(~is_reached).drop("source")
-        reached = with_group_aggregates(waiting, "node", "hub", F.min("offer").alias("source")).drop("offer")
-        state = stage(reached, folder / f"hops={hops}")
+    offers = union_by_name([links.select("node", "hub"), sources.withColumn("offer", F.col("node"))])
+    for hops in count():
+        state = stage(take_best_offers(offers), folder / f"hops={hops}")
         if not state.where(is_reached).count():
             levels = links.sparkSession.read.schema(state.schema).parquet(folder.pattern)
             return levels.where(is_reached).select("node", "hops", "source").distinct()
+        through_hubs = with_group_aggregates(state, "hub", "node", F.min("source").alias("offer"))
+        offers = through_hubs.where(~is_reached).drop("source")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

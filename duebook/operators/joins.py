@@ -24,6 +24,20 @@ def restrict_to_members(rows: DataFrame, members: DataFrame, key: str = KEY) ->
     return salted_join(rows, members.select(key).distinct(), [key], "left_semi").select(rows.columns)
 
 
+def only_customers(summary: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows of an aggregate that belong to ``customers``, a table of distinct ids.
+
+    This is not a semi join on purpose. Spark may move one below the aggregate, where it would meet the
+    raw feed and its hot keys.
+    """
+    return summary.join(customers.select(KEY), KEY)
+
+
+def with_roster_flag(summary: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``on_roster`` to an aggregate; it is false for a null id."""
+    return summary.join(roster.withColumn("on_roster", F.lit(True)), KEY, "left").fillna({"on_roster": False})
+
+
 def align_to_roster(features: DataFrame, roster: DataFrame | None) -> DataFrame:
     """Exactly the roster's customers, with nulls for those without features. No roster, no change."""
     return features if roster is None else roster.select(KEY).join(features, KEY, "left")

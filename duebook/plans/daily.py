@@ -3,6 +3,9 @@
 Each call writes its tables to ``output_dir``, or to a scratch folder if there is none, and returns its
 last table as stored. Tables with call day columns are stored wide and returned with those columns as
 arrays, so that the result has the same schema on every day.
+
+Jobs that read files take them from the real folders ``allocation_dir`` and ``drop_dir``, or else from the
+archive table ``drop_files``.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from duebook.functions.keys import KEY
 from duebook.operators.columns import drop_null_keys, union_by_name, with_clean_key
 from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_start
 from duebook.plans.daily_run import JOB_FEEDS, JOB_TABLES, ROSTER, DailyRun
-from duebook.sources.files import ALLOCATION_FOLDER, DROP_FOLDER, archived_folder
+from duebook.sources.folders import ALLOCATION_FOLDER, DROP_FOLDER, open_folder
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, Tables, open_tables
 
@@ -45,10 +48,10 @@ def allocation_roster(spark: SparkSession, source: Source, *, output_dir: str |
 
 
 def allocation_roster_from_workbooks(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, allocation_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Build the roster from the allocation workbooks, finding each one's id column by its header."""
-    return _with_roster(_from_workbooks(_plan(spark, source, DEFAULT_AS_OF, output_dir)), "allocation")
+    return _with_roster(_from_workbooks(_plan(spark, source, DEFAULT_AS_OF, output_dir), allocation_dir), "allocation")
 
 
 def login_features(
@@ -73,10 +76,15 @@ def payment_features(
 
 
 def payment_features_from_folder(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The payment features straight from the CSV and workbook exports in the drop folder."""
-    return _with_roster(_from_drops(_plan(spark, source, as_of, output_dir)), "payments")
+    return _with_roster(_from_drops(_plan(spark, source, as_of, output_dir), drop_dir), "payments")
 
 
 def comment_features(
@@ -102,10 +110,16 @@ def ivr_features_all_attempts(
 
 
 def ivr_features_from_folder(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The call features straight from the dialer's exports in the drop folder."""
-    return with_day_arrays(_with_roster(_from_drops(_plan(spark, source, as_of, output_dir)), "ivr"), as_of)
+    run = _from_drops(_plan(spark, source, as_of, output_dir), drop_dir)
+    return with_day_arrays(_with_roster(run, "ivr"), as_of)
 
 
 def customer_master(
@@ -116,11 +130,21 @@ def customer_master(
 
 
 def daily_run(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    allocation_dir: str | None = None,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
-    """Run all seven jobs with the roster, payments and calls taken from the delivered files."""
-    run = _from_drops(_from_workbooks(_plan(spark, source, as_of, output_dir)))
-    return with_day_arrays(run.run()["master"], as_of)
+    """Run all seven jobs with the roster, payments and calls taken from the delivered files.
+
+    ``python -m duebook daily`` does the same from a shell, and turns each kind of failure into its exit status.
+    """
+    run = _from_drops(_from_workbooks(_plan(spark, source, as_of, output_dir), allocation_dir), drop_dir)
+    return with_day_arrays(run.run(resume=resume)["master"], as_of)
 
 
 def master_partial_refresh(
@@ -211,12 +235,12 @@ def _plan(spark: SparkSession, source: Source, as_of: date, output_dir: str | No
     return DailyRun(open_tables(spark, source), OutputFolder(spark, output_dir), as_of)
 
 
-def _from_workbooks(run: DailyRun) -> DailyRun:
-    return replace(run, allocation_folder=lambda: archived_folder(run.tables["drop_files"], ALLOCATION_FOLDER))
+def _from_workbooks(run: DailyRun, path: str | None) -> DailyRun:
+    return replace(run, allocation_folder=lambda: open_folder(run.tables, ALLOCATION_FOLDER, path))
 
 
-def _from_drops(run: DailyRun) -> DailyRun:
-    return replace(run, drop_folder=lambda: archived_folder(run.tables["drop_files"], DROP_FOLDER))
+def _from_drops(run: DailyRun, path: str | None) -> DailyRun:
+    return replace(run, drop_folder=lambda: open_folder(run.tables, DROP_FOLDER, path))
 
 
 def _with_roster(run: DailyRun, job: str) -> DataFrame:

@@ -26,7 +26,8 @@ from duebook.features.tickets import TICKETS_SINCE, ticket_features
 from duebook.operators.joins import attach_features
 from duebook.plans.file_loads import allocation_lines, delivered_feed
 from duebook.session import run_together
-from duebook.sources.files import WORKBOOK_FORMATS, Delivery
+from duebook.sources.files import Delivery
+from duebook.sources.folders import WORKBOOK_FORMATS
 from duebook.sources.layouts import CALLS, PAYMENTS
 from duebook.sources.outputs import OutputFolder, StoredTable
 from duebook.sources.tables import Tables

@@ -1,7 +1,7 @@
 """Loading and auditing the files that partners deliver.
 
-The jobs read the ``drop_files`` table, whose paths start with ``allocation/`` or ``drops/``. To run
-them on real folders, supply that table from :func:`duebook.sources.files.read_drop_folder`.
+``allocation_dir`` and ``drop_dir`` name real folders, which must exist. Where one is not given, its files
+are taken from the archive table ``drop_files``.
 """
 
 from __future__ import annotations
@@ -12,106 +12,70 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.errors import MissingKeyError
-from duebook.functions.aggregates import total
+from duebook.errors import MissingInputError, MissingKeyError
+from duebook.functions.aggregates import TOTAL_TYPE, money_total, total
+from duebook.functions.keys import row_fingerprint
+from duebook.operators.columns import union_by_name
 from duebook.sources.decoding import UNREADABLE
 from duebook.sources.feeds import typed_calls, typed_payments
-from duebook.sources.files import (
-    ALLOCATION_FOLDER,
-    DROP_FOLDER,
-    LOADED,
-    WORKBOOK_FORMATS,
-    Delivery,
-    archived_folder,
-    load_status,
-)
+from duebook.sources.files import LOADED, Delivery, load_status
+from duebook.sources.folders import ALLOCATION_FOLDER, DROP_FOLDER, WORKBOOK_FORMATS, open_folder
 from duebook.sources.layouts import ALLOCATION, CALLS, PAYMENT_HEADERS, PAYMENTS, Layout
 from duebook.sources.outputs import OutputFolder
-from duebook.sources.tables import Source, open_tables
+from duebook.sources.scratch import stage
+from duebook.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
 
-def report_skipped(skipped: DataFrame, kind: str, outputs: OutputFolder) -> None:
-    """Write the files that a load passed over, with their reasons, and warn if there are any."""
-    name = f"skipped_{kind}_files"
-    outputs.write_table(name, skipped.hint("rebalance"))
-    if count := outputs.rows_written[name]:
-        log.warning("skipped %d files while reading %s; see %s", count, kind, outputs.location(name))
-
-
-def delivered_feed(delivery: Delivery, layout: Layout, outputs: OutputFolder) -> DataFrame:
-    """One kind of export as a raw feed, with just the columns that some file delivered.
-
-    A folder without such files gives an empty feed with all columns.
-    """
-    columns = delivery.columns_delivered(layout) or layout.columns
-    report_skipped(delivery.skipped(layout), layout.name, outputs)
-    return delivery.rows(layout).select(*columns)
-
-
-def allocation_lines(workbooks: Delivery, outputs: OutputFolder) -> DataFrame:
-    """The id cells of all allocation workbooks. At least one workbook must have an id column."""
-    has_ids = workbooks.columns_delivered(ALLOCATION)
-    report_skipped(workbooks.skipped(ALLOCATION), ALLOCATION.name, outputs)
-    if not has_ids:
-        raise MissingKeyError("no readable allocation workbook has a column of customer ids")
-    return workbooks.rows(ALLOCATION)
-
-
-def file_statuses(drops: Delivery) -> DataFrame:
-    """Each file's fate as a payment export and as a call export, its size, and why it was passed over."""
-    return drops.files().select(
-        "file_path",
-        load_status(PAYMENTS).alias("payments_status"),
-        load_status(CALLS).alias("calls_status"),
-        "data_rows",
-        "reason",
-    )
-
-
-def unused_files(statuses: DataFrame) -> DataFrame:
-    """The files of :func:`file_statuses` that neither feed takes."""
-    unused = statuses.where((F.col("payments_status") != LOADED) & (F.col("calls_status") != LOADED))
-    reason = F.coalesce("reason", F.lit("no id column for payments or calls"))
-    return unused.select("file_path", F.col("payments_status").alias("status"), reason.alias("reason"))
-
-
-def drop_folder_manifest(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def drop_folder_manifest(
+    spark: SparkSession, source: Source, *, drop_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Account for every file in the drop folder: loaded as payments or calls, or skipped and why."""
     outputs = OutputFolder(spark, output_dir)
-    statuses = file_statuses(Delivery(_files(spark, source, DROP_FOLDER)))
+    statuses = file_statuses(_drops(spark, source, drop_dir))
     manifest = outputs.write_table("drop_folder_manifest", statuses.hint("rebalance"))
     report_skipped(unused_files(manifest), DROP_FOLDER, outputs)
     return manifest.drop("reason")
 
 
-def load_payment_files(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def load_payment_files(
+    spark: SparkSession, source: Source, *, drop_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Land all payment exports in one typed table, with the file and row that each line came from.
 
     A value that can't be read becomes null and its row stays.
     """
-    return _load(spark, source, PAYMENTS, typed_payments, output_dir)
+    return _load(_drops(spark, source, drop_dir), PAYMENTS, typed_payments, OutputFolder(spark, output_dir))
 
 
-def load_call_files(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def load_call_files(
+    spark: SparkSession, source: Source, *, drop_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Land all dialer exports in one typed table, whatever the case, order or presence of their headers."""
-    return _load(spark, source, CALLS, typed_calls, output_dir)
+    return _load(_drops(spark, source, drop_dir), CALLS, typed_calls, OutputFolder(spark, output_dir))
 
 
-def read_workbook_cells(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def read_workbook_cells(
+    spark: SparkSession,
+    source: Source,
+    *,
+    allocation_dir: str | None = None,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Convert the first sheet of every workbook into one table of non-null cells, whatever its columns."""
     outputs = OutputFolder(spark, output_dir)
-    with Delivery(_files(spark, source, ALLOCATION_FOLDER, DROP_FOLDER), WORKBOOK_FORMATS) as workbooks:
+    with Delivery(_both_folders(open_tables(spark, source), allocation_dir, drop_dir), WORKBOOK_FORMATS) as workbooks:
         cells = outputs.write_table("workbook_cells", workbooks.cells())
         unreadable = workbooks.files().where(F.col("status") == UNREADABLE)
         report_skipped(unreadable.select("file_path", "status", "reason"), "workbook", outputs)
     return cells
 
 
-def payment_header_mapping(spark: SparkSession, source: Source) -> DataFrame:
+def payment_header_mapping(spark: SparkSession, source: Source, *, drop_dir: str | None = None) -> DataFrame:
     """Show which header of each readable file feeds which payment column, so that wrong guesses are seen."""
-    files = Delivery(_files(spark, source, DROP_FOLDER)).files()
+    files = _drops(spark, source, drop_dir).files()
     claims = files.select("file_path", F.posexplode(PAYMENTS.claims(F.col("header"))).alias("index", "header"))
     usual = F.get(F.lit([header for _, header, _ in PAYMENT_HEADERS]), "index")
     return claims.where(F.col("header").isNotNull()).select(
@@ -122,9 +86,11 @@ def payment_header_mapping(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def header_drift_report(spark: SparkSession, source: Source) -> DataFrame:
+def header_drift_report(
+    spark: SparkSession, source: Source, *, allocation_dir: str | None = None, drop_dir: str | None = None
+) -> DataFrame:
     """Every header spelling in each folder: in how many files, since when, and how well it is filled."""
-    columns = Delivery(_files(spark, source, ALLOCATION_FOLDER, DROP_FOLDER)).column_fill()
+    columns = Delivery(_both_folders(open_tables(spark, source), allocation_dir, drop_dir)).column_fill()
     return columns.groupBy(F.substring_index("file_path", "/", 1).alias("folder"), "header").agg(
         F.count_if("opens_file").alias("file_count"),
         F.min("modified_at").alias("first_seen"),
@@ -134,19 +100,98 @@ def header_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, source: Source, *folders: str) -> DataFrame:
-    return archived_folder(open_tables(spark, source)["drop_files"], *folders)
+def resent_rows_by_file(spark: SparkSession, source: Source, *, drop_dir: str | None = None) -> DataFrame:
+    """For each loaded export, how many of its rows, and how much money, an earlier file already delivered.
 
+    The daily jobs count every row, so a copied or overlapping export inflates the master. Rows are equal if
+    their typed values are. Each is credited to the first file that has it, by time and then by path, and
+    what a file holds beyond its credit was resent; so files are never compared with each other.
+    """
+    with _drops(spark, source, drop_dir) as drops:
+        lines = union_by_name(
+            typed(drops.rows(layout, "modified_at")).select(
+                F.lit(layout.name).alias("feed"),
+                "file_path",
+                "modified_at",
+                row_fingerprint(*map(F.col, layout.columns)).alias("line"),
+                (F.col("amt_payment") if layout is PAYMENTS else F.lit(None)).alias("amount"),
+            )
+            for layout, typed in ((PAYMENTS, typed_payments), (CALLS, typed_calls))
+        )
+        held = stage(
+            lines.groupBy("feed", "line", "modified_at", "file_path").agg(
+                F.count("*").alias("rows"), F.sum("amount").alias("amount")
+            )
+        )
+    first = F.min(F.struct("modified_at", "file_path", "rows", "amount")).alias("first")
+    credited = held.groupBy("feed", "line").agg(first).select(
+        "feed", "first.file_path", F.col("first.rows").alias("new_rows"), F.col("first.amount").alias("new_amount")
+    )
+    return union_by_name([held, credited]).groupBy("feed", "file_path").agg(
+        total("rows").alias("data_rows"),
+        (total("rows") - total("new_rows")).alias("resent_rows"),
+        (money_total("amount") - money_total("new_amount")).cast(TOTAL_TYPE).alias("resent_amount"),
+    )
 
-def _load(
-    spark: SparkSession,
-    source: Source,
-    layout: Layout,
-    typed: Callable[[DataFrame], DataFrame],
-    output_dir: str | None,
-) -> DataFrame:
-    outputs = OutputFolder(spark, output_dir)
-    with Delivery(_files(spark, source, DROP_FOLDER)) as drops:
+
+def report_skipped(skipped: DataFrame, kind: str, outputs: OutputFolder) -> None:
+    """Write the files that a load passed over, with their reasons, and warn if there are any."""
+    name = f"skipped_{kind}_files"
+    outputs.write_table(name, skipped.hint("rebalance"))
+    if count := outputs.rows_written[name]:
+        log.warning("skipped %d files while reading %s; see %s", count, kind, outputs.location(name))
+
+
+def delivered_feed(delivery: Delivery, layout: Layout, outputs: OutputFolder) -> DataFrame:
+    """One kind of export as a raw feed, with just the columns that some file delivered.
+
+    A folder without such files gives an empty feed with all columns.
+    """
+    columns = delivery.columns_delivered(layout) or layout.columns
+    report_skipped(delivery.skipped(layout), layout.name, outputs)
+    return delivery.rows(layout).select(*columns)
+
+
+def allocation_lines(workbooks: Delivery, outputs: OutputFolder) -> DataFrame:
+    """The id cells of all allocation workbooks. At least one workbook must have an id column."""
+    has_ids = workbooks.columns_delivered(ALLOCATION)
+    report_skipped(workbooks.skipped(ALLOCATION), ALLOCATION.name, outputs)
+    if has_ids:
+        return workbooks.rows(ALLOCATION)
+    if workbooks.files().isEmpty():
+        raise MissingInputError("no allocation file was delivered")
+    raise MissingKeyError("no readable allocation workbook has a column of customer ids")
+
+
+def file_statuses(drops: Delivery) -> DataFrame:
+    """Each file's fate as a payment export and as a call export, its size, and why it was passed over."""
+    return drops.files().select(
+        "file_path",
+        load_status(PAYMENTS).alias("payments_status"),
+        load_status(CALLS).alias("calls_status"),
+        "data_rows",
+        "reason",
+    )
+
+
+def unused_files(statuses: DataFrame) -> DataFrame:
+    """The files of :func:`file_statuses` that neither feed takes."""
+    unused = statuses.where((F.col("payments_status") != LOADED) & (F.col("calls_status") != LOADED))
+    reason = F.coalesce("reason", F.lit("no id column for payments or calls"))
+    return unused.select("file_path", F.col("payments_status").alias("status"), reason.alias("reason"))
+
+
+def _drops(spark: SparkSession, source: Source, drop_dir: str | None) -> Delivery:
+    return Delivery(open_folder(open_tables(spark, source), DROP_FOLDER, drop_dir))
+
+
+def _both_folders(tables: Tables, allocation_dir: str | None, drop_dir: str | None) -> DataFrame:
+    paths = {ALLOCATION_FOLDER: allocation_dir, DROP_FOLDER: drop_dir}
+    return union_by_name(open_folder(tables, name, path) for name, path in paths.items())
+
+
+def _load(drops: Delivery, layout: Layout, typed: Callable[[DataFrame], DataFrame], outputs: OutputFolder) -> DataFrame:
+    with drops:
         rows = outputs.write_table(f"loaded_{layout.name}", typed(drops.rows(layout)))
         report_skipped(drops.skipped(layout), layout.name, outputs)
     return rows

@@ -26,8 +26,9 @@ from duebook.plans.file_loads import allocation_lines
 from duebook.session import run_together
 from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, keeping_latest, summing
 from duebook.sources.feeds import PAYMENT_DATES, dated_calls, typed_payments
-from duebook.sources.files import ALLOCATION_FOLDER, WORKBOOK_FORMATS, Delivery, archived_folder
+from duebook.sources.files import Delivery
 from duebook.sources.filesystem import Location
+from duebook.sources.folders import ALLOCATION_FOLDER, WORKBOOK_FORMATS, open_folder
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, open_tables
 
@@ -125,7 +126,9 @@ def roster_changes(stored: DataFrame, revised: DataFrame) -> DataFrame:
     return both.select(KEY, change.alias("change_type"))
 
 
-def roster_merge(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def roster_merge(
+    spark: SparkSession, source: Source, *, allocation_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Merge the workbooks' revised allocation into the stored roster; tell who was added, kept or removed.
 
     If no roster is stored yet, that of ``allocation_rows`` is stored first. The changes are written
@@ -135,7 +138,7 @@ def roster_merge(spark: SparkSession, source: Source, *, output_dir: str | None
     stored = outputs.read_feature_table(ROSTER).rows
     if stored is None:
         stored = outputs.write_table(ROSTER, roster_of(tables))
-    with Delivery(archived_folder(tables["drop_files"], ALLOCATION_FOLDER), WORKBOOK_FORMATS) as workbooks:
+    with Delivery(open_folder(tables, ALLOCATION_FOLDER, allocation_dir), WORKBOOK_FORMATS) as workbooks:
         revised = allocation_roster(allocation_lines(workbooks, outputs))
         changes = outputs.write_table("roster_changes", roster_changes(stored, revised))
     outputs.write_table(ROSTER, changes.where(F.col("change_type") != "removed").select(KEY))

@@ -18,6 +18,7 @@ from duebook.operators.skew import hot_keys
 from duebook.period import DEFAULT_AS_OF
 from duebook.sources import feeds
 from duebook.sources.outputs import OutputFolder
+from duebook.sources.scratch import stage
 from duebook.sources.tables import Source, Tables, open_tables
 
 SESSION_GAP_MINUTES = 30
@@ -30,10 +31,10 @@ def customer_timeline(spark: SparkSession, source: Source, *, output_dir: str |
     the events also carries the mark along, which saves joining all events with the roster.
     """
     tables = open_tables(spark, source)
-    events = _events(tables)
     order = ["event_at", "feed", "detail", "amount"]
-    distinct = union_by_name([events, roster_of(tables)]).groupBy(KEY, *order).agg(F.count("feed").alias("copies"))
-    counted = Sequences.by_time([KEY], order, hot_keys(events)).with_preceding(
+    marked = union_by_name([_events(tables), roster_of(tables)])
+    distinct = stage(marked.groupBy(KEY, *order).agg(F.count("feed").alias("copies")))
+    counted = Sequences.by_time([KEY], order, hot_keys(distinct)).with_preceding(
         distinct, before=(F.sum, F.col("copies")), on_roster=(F.max, F.col("event_at").isNull())
     )
     timeline = numbered_copies(counted.where("on_roster"), [KEY], "before", "copies", "event_no")

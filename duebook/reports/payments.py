@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.features.outcomes import PAYMENT_OUTCOMES, CommentLabels
 from duebook.features.payments import has_transaction_id, is_current_payment
 from duebook.features.promises import promise_events, with_first_payment
 from duebook.features.roster import roster_of
@@ -17,18 +18,21 @@ from duebook.functions.dates import (
     in_calendar_month,
     month_days,
     month_of,
+    recency_bucket,
     through_date,
 )
 from duebook.functions.keys import KEY
 from duebook.functions.labels import has_status
 from duebook.operators.columns import drop_null_keys, drop_nulls, union_by_name
+from duebook.operators.joins import align_to_roster, only_customers
 from duebook.operators.sequences import trailing_days
 from duebook.operators.skew import salted_join
-from duebook.period import DEFAULT_AS_OF, month_end, month_start
+from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_end, month_start
 from duebook.sources import feeds
 from duebook.sources.tables import Source, open_tables
 
 ATTRIBUTION_DAYS = 7
+CLAIM_DAYS = 3
 
 
 def net_collections(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -117,13 +121,9 @@ def recovery_curve(spark: SparkSession, source: Source, *, as_of: date = DEFAULT
     """For every day of the month: money in from the roster, first-time payers, and both so far."""
     tables = open_tables(spark, source)
     roster = roster_of(tables)
-    daily = (
-        drop_null_keys(feeds.payments(tables))
-        .where(in_calendar_month(F.col("day"), as_of))
-        .groupBy(KEY, "day")
-        .agg(F.sum("amt_payment").alias("amount"))
-        .join(roster, KEY, "left_semi")
-        .withColumn("is_first", F.col("day") == F.min("day").over(Window.partitionBy(KEY)))
+    month = drop_null_keys(feeds.payments(tables)).where(in_calendar_month(F.col("day"), as_of))
+    daily = only_customers(month.groupBy(KEY, "day").agg(F.sum("amt_payment").alias("amount")), roster).withColumn(
+        "is_first", F.col("day") == F.min("day").over(Window.partitionBy(KEY))
     )
     calendar = roster.agg(F.count("*").alias("roster_size")).withColumn("day", F.explode(month_days(F.lit(as_of))))
     days = (
@@ -161,6 +161,54 @@ def promise_outcomes(spark: SparkSession, source: Source, *, as_of: date = DEFAU
     return with_first_payment(events).withColumn("status", status).drop("kept")
 
 
+def unconfirmed_payment_claims(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Days of the month on which an agent recorded a payment that the payment feed doesn't bear out.
+
+    Such a comment becomes the customer's best outcome in the master. It is confirmed by a valid payment
+    within three days either way, so claims of the last three days are not judged yet.
+    """
+    tables = open_tables(spark, source)
+    judged = between_days(F.col("create_date"), month_start(as_of), as_of - timedelta(days=CLAIM_DAYS))
+    comments = CommentLabels(tables).with_outcome(feeds.comments(tables).where(judged))
+    claims = comments.where(F.col("outcome").isin(*PAYMENT_OUTCOMES)).select(KEY, "day", F.lit(True).alias("claim"))
+    paid = feeds.payments(tables).where(feeds.is_valid_payment()).select(KEY, "day", F.col("day").alias("paid_on"))
+    last_paid = F.max("paid_on").over(Window.partitionBy(KEY).orderBy(F.unix_date("day")))
+    confirmations = F.count("paid_on").over(trailing_days([KEY], "day", CLAIM_DAYS, -CLAIM_DAYS))
+    return (
+        drop_null_keys(union_by_name([claims, paid]))
+        .groupBy(KEY, "day")
+        .agg(F.count("claim").alias("claims"), F.max("paid_on").alias("paid_on"))
+        .withColumns({"previous_payment_day": last_paid, "confirmations": confirmations})
+        .where((F.col("claims") > 0) & (F.col("confirmations") == 0))
+        .select(KEY, F.col("day").alias("claim_day"), "claims", "previous_payment_day")
+    )
+
+
+def payment_roll_rates(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How allocated customers moved between ageing buckets from the end of last month to ``as_of``.
+
+    A bucket is the calendar months since the last valid payment, or ``never``. ``roll_rate`` is the share of
+    a bucket's customers that moved to the other: back to the first if they paid, else on as time passed.
+    """
+    tables = open_tables(spark, source)
+    days = {"from_bucket": month_start(as_of) - ONE_DAY, "to_bucket": as_of}
+    last_paid = (
+        feeds.payments(tables)
+        .where(feeds.is_valid_payment())
+        .groupBy(KEY)
+        .agg(*(F.max(F.when(through_date(F.col("day"), day), F.col("day"))).alias(name) for name, day in days.items()))
+    )
+
+    def bucket(name: str) -> Column:
+        age = calendar_months_apart(F.col(name), F.lit(days[name]))
+        return F.when(F.col(name).isNull(), "never").otherwise(recency_bucket(age)).alias(name)
+
+    customers = align_to_roster(last_paid, roster_of(tables))
+    moves = customers.groupBy(*map(bucket, days)).agg(F.count("*").alias("customers"))
+    bucket_size = F.sum("customers").over(Window.partitionBy("from_bucket"))
+    return moves.withColumn("roll_rate", F.col("customers") / bucket_size)
+
+
 def payment_attribution(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Credit each of the month's payments to the customer's last touch on its day or the week before.
 

@@ -12,6 +12,7 @@ from duebook.functions.dates import in_month_to_date
 from duebook.functions.keys import KEY, phone_digits
 from duebook.operators.columns import drop_null_keys, drop_nulls
 from duebook.operators.graph import connected_components, nearest_sources, shared_links
+from duebook.operators.joins import align_to_roster
 from duebook.operators.skew import with_group_aggregates
 from duebook.period import DEFAULT_AS_OF
 from duebook.sources import feeds
@@ -46,8 +47,8 @@ def tracing_leads(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_
     pairs = stage(_dialled(tables).groupBy("node", "hub").agg(F.bool_or(reached_now).alias("reached")))
     reached = pairs.where("reached").select("node").distinct()
     leads = nearest_sources(shared_links(drop_nulls(pairs, "hub")), reached)
-    unreached = roster_of(tables).join(reached.toDF(KEY), KEY, "left_anti")
-    return unreached.join(leads.toDF(KEY, "hops", "lead_id"), KEY, "left")
+    nearest = align_to_roster(leads.toDF(KEY, "hops", "lead_id"), roster_of(tables))
+    return nearest.where(~F.col("hops").eqNullSafe(0))
 
 
 def _dialled(tables: Tables) -> DataFrame:

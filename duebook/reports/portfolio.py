@@ -17,7 +17,7 @@ from duebook.functions.dates import in_calendar_month, in_month_to_date, through
 from duebook.functions.keys import KEY
 from duebook.functions.labels import label_or
 from duebook.operators.columns import drop_null_keys, union_by_name
-from duebook.operators.joins import align_to_roster, attach_features
+from duebook.operators.joins import align_to_roster, attach_features, with_roster_flag
 from duebook.period import DEFAULT_AS_OF, month_end
 from duebook.sources import feeds
 from duebook.sources.outputs import OutputFolder
@@ -38,7 +38,7 @@ def off_roster_activity(spark: SparkSession, source: Source, *, as_of: date = DE
             feeds.payments(tables).select(KEY, "day", F.lit(True).alias("payment"), "amt_payment"),
         ]
     )
-    return (
+    by_customer = (
         drop_null_keys(activity)
         .where(in_calendar_month(F.col("day"), as_of))
         .groupBy(KEY)
@@ -49,8 +49,8 @@ def off_roster_activity(spark: SparkSession, source: Source, *, as_of: date = DE
             F.count("payment").alias("payment_count"),
             money_total("amt_payment").alias("amount"),
         )
-        .join(roster_of(tables), KEY, "left_anti")
     )
+    return with_roster_flag(by_customer, roster_of(tables)).where(~F.col("on_roster")).drop("on_roster")
 
 
 def collection_funnel(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.features.roster import roster_of
 from duebook.functions.aggregates import total
 from duebook.functions.dates import after_date
 from duebook.functions.keys import KEY, normalize_key, row_fingerprint
+from duebook.functions.labels import label_or
 from duebook.functions.parsing import parse_amount, parse_date
-from duebook.operators.columns import require_input, union_by_name
+from duebook.operators.columns import drop_nulls, require_input, union_by_name
 from duebook.operators.grids import spine
+from duebook.operators.joins import with_roster_flag
 from duebook.period import DEFAULT_AS_OF
 from duebook.session import run_together
 from duebook.sources import feeds
@@ -30,6 +32,7 @@ REQUIRED_COLUMNS = {
 }
 # Columns that say how a row arrived rather than what happened.
 LANDING_COLUMNS = ("row_id", "source_file", "loaded_at")
+LONGEST_CALL = timedelta(hours=1)
 FILE_TABLES = ("allocation_rows", "payment_rows", "ivr_calls")
 # The columns that point to a label, and the kind of label that each points to.
 LABEL_LINKS = {"dis_head": "header", "dis_body": "disposition", "dis_sub": "sub_disposition", "status_id": "status"}
@@ -47,7 +50,7 @@ def customer_id_spellings(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("source_table", "raw_id")
         .agg(normalize_key(raw_id).alias(KEY), F.count("*").alias("row_count"))
     )
-    return _with_roster_flag(spellings, tables).select(*spellings.columns, "on_roster")
+    return with_roster_flag(spellings, roster_of(tables)).select(*spellings.columns, "on_roster")
 
 
 def feed_quality_report(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -69,7 +72,7 @@ def feed_quality_report(spark: SparkSession, source: Source, *, as_of: date = DE
     )
     every_feed = spine(spark, "feed", F.lit(list(feeds.TABLES)))
     return (
-        union_by_name([_with_roster_flag(by_customer, tables), every_feed])
+        union_by_name([with_roster_flag(by_customer, roster_of(tables)), every_feed])
         .groupBy("feed")
         .agg(
             total("rows").alias("row_count"),
@@ -80,6 +83,49 @@ def feed_quality_report(spark: SparkSession, source: Source, *, as_of: date = DE
     )
 
 
+def feed_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days after their date payments and calls land, to tell when a day's figures are final.
+
+    ``share_landed`` is the share of a feed's dated rows that are in after ``days_late`` days. Rows that land
+    ahead of their date, like post-dated cheques, count as 0 days late.
+    """
+    tables = open_tables(spark, source)
+    days_late = F.greatest(F.datediff(F.col("loaded_at").cast("date"), "day"), F.lit(0)).alias("days_late")
+    counts = (
+        union_by_name(
+            drop_nulls(feeds.ALL[feed](tables), "day").select(F.lit(feed).alias("feed"), days_late)
+            for feed in ("payments", "calls")
+        )
+        .groupBy("feed", "days_late")
+        .agg(F.count("*").alias("row_count"))
+    )
+    whole_feed = Window.partitionBy("feed")
+    landed = F.sum("row_count").over(whole_feed.orderBy("days_late"))
+    return counts.withColumn("share_landed", landed / F.sum("row_count").over(whole_feed))
+
+
+def call_record_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """For each dialer node, the records that contradict themselves and the credits billed without an answer.
+
+    The master dates calls by their answer time. A node that stamps unanswered calls therefore adds to its
+    attempts, and one that leaves answered calls unstamped hides connects.
+    """
+    answered, stamped = F.col("answered"), F.col("answer_date").isNotNull()
+    start, end = F.col("start_date"), F.col("end_date")
+    return (
+        feeds.calls(open_tables(spark, source))
+        .groupBy(label_or("slave_id"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(~answered & stamped).alias("stamped_but_unanswered"),
+            F.count_if(answered & ~stamped).alias("answered_but_unstamped"),
+            F.count_if(end < start).alias("ended_before_start"),
+            F.count_if(end > start + F.lit(LONGEST_CALL)).alias("left_hanging"),
+            total(F.when(~answered, F.col("credits_used"))).alias("credits_without_answer"),
+        )
+    )
+
+
 def payment_problems() -> Column:
     """For a raw payment line, an array of the checks that it fails, each with the offending cell."""
     created, received = F.col("create_date"), F.col("received_date")
@@ -141,7 +187,7 @@ def comment_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     targets = union_by_name(
         [
             tables["st_customer_detail"].select(link(KEY), "id", found),
-            *(labels.where(F.col("kind") == kind).select(link(name), "id", found) for name, kind in LABEL_LINKS.items()),
+            *(labels.where(labels.kind == kind).select(link(name), "id", found) for name, kind in LABEL_LINKS.items()),
         ]
     )
     values = mentions.groupBy("link_name", "id").agg(F.sum("rows").alias("rows"))
@@ -165,11 +211,6 @@ def _rows_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("rows")))
 
 
-def _with_roster_flag(summary: DataFrame, tables: Tables) -> DataFrame:
-    roster = roster_of(tables).withColumn("on_roster", F.lit(True))
-    return summary.join(roster, KEY, "left").fillna({"on_roster": False})
-
-
 def _fingerprinted(tables: Tables, feed: str) -> DataFrame:
     name, (key, *required) = feeds.TABLES[feed], REQUIRED_COLUMNS[feed]
     raw = tables[name]

@@ -1,116 +1,35 @@
-"""Folders of CSV and workbook exports as Spark tables.
+"""CSV and workbook exports as Spark tables.
 
-A folder is first a table of whole files (``file_path``, ``modified_at``, ``content``), read either from
-a real folder or from an archive table of delivered files. Executors decode the files, each file once
-and independently of all others, so a bad file costs only its own rows.
+Executors decode the files of a folder, each once and independently of all others, so a bad file costs only
+its own rows. Headers are then matched and cells picked by Spark expressions.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duebook.errors import MissingInputError
 from duebook.operators.columns import union_by_name
-from duebook.operators.grids import spine
-from duebook.sources import decoding, large_csv, workbook
+from duebook.sources import decoding, workbook
 from duebook.sources.decoding import READABLE, UNREADABLE
-from duebook.sources.filesystem import Location
+from duebook.sources.folders import ALL_FORMATS, extension, is_visible, is_visible_csv
+from duebook.sources.large_csv import LARGE_CSV_BYTES, blocks_of_cells, decode_blocks
 from duebook.sources.layouts import Layout, distinct_headers, first_position
 
-ALLOCATION_FOLDER = "allocation"
-DROP_FOLDER = "drops"
-
 IGNORED = "ignored"
 UNSUPPORTED = "unsupported"
 NO_KEY = "no_key"
 LOADED = "loaded"
 
-# Lower-cased file extensions and the format that each stands for.
-WORKBOOK_FORMATS = {"xlsx": "workbook", "xls": "workbook"}
-ALL_FORMATS = {"csv": "csv", **WORKBOOK_FORMATS}
-
-# A CSV file larger than this is decoded by several tasks. A workbook is one zip stream and can't be.
-LARGE_CSV_BYTES = 32 * 2**20
-_BLOCKS_PER_LARGE_FILE = 16
-_URI = "_metadata.file_path"
-
 # The decoders travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(workbook)
 
 
-def archived_folder(archive: DataFrame, *folders: str) -> DataFrame:
-    """The files below some top-level folders of an archive table, dealt out to all cores if need be."""
-    path = F.col("file_path")
-    files = archive.where(F.substring_index(path, "/", 1).isin(*folders) & path.contains("/"))
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    # An archive packs many files into each of its parts, and decoding costs far more than scanning.
-    is_spread = not archive.isStreaming and len(archive.inputFiles()) >= cores
-    return files if is_spread else files.repartition(cores, "file_path")
-
-
-def read_drop_folder(
-    spark: SparkSession, path: str, name: str = DROP_FOLDER, large_csv_bytes: int = LARGE_CSV_BYTES
-) -> DataFrame:
-    """The files of a real folder, or a single file, as if they lay in the archive's folder ``name``.
-
-    A large CSV file comes as many rows, one for each ``block``, so there is no limit to its size. Files
-    that won't be decoded come without content. That includes those which Spark's file source passes over,
-    whose names start with a dot or an underscore, so that every file is accounted for.
-    """
-    target = Location(spark, path)
-    if not target.exists():
-        raise MissingInputError(f"the folder {target} does not exist")
-    folder = posixpath.dirname(target.absolute_path) if target.is_file() else target.absolute_path
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(target.pattern)
-
-    # Conditions on _metadata are applied to the listing, before any file is opened.
-    file_path = _archive_path(_URI, folder, name)
-    is_large = _is_visible_csv(file_path) & (F.col("_metadata.file_size") > large_csv_bytes)
-    is_wanted = _is_visible(file_path) & _extension(file_path).isin(*ALL_FORMATS)
-    listed = spine(spark, "uri", F.split(F.lit("\n".join(scan.inputFiles()) or None).cast("string"), "\n"))
-    empty = listed.select(_archive_path("uri", folder, name)).join(scan.select(file_path), "file_path", "left_anti")
-    hidden = F.lit([f"{name}/{entry}" for entry in target.names("[._]*")]).cast("array<string>")
-    parts = [
-        _as_files(scan.where(is_wanted & ~is_large), folder, name),
-        _as_files(scan.where(~is_wanted), folder, name).drop("content"),
-        empty.withColumn("content", F.lit(b"")),
-        spine(spark, "file_path", hidden),
-    ]
-    if large := [Location(spark, unquote(uri)).pattern for (uri,) in scan.where(is_large).select(_URI).collect()]:
-        parts.append(large_csv.blocks_of_files(spark, large, file_path, large_csv_bytes // _BLOCKS_PER_LARGE_FILE))
-    return union_by_name(parts)
-
-
-def watch_drop_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -> DataFrame:
-    """The files of a real folder as a stream, each file once, however old it is when it arrives."""
-    folder = Location(spark, path)
-    if not folder.exists():
-        raise MissingInputError(f"the folder {folder} does not exist")
-    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    return _as_files(reader.load(folder.pattern, schema=schema), folder.absolute_path, name)
-
-
-def _as_files(scan: DataFrame, folder: str, name: str) -> DataFrame:
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return scan.select(_archive_path(_URI, folder, name), modified_at, "content")
-
-
-def _archive_path(uri: str, folder: str, name: str) -> Column:
-    """A column of file URIs as plain paths, with ``name`` in place of ``folder``."""
-    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(name), F.substr(absolute, F.lit(len(folder.rstrip("/")) + 1))).alias("file_path")
-
-
 class Delivery:
     """The decoded files of a folder.
 
@@ -123,7 +42,7 @@ class Delivery:
         whole, blocks = _whole_files_and_blocks(files, "csv" in formats, large_csv_bytes)
         self._chunks = _decode(whole, formats)
         if blocks:
-            pieced = large_csv.decode_blocks(union_by_name(blocks), lambda pieces: _decode(pieces, formats))
+            pieced = decode_blocks(union_by_name(blocks), lambda pieces: _decode(pieces, formats))
             self._chunks = self._chunks.unionByName(pieced)
 
     def __enter__(self) -> Delivery:
@@ -153,18 +72,18 @@ class Delivery:
         seen = positions.agg(*(F.count(F.col("at")[index]) for index in range(len(layout.columns)))).first()
         return [name for name, files in zip(layout.columns, seen) if files]
 
-    def rows(self, layout: Layout) -> DataFrame:
-        """The data rows of all files of one kind, as text, with their ``file_path`` and ``row_no``."""
+    def rows(self, layout: Layout, *file_columns: str) -> DataFrame:
+        """The data rows of all files of one kind as text, with ``file_path``, ``row_no`` and any ``file_columns``."""
         placed = self._chunks.withColumn("at", layout.positions(F.col("header"))).where("at[0] IS NOT NULL")
         cells = (
             F.try_element_at("cells", F.col("at")[index]).alias(name) for index, name in enumerate(layout.columns)
         )
-        return _numbered_rows(placed, "at").select("file_path", "row_no", *cells)
+        return _numbered_rows(placed).select("file_path", "row_no", *file_columns, *cells)
 
     def cells(self) -> DataFrame:
         """Every non-null cell of every readable file, with its place and its column's header."""
         return (
-            _numbered_rows(self._chunks, "header")
+            _numbered_rows(self._chunks)
             .select("file_path", "row_no", "header", F.posexplode("cells").alias("index", "cell_text"))
             .where(F.col("cell_text").isNotNull())
             .select(
@@ -208,9 +127,9 @@ def _whole_files_and_blocks(files: DataFrame, reads_csv: bool, large_bytes: int)
         files = files.where(F.col("block").isNull())
     if not reads_csv:
         return union_by_name([files, *(rows.select("file_path", "modified_at").distinct() for rows in blocks)]), []
-    is_large = _is_visible_csv(F.col("file_path")) & (F.zeroifnull(F.length("content")) > large_bytes)
+    is_large = is_visible_csv(F.col("file_path")) & (F.zeroifnull(F.length("content")) > large_bytes)
     if not files.isStreaming and files.where(is_large).count():
-        blocks.append(large_csv.blocks_of_cells(files.where(is_large), large_bytes // _BLOCKS_PER_LARGE_FILE))
+        blocks.append(blocks_of_cells(files.where(is_large), large_bytes))
         files = files.where(~is_large)
     return files, blocks
 
@@ -220,28 +139,16 @@ def _decode(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:
     return _screened(files, formats).mapInArrow(decoding.decode_files, schema)
 
 
-def _is_visible(path: Column) -> Column:
-    return path.rlike(r"^[^/]+/[^/.][^/]*\z")
-
-
-def _extension(path: Column) -> Column:
-    return F.lower(F.regexp_extract(path, r"\.([^./]*)\z", 1))
-
-
-def _is_visible_csv(path: Column) -> Column:
-    return _is_visible(path) & (_extension(path) == "csv")
-
-
 def _screened(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:
     """Settle what a file's name alone decides, so that only files worth decoding send their bytes."""
     path = F.col("file_path")
-    file_format = F.coalesce(*(F.when(_extension(path) == known, kind) for known, kind in formats.items()))
+    file_format = F.coalesce(*(F.when(extension(path) == known, kind) for known, kind in formats.items()))
 
     def verdict(status: str, reason: str) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason"))
 
     refusal = (
-        F.when(~_is_visible(path), verdict(IGNORED, "hidden or in a subfolder"))
+        F.when(~is_visible(path), verdict(IGNORED, "hidden or in a subfolder"))
         .when(file_format.isNull(), verdict(UNSUPPORTED, f"the extension is not one of {', '.join(formats)}"))
         .when(F.col("content").isNull(), verdict(UNREADABLE, "Spark does not open names that start with _"))
     )
@@ -255,6 +162,6 @@ def _screened(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _numbered_rows(chunks: DataFrame, carried: str) -> DataFrame:
-    rows = chunks.select("file_path", "first_row_no", carried, F.posexplode("rows").alias("offset", "cells"))
+def _numbered_rows(chunks: DataFrame) -> DataFrame:
+    rows = chunks.select("*", F.posexplode("rows").alias("offset", "cells"))
     return rows.withColumn("row_no", F.col("first_row_no") + F.col("offset"))

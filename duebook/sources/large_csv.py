@@ -17,6 +17,12 @@ from duebook.operators.joins import broadcast_if_small
 from duebook.sources.decoding import UNREADABLE
 from duebook.sources.scratch import stage
 
+# A CSV file larger than this is decoded by several tasks. A workbook is one zip stream and can't be.
+LARGE_CSV_BYTES = 32 * 2**20
+# A file of just that size is cut into about this many blocks.
+_FEWEST_BLOCKS = 16
+_TYPICAL_LINE_BYTES = 256
+
 # Blocks are handled as Latin-1 text, in which every byte is one character and none is invalid.
 _BYTES = "ISO-8859-1"
 _BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
@@ -25,12 +31,10 @@ _QUOTES = r'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
 _ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{_QUOTES})*+\z'
 _FIRST_RECORD = rf'\A(?:[^"\r\n]++|{_QUOTES})*+'
 
-_TYPICAL_LINE_BYTES = 256
-
 
-def blocks_of_cells(files: DataFrame, block_bytes: int) -> DataFrame:
+def blocks_of_cells(files: DataFrame, large_bytes: int) -> DataFrame:
     """Cut files that are held in a ``content`` cell into one row per ``block``."""
-    block = F.lit(rf"(?s).{{1,{block_bytes}}}+[^\n]*+\n?")
+    block = F.lit(rf"(?s).{{1,{large_bytes // _FEWEST_BLOCKS}}}+[^\n]*+\n?")
     blocks = F.posexplode(F.regexp_extract_all(F.decode("content", _BYTES), block, 0)).alias("number", "text")
     return files.select("file_path", "modified_at", blocks).select(
         "file_path",
@@ -40,7 +44,7 @@ def blocks_of_cells(files: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def blocks_of_files(spark: SparkSession, paths: Sequence[str], file_path: Column, block_bytes: int) -> DataFrame:
+def blocks_of_files(spark: SparkSession, paths: Sequence[str], file_path: Column, large_bytes: int) -> DataFrame:
     """Read stored files of any size as one row per ``block``, with a task for each of their splits."""
     lines = spark.read.text(list(paths), lineSep="\n").select(
         file_path,
@@ -49,7 +53,7 @@ def blocks_of_files(spark: SparkSession, paths: Sequence[str], file_path: Column
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
-    block = F.array("split", F.expr(f"line div {max(block_bytes // _TYPICAL_LINE_BYTES, 1)}"))
+    block = F.array("split", F.expr(f"line div {max(large_bytes // _FEWEST_BLOCKS // _TYPICAL_LINE_BYTES, 1)}"))
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
     return lines.groupBy("file_path", "modified_at", block.alias("block")).agg(
         F.array_join(in_order, "").cast("binary").alias("content")

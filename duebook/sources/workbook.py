@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from string import ascii_uppercase
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -17,7 +18,7 @@ from xml.etree.ElementTree import Element
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_MOST_COLUMNS = 16_384
 
 
 def sheet_records(content: bytes) -> Iterator[list[str | None]]:
@@ -51,8 +52,7 @@ class _CellReader:
     def record(self, row: Element) -> list[str | None]:
         texts, column = {}, 0
         for cell in row.iter(self.cell):
-            address = cell.get("r")
-            column = _column_number(address) if address else column + 1
+            column = _column_number(cell.get("r", "")) or column + 1
             texts[column] = self.text(cell)
         return [texts.get(number) for number in range(1, max(texts, default=0) + 1)]
 
@@ -117,8 +117,10 @@ def _date_styles(styles_xml: bytes) -> set[str]:
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in _CELL_ADDRESS.fullmatch(address)[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    if number > _MOST_COLUMNS:
+        raise ValueError(f"impossible cell address {address}")
     return number
 
 
@@ -127,6 +129,8 @@ def _unescaped(text: str) -> str:
 
 
 def _plain_number(stored: str) -> str:
+    if stored.isdigit() and stored[0] != "0":
+        return stored
     digits = format(Decimal(stored), "f") if float(stored) else "0"
     return digits.rstrip("0").rstrip(".") if "." in digits else digits
 

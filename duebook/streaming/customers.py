@@ -14,6 +14,7 @@ from duebook.features.payments import later_payment_date
 from duebook.features.roster import roster_of
 from duebook.functions.keys import KEY
 from duebook.operators.columns import union_by_name, with_optional_columns
+from duebook.operators.joins import only_customers
 from duebook.period import DEFAULT_AS_OF
 from duebook.sources import feeds
 from duebook.sources.batch_tables import KeyedTable
@@ -76,7 +77,7 @@ def stream_customer_activity(
     roster = roster_of(tables)
     table = KeyedTable(OutputFolder(spark, output_dir).root / "live_activity", _latest_of_each, MERGE_EVERY)
     table.apply("roster", with_optional_columns(roster, dict(activity.dtypes)))
-    wait_for(start_into(activity, table, every, lambda rows, _: _latest_of_each(rows).join(roster, KEY, "left_semi")))
+    wait_for(start_into(activity, table, every, lambda rows, _: only_customers(_latest_of_each(rows), roster)))
     return table.read()
 
 

@@ -11,7 +11,8 @@ from duebook.operators.columns import drop_null_keys, union_by_name
 from duebook.plans.file_loads import file_statuses, unused_files
 from duebook.sources.batch_tables import AppendTable, KeyedTable, summing
 from duebook.sources.feeds import dated_calls, dated_payments
-from duebook.sources.files import DROP_FOLDER, Delivery, archived_folder
+from duebook.sources.files import Delivery
+from duebook.sources.folders import DROP_FOLDER, archived_folder, watch_drop_folder
 from duebook.sources.layouts import CALLS, PAYMENTS
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, open_tables
@@ -19,13 +20,21 @@ from duebook.streaming.sinks import MERGE_EVERY, start, wait_for
 
 
 def stream_drop_folder(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Add each new payment or call export to totals per feed, customer and day, and log unusable files.
 
-    To watch a real folder, supply ``drop_files`` from :func:`duebook.sources.files.watch_drop_folder`.
+    It watches the real folder ``drop_dir``, or without one, the archive table ``drop_files``.
     """
-    files = archived_folder(open_tables(spark, source).stream("drop_files"), DROP_FOLDER)
+    if drop_dir is None:
+        files = archived_folder(open_tables(spark, source).stream("drop_files"), DROP_FOLDER)
+    else:
+        files = watch_drop_folder(spark, drop_dir)
     root = OutputFolder(spark, output_dir).root
     totals = KeyedTable(root / "live_drop_totals", summing("feed", KEY, "activity_day"), MERGE_EVERY)
     skipped = AppendTable(root / "live_skipped_files")

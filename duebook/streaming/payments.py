@@ -30,7 +30,8 @@ def stream_payment_dedup(
         F.col("amt_payment").alias("amount"),
     )
     root = OutputFolder(spark, output_dir).root
-    passed_on, side_table = AppendTable(root / "live_payment_statuses"), AppendTable(root / "live_unidentified_payments")
+    passed_on = AppendTable(root / "live_payment_statuses")
+    side_table = AppendTable(root / "live_unidentified_payments")
     wait_for(
         start_into(first_arrivals(statuses), passed_on, every),
         start_into(lines.where(~has_transaction_id()), side_table, every),

@@ -98,7 +98,12 @@ def test_the_master_reports_and_skips_unusable_tables(spark, tmp_path, caplog):
     store(tmp_path / "ivr_data.parquet", "part-0", customer_id=["1"], MTD_AI=[4])
 
     assert by_key(compile_master(OutputFolder(spark, tmp_path))) == {"1": (None,), "2": ("Yes",)}
-    problems = {"tickets_data": "missing", "payments_data": "keyless", "comments_report": "empty", "ivr_data": "half-written"}
+    problems = {
+        "tickets_data": "missing",
+        "payments_data": "keyless",
+        "comments_report": "empty",
+        "ivr_data": "half-written",
+    }
     assert all(f"skipping the table {name}: it is {problem}" in caplog.text for name, problem in problems.items())
 
 
@@ -134,7 +139,8 @@ def test_figures_fall_back_on_the_first_of_a_month(spark, tables_dir, tmp_path):
     paid = [{"customer_id": "1", "create_date": "2025-08-31", "amt_payment": "5"}]
     folder = tables_dir(allocation_rows=[{"customer_id": "1"}], payment_rows=paid)
     changes = snapshots.master_change_feed(spark, folder, as_of=date(2025, 9, 1), output_dir=tmp_path)
-    assert bag(changes) == bag([("1", "sum_paid_this_month", "5.00", None), ("1", "payment_count_this_month", "1", None)])
+    expected = {"sum_paid_this_month": ("5.00", None), "payment_count_this_month": ("1", None)}
+    assert by_key(changes.drop("customer_id")) == expected
     assert (tmp_path / "master_changes.parquet/reporting_day=2025-09-01").is_dir()
 
 
@@ -144,7 +150,12 @@ def command(spark, silent_dir, tmp_path):
     (tmp_path / "drops").mkdir()
     (tmp_path / "drops/pay.csv").write_text("customer_id,amt_payment,create_date\n7,12.5,2025-09-02\n")
     (tmp_path / "roster.xlsx").write_bytes(workbook([["Customer Id"], [7], [8]]))
-    places = {"tables": silent_dir, "allocation": tmp_path / "roster.xlsx", "drops": tmp_path / "drops", "output": tmp_path}
+    places = {
+        "tables": silent_dir,
+        "allocation": tmp_path / "roster.xlsx",
+        "drops": tmp_path / "drops",
+        "output": tmp_path,
+    }
     return lambda *words: main([words[0], *(f"--{name}={path}" for name, path in places.items()), *words[1:]])
 
 

@@ -34,7 +34,8 @@ def database(spark, awkward_dir, tmp_path_factory):
     stored = Tables(spark, awkward_dir)
     tables = {name: stored[name] for name in DATABASE_TABLES}
     for kind, (name, column) in LABEL_TABLES.items():
-        tables[name] = stored["collection_labels"].where(F.col("kind") == kind).select("id", F.col("label").alias(column))
+        of_kind = stored["collection_labels"].where(F.col("kind") == kind)
+        tables[name] = of_kind.select("id", F.col("label").alias(column))
     for name, rows in tables.items():
         upper_case = rows.toDF(*(column.upper() for column in rows.columns))
         upper_case.write.format("jdbc").options(**connection.options(), dbtable=name).save()

@@ -87,7 +87,8 @@ def test_each_kind_of_cell(cell, text):
 
 
 def test_absent_cells_shift_nothing():
-    (record,) = sheet_records(workbook_of_xml('<row r="1"><c r="B1"><v>1</v></c><c r="AA1"><v>2</v></c><c><v>3</v></c></row>'))
+    row = '<row r="1"><c r="B1"><v>1</v></c><c r="AA1"><v>2</v></c><c><v>3</v></c></row>'
+    (record,) = sheet_records(workbook_of_xml(row))
     assert {number: text for number, text in enumerate(record, start=1) if text} == {2: "1", 27: "2", 28: "3"}
 
 

@@ -70,7 +70,8 @@ def test_payment_quantiles(spark, folder):
 
 
 def test_quantiles_of_a_large_group(spark, silent_dir):
-    tables = many_rows(spark, silent_dir, "payment_rows", 300_000, amt_payment="string(id + 1)", create_date="'2025-09-01'")
+    lines = {"amt_payment": "string(id + 1)", "create_date": "'2025-09-01'"}
+    tables = many_rows(spark, silent_dir, "payment_rows", 300_000, **lines)
     (row,) = estimates.approx_payment_quantiles(spark, tables).collect()
     assert all(abs(float(row[name]) / 300_000 - rank) < 0.002 for name, rank in estimates.QUANTILES.items())
 

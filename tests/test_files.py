@@ -12,7 +12,8 @@ from duebook.features.roster import allocation_roster
 from duebook.plain_sql import statement
 from duebook.plans import daily, file_loads, incremental
 from duebook.sources.feeds import CALL_COUNTERS, CALL_TIMES, PAYMENT_DATES
-from duebook.sources.files import Delivery, read_drop_folder
+from duebook.sources.files import Delivery
+from duebook.sources.folders import read_drop_folder
 from duebook.sources.layouts import ALLOCATION, CALLS, PAYMENT_HEADERS, PAYMENTS
 from duebook.sources.tables import Tables
 from duebook.streaming.drop_folder import stream_drop_folder
@@ -22,14 +23,20 @@ from tests.workbooks import workbook
 
 # A delivery that is made up for the tests, with deliberately damaged files among the good ones.
 MESSY = {
-    "allocation/a.xlsx": workbook([["Name", "Customer Id", "CUSTOMER_ID"], ["x", 1, 91], ["y", " 02 ", 92], ["z", "NA"]]),
+    "allocation/a.xlsx": workbook([["No", "Customer Id", "CUSTOMER_ID"], ["x", 1, 91], ["y", " 02 ", 92], ["z", "NA"]]),
     "allocation/b.XLS": workbook([["CUSTOMERID", "customerid"], [93, "1.0"], [94, "PX-3"]], shared_strings=True),
     "allocation/no_ids.xlsx": workbook([["Account"], [95]]),
     "allocation/list.csv": b"customer_id\n96\n",
-    "drops/pay.csv": b'customer_id,amt_payment,DATE(op.create_date),remarks\r\n1,10,9/2/2025,"a,""b""\r\nc\\"\r\n,,\r\n2\r\n',
-    "drops/pay, swapped [1].CSV": b"\xef\xbb\xbfSUM(amt_payment),op.Create_Date,CUSTOMER_ID,CUSTOMER_ID\n5.555,2025-09-03,01,9\n",
+    "drops/pay.csv": (
+        b'customer_id,amt_payment,DATE(op.create_date),remarks\r\n1,10,9/2/2025,"a,""b""\r\nc\\"\r\n,,\r\n2\r\n'
+    ),
+    "drops/pay, swapped [1].CSV": (
+        b"\xef\xbb\xbfSUM(amt_payment),op.Create_Date,CUSTOMER_ID,CUSTOMER_ID\n5.555,2025-09-03,01,9\n"
+    ),
     "drops/pay 100%+.xlsx": workbook([["customer_id", None, "received_date"], [2, "loose", at("09-04"), "beyond"]]),
-    "drops/calls.csv": b"customerid,CustomerID,answerDate,DISPOSITION,attemptNum\n9,1,2025-09-05 7:00,answered,x\n9,2,,BUSY,2\n",
+    "drops/calls.csv": (
+        b"customerid,CustomerID,answerDate,DISPOSITION,attemptNum\n9,1,2025-09-05 7:00,answered,x\n9,2,,BUSY,2\n"
+    ),
     "drops/calls.xlsx": workbook([["CustomerID", "startDate"], ["PX-3", at("09-06 10:00")]], from_1904=True),
     "drops/both.csv": b"customer_id,CustomerID,endDate,create_date\n1,2,2025-09-07,2025-09-08\n",
     "drops/header_only.csv": b"customer_id,NA,",
@@ -111,7 +118,9 @@ def delivered(request, sample_dir, tmp_path_factory):
 
 def test_manifest(spark, delivered, tmp_path):
     def status(file, rule):
-        return file.status if file.status != "readable" else "loaded" if "customer_id" in rule(file.header) else "no_key"
+        if file.status != "readable":
+            return file.status
+        return "loaded" if "customer_id" in rule(file.header) else "no_key"
 
     expected = [
         (
@@ -182,6 +191,19 @@ def test_header_drift(spark, delivered):
     assert bag(file_loads.header_drift_report(spark, delivered.folder)) == bag(expected)
 
 
+def test_resent_rows(spark, delivered):
+    expected = []
+    for feed, load in [("payments", file_loads.load_payment_files), ("calls", file_loads.load_call_files)]:
+        files, seen = defaultdict(list), set()
+        for row in load(spark, delivered.folder).collect():
+            files[row.file_path].append(row)
+        for path in sorted(files, key=lambda path: (delivered.modified[path], path)):
+            resent = [row.asDict().get("amt_payment") or 0 for row in files[path] if row[2:] in seen]
+            expected.append((feed, path, len(files[path]), len(resent), sum(resent)))
+            seen.update(row[2:] for row in files[path])
+    assert bag(file_loads.resent_rows_by_file(spark, delivered.folder)) == bag(expected)
+
+
 def test_roster_from_workbooks_and_its_merge(spark, delivered, tmp_path):
     revised = {by_hand.clean_id(line["customer_id"]) for line in delivered.allocations()} - {None}
     stored = {by_hand.clean_id(row["customer_id"]) for row in stored_rows(delivered.folder, "allocation_rows")} - {None}
@@ -197,7 +219,8 @@ def test_roster_from_workbooks_and_its_merge(spark, delivered, tmp_path):
 
 def test_features_from_files_equal_those_from_tables(spark, delivered, tmp_path):
     tables = delivered.as_tables(tmp_path)
-    assert_equals_sql(daily.payment_features_from_folder(spark, delivered.folder), tables, statement("payment_features"))
+    payments = daily.payment_features_from_folder(spark, delivered.folder)
+    assert_equals_sql(payments, tables, statement("payment_features"))
     assert_equals_sql(daily.ivr_features_from_folder(spark, delivered.folder), tables, statement("ivr_features"))
 
 
@@ -278,11 +301,13 @@ def test_a_missing_folder_fails_but_an_empty_one_does_not(spark, tmp_path):
 
 def test_files_cut_into_pieces_read_like_whole_ones(spark, tables_dir, tmp_path):
     chance = random.Random(4)
-    cells = ["1", "NA", "", "é", '5" disk', '"a,b"', '"x\ny\r\n\nz"', '"""\n"""', '"\n"', '"q"r"s', '"' + "long\n" * 9 + '"']
+    many_lines = '"' + "long\n" * 9 + '"'
+    cells = ["1", "NA", "", "é", '5" disk', '"a,b"', '"x\ny\r\n\nz"', '"""\n"""', '"\n"', '"q"r"s', many_lines]
     flaws = [b"", b"", b"", b'"', b"a,b,c,d\n", b"\xff"]
     files = {}
     for number in range(150):
-        lines = [",".join(chance.choices(cells, k=chance.randint(1, 3))) + chance.choice(["\n", "\r\n"]) for _ in range(20)]
+        records = (",".join(chance.choices(cells, k=chance.randint(1, 3))) for _ in range(20))
+        lines = [record + chance.choice(["\n", "\r\n"]) for record in records]
         header = chance.choice(["a,b,c\n", '\ufeff"a\n1",b,"c"\r\n'])
         parts = [text.encode() for text in (header, *lines[: chance.randrange(20)])]
         parts.insert(chance.randint(1, len(parts)), chance.choice(flaws))
@@ -328,12 +353,16 @@ def test_a_delivery_without_an_essential_column_fails(spark, tables_dir, job, fi
 def test_a_folder_without_exports_is_an_empty_feed(spark, silent_dir):
     assert by_key(daily.payment_features_from_folder(spark, silent_dir)) == dict.fromkeys("12", (None, None, None))
     no_days = [None] * 30
-    assert by_key(daily.ivr_features_from_folder(spark, silent_dir)) == dict.fromkeys("12", (no_days, no_days, None, None))
+    calls = daily.ivr_features_from_folder(spark, silent_dir)
+    assert by_key(calls) == dict.fromkeys("12", (no_days, no_days, None, None))
     assert stream_drop_folder(spark, silent_dir).count() == 0
 
 
 def test_call_files_without_answer_times_or_dispositions(spark, tables_dir):
-    files = {"drops/a.csv": b"CustomerID,startDate\n1,2025-09-02\n", "drops/b.csv": b"CustomerID,endDate\n1,2025-09-03\n"}
+    files = {
+        "drops/a.csv": b"CustomerID,startDate\n1,2025-09-02\n",
+        "drops/b.csv": b"CustomerID,endDate\n1,2025-09-03\n",
+    }
     folder = tables_dir(drop_files=archive(files), allocation_rows=[{"customer_id": "1"}])
     attempts, connects, *totals = by_key(daily.ivr_features_from_folder(spark, folder))["1"]
     assert (attempts[:3], connects[:3], totals) == ([None, 1, None], [None, 0, None], [1, 0])

@@ -56,7 +56,8 @@ def test_a_stop_while_writing_or_committing_leaves_the_earlier_table(home, count
 def test_the_newest_row_wins_whole_in_any_order_of_batches(spark, home):
     table = KeyedTable(home, keeping_latest(["key"], ["version"]))
     for version, value in [(2, None), (1, "old")]:
-        table.apply(str(version), spark.createDataFrame([(value, "x", version)], "value string, key string, version int"))
+        rows = spark.createDataFrame([(value, "x", version)], "value string, key string, version int")
+        table.apply(str(version), rows)
     assert table.read().collect() == [(None, "x", 2)]
 
 
@@ -109,7 +110,8 @@ def test_late_calls_are_restated_once(spark, tables_dir, tmp_path):
     restated = incremental.late_call_restatement(spark, folder, output_dir=tmp_path)
     assert restated.collect() == [("1", date(2025, 9, 10), 1, 0, 2, 1)]
     assert incremental.late_call_restatement(spark, folder, output_dir=tmp_path).count() == 0
-    assert AppendTable(Location(spark, tmp_path / "daily_call_counts")).read().collect() == [("1", date(2025, 9, 10), 2, 1)]
+    stored = AppendTable(Location(spark, tmp_path / "daily_call_counts")).read()
+    assert stored.collect() == [("1", date(2025, 9, 10), 2, 1)]
 
 
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
@@ -119,7 +121,8 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
 
 def test_a_cluster_must_name_its_checkpoint_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=cluster)
 
     assert checkpoint_root(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

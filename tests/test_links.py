@@ -58,14 +58,16 @@ def test_leads_equal_a_search_from_each_customer(spark, request, data):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "silent_dir"])
 def test_recovery_odds_equal_following_the_chain_for_a_long_time(spark, request, data):
     folder = request.getfixturevalue(data)
-    moves = select(folder, "outcome_transitions", "SELECT from_outcome, to_outcome, probability FROM outcome_transitions")
+    chain_sql = "SELECT from_outcome, to_outcome, probability FROM outcome_transitions"
+    moves = select(folder, "outcome_transitions", chain_sql)
     chances = {"Paid": 1.0}
     for _ in range(2000):
         earlier, chances = chances, defaultdict(float, Paid=1.0)
         for origin, target, probability in moves:
             if origin not in FINAL_OUTCOMES:
                 chances[origin] += probability * earlier.get(target, 0)
-    last = select(folder, "outcome_steps", "SELECT customer_id, arg_max(outcome, create_date) FROM outcome_steps GROUP BY 1")
+    last_sql = "SELECT customer_id, arg_max(outcome, create_date) FROM outcome_steps GROUP BY customer_id"
+    last = select(folder, "outcome_steps", last_sql)
     expected = {customer: (outcome, pytest.approx(chances[outcome], abs=1e-9)) for customer, outcome in last}
     assert by_key(outcome_recovery_odds(spark, folder)) == expected
 

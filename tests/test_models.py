@@ -19,7 +19,8 @@ from duebook.sources.tables import Tables
 from tests.tables import at, bag, by_key, select, stored_rows
 
 PAID = """
-    SELECT customer_id, EXISTS (FROM payments p WHERE p.customer_id = r.customer_id AND strftime(day, '%Y-%m') = '2025-09')
+    SELECT customer_id,
+           EXISTS (FROM payments p WHERE p.customer_id = r.customer_id AND strftime(day, '%Y-%m') = '2025-09')
     FROM allocation_roster r
 """
 KEPT = """
@@ -110,7 +111,8 @@ def test_uplift_finds_who_responds_and_spares_who_pays_anyway(spark, tables_dir)
                 paid = {"amt_payment": "10", "create_date": f"{start + timedelta(days=8):%Y-%m-%d}"}
                 payments.append({"customer_id": str(customer), **paid})
     roster = [{"customer_id": str(customer)} for customer in range(1, 800)]
-    folder = tables_dir(allocation_rows=roster, payment_rows=payments, collection_comment_data=comments, ivr_calls=calls)
+    activity = {"payment_rows": payments, "collection_comment_data": comments, "ivr_calls": calls}
+    folder = tables_dir(allocation_rows=roster, **activity)
     rows = contact_uplift(spark, folder).toPandas()
     regulars, responders = rows[rows.customer_id.astype(int) < 400], rows[rows.customer_id.astype(int) >= 400]
     assert responders.agent_uplift.mean() > 0.5 and (responders.best_action == "agent").all()
@@ -200,7 +202,8 @@ def test_planted_oddities_rank_first_with_their_reasons(spark, tables_dir):
     lines[2, 9]["amt_payment"] = "5000"
     lines[3, 9]["mode"] = "cash"
     lines[4, 10] = lines[4, 9] | {"create_date": "2025-09-06"}
-    ranked = payment_anomaly_scores(spark, tables_dir(payment_rows=list(lines.values()))).orderBy("review_rank").collect()
+    scored = payment_anomaly_scores(spark, tables_dir(payment_rows=list(lines.values())))
+    ranked = scored.orderBy("review_rank").collect()
     assert {row.customer_id: row.main_reason for row in ranked[:3]} == {"2": "size", "3": "mode", "4": "rhythm"}
     assert all(row.usual_amount == pytest.approx(100 * int(row.customer_id), rel=0.1) for row in ranked)
 

@@ -65,7 +65,8 @@ def test_group_aggregates_equal_a_window(skewed):
 @pytest.mark.parametrize("split", [None, "key = 'a'", "true"])
 def test_sliced_scans_equal_plain_windows(spark, split):
     chance = random.Random(5)
-    values = [(chance.choice("aab"), step, chance.choice([None, -2, 1, 5])) for step in chance.sample(range(-99, 400), 300)]
+    steps = chance.sample(range(-99, 400), 300)
+    values = [(chance.choice("aab"), step, chance.choice([None, -2, 1, 5])) for step in steps]
     rows = spark.createDataFrame([*values, ("a", None, 9), ("c", 1, 1)], "key string, step int, value int")
     sequences = Sequences(["key"], ["step"], F.floor(F.col("step") / 7), split and F.expr(split))
     running = {name: (combine, F.col("value")) for name, combine in [("sum", F.sum), ("max", F.max), ("min", F.min)]}
@@ -79,7 +80,8 @@ def test_sliced_scans_equal_plain_windows(spark, split):
 
 
 def test_copies_are_numbered_without_gaps_across_pages(spark):
-    groups = spark.createDataFrame([("a", 0, 9_999), ("a", 9_999, 1), ("a", 10_000, 25_001)], "key string, b long, c long")
+    sizes = [("a", 0, 9_999), ("a", 9_999, 1), ("a", 10_000, 25_001)]
+    groups = spark.createDataFrame(sizes, "key string, b long, c long")
     numbers = [row.number for row in numbered_copies(groups, ["key"], "b", "c", "number").collect()]
     assert sorted(numbers) == list(range(1, 35_002))
 

@@ -9,7 +9,6 @@ from duebook.errors import ConfigurationError
 from duebook.plain_sql import has_statement, statement
 from duebook.sources import feeds
 from duebook.sources.batch_tables import AppendTable
-from duebook.sources.files import watch_drop_folder
 from duebook.sources.filesystem import Location
 from duebook.sources.tables import Tables
 from duebook.streaming.drop_folder import stream_drop_folder
@@ -65,8 +64,8 @@ def test_lines_without_a_transaction_id_go_to_the_side_table_once(spark, tables_
 
 def test_a_watched_folder_takes_each_file_once(spark, tmp_path):
     def totals():
-        tables = Tables(spark, drop_files=watch_drop_folder(spark, drops))
-        return stream_drop_folder(spark, tables, output_dir=output).select("feed", "row_count", "amount", "connects")
+        stored = stream_drop_folder(spark, Tables(spark), drop_dir=drops, output_dir=output)
+        return stored.select("feed", "row_count", "amount", "connects")
 
     drops, output = tmp_path / "incoming", tmp_path / "output"
     drops.mkdir()
