@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Literal
 
@@ -21,9 +21,10 @@ from duebook.sources.feeds import CALL_TIMES, typed_calls
 from duebook.sources.scratch import stage
 
 DateMode = Literal["column", "row"]
-# The days that get a column, for each of the measures "AI" and "CI".
+# The days that get a column, for each of the measures.
 DayColumns = Mapping[str, Sequence[date]]
 
+MEASURES = ("AI", "CI")
 _DAY_COLUMN = re.compile(r"\d{4}-\d{2}-\d{2}_(AI|CI)")
 
 
@@ -65,24 +66,32 @@ def observed_days(daily: DataFrame, has_disposition: bool) -> DayColumns:
     }
 
 
-def pivot_daily(daily: DataFrame, days: DayColumns, has_disposition: bool = True) -> DataFrame:
+def row_total(columns: Iterable[str]) -> Column:
+    """The sum of some columns within a row, taking nulls as 0."""
+    return F.expr(" + ".join(["0L", *(f"coalesce(`{name}`, 0)" for name in columns)]))
+
+
+def pivot_daily(daily: DataFrame, as_of: date, days: DayColumns, has_disposition: bool = True) -> DataFrame:
     """Spread per-day counts into columns: every ``<day>_AI``, every ``<day>_CI``, then the month's totals.
 
     A day without calls holds 0, but the connect days of a customer who never answered are null.
     """
-    counts = F.struct(F.col("attempts").alias("AI"), F.col("connects").alias("CI"))
-    months = daily.groupBy(KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("day", counts))).alias("by_day"),
-        F.sum("attempts").alias("MTD_AI"),
-        F.sum("connects").alias("MTD_CI"),
+    month = days_of_month(as_of)
+    # Gathering a customer's few narrow rows first keeps the wide rows out of the shuffle.
+    wide = (
+        daily.repartition(KEY)
+        .groupBy(KEY)
+        .pivot("day", month)
+        .agg(F.sum("attempts").alias("AI"), F.sum("connects").alias("CI"))
+        .withColumns({f"MTD_{measure}": row_total(f"{day}_{measure}" for day in month) for measure in MEASURES})
     )
     shown = {"AI": "true", "CI": "MTD_CI > 0" if has_disposition else "true"}
     cells = [
-        f"IF({shown[measure]}, coalesce(by_day[DATE '{day}'].{measure}, 0), NULL) AS `{day}_{measure}`"
-        for measure in ("AI", "CI")
+        f"IF({shown[measure]}, coalesce(`{day}_{measure}`, 0), NULL) AS `{day}_{measure}`"
+        for measure in MEASURES
         for day in sorted(days[measure])
     ]
-    return months.selectExpr(KEY, *cells, "MTD_AI", "MTD_CI")
+    return wide.selectExpr(KEY, *cells, "MTD_AI", "MTD_CI")
 
 
 def ivr_features(
@@ -102,7 +111,7 @@ def ivr_features(
     if days is None:
         daily = stage(daily)
         days = observed_days(daily, has_disposition)
-    return align_to_roster(pivot_daily(daily, days, has_disposition), roster)
+    return align_to_roster(pivot_daily(daily, as_of, days, has_disposition), roster)
 
 
 def call_totals(calls: DataFrame, as_of: date, roster: DataFrame | None = None) -> DataFrame:

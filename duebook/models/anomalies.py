@@ -11,7 +11,7 @@ from duebook.functions.dates import month_of, through_date
 from duebook.functions.keys import KEY
 from duebook.operators.columns import drop_null_keys
 from duebook.operators.joins import broadcast_if_small
-from duebook.operators.skew import hot_keys, salted_join
+from duebook.operators.skew import salted_join
 from duebook.period import DEFAULT_AS_OF, month_end, month_start
 from duebook.sources import feeds
 from duebook.sources.scratch import stage
@@ -33,17 +33,16 @@ def payment_anomaly_scores(spark: SparkSession, source: Source, *, as_of: date =
     pause since the customer last paid). ``review_rank`` is 1 for the most unusual; equal scores share it.
     """
     lines = stage(_payment_lines(feeds.payments(open_tables(spark, source)), as_of))
-    hot = hot_keys(lines)
-    paced = salted_join(lines, _rhythm(lines), [KEY, "day"], hot=hot)
+    lines = stage(salted_join(lines, _rhythm(lines), [KEY, "day"]))
     is_new = F.col("day") >= F.lit(month_start(as_of))
     is_example = ~is_new & F.col("valid")
 
-    profiles = stage(paced.where(is_example).groupBy(KEY).agg(*map(_moments, _HABITS)))
+    profiles = stage(lines.where(is_example).groupBy(KEY).agg(*map(_moments, _HABITS)))
     everyone = profiles.agg(*map(_population_moments, _HABITS)).first()
     own_modes = lines.where(is_example).groupBy(KEY, "mode").agg(F.count("*").alias("own_uses"))
     all_modes = lines.where(is_example).groupBy("mode").agg(F.count("*").alias("all_uses"))
-    month = salted_join(paced.where(is_new), profiles, [KEY], "left", hot)
-    month = salted_join(month, own_modes, [KEY, "mode"], "left", hot)
+    month = salted_join(lines.where(is_new), profiles, [KEY], "left")
+    month = salted_join(month, own_modes, [KEY, "mode"], "left", keys_from=lines.where(is_new))
     month = month.join(broadcast_if_small(all_modes), "mode", "left")
 
     surprises = {

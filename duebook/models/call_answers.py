@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.keys import KEY, phone_digits
 from duebook.models.scoring import Scorer, publish
 from duebook.operators.columns import drop_null_keys
-from duebook.operators.skew import hot_keys, salted_join
+from duebook.operators.skew import salted_join
 from duebook.period import DEFAULT_AS_OF, month_start
 from duebook.sources import feeds
 from duebook.sources.outputs import OutputFolder
@@ -74,7 +74,7 @@ def _tries(calls: DataFrame, first_scored_day: date) -> DataFrame:
 
 def _with_answer_rates(tries: DataFrame) -> DataFrame:
     """Add the ``ANSWER_RATES``. A past try is left out of its own rates, or they would give its result away."""
-    past, hot = tries.where("is_past"), hot_keys(tries)
+    past = tries.where("is_past")
     tallies = [F.count("*").alias("tries"), F.count_if("answered").alias("answers")]
     overall = past.agg(*tallies).first()
     rated = tries.withColumn("overall_rate", F.lit((overall.answers + 1) / (overall.tries + 2)))
@@ -85,6 +85,6 @@ def _with_answer_rates(tries: DataFrame) -> DataFrame:
     for name, (group, wider) in ANSWER_RATES.items():
         answers = others("answers", F.col("answered")) + PRIOR_TRIES * F.col(wider)
         rate = answers / (others("tries", F.lit(True)) + PRIOR_TRIES)
-        joined = salted_join(rated, past.groupBy(*group).agg(*tallies), group, "left", hot)
+        joined = salted_join(rated, past.groupBy(*group).agg(*tallies), group, "left", keys_from=tries)
         rated = joined.withColumn(name, rate).drop("tries", "answers")
     return rated

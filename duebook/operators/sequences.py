@@ -8,7 +8,7 @@ slice and cost no more than a plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -38,7 +38,7 @@ class Sequences:
     split: Column | None
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], order: Sequence[str], hot: Sequence) -> Sequences:
+    def by_time(cls, keys: Sequence[str], order: Sequence[str], hot: Collection) -> Sequences:
         """Sequences led by a timestamp, cut by the hour for the ``hot`` values of the first key."""
         split = F.col(keys[0]).isin(list(hot)) if hot else None
         return cls(keys, order, time_slot(F.col(order[0]), 60), split)

@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 
 from duebook.functions.keys import KEY
 
-# A key is hot if it has both this share of the rows and this many rows.
-HOT_SHARE = 0.001
+# A key is hot if it has this many rows and would fill this much of an average shuffle partition.
 HOT_ROWS = 1_000
+HOT_PARTITION_SHARE = 0.1
+# However many partitions there are, no more keys than this can be hot.
+MOST_HOT_KEYS = 5_000
 
-# Sketches of the input's partitions are merged in this many groups first, so no task merges them all.
-_MERGE_GROUPS = 256
+_MERGE_GROUPS = 128
+_SALTS_PER_PARTITION = 16
 _SALT = "_salt"
 
 
+def merge_group() -> Column:
+    """A grouping under which the input partitions' sketches are merged first, so that no task merges all."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
+
+
 def frequent_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     """The keys whose estimated share of the non-null rows is at least ``min_share``.
 
@@ -34,7 +41,7 @@ def frequent_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     counters = F.lit(6 * most_keys)
     partial = (
         rows.where(F.col(key).isNotNull())
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .groupBy(merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(key), counters).alias("sketch"),
             F.count("*").alias("total"),
@@ -50,44 +57,47 @@ def frequent_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     return estimates.where(F.col("estimate") >= F.col("total") * min_share)
 
 
-def hot_keys(rows: DataFrame, key: str = KEY) -> list:
-    """The hot values of ``key``. Each holds ``HOT_SHARE`` of the rows, so the list is always short."""
-    heavy = frequent_keys(rows, key, HOT_SHARE).where(F.col("estimate") >= HOT_ROWS)
-    return sorted(row[key] for row in heavy.collect())
-
-
-def _shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def hot_keys(rows: DataFrame, key: str = KEY) -> dict:
+    """The hot values of ``key``, each with its share of the rows. Their shares bound their number."""
+    min_share = max(HOT_PARTITION_SHARE / _shuffle_width(rows), 1 / MOST_HOT_KEYS)
+    heavy = frequent_keys(rows, key, min_share).where(F.col("estimate") >= HOT_ROWS)
+    return {value: estimate / total for value, estimate, total in sorted(heavy.collect())}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: Sequence | None = None
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join a feed to a table with one row per ``on``, spreading the feed's hot keys over all tasks.
+    """Join a feed to a table with one row per ``on``, spreading each hot key over its share of the tasks.
 
-    ``hot`` lists hot values of the first join column and is looked up if not given. Only their lookup
-    rows are copied. The salt comes from a row's content and its input partition, so exact copies are
-    spread too, and a task that runs again sends every row to the same place.
+    Only the lookup rows of hot keys are copied. The salt comes from a row's content and its input
+    partition, so exact copies are spread too, and a task that runs again sends every row to the same
+    place. ``keys_from`` is a table with the keys of ``rows`` that is cheaper to search for hot ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join can't be of type {how}: it would repeat lookup rows")
-    hot = hot_keys(rows, on[0]) if hot is None else hot
+    code = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot = hot_keys((rows if keys_from is None else keys_from).select(code.alias("code")), "code")
     if not hot:
         return rows.join(lookup, list(on), how)
-    is_hot = F.col(on[0]).isin(list(hot))
-    salts = 4 * _shuffle_width(rows)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+
+    widths = [math.ceil(share * _SALTS_PER_PARTITION * _shuffle_width(rows)) for share in hot.values()]
+    width_of = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(widths))
+    salts = F.when(code.isin(list(hot)), width_of[code]).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def with_group_aggregates(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
-    """Give each row aggregates over all rows with its non-null ``key``, without gathering the group.
+    """Give each row aggregates over all rows with its ``key``, without gathering the group. Null keys drop.
 
     The aggregates are reduced before the shuffle and joined back on the key and a salt taken from
     ``spread_by``. A group's result is copied only to the salts that the group uses.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(4 * _shuffle_width(rows))))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS_PER_PARTITION * _shuffle_width(rows))))
     groups = salted.groupBy(key).agg(*aggregates, F.collect_set(_SALT).alias(_SALT))
     return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [key, _SALT]).drop(_SALT)
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

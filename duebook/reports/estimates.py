@@ -14,7 +14,7 @@ from duebook.functions.keys import KEY
 from duebook.functions.labels import label_or
 from duebook.functions.parsing import AMOUNT_TYPE
 from duebook.operators.columns import drop_null_keys, drop_nulls, union_by_name
-from duebook.operators.skew import frequent_keys
+from duebook.operators.skew import frequent_keys, merge_group
 from duebook.period import DEFAULT_AS_OF
 from duebook.sources import feeds
 from duebook.sources.outputs import OutputFolder
@@ -22,8 +22,8 @@ from duebook.sources.tables import Source, open_tables
 
 # 2**14 HyperLogLog buckets: a standard error of 0.8% from at most 16 kB.
 DISTINCT_SKETCH_BITS = 14
-# A KLL sketch of this size errs by well under 0.1% of a group's rows in rank.
-QUANTILE_SKETCH_SIZE = 4_096
+# A KLL sketch of this size errs by less than 0.15% of a group's rows in rank.
+QUANTILE_SKETCH_SIZE = 2_048
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 ACTIVE_WINDOWS = (1, 7, 30)
 HEAVY_SHARE = 0.0005
@@ -34,7 +34,7 @@ def approx_customers_reached(spark: SparkSession, source: Source) -> DataFrame:
     dimensions = ["campaign_name", "circle"]
     cells = (
         drop_null_keys(feeds.calls(open_tables(spark, source)).where("answered"))
-        .groupBy(*map(label_or, dimensions))
+        .groupBy(*map(label_or, dimensions), merge_group())
         .agg(F.count("*").alias("connects"), _customer_sketch())
     )
     cube = cells.cube(*dimensions).agg(
@@ -74,8 +74,13 @@ def approx_payment_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     cents = (F.col("amt_payment") * 100).cast("long")
     groups = (
         drop_nulls(feeds.payments(open_tables(spark, source)), "day", "amt_payment")
-        .groupBy(month_of(F.col("day")).alias("payment_month"), label_or("payment_channel"))
-        .agg(F.count("*").alias("payment_count"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(month_of(F.col("day")).alias("payment_month"), label_or("payment_channel"), merge_group())
+        .agg(F.count("*").alias("lines"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("payment_month", "payment_channel")
+        .agg(
+            F.sum("lines").alias("payment_count"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
 
     def amount_at(rank: float) -> Column:
@@ -101,7 +106,7 @@ def approx_feed_overlap(spark: SparkSession, source: Source, *, as_of: date = DE
     sketches = (
         union_by_name(read(tables).select(F.lit(name).alias("feed"), KEY, "day") for name, read in feeds.ALL.items())
         .where(in_calendar_month(F.col("day"), as_of))
-        .groupBy("feed")
+        .groupBy("feed", merge_group())
         .agg(_customer_sketch())
     )
 

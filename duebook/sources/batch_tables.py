@@ -3,28 +3,32 @@
 A batch is written to a new folder and then committed by one small file that lists the table's live
 folders. A stop before that leaves the earlier table in use, and a batch that is offered again is
 recognised by its name. Nothing is changed in place. A table has one writer at a time.
+
+A run removes the superseded folders that it wrote itself, once readers have had time to finish with them.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import time
 from collections.abc import Callable
 from urllib.parse import quote, unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.errors import MissingInputError
-from duebook.sources.filesystem import Location
+from duebook.sources.filesystem import Location, NewFolder
 
 log = logging.getLogger(__name__)
 
 # Reduces rows to one per key. It must give the same result however the rows are split into batches.
 Combine = Callable[[DataFrame], DataFrame]
 
+READER_GRACE_SECONDS = 6 * 3600
+
 
 class AppendTable:
     """A table that each batch adds its rows to, after ``combine`` has reduced the batch."""
@@ -35,6 +39,8 @@ class AppendTable:
         self._commits = location / "_commits"
         self._folders: list[str] = []
         self._schema: StructType | None = None
+        # The folders written through this object, each with the time at which it was last part of the table.
+        self._written: dict[NewFolder, float] = {}
         commits = self._commits.names("*.json")
         self.applied_batches = [unquote(name.removesuffix(".json").partition("-")[2]) for name in commits]
         if commits:
@@ -49,6 +55,7 @@ class AppendTable:
         folders, schema = self._folders_with(rows), self._combine(rows).schema
         commit = self._commits / f"{len(self.applied_batches):010d}-{quote(batch, safe='')}.json"
         commit.create_text(json.dumps({"folders": folders, "schema": schema.jsonValue()}))
+        self._tidy(in_use=[*self._folders, *folders])
         self._folders, self._schema = folders, schema
         self.applied_batches.append(batch)
         log.info("applied batch %s to %s", batch, self.location)
@@ -63,9 +70,19 @@ class AppendTable:
         return [*self._folders, self._write(self._combine(rows))]
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{len(self.applied_batches):010d}-{uuid4().hex[:8]}"
-        rows.write.parquet((self.location / folder).path, partitionBy=partition_by)
-        return folder
+        folder = NewFolder(self.location, f"{len(self.applied_batches):010d}")
+        rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+        self._written[folder] = time.monotonic()
+        return folder.name
+
+    def _tidy(self, in_use: list[str]) -> None:
+        names, now = {folder.partition("/")[0] for folder in in_use}, time.monotonic()
+        for folder, last_used in list(self._written.items()):
+            if folder.name in names:
+                self._written[folder] = now
+            elif now - last_used >= READER_GRACE_SECONDS:
+                folder.remove()
+                del self._written[folder]
 
     def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         schema = self._schema or schema

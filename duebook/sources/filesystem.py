@@ -66,9 +66,17 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise JobError(f"could not create {self}; is another run writing here?")
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class NewFolder(Location):
+    """A uniquely named folder that this run has just made. Only such a folder can be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(parent.spark, f"{parent}/{self.name}")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import ConfigurationError
-from duebook.sources.filesystem import Location
+from duebook.sources.filesystem import Location, NewFolder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -24,7 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new empty folder that lasts as long as the application."""
-    return Location(spark, checkpoint_root(spark)).make_temporary_folder("duebook")
+    folder = NewFolder(Location(spark, checkpoint_root(spark)), "duebook")
+    folder.remove_on_exit()
+    return folder
 
 
 def stage(rows: DataFrame, table: Location | None = None) -> DataFrame:

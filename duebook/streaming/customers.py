@@ -31,10 +31,10 @@ def stream_login_features(
     output_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the login flag and latest login of the customers in collections current."""
+    """Keep the login flag and latest login of the customers in collections current, in a table per month."""
     tables = open_tables(spark, source)
     features = login_features(tables.stream("device_login_logs"), tables["collection_view"], as_of)
-    return keep_current(features, [KEY], OutputFolder(spark, output_dir).root / "live_logins", every)
+    return keep_current(features, [KEY], OutputFolder(spark, output_dir).root / f"live_logins/{as_of:%Y-%m}", every)
 
 
 def stream_comment_features(
@@ -45,11 +45,14 @@ def stream_comment_features(
     output_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the six comment features current. "Last" goes by a comment's own time, never by its arrival."""
+    """Keep the six comment features current, in a table per reporting date.
+
+    "Last" and "earliest" go by a comment's own time, never by its arrival.
+    """
     tables = open_tables(spark, source)
     comments = tables.stream("collection_comment_data")
     features = comment_features(comments, CommentLabels(tables), as_of, ladder=OutcomeLadder.of(tables))
-    return keep_current(features, [KEY], OutputFolder(spark, output_dir).root / "live_comments", every)
+    return keep_current(features, [KEY], OutputFolder(spark, output_dir).root / f"live_comments/{as_of}", every)
 
 
 def stream_customer_activity(

@@ -119,6 +119,6 @@ def by_key(rows: DataFrame) -> dict:
 
 def assert_equals_sql(result: DataFrame, folder: str, sql: str) -> None:
     columns, expected = run_sql(folder, sql)
-    assert result.columns == columns
+    assert result.columns == columns, f"the columns are {result.columns}, not {columns}"
     found, wanted = bag(result), bag(expected)
-    assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
+    assert found == wanted, f"unexpected rows {list(found - wanted)[:3]}, missing rows {list(wanted - found)[:3]}"

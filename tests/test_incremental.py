@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.errors import ConfigurationError
 from duebook.plans import incremental
+from duebook.sources import batch_tables
 from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, keeping_latest, summing
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import checkpoint_root, stage
@@ -53,6 +54,16 @@ def test_a_stop_while_writing_or_committing_leaves_the_earlier_table(home, count
     assert by_key(reopened().read()) == {"x": (3,)}
 
 
+def test_a_run_removes_only_superseded_versions_of_its_own(home, counts, monkeypatch):
+    monkeypatch.setattr(batch_tables, "READER_GRACE_SECONDS", 0)
+    KeyedTable(home, summing("key")).apply("earlier run", counts(("x", 1)))
+    table = KeyedTable(home, summing("key"))
+    for batch in "abcd":
+        table.apply(batch, counts(("x", 1)))
+    assert [int(name.partition("-")[0]) for name in home.names("0*")] == [0, 3, 4]
+    assert by_key(table.read()) == {"x": (5,)}
+
+
 def test_the_newest_row_wins_whole_in_any_order_of_batches(spark, home):
     table = KeyedTable(home, keeping_latest(["key"], ["version"]))
     for version, value in [(2, None), (1, "old")]:

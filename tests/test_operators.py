@@ -33,9 +33,9 @@ def shuffle_joins_only(spark):
 
 
 def test_only_heavy_keys_are_hot(skewed):
-    assert hot_keys(skewed, "key") == [0]
-    assert hot_keys(skewed.where("key > 0"), "key") == []
-    assert hot_keys(skewed.where("key < 0"), "key") == []
+    assert hot_keys(skewed, "key") == {0: pytest.approx(1 / 3, abs=0.01)}
+    assert hot_keys(skewed.where("key > 0"), "key") == {}
+    assert hot_keys(skewed.where("key < 0"), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -51,6 +51,12 @@ def test_salted_join_spreads_even_exact_copies(spark, skewed):
     assert max(rows for _, rows in per_task) < 10_000 / 2
 
 
+def test_salted_join_on_several_columns_of_different_widths(spark, skewed):
+    rows = skewed.withColumn("part", (F.col("value") % 2).cast("int"))
+    lookup = spark.range(1200).select((F.col("id") % 600).alias("key"), F.floor(F.col("id") / 600).alias("part"), "id")
+    assert bag(salted_join(rows, lookup, ["key", "part"], "left")) == bag(rows.join(lookup, ["key", "part"], "left"))
+
+
 def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["key"], "full")

@@ -22,7 +22,7 @@ LIVE_JOBS = {name: job for name, job in all_jobs().items() if name.startswith("s
 
 def forget_last_commit(output):
     """Leave the checkpoints as a stop would, between storing a batch and noting that it is done."""
-    for commits in output.glob("*/_checkpoint/commits"):
+    for commits in output.rglob("_checkpoint/commits"):
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         (commits / f".{last.name}.crc").unlink(missing_ok=True)
