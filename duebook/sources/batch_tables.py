@@ -128,9 +128,9 @@ class DailyTable(AppendTable):
         return sorted((stored | arrived | merged).values())
 
     def _write_days(self, rows: DataFrame) -> dict[str, str]:
-        # Rebalancing gives a small day one file and still splits a large day among tasks.
-        by_day = self._combine(rows).withColumn("stored_day", F.col(self._day)).hint("rebalance", "stored_day")
-        folder = self._write(by_day, "stored_day")
+        # Ranges give a small day few files and still split a large day among tasks.
+        by_day = self._combine(rows).withColumn("stored_day", F.col(self._day))
+        folder = self._write(by_day.repartitionByRange("stored_day", *rows.columns), "stored_day")
         return {day: f"{folder}/{day}" for day in (self.location / folder).names("stored_day=*")}
 
 
