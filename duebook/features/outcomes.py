@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from duebook.errors import ConfigurationError
 from duebook.functions.labels import in_label_set, priority_rank
-from duebook.operators.joins import broadcast_if_small
+from duebook.operators.joins import broadcast_if_small, is_small
+from duebook.operators.skew import salted_join
 from duebook.sources.tables import Tables
 
 # Outcomes, best first. Those of the first list mean that the agent spoke with the customer.
@@ -67,8 +68,8 @@ STANDARD_LADDER = OutcomeLadder(
 class CommentLabels:
     """The lookups that turn a comment's label ids into words. An id that matches nothing gives null.
 
-    The labels are a short list and are broadcast once counted. The notes (``st_comment``) grow with the
-    feed, so they are joined by shuffle, and only by the few comments that need them.
+    The labels are a short list and are broadcast once that is checked. The notes (``st_comment``) grow
+    with the feed, so only the few comments that need them are joined with them.
     """
 
     def __init__(self, tables: Tables):
@@ -100,7 +101,12 @@ class CommentLabels:
     def _status_where_null(self, comments: DataFrame, name: str) -> DataFrame:
         needs_note = F.col(name).isNull() & F.col("comment_id").isNotNull()
         notes = self._tables["st_comment"].select(F.col("id").alias("comment_id"), "status_id")
-        noted = comments.where(needs_note).drop(name).join(notes, "comment_id", "left")
+        unlabelled = comments.where(needs_note).drop(name)
+        if is_small(notes):
+            noted = unlabelled.join(F.broadcast(notes), "comment_id", "left")
+        else:
+            history = self._tables["collection_comment_data"] if comments.isStreaming else None
+            noted = salted_join(unlabelled, notes, ["comment_id"], "left", keys_from=history)
         filled = self._with_label(noted, "status_id", "status", name).drop("status_id")
         return comments.where(~needs_note).unionByName(filled)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.columns import union_by_name
-from duebook.operators.skew import with_group_aggregates
+from duebook.operators.skew import salted_join, with_group_aggregates
 from duebook.sources.scratch import scratch_folder, stage
 
 
@@ -24,19 +24,17 @@ def shared_links(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with the least node of its component as ``root``. Roots get no row themselves.
+    """Each linked ``node`` with the least node of its component as ``root``.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so the number of passes grows with the logarithm of a chain's length.
-    Every edge points to a lesser node, and the work is done once a pass moves no edge.
+    Every node first follows the least node of its hubs. Only the links between such leaders are left to
+    iterate on, so the many nodes of a large hub take no part in that.
     """
-    folder = scratch_folder(links.sparkSession)
-    edges = stage(links.where(F.col("node") != F.col("least")).select("node", F.col("least").alias("root")))
-    for number in count(1):
-        rewired = _small_star(_large_star(edges)).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        edges = stage(rewired, folder / f"pass-{number}")
-        if not edges.where("moved").count():
-            return edges.drop("moved")
+    followers = stage(with_group_aggregates(links, "node", "hub", F.min("least").alias("leader")).drop("hub"))
+    is_bridge = F.col("least") != F.col("leader")
+    roots = _stars(followers.where(is_bridge).select("least", "leader").toDF("node", "root")).toDF("leader", "root")
+    members = followers.where(~is_bridge).select("node", "leader")
+    rooted = salted_join(members.distinct(), roots, ["leader"], "left", keys_from=members)
+    return rooted.select("node", F.coalesce("root", "leader").alias("root"))
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -61,6 +59,20 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         offers = through_hubs.where(~is_reached).drop("source")
 
 
+def _stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges from a ``node`` to a lesser ``root`` until all point at their component's least node.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), so the number of passes grows with the logarithm of a chain's length.
+    """
+    folder = scratch_folder(edges.sparkSession)
+    for number in count(1):
+        rewired = _small_star(_large_star(edges)).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+        edges = stage(rewired, folder / f"pass-{number}")
+        if not edges.where("moved").count():
+            return edges.drop("moved")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node around it."""
     centre, neighbour, least = F.col("centre"), F.col("neighbour"), F.col("least")

@@ -14,9 +14,14 @@ from duebook.operators.skew import salted_join
 BROADCAST_ROWS = 100_000
 
 
+def is_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a table has at most ``max_rows`` rows. Reading stops as soon as there are more."""
+    return lookup.offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast after counting it. A larger one is left to a shuffle join."""
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    """Mark a lookup for broadcast after checking its size. A larger one is left to a shuffle join."""
+    return F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
 
 
 def restrict_to_members(rows: DataFrame, members: DataFrame, key: str = KEY) -> DataFrame:

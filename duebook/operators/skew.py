@@ -71,12 +71,14 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. The salt comes from a row's content and its input
     partition, so exact copies are spread too, and a task that runs again sends every row to the same
-    place. ``keys_from`` is a table with the keys of ``rows`` that is cheaper to search for hot ones.
+    place. ``keys_from`` is a table with the keys of ``rows`` that is cheaper to search for hot ones; a
+    stream can't be searched, so it is salted only with the help of such a table.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join can't be of type {how}: it would repeat lookup rows")
     code = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot = hot_keys((rows if keys_from is None else keys_from).select(code.alias("code")), "code")
+    keys = (rows if keys_from is None else keys_from).select(code.alias("code"))
+    hot = {} if keys.isStreaming else hot_keys(keys, "code")
     if not hot:
         return rows.join(lookup, list(on), how)
 

@@ -81,5 +81,5 @@ def decoded_comments(spark: SparkSession, source: Source, *, as_of: date = DEFAU
         "ptp_date",
         F.col("create_date").alias("comment_date"),
     )
-    # The customer breaks ties, so that a bulk import under one timestamp can still be split up.
-    return listing.orderBy(F.desc("comment_date"), KEY)
+    # The input partition breaks ties, so that a bulk import under one timestamp can still be split up.
+    return listing.orderBy(F.desc("comment_date"), F.spark_partition_id())

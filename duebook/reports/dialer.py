@@ -143,7 +143,7 @@ def dialer_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     """The most calls in progress at once on each dialer node and day, and when that was first reached.
 
     Starts add one and ends take one away, so the load is a running sum. Nodes are few and all are busy,
-    so every node's history is cut by the hour.
+    so every node's history is cut into quarters of an hour.
     """
     calls = drop_nulls(feeds.calls(open_tables(spark, source)), "slave_id")
     edges = F.array(
@@ -156,7 +156,7 @@ def dialer_peak_load(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("slave_id", "moment")
         .agg(F.count_if(F.col("step") > 0).alias("starts"), F.sum("step").alias("change"))
     )
-    by_node = Sequences(["slave_id"], ["moment"], slices=time_slot(F.col("moment"), 60), split=F.lit(True))
+    by_node = Sequences(["slave_id"], ["moment"], slices=time_slot(F.col("moment"), 15), split=F.lit(True))
     load = F.zeroifnull("before") + F.col("change")
     levels = (
         by_node.with_preceding(instants, before=(F.sum, F.col("change")))

@@ -61,7 +61,7 @@ class AppendTable:
         log.info("applied batch %s to %s", batch, self.location)
         return True
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as of now; later batches don't change it. ``schema`` shapes a table without batches."""
         return self._read(self._folders, schema)
 
@@ -84,7 +84,7 @@ class AppendTable:
                 folder.remove()
                 del self._written[folder]
 
-    def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+    def _read(self, folders: list[str], schema: StructType | str | None = None) -> DataFrame:
         schema = self._schema or schema
         if schema is None:
             raise MissingInputError(f"no batch has been stored in {self.location}")
@@ -103,7 +103,7 @@ class KeyedTable(AppendTable):
         super().__init__(location, combine)
         self._merge_every = merge_every
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         rows = super().read(schema)
         return self._combine(rows) if len(self._folders) > 1 else rows
 

@@ -128,7 +128,7 @@ def _whole_files_and_blocks(files: DataFrame, reads_csv: bool, large_bytes: int)
     if not reads_csv:
         return union_by_name([files, *(rows.select("file_path", "modified_at").distinct() for rows in blocks)]), []
     is_large = is_visible_csv(F.col("file_path")) & (F.zeroifnull(F.length("content")) > large_bytes)
-    if not files.isStreaming and files.where(is_large).count():
+    if files.where(is_large).count():
         blocks.append(blocks_of_cells(files.where(is_large), large_bytes))
         files = files.where(~is_large)
     return files, blocks

@@ -22,6 +22,8 @@ LARGE_CSV_BYTES = 32 * 2**20
 # A file of just that size is cut into about this many blocks.
 _FEWEST_BLOCKS = 16
 _TYPICAL_LINE_BYTES = 256
+# Rows here are megabytes each, and a Parquet reader holds up to a whole row group of them in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}
 
 # Blocks are handled as Latin-1 text, in which every byte is one character and none is invalid.
 _BYTES = "ISO-8859-1"
@@ -62,28 +64,36 @@ def blocks_of_files(spark: SparkSession, paths: Sequence[str], file_path: Column
 
 def decode_blocks(blocks: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The chunks of files that come as blocks, given the function that decodes whole files."""
-    pieces = _pieces(stage(blocks)).withColumn("file_path", F.concat_ws(":", "piece", "file_path"))
+    pieces = _pieces(stage(blocks, options=_SMALL_ROW_GROUPS))
+    # A piece's number passes through the decoder as a prefix of its path.
+    chunks = decode(pieces.withColumn("file_path", F.concat_ws(":", "piece", "file_path")))
     tag = F.split("file_path", ":", 2)
-    return _as_whole_files(stage(decode(pieces).withColumns({"piece": tag[0].cast("long"), "file_path": tag[1]})))
+    untagged = chunks.withColumns({"piece": tag[0].cast("long"), "file_path": tag[1]})
+    return _as_whole_files(stage(untagged, options=_SMALL_ROW_GROUPS))
+
+
+def _as_lookup(facts: DataFrame) -> DataFrame:
+    """Prepare a few facts per file, block or piece for a join that leaves the bytes where they are."""
+    return broadcast_if_small(stage(facts))
 
 
 def _pieces(blocks: DataFrame) -> DataFrame:
     """Regroup blocks into pieces that hold whole records, each led by the file's header."""
     starts = blocks.groupBy("file_path").agg(F.min("block").alias("block")).withColumn("is_first", F.lit(True))
     raw = F.decode("content", _BYTES)
-    texts = blocks.join(starts, ["file_path", "block"], "left").withColumn(
+    texts = blocks.join(_as_lookup(starts), ["file_path", "block"], "left").withColumn(
         "text", F.when(F.col("is_first"), F.regexp_replace(raw, _BYTE_ORDER_MARK, "")).otherwise(raw)
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     pieces = (
-        texts.join(stage(_piece_numbers(texts)), ["file_path", "block"])
+        texts.join(_as_lookup(_piece_numbers(texts)), ["file_path", "block"])
         .groupBy("file_path", "modified_at", "piece")
         .agg(F.array_join(in_order, "").alias("records"))
     )
     is_first = F.col("piece") == 1
     headers = pieces.where(is_first).select("file_path", F.regexp_extract("records", _FIRST_RECORD, 0).alias("header"))
     content = F.concat_ws("\n", F.when(~is_first, F.col("header")), "records")
-    return pieces.join(broadcast_if_small(stage(headers)), "file_path").withColumn("content", F.encode(content, _BYTES))
+    return pieces.join(_as_lookup(headers), "file_path").withColumn("content", F.encode(content, _BYTES))
 
 
 def _piece_numbers(texts: DataFrame) -> DataFrame:
@@ -125,7 +135,7 @@ def _as_whole_files(chunks: DataFrame) -> DataFrame:
     stands_for_file = (F.col("piece") == 1) & (F.col("first_row_no") == 1)
     is_kept = F.when(is_sound & (F.col("file_rows") > 0), F.size("rows") > 0).otherwise(stands_for_file)
     return (
-        chunks.join(pieces, ["file_path", "piece"])
+        chunks.join(_as_lookup(pieces), ["file_path", "piece"])
         .where(is_kept)
         .select(
             "file_path",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,12 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def stage(rows: DataFrame, table: Location | None = None) -> DataFrame:
+def stage(rows: DataFrame, table: Location | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to a new table, by default in a scratch folder of its own, and read them back.
 
     This cuts the lineage of a result that is used several times or built on in a loop, and it tells
-    the optimizer the result's true size.
+    the optimizer the result's true size. ``options`` go to the Parquet writer.
     """
     table = table or scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(table.path)
+    rows.write.options(**(options or {})).parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)

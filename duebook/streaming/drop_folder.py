@@ -18,6 +18,8 @@ from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, open_tables
 from duebook.streaming.sinks import MERGE_EVERY, start, wait_for
 
+_TOTALS_SCHEMA = f"feed string, {KEY} string, activity_day date, row_count long, amount {TOTAL_TYPE}, connects long"
+
 
 def stream_drop_folder(
     spark: SparkSession,
@@ -45,7 +47,7 @@ def stream_drop_folder(
             skipped.apply(str(batch), unused_files(file_statuses(drops)).hint("rebalance"))
 
     wait_for(start(files, totals.location, store, every))
-    return totals.read(_contributions(Delivery(files)).schema)
+    return totals.read(_TOTALS_SCHEMA)
 
 
 def _contributions(drops: Delivery) -> DataFrame:
