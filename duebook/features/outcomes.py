@@ -9,21 +9,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.errors import ConfigurationError
-from duebook.functions.labels import in_label_set, priority_rank
+from duebook.functions.labels import in_label_set, value_of_label
 from duebook.operators.joins import broadcast_if_small, is_small
 from duebook.operators.skew import salted_join
 from duebook.sources.tables import Tables
 
-# Outcomes, best first. Those of the first list mean that the agent spoke with the customer.
-CONTACTABLE_OUTCOMES = (
-    "Paid", "Part Payment Collected", "Paid on call waiver pending", "PTP", "Future PTP",
-    "Customer seeking Waiver", "Dispute", "Call Back", "RTP", "Stop Calling",
+# The business's contact outcomes, best first.
+OUTCOMES = (
+    "Paid",
+    "Part Payment Collected",
+    "Paid on call waiver pending",
+    "PTP",
+    "Future PTP",
+    "Customer seeking Waiver",
+    "Dispute",
+    "Call Back",
+    "RTP",
+    "Stop Calling",
+    "Dialer Not Connected Calls",
+    "Language Barrier",
+    "Not Right Party",
+    "Phone Not Picked",
+    "Call Drop",
+    "Home Address",
+    "Mode of Tracing",
+    "Reference 1",
+    "Reference 2",
+    "Not Contactable",
 )
-UNREACHED_OUTCOMES = (
-    "Dialer Not Connected Calls", "Language Barrier", "Not Right Party", "Phone Not Picked", "Call Drop",
-    "Home Address", "Mode of Tracing", "Reference 1", "Reference 2", "Not Contactable",
-)
-PAYMENT_OUTCOMES = CONTACTABLE_OUTCOMES[:3]
+# The ten best mean that the agent spoke with the customer, and the three best that money was paid.
+CONTACTABLE_OUTCOMES = OUTCOMES[:10]
+PAYMENT_OUTCOMES = OUTCOMES[:3]
 PAID, REFUSED, STOP_CALLING = "Paid", "RTP", "Stop Calling"
 
 _MOST_LADDER_STEPS = 1_000
@@ -35,7 +51,7 @@ class OutcomeLadder:
 
     priorities: Mapping[str, int]
     contactable: frozenset[str]
-    unranked: int = 20
+    unranked: int = len(OUTCOMES)
 
     @classmethod
     def of(cls, tables: Tables) -> OutcomeLadder:
@@ -52,7 +68,8 @@ class OutcomeLadder:
         )
 
     def priority(self, outcome: Column) -> Column:
-        return priority_rank(outcome, self.priorities, self.unranked)
+        """An outcome's place on the ladder; an unknown or null outcome ranks below all."""
+        return value_of_label(outcome, self.priorities, self.unranked)
 
     def is_contact(self) -> Column:
         """For a decoded comment. Only the sub-disposition counts, so a bare ``PTP`` header is no contact."""
@@ -60,7 +77,7 @@ class OutcomeLadder:
 
 
 STANDARD_LADDER = OutcomeLadder(
-    {label: priority for priority, label in enumerate(CONTACTABLE_OUTCOMES + UNREACHED_OUTCOMES)},
+    {label: priority for priority, label in enumerate(OUTCOMES)},
     frozenset(CONTACTABLE_OUTCOMES),
 )
 
@@ -103,7 +120,8 @@ class CommentLabels:
         notes = self._tables["st_comment"].select(F.col("id").alias("comment_id"), "status_id")
         unlabelled = comments.where(needs_note).drop(name)
         if is_small(notes):
-            noted = unlabelled.join(F.broadcast(notes), "comment_id", "left")
+            # Spark broadcasts so few notes by itself, which leaves no hot key to look for.
+            noted = unlabelled.join(notes, "comment_id", "left")
         else:
             history = self._tables["collection_comment_data"] if comments.isStreaming else None
             noted = salted_join(unlabelled, notes, ["comment_id"], "left", keys_from=history)

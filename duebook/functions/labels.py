@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 NO_LABEL = "(none)"
 
 
-def priority_rank(label: Column, priorities: Mapping[str, int], unranked: int) -> Column:
-    """The priority of exactly this label, or ``unranked`` for any other label and for null."""
-    names = F.lit(list(priorities)).cast("array<string>")
-    ranks = F.lit(list(priorities.values())).cast("array<int>")
-    return F.coalesce(F.try_element_at(F.map_from_arrays(names, ranks), label), F.lit(unranked))
+def value_of_label(label: Column, values: Mapping[str, float], default: float) -> Column:
+    """The value listed for exactly this label, or ``default`` for any other label and for null."""
+    listed = F.map_from_arrays(F.lit(list(values)).cast("array<string>"), F.lit(list(values.values())))
+    return F.coalesce(F.try_element_at(listed, label), F.lit(default))
 
 
 def in_label_set(label: Column, labels: Collection[str]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_of, through_date
 from duebook.functions.keys import KEY
+from duebook.functions.labels import has_status
 from duebook.operators.columns import drop_null_keys
 from duebook.operators.joins import broadcast_if_small
 from duebook.operators.skew import salted_join
@@ -28,14 +29,15 @@ _HABITS = ("size", "rhythm")
 def payment_anomaly_scores(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score and rank each of the month's payments by how unusual it is for its customer.
 
-    Habits are learned from valid payments of earlier months. Three surprises, each a negative logarithm
-    of a likelihood, add up to ``anomaly_score``: that of the size, of the mode, and of the rhythm (the
-    pause since the customer last paid). ``review_rank`` is 1 for the most unusual; equal scores share it.
+    Habits are learned from earlier months' payments that didn't bounce. Three surprises, each a negative
+    logarithm of a likelihood, add up to ``anomaly_score``: that of the size, of the mode (a refund counts as
+    one), and of the rhythm, which is the pause since the customer last paid. ``review_rank`` is 1 for the
+    most unusual payment, and equal scores share a rank.
     """
     lines = stage(_payment_lines(feeds.payments(open_tables(spark, source)), as_of))
     lines = stage(salted_join(lines, _rhythm(lines), [KEY, "day"]))
     is_new = F.col("day") >= F.lit(month_start(as_of))
-    is_example = ~is_new & F.col("valid")
+    is_example = ~is_new & F.col("settled")
 
     profiles = stage(lines.where(is_example).groupBy(KEY).agg(*map(_moments, _HABITS)))
     everyone = profiles.agg(*map(_population_moments, _HABITS)).first()
@@ -75,9 +77,9 @@ def _payment_lines(payments: DataFrame, as_of: date) -> DataFrame:
         KEY,
         "day",
         amount.alias("amount"),
-        F.coalesce(F.lower("mode"), F.lit("unknown")).alias("mode"),
-        (F.signum(amount) * F.log1p(F.abs(amount))).alias("size"),
-        feeds.is_valid_payment().alias("valid"),
+        F.coalesce(F.when(amount < 0, "refund"), F.lower("mode"), F.lit("unknown")).alias("mode"),
+        F.log1p(F.abs(amount)).alias("size"),
+        (amount.isNotNull() & ~has_status(F.col("presentation_status"), "BOUNCED")).alias("settled"),
     )
 
 

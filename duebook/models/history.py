@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +35,18 @@ LOOK_BACKS = {
 HISTORY_FEATURES = (*(f"{count}_{days}d" for count, spans in LOOK_BACKS.items() for days in spans), "since_payment")
 
 
-def daily_activity(tables: Tables, last_day: date) -> DataFrame:
-    """Each customer's counts of ``LOOK_BACKS`` for each ``day`` through ``last_day`` on which they have any."""
+def daily_activity(tables: Tables, first_probe: date | None, last_day: date) -> DataFrame:
+    """Each customer's counts of ``LOOK_BACKS`` for each ``day`` through ``last_day`` on which they have any.
+
+    Each feed is read only as far back as a probe on ``first_probe`` looks, or whole if that day is unknown.
+    """
     ladder, outcome, always = OutcomeLadder.of(tables), F.col("outcome"), F.lit(True)
 
     def marked(feed: DataFrame, **marks: Column) -> DataFrame:
-        return feed.select(KEY, "day", *(mark.alias(name) for name, mark in marks.items()))
+        if first_probe:
+            look_back = max(max(LOOK_BACKS[count]) for count in marks)
+            feed = feed.where(F.col("day") >= F.lit(first_probe - timedelta(days=look_back)))
+        return feed.select(KEY, "day", *(mark.alias(count) for count, mark in marks.items()))
 
     events = union_by_name(
         [

@@ -45,7 +45,7 @@ def payment_propensity(
         happens_within("payments", 0, month_end(this_month).day - 1)
     )
     probes = roster_of(tables).withColumn("day", F.explode(F.lit([last_month, this_month])))
-    examples = stage(with_history(probes, daily_activity(tables, month_end(as_of)), paid=paid))
+    examples = stage(with_history(probes, daily_activity(tables, last_month, month_end(as_of)), paid=paid))
 
     scorer = Scorer.fit(examples.where(is_past), HISTORY_FEATURES, "paid")
     scored = scorer.score(examples.where(~is_past)).select(KEY, "score", "paid")
@@ -69,7 +69,7 @@ def promise_keep_model(
         .where(is_past | (in_calendar_month(made, as_of) & in_calendar_month(due, as_of)))
         .select(*PROMISE_COLUMNS, "kept", made.alias("day"), F.log1p(F.datediff(due, made)).alias("time_allowed"))
     )
-    examples = stage(with_history(promises, daily_activity(tables, month_end(as_of))))
+    examples = stage(with_history(promises, daily_activity(tables, None, month_end(as_of))))
 
     scorer = Scorer.fit(examples.where(is_past), ["time_allowed", *HISTORY_FEATURES], "kept")
     scored = scorer.score(examples.where(~is_past)).select(*PROMISE_COLUMNS, "score", "kept")
@@ -95,7 +95,7 @@ def contact_uplift(
     probes = roster_of(tables).withColumn("day", F.explode(F.lit([tomorrow, *starts])))
     tried = {channel: happens_within(count, 0, CONTACT_DAYS - 1).cast("int") for channel, count in _CHANNELS.items()}
     paid = happens_within("payments", CONTACT_DAYS, period_days - 1)
-    examples = stage(with_history(probes, daily_activity(tables, as_of), paid=paid, **tried))
+    examples = stage(with_history(probes, daily_activity(tables, min(starts), as_of), paid=paid, **tried))
 
     crossed = {
         f"{channel}_{feature}": F.col(channel) * F.col(feature) for channel in _CHANNELS for feature in HISTORY_FEATURES

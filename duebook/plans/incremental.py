@@ -109,11 +109,13 @@ def late_call_restatement(
     keys = [KEY, "call_day"]
     counts = DailyTable(OutputFolder(spark, output_dir).root / "daily_call_counts", summing(*keys), "call_day")
     landings = Landings(open_tables(spark, source)["ivr_calls"])
-    closed = F.col("call_day") < F.lit(as_of)
     published = landings.update(counts, _call_counts, as_of).toDF(*keys, "published_attempts", "published_connects")
     final = landings.update(counts, _call_counts, date.max)
+    day = F.col("call_day")
+    reopened = day.isin([F.lit(text).cast("date") for text in counts.touched_days]) & (day < F.lit(as_of))
     return (
-        published.join(final.where(closed), keys, "right")
+        published.where(reopened)
+        .join(final.where(reopened), keys, "right")
         .fillna(0, ["published_attempts", "published_connects"])
         .where(F.col("attempts") != F.col("published_attempts"))
     )

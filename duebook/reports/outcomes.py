@@ -11,7 +11,7 @@ from duebook.features.outcomes import PAID, REFUSED, STOP_CALLING, CommentLabels
 from duebook.functions.aggregates import latest_row
 from duebook.functions.dates import month_of, seconds_between
 from duebook.functions.keys import KEY
-from duebook.functions.labels import label_or
+from duebook.functions.labels import label_or, value_of_label
 from duebook.operators.columns import drop_null_keys, drop_nulls
 from duebook.operators.sequences import Sequences
 from duebook.operators.skew import hot_keys
@@ -72,15 +72,10 @@ def outcome_recovery_odds(spark: SparkSession, source: Source) -> DataFrame:
     whose size depends only on the number of labels, and the chances are solved from it exactly.
     """
     steps, _ = _outcome_steps(open_tables(spark, source))
-    moves = _transitions(steps).take(MOST_OUTCOMES**2 + 1)
-    chances = spark.createDataFrame(list(chances_of_payment(moves).items()), "last_outcome string, chance double")
+    chances = chances_of_payment(_transitions(steps).take(MOST_OUTCOMES**2 + 1))
     last = latest_row(F.col("create_date"), F.col("outcome"))["outcome"]
-    return (
-        steps.groupBy(KEY)
-        .agg(last.alias("last_outcome"))
-        .join(F.broadcast(chances), "last_outcome", "left")
-        .select(KEY, "last_outcome", F.coalesce("chance", F.lit(0.0)).alias("paid_chance"))
-    )
+    accounts = steps.groupBy(KEY).agg(last.alias("last_outcome"))
+    return accounts.withColumn("paid_chance", value_of_label(F.col("last_outcome"), chances, 0.0))
 
 
 def chances_of_payment(moves: list[Row]) -> dict[str, float]:

@@ -11,7 +11,7 @@ from duebook.features.outcomes import PAYMENT_OUTCOMES, CommentLabels
 from duebook.features.payments import has_transaction_id, is_current_payment
 from duebook.features.promises import promise_events, with_first_payment
 from duebook.features.roster import roster_of
-from duebook.functions.aggregates import TOTAL_TYPE, money_total, total
+from duebook.functions.aggregates import TOTAL_TYPE, latest_row, money_total, total
 from duebook.functions.dates import (
     between_days,
     calendar_months_apart,
@@ -39,37 +39,34 @@ def net_collections(spark: SparkSession, source: Source, *, as_of: date = DEFAUL
     """Split each customer's reported month-to-date amount into superseded, bounced, pending and net.
 
     A line is superseded when a later one, of any customer or month, has its transaction id. Each
-    transaction's standing line is found by aggregation, and the superseded amount is what remains of
-    the reported one, so the feed is never joined with itself.
+    transaction's newest line is found by aggregation and matched back by its unique ``row_id``, so a
+    transaction id that is used over and over unbalances nothing.
     """
-    status = F.col("presentation_status")
-    lines = feeds.payments(open_tables(spark, source)).withColumns(
-        {
-            "current": is_current_payment(as_of),
-            "bounced": has_status(status, "BOUNCED"),
-            "pending": has_status(status, "PENDING"),
-        }
-    )
-    facts = [KEY, "amt_payment", "current", "bounced", "pending"]
-    newest_lines = (
+    lines = feeds.payments(open_tables(spark, source))
+    newest = (
         lines.where(has_transaction_id())
         .groupBy("transaction_id")
-        .agg(F.max(F.struct("loaded_at", "row_id", *facts)).alias("line"))
-        .select(*(f"line.{name}" for name in facts), F.lit(True).alias("stands"))
-    )
-    reported_lines = lines.select(*facts, (~has_transaction_id()).alias("stands"), F.lit(True).alias("reported"))
-
-    def amount_where(condition: Column) -> Column:
-        return money_total(F.when(condition, F.col("amt_payment")))
-
-    reported, stands, bounced, pending = map(F.col, ("reported", "stands", "bounced", "pending"))
-    entries = drop_null_keys(union_by_name([reported_lines, newest_lines])).where("current")
-    return entries.groupBy(KEY).agg(
-        amount_where(reported).alias("reported_amount"),
-        (amount_where(reported) - amount_where(stands)).cast(TOTAL_TYPE).alias("superseded_amount"),
-        amount_where(stands & bounced).alias("bounced_amount"),
-        amount_where(stands & pending).alias("pending_amount"),
-        amount_where(stands & ~bounced & ~pending).alias("net_amount"),
+        .agg(latest_row(F.col("loaded_at"), F.col("row_id")).alias("line"))
+        .select("line.row_id", F.lit(True).alias("is_newest"))
+    )
+    status = F.col("presentation_status")
+    fate = (
+        F.when(has_transaction_id() & F.col("is_newest").isNull(), "superseded")
+        .when(has_status(status, "BOUNCED"), "bounced")
+        .when(has_status(status, "PENDING"), "pending")
+        .otherwise("net")
+    )
+    shares = (
+        money_total(F.when(F.col("fate") == name, F.col("amt_payment"))).alias(f"{name}_amount")
+        for name in ("superseded", "bounced", "pending", "net")
+    )
+    return (
+        drop_null_keys(lines)
+        .where(is_current_payment(as_of))
+        .join(newest, "row_id", "left")
+        .withColumn("fate", fate)
+        .groupBy(KEY)
+        .agg(money_total("amt_payment").alias("reported_amount"), *shares)
     )
 
 

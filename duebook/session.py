@@ -28,7 +28,7 @@ SQL_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Under ``spark-submit``, leave ``master`` to the launcher."""
+    """Start or join a session, without the web UI. Under ``spark-submit``, leave ``master`` to the launcher."""
     conf = SparkConf().setAppName("duebook").set("spark.ui.enabled", "false")
     if master:
         conf.setMaster(master)

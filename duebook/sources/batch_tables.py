@@ -114,17 +114,22 @@ class KeyedTable(AppendTable):
 
 
 class DailyTable(AppendTable):
-    """A keyed table stored by day. A batch rewrites only the days that it has rows for."""
+    """A keyed table stored by day. A batch rewrites only the days that it has rows for.
+
+    ``touched_days`` are those of the last batch that was applied through this object, as text.
+    """
 
     def __init__(self, location: Location, combine: Combine, day: str):
         super().__init__(location, combine)
         self._day = day
+        self.touched_days: list[str] = []
 
     def _folders_with(self, rows: DataFrame) -> list[str]:
         stored = {folder.rpartition("/")[2]: folder for folder in self._folders}
         arrived = self._write_days(rows)
-        touched = [days[day] for day in sorted(stored.keys() & arrived.keys()) for days in (stored, arrived)]
-        merged = self._write_days(self._read(touched)) if touched else {}
+        self.touched_days = [day.partition("=")[2] for day in arrived]
+        overlapping = [days[day] for day in sorted(stored.keys() & arrived.keys()) for days in (stored, arrived)]
+        merged = self._write_days(self._read(overlapping)) if overlapping else {}
         return sorted((stored | arrived | merged).values())
 
     def _write_days(self, rows: DataFrame) -> dict[str, str]:

@@ -17,7 +17,7 @@ from duebook.errors import MissingInputError
 from duebook.operators.columns import union_by_name
 from duebook.sources.filesystem import Location
 from duebook.sources.large_csv import LARGE_CSV_BYTES, blocks_of_files
-from duebook.sources.tables import Tables
+from duebook.sources.tables import WATCH_OPTIONS, Tables
 
 ALLOCATION_FOLDER = "allocation"
 DROP_FOLDER = "drops"
@@ -84,9 +84,9 @@ def read_drop_folder(
 
 
 def watch_drop_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -> DataFrame:
-    """The files of a real folder as a stream, each file once, however old it is when it arrives."""
+    """The files of a real folder as a stream, each file once."""
     folder = _existing(spark, path)
-    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+    reader = spark.readStream.format("binaryFile").options(**WATCH_OPTIONS)
     scan = reader.load(folder.pattern, schema="path string, modificationTime timestamp, length long, content binary")
     return _as_files(scan, _delivered_path(_URI, folder.absolute_path, name))
 

@@ -7,7 +7,7 @@ any number of layouts is read by one plan.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -112,39 +112,59 @@ class Layout:
         return numbered.select(*(F.col(f"_{at}").alias(name) for at, name in sorted((others | renamed).items())))
 
 
-def _rightmost_in_any_case(headers: Column, wanted: Column) -> Column:
-    return F.try_element_at(F.filter(headers, lambda text: F.lower(text) == F.lower(wanted)), F.lit(-1))
+def id_layout(name: str, spellings: Sequence[str], spellings_in_any_case: Sequence[str]) -> Layout:
+    """An id column alone, under the first of its exact spellings that a file has, else of the loose ones."""
+
+    def rule(headers: Column) -> Column:
+        exact = F.array_intersect(_texts(spellings), headers)
+        loose = F.transform(_texts(spellings_in_any_case), lambda wanted: _rightmost_in_any_case(headers, wanted))
+        return F.array(F.get(F.array_compact(F.concat(exact, loose)), 0))
+
+    return Layout(name, (KEY,), rule)
+
+
+def any_case_layout(name: str, usual_headers: Mapping[str, str]) -> Layout:
+    """Each column takes its usual header, else the rightmost one that differs from it only in case."""
+
+    def rule(headers: Column) -> Column:
+        def claim(wanted: Column) -> Column:
+            is_present = F.array_contains(headers, wanted)
+            return F.when(is_present, wanted).otherwise(_rightmost_in_any_case(headers, wanted))
 
+        return F.transform(_texts(usual_headers.values()), claim)
 
-def _claim_allocation_id(headers: Column) -> Column:
-    exact = F.array_intersect(F.lit(list(ALLOCATION_ID_HEADERS)), headers)
-    loose = F.transform(
-        F.lit(list(ALLOCATION_ID_HEADERS_ANY_CASE)), lambda wanted: _rightmost_in_any_case(headers, wanted)
-    )
-    return F.array(F.get(F.array_compact(F.concat(exact, loose)), 0))
+    return Layout(name, tuple(usual_headers), rule)
 
 
-def _claim_call_headers(headers: Column) -> Column:
-    def claim(wanted: Column) -> Column:
-        return F.when(F.array_contains(headers, wanted), wanted).otherwise(_rightmost_in_any_case(headers, wanted))
+def fragment_layout(name: str, headers_of_columns: Sequence[tuple[str, str, str]]) -> Layout:
+    """All columns first claim their usual header in any case, and then the rest look for their fragment.
 
-    return F.transform(F.lit(list(CALL_HEADERS.values())), claim)
+    Each of those, in order, takes the leftmost free header that holds it once lower-cased and without spaces.
+    """
+    columns, usual, fragments = zip(*headers_of_columns)
+
+    def rule(headers: Column) -> Column:
+        exact = F.transform(_texts(usual), lambda wanted: _rightmost_in_any_case(headers, wanted))
+
+        def claim_next(claimed: Column, column: Column) -> Column:
+            free = F.array_except(headers, F.concat(exact, claimed))
+            fitting = F.filter(free, lambda text: F.translate(F.lower(text), " ", "").contains(column["fragment"]))
+            return F.array_append(claimed, F.coalesce(column["exact"], F.get(fitting, 0)))
+
+        candidates = F.arrays_zip(exact.alias("exact"), _texts(fragments).alias("fragment"))
+        return F.aggregate(candidates, _texts([]), claim_next)
 
+    return Layout(name, columns, rule)
 
-def _claim_payment_headers(headers: Column) -> Column:
-    """All exact claims come first. Then each column left takes the leftmost free header that fits."""
-    _, usual, fragments = (F.lit(list(values)) for values in zip(*PAYMENT_HEADERS))
-    exact = F.transform(usual, lambda wanted: _rightmost_in_any_case(headers, wanted))
 
-    def claim_next(claimed: Column, column: Column) -> Column:
-        free = F.array_except(headers, F.concat(exact, claimed))
-        fitting = F.filter(free, lambda text: F.translate(F.lower(text), " ", "").contains(column["fragment"]))
-        return F.array_append(claimed, F.coalesce(column["exact"], F.get(fitting, 0)))
+def _texts(values: Iterable[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
 
-    columns = F.arrays_zip(exact.alias("exact"), fragments.alias("fragment"))
-    return F.aggregate(columns, F.array().cast("array<string>"), claim_next)
+
+def _rightmost_in_any_case(headers: Column, wanted: Column) -> Column:
+    return F.try_element_at(F.filter(headers, lambda text: F.lower(text) == F.lower(wanted)), F.lit(-1))
 
 
-ALLOCATION = Layout("allocation", (KEY,), _claim_allocation_id)
-PAYMENTS = Layout("payments", tuple(column for column, _, _ in PAYMENT_HEADERS), _claim_payment_headers)
-CALLS = Layout("calls", tuple(CALL_HEADERS), _claim_call_headers)
+ALLOCATION = id_layout("allocation", ALLOCATION_ID_HEADERS, ALLOCATION_ID_HEADERS_ANY_CASE)
+PAYMENTS = fragment_layout("payments", PAYMENT_HEADERS)
+CALLS = any_case_layout("calls", CALL_HEADERS)

@@ -12,6 +12,9 @@ from duebook.sources.filesystem import Location
 
 Supplied = DataFrame | Callable[[], DataFrame]
 
+# A watched file counts however old its timestamp is, and a backlog is worked off in bounded micro-batches.
+WATCH_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 * 2**30)}
+
 
 class Tables:
     """Input tables by name: those supplied as keywords, else ``<folder>/<name>.parquet``.
@@ -51,7 +54,7 @@ class Tables:
         if location.is_file():
             # Spark watches folders and wildcard patterns, but not a single file by its plain name.
             watched = watched.removesuffix("parquet") + "{parquet}"
-        return self.spark.readStream.schema(table.schema).parquet(watched)
+        return self.spark.readStream.options(**WATCH_OPTIONS).schema(table.schema).parquet(watched)
 
     def _locate(self, name: str) -> Location:
         if self.folder is None:
