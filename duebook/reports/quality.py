@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,22 +128,17 @@ def call_record_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def payment_problems() -> Column:
-    """For a raw payment line, an array of the checks that it fails, each with the offending cell."""
+def payment_checks() -> dict[str, tuple[Column, Column]]:
+    """Each problem that a raw payment line can have: whether it has it, and the offending cell."""
     created, received = F.col("create_date"), F.col("received_date")
     no_created, no_received = parse_date(created).isNull(), parse_date(received).isNull()
-    checks = {
+    return {
         "no_id": (normalize_key(F.col(KEY)).isNull(), F.col(KEY)),
         "bad_amount": (parse_amount(F.col("amt_payment")).isNull(), F.col("amt_payment")),
         "bad_create_date": (created.isNotNull() & no_created, created),
         "bad_received_date": (received.isNotNull() & no_received, received),
         "no_date": (no_created & no_received, F.lit(None).cast("string")),
     }
-    failures = (
-        F.when(fails, F.struct(F.lit(problem).alias("problem"), cell.alias("raw_value")))
-        for problem, (fails, cell) in checks.items()
-    )
-    return F.array_compact(F.array(*failures))
 
 
 def quarantine_payment_rows(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
@@ -149,12 +146,16 @@ def quarantine_payment_rows(spark: SparkSession, source: Source, *, output_dir:
 
     Returns one row per quarantined line and problem. Negative amounts and future dates are no problem.
     """
-    outputs = OutputFolder(spark, output_dir)
-    checked = open_tables(spark, source)["payment_rows"].withColumn("problems", payment_problems())
-    passes = F.size("problems") == 0
+    outputs, lines = OutputFolder(spark, output_dir), open_tables(spark, source)["payment_rows"]
+    checks = payment_checks()
+    fails_any = reduce(or_, (fails for fails, _ in checks.values()))
+    problems = (
+        F.when(fails, F.struct(F.lit(problem).alias("problem"), cell.alias("raw_value")))
+        for problem, (fails, cell) in checks.items()
+    )
     shares = {
-        "quarantined_payments": checked.where(~passes),
-        "accepted_payments": feeds.typed_payments(checked.where(passes).drop("problems")),
+        "quarantined_payments": lines.where(fails_any).withColumn("problems", F.array_compact(F.array(*problems))),
+        "accepted_payments": feeds.typed_payments(lines.where(~fails_any)),
     }
     quarantined, _ = run_together(spark, lambda name: outputs.write_table(name, shares[name]), shares)
     return quarantined.select("row_id", F.inline("problems"), "source_file")
