@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duebook.operators.columns import union_by_name
 from duebook.sources import decoding, workbook
 from duebook.sources.decoding import READABLE, UNREADABLE
 from duebook.sources.folders import ALL_FORMATS, extension, is_visible, is_visible_csv
-from duebook.sources.large_csv import LARGE_CSV_BYTES, blocks_of_cells, decode_blocks
+from duebook.sources.large_csv import LARGE_CSV_BYTES, blocks_of_cells, blocks_of_files, decode_blocks
 from duebook.sources.layouts import Layout, distinct_headers, first_position
 
 IGNORED = "ignored"
@@ -39,11 +38,7 @@ class Delivery:
     def __init__(
         self, files: DataFrame, formats: Mapping[str, str] = ALL_FORMATS, large_csv_bytes: int = LARGE_CSV_BYTES
     ):
-        whole, blocks = _whole_files_and_blocks(files, "csv" in formats, large_csv_bytes)
-        self._chunks = _decode(whole, formats)
-        if blocks:
-            pieced = decode_blocks(union_by_name(blocks), lambda pieces: _decode(pieces, formats))
-            self._chunks = self._chunks.unionByName(pieced)
+        self._chunks = _decode_small_and_large(files, formats, large_csv_bytes)
 
     def __enter__(self) -> Delivery:
         self._chunks.persist()
@@ -119,19 +114,17 @@ def load_status(layout: Layout) -> Column:
     return F.when(status != READABLE, status).when(layout.has_key(F.col("header")), LOADED).otherwise(NO_KEY)
 
 
-def _whole_files_and_blocks(files: DataFrame, reads_csv: bool, large_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Set apart the CSV files that come in blocks already or are large enough to be cut up."""
-    blocks = []
-    if "block" in files.columns:
-        blocks.append(files.where(F.col("block").isNotNull()))
-        files = files.where(F.col("block").isNull())
-    if not reads_csv:
-        return union_by_name([files, *(rows.select("file_path", "modified_at").distinct() for rows in blocks)]), []
-    is_large = is_visible_csv(F.col("file_path")) & (F.zeroifnull(F.length("content")) > large_bytes)
-    if files.where(is_large).count():
-        blocks.append(blocks_of_cells(files.where(is_large), large_bytes))
-        files = files.where(~is_large)
-    return files, blocks
+def _decode_small_and_large(files: DataFrame, formats: Mapping[str, str], large_bytes: int) -> DataFrame:
+    """Decode files whole, except for large CSV files, which are cut into blocks first."""
+    if "uri" in files.columns:
+        is_large, cut = F.col("uri").isNotNull(), blocks_of_files
+    else:
+        size = F.zeroifnull(F.length("content"))
+        is_large, cut = is_visible_csv(F.col("file_path")) & (size > large_bytes), blocks_of_cells
+    if "csv" not in formats or not files.where(is_large).count():
+        return _decode(files, formats)
+    pieced = decode_blocks(cut(files.where(is_large), large_bytes), lambda pieces: _decode(pieces, formats))
+    return _decode(files.where(~is_large), formats).unionByName(pieced)
 
 
 def _decode(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:

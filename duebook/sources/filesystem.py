@@ -5,10 +5,20 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.errors import JobError
 
+# The column in which Spark's file sources tell which file a row came from.
+FILE_URI = "_metadata.file_path"
+
+
+def plain_path(uri: str) -> Column:
+    """A column of file URIs as unescaped paths, without scheme or host."""
+    escaped = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""

@@ -7,7 +7,6 @@ the folder's role, ``allocation/`` or ``drops/``.
 from __future__ import annotations
 
 import posixpath
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 
 from duebook.errors import MissingInputError
 from duebook.operators.columns import union_by_name
-from duebook.sources.filesystem import Location
-from duebook.sources.large_csv import LARGE_CSV_BYTES, blocks_of_files
+from duebook.sources.filesystem import FILE_URI, Location, plain_path
+from duebook.sources.large_csv import LARGE_CSV_BYTES
 from duebook.sources.tables import WATCH_OPTIONS, Tables
 
 ALLOCATION_FOLDER = "allocation"
@@ -26,8 +25,6 @@ DROP_FOLDER = "drops"
 WORKBOOK_FORMATS = {"xlsx": "workbook", "xls": "workbook"}
 ALL_FORMATS = {"csv": "csv", **WORKBOOK_FORMATS}
 
-_URI = "_metadata.file_path"
-
 
 def is_visible(file_path: Column) -> Column:
     """Whether a file lies directly in its folder and its name doesn't start with a dot."""
@@ -62,33 +59,23 @@ def read_drop_folder(
 ) -> DataFrame:
     """The files of a real folder, or a single file.
 
-    A large CSV file comes as many rows, one for each ``block``, so there is no limit to its size. Files
+    A large CSV file comes with its ``uri`` in place of its content, so there is no limit to its size. Files
     that won't be decoded are listed too, but not opened.
     """
     target = _existing(spark, path)
     folder = posixpath.dirname(target.absolute_path) if target.is_file() else target.absolute_path
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(target.pattern)
-
-    # Conditions on _metadata are applied to the listing, before any file is opened.
-    file_path = _delivered_path(_URI, folder, name)
-    is_wanted = is_visible(file_path) & extension(file_path).isin(*ALL_FORMATS)
-    is_large = is_visible_csv(file_path) & (F.col("_metadata.file_size") > large_csv_bytes)
-    parts = [
-        _as_files(scan.where(is_wanted & ~is_large), file_path),
-        _as_files(scan.where(~is_wanted), file_path).drop("content"),
-        _passed_over(target, scan, folder, name),
-    ]
-    if large := [Location(spark, unquote(uri)).pattern for (uri,) in scan.where(is_large).select(_URI).collect()]:
-        parts.append(blocks_of_files(spark, large, file_path, large_csv_bytes))
-    return union_by_name(parts)
+    return union_by_name([_as_files(scan, folder, name, large_csv_bytes), _passed_over(target, scan, folder, name)])
 
 
-def watch_drop_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -> DataFrame:
+def watch_drop_folder(
+    spark: SparkSession, path: str, name: str = DROP_FOLDER, large_csv_bytes: int = LARGE_CSV_BYTES
+) -> DataFrame:
     """The files of a real folder as a stream, each file once."""
     folder = _existing(spark, path)
     reader = spark.readStream.format("binaryFile").options(**WATCH_OPTIONS)
     scan = reader.load(folder.pattern, schema="path string, modificationTime timestamp, length long, content binary")
-    return _as_files(scan, _delivered_path(_URI, folder.absolute_path, name))
+    return _as_files(scan, folder.absolute_path, name, large_csv_bytes)
 
 
 def _existing(spark: SparkSession, path: str) -> Location:
@@ -98,8 +85,15 @@ def _existing(spark: SparkSession, path: str) -> Location:
     return folder
 
 
-def _as_files(scan: DataFrame, file_path: Column) -> DataFrame:
-    return scan.select(file_path, F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
+def _as_files(scan: DataFrame, folder: str, name: str, large_csv_bytes: int) -> DataFrame:
+    # Conditions on _metadata are applied to the listing, before any file is opened.
+    file_path = _delivered_path(FILE_URI, folder, name)
+    is_large = is_visible_csv(file_path) & (F.col("_metadata.file_size") > large_csv_bytes)
+    is_opened = is_visible(file_path) & extension(file_path).isin(*ALL_FORMATS) & ~is_large
+    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    opened = scan.where(is_opened).select(file_path, modified_at, "content")
+    listed = scan.where(~is_opened).select(file_path, modified_at, F.when(is_large, F.col(FILE_URI)).alias("uri"))
+    return union_by_name([opened, listed])
 
 
 def _passed_over(target: Location, scan: DataFrame, folder: str, name: str) -> DataFrame:
@@ -109,13 +103,12 @@ def _passed_over(target: Location, scan: DataFrame, folder: str, name: str) -> D
         return scan.sparkSession.createDataFrame(pa.table({column: pa.array(texts, pa.string())}))
 
     empty = table_of("uri", scan.inputFiles()).select(_delivered_path("uri", folder, name))
-    empty = empty.join(scan.select(_delivered_path(_URI, folder, name)), "file_path", "left_anti")
+    empty = empty.join(scan.select(_delivered_path(FILE_URI, folder, name)), "file_path", "left_anti")
     hidden = table_of("file_path", [f"{name}/{entry}" for entry in target.names("[._]*")])
     return union_by_name([empty.withColumn("content", F.lit(b"")), hidden])
 
 
 def _delivered_path(uri: str, folder: str, name: str) -> Column:
     """A column of file URIs as plain paths, with ``name`` in place of ``folder``."""
-    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(name), F.substr(absolute, F.lit(len(folder.rstrip("/")) + 1))).alias("file_path")
+    below_folder = F.substr(plain_path(uri), F.lit(len(folder.rstrip("/")) + 1))
+    return F.concat(F.lit(name), below_folder).alias("file_path")

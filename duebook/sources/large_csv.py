@@ -8,13 +8,15 @@ decoded like a small file. The result is the same as that of decoding the file w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import broadcast_if_small
 from duebook.sources.decoding import UNREADABLE
+from duebook.sources.filesystem import FILE_URI, Location, plain_path
 from duebook.sources.scratch import stage
 
 # A CSV file larger than this is decoded by several tasks. A workbook is one zip stream and can't be.
@@ -46,20 +48,21 @@ def blocks_of_cells(files: DataFrame, large_bytes: int) -> DataFrame:
     )
 
 
-def blocks_of_files(spark: SparkSession, paths: Sequence[str], file_path: Column, large_bytes: int) -> DataFrame:
-    """Read stored files of any size as one row per ``block``, with a task for each of their splits."""
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        file_path,
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+def blocks_of_files(files: DataFrame, large_bytes: int) -> DataFrame:
+    """Read files of any size from their ``uri`` as one row per ``block``, with a task for each of their splits."""
+    spark = files.sparkSession
+    paths = [Location(spark, unquote(uri)).pattern for (uri,) in files.select("uri").collect()]
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col(FILE_URI).alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
     block = F.array("split", F.expr(f"line div {max(large_bytes // _FEWEST_BLOCKS // _TYPICAL_LINE_BYTES, 1)}"))
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    return lines.groupBy("file_path", "modified_at", block.alias("block")).agg(
-        F.array_join(in_order, "").cast("binary").alias("content")
-    )
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "").cast("binary")
+    blocks = lines.groupBy("uri", block.alias("block")).agg(content.alias("content"))
+    names = _as_lookup(files.select(plain_path("uri").alias("path"), "file_path", "modified_at"))
+    return blocks.withColumn("path", plain_path("uri")).join(names, "path").drop("path", "uri")
 
 
 def decode_blocks(blocks: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -276,7 +276,7 @@ def test_a_real_folder_reads_like_the_archive(spark, tables_dir, tmp_path, large
     unpack(files, tmp_path / "Sept [final] é")
     archived = Delivery(Tables(spark, tables_dir(drop_files=archive(files)))["drop_files"])
     folder = read_drop_folder(spark, tmp_path / "Sept [final] é/drops", large_csv_bytes=large_csv_bytes)
-    with Delivery(folder) as real:
+    with Delivery(folder, large_csv_bytes=large_csv_bytes) as real:
         assert bag(real.files().drop("modified_at", "reason")) == bag(archived.files().drop("modified_at", "reason"))
         assert bag(real.cells()) == bag(archived.cells())
 
@@ -324,7 +324,9 @@ def test_files_cut_into_pieces_read_like_whole_ones(spark, tables_dir, tmp_path)
     assert contents(Delivery(archived, large_csv_bytes=160)) == whole
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     try:
-        assert contents(Delivery(read_drop_folder(spark, tmp_path / "drops", large_csv_bytes=200))) == whole
+        folder = read_drop_folder(spark, tmp_path / "drops", large_csv_bytes=200)
+        assert contents(Delivery(folder, large_csv_bytes=200)) == whole
+        assert contents(Delivery(folder, large_csv_bytes=10_000)) == whole
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 

@@ -10,6 +10,7 @@ from duebook.plain_sql import has_statement, statement
 from duebook.sources import feeds
 from duebook.sources.batch_tables import AppendTable
 from duebook.sources.filesystem import Location
+from duebook.sources.folders import watch_drop_folder
 from duebook.sources.tables import Tables
 from duebook.streaming.drop_folder import stream_drop_folder
 from duebook.streaming.payments import stream_payment_dedup
@@ -84,6 +85,19 @@ def test_a_watched_folder_takes_each_file_once(spark, tmp_path):
     assert skipped.select("file_path", "status").collect() == [("drops/cut.csv", "unreadable")]
 
 
+def test_a_watched_folder_splits_large_files_and_leaves_foreign_ones_unopened(spark, tmp_path):
+    drops = tmp_path / "incoming"
+    drops.mkdir()
+    (drops / "pay.csv").write_text("customer_id,amt_payment,create_date\n" + "1,10,2025-09-02\n" * 100)
+    (drops / "backup.zip").write_bytes(bytes(2000))
+    tables = Tables(spark, drop_files=watch_drop_folder(spark, drops, large_csv_bytes=1000))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        assert stream_drop_folder(spark, tables).select("row_count", "amount").collect() == [(100, 1000)]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_a_fixed_table_cannot_be_watched(spark, silent_dir):
     with pytest.raises(ConfigurationError, match="payment_rows"):
         Tables(spark, silent_dir, payment_rows=spark.range(1)).stream("payment_rows")
