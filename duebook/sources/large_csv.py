@@ -19,10 +19,8 @@ from duebook.sources.decoding import UNREADABLE
 from duebook.sources.filesystem import FILE_URI, Location, plain_path
 from duebook.sources.scratch import stage
 
-# A CSV file larger than this is decoded by several tasks. A workbook is one zip stream and can't be.
-LARGE_CSV_BYTES = 32 * 2**20
-# A file of just that size is cut into about this many blocks.
-_FEWEST_BLOCKS = 16
+# A CSV file larger than a task's usual input is split. A workbook is one zip stream and can't be.
+LARGE_CSV_BYTES = 128 * 2**20
 _TYPICAL_LINE_BYTES = 256
 # Rows here are megabytes each, and a Parquet reader holds up to a whole row group of them in memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}
@@ -38,7 +36,7 @@ _FIRST_RECORD = rf'\A(?:[^"\r\n]++|{_QUOTES})*+'
 
 def blocks_of_cells(files: DataFrame, large_bytes: int) -> DataFrame:
     """Cut files that are held in a ``content`` cell into one row per ``block``."""
-    block = F.lit(rf"(?s).{{1,{large_bytes // _FEWEST_BLOCKS}}}+[^\n]*+\n?")
+    block = F.lit(rf"(?s).{{1,{_block_bytes(large_bytes)}}}+[^\n]*+\n?")
     blocks = F.posexplode(F.regexp_extract_all(F.decode("content", _BYTES), block, 0)).alias("number", "text")
     return files.select("file_path", "modified_at", blocks).select(
         "file_path",
@@ -58,7 +56,7 @@ def blocks_of_files(files: DataFrame, large_bytes: int) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
-    block = F.array("split", F.expr(f"line div {max(large_bytes // _FEWEST_BLOCKS // _TYPICAL_LINE_BYTES, 1)}"))
+    block = F.array("split", F.expr(f"line div {max(_block_bytes(large_bytes) // _TYPICAL_LINE_BYTES, 1)}"))
     content = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "").cast("binary")
     blocks = lines.groupBy("uri", block.alias("block")).agg(content.alias("content"))
     names = _as_lookup(files.select(plain_path("uri").alias("path"), "file_path", "modified_at"))
@@ -75,6 +73,11 @@ def decode_blocks(blocks: DataFrame, decode: Callable[[DataFrame], DataFrame]) -
     return _as_whole_files(stage(untagged, options=_SMALL_ROW_GROUPS))
 
 
+def _block_bytes(large_bytes: int) -> int:
+    """Blocks are a few megabytes, and always a small part of the smallest file that is split."""
+    return max(min(2 * 2**20, large_bytes // 16), 1)
+
+
 def _as_lookup(facts: DataFrame) -> DataFrame:
     """Prepare a few facts per file, block or piece for a join that leaves the bytes where they are."""
     return broadcast_if_small(stage(facts))
