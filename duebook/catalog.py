@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -25,9 +26,10 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def options_of(job: Job) -> list[str]:
-    """The names of a job's keyword options."""
-    return inspect.getfullargspec(job).kwonlyargs
+def options_of(job: Job) -> dict[str, type]:
+    """A job's keyword options, each with the type that it has when it is given."""
+    hints = get_type_hints(job)
+    return {name: (get_args(hints[name]) or [hints[name]])[0] for name in inspect.getfullargspec(job).kwonlyargs}
 
 
 def purpose_of(job: Job) -> str:

@@ -26,6 +26,8 @@ from duebook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_READERS = {date: date.fromisoformat, int: int, float: float, str: str}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -65,7 +67,6 @@ def _run_job(options: argparse.Namespace) -> None:
     if options.as_of is None and ("as_of" in accepted or options.warehouse or options.database):
         raise ConfigurationError(f"{options.name} needs --as-of")
 
-    spark = build_session(options.master)
     offered = {
         "as_of": options.as_of,
         "allocation_dir": options.allocation,
@@ -73,10 +74,23 @@ def _run_job(options: argparse.Namespace) -> None:
         "output_dir": options.output,
         "every": options.every,
     }
-    result = job(spark, _tables(spark, options), **{name: offered[name] for name in accepted if name in offered})
+    chosen = {name: value for name, value in offered.items() if name in accepted}
+    chosen.update(_job_option(setting, accepted) for setting in options.settings)
+
+    spark = build_session(options.master)
+    result = job(spark, _tables(spark, options), **chosen)
     OutputFolder(spark, f"{options.output}/results").write_table(options.name, result)
 
 
+def _job_option(setting: str, accepted: dict[str, type]) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    readers = {option: _READERS[kind] for option, kind in accepted.items() if kind in _READERS}
+    try:
+        return name, readers[name](text)
+    except (KeyError, ValueError):
+        raise ConfigurationError(f"can't use --set {setting}; the job's options are {list(readers)}") from None
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(all_jobs().items()):
         print(f"{name:34}{purpose_of(job)}")
@@ -127,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name")
     run.add_argument("--as-of", **as_of)
     run.add_argument("--every", metavar="INTERVAL", help="keep a live table running, such as every '1 minute'")
+    run.add_argument("--set", action="append", default=[], dest="settings", metavar="OPTION=VALUE")
     run.set_defaults(command=_run_job)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)

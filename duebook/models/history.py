@@ -11,7 +11,7 @@ from duebook.features.outcomes import REFUSED, STOP_CALLING, CommentLabels, Outc
 from duebook.functions.dates import through_date
 from duebook.functions.keys import KEY
 from duebook.operators.columns import drop_null_keys, union_by_name
-from duebook.operators.sequences import trailing_days
+from duebook.operators.sequences import day_window
 from duebook.sources import feeds
 from duebook.sources.tables import Tables
 
@@ -74,13 +74,12 @@ def with_history(probes: DataFrame, activity: DataFrame, **more: Column) -> Data
     and activity are both per day, so the calendar bounds a customer's rows.
     """
     features = {
-        f"{count}_{days}d": F.log1p(F.zeroifnull(F.sum(count).over(trailing_days([KEY], "day", days, 1))))
+        f"{count}_{days}d": F.log1p(F.zeroifnull(F.sum(count).over(day_window([KEY], "day", -days, -1))))
         for count, spans in LOOK_BACKS.items()
         for days in spans
     }
-    last_paid = F.max(F.when(F.col("payments") > 0, F.col("day"))).over(
-        trailing_days([KEY], "day", _LONGEST_LOOK_BACK, 1)
-    )
+    past_year = day_window([KEY], "day", -_LONGEST_LOOK_BACK, -1)
+    last_paid = F.max(F.when(F.col("payments") > 0, F.col("day"))).over(past_year)
     features["since_payment"] = F.log(F.coalesce(F.datediff("day", last_paid), F.lit(_LONGEST_LOOK_BACK)))
     timeline = union_by_name([probes.withColumn("is_probe", F.lit(True)), activity])
     return timeline.withColumns(features | more).where("is_probe").select(*probes.columns, *features, *more)
@@ -88,4 +87,4 @@ def with_history(probes: DataFrame, activity: DataFrame, **more: Column) -> Data
 
 def happens_within(count: str, first: int, last: int) -> Column:
     """For :func:`with_history`: whether a daily count is above 0 from ``first`` to ``last`` days on."""
-    return F.zeroifnull(F.sum(count).over(trailing_days([KEY], "day", -first, -last))) > 0
+    return F.zeroifnull(F.sum(count).over(day_window([KEY], "day", first, last))) > 0

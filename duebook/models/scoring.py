@@ -18,8 +18,9 @@ from duebook.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
-# Sums over partitions differ in their last bits from run to run, which rounding keeps out of the scores.
 SCORE_DIGITS = 6
+# Sums over partitions differ in their last bits from run to run. Rounded weights make scores repeatable.
+_WEIGHT_DIGITS = 5
 _ROC_DIGITS = 4
 _INTERCEPT = "(intercept)"
 
@@ -47,7 +48,8 @@ class Scorer:
             F.col(label).cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")
         )
         model = LogisticRegression(regParam=shrinkage, tol=1e-5, aggregationDepth=3).fit(training)
-        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+        weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+        return cls(round(model.intercept, _WEIGHT_DIGITS), dict(zip(features, weights)))
 
     @classmethod
     def load(cls, outputs: OutputFolder, name: str) -> Scorer:

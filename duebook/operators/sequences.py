@@ -79,22 +79,24 @@ class Sequences:
         )
 
 
-def numbered_copies(rows: DataFrame, keys: Sequence[str], before: str, copies: str, number: str) -> DataFrame:
+def numbered_copies(rows: DataFrame, keys: Sequence[str], number: str, most_copies: int) -> DataFrame:
     """Repeat each row ``copies`` times (at least once), numbering the copies on from ``before``.
 
-    The numbers are dealt out in pages before they are laid out, so neither a long history nor a huge
-    group of equal rows is left to one task.
+    If ``most_copies`` says that some group of equal rows is large, the numbers are dealt out in pages
+    before they are laid out, so that the group is not left to one task.
     """
-    first, last, page = F.col(before) + 1, F.col(before) + F.col(copies), F.col("_page")
-    pages = F.sequence(F.floor(first / _PAGE_ROWS), F.floor(last / _PAGE_ROWS))
-    on_page = F.sequence(F.greatest(first, page * _PAGE_ROWS), F.least(last, (page + 1) * _PAGE_ROWS - 1))
-    paged = rows.withColumn("_page", F.explode(pages)).repartition(*keys, "_page")
-    return paged.withColumn(number, F.explode(on_page)).drop("_page", before, copies)
+    first, last = F.col("before") + 1, F.col("before") + F.col("copies")
+    if most_copies > _PAGE_ROWS:
+        pages = F.sequence(F.floor(first / _PAGE_ROWS), F.floor(last / _PAGE_ROWS))
+        rows = rows.withColumn("_page", F.explode(pages)).repartition(*keys, "_page")
+        page_start = F.col("_page") * _PAGE_ROWS
+        first, last = F.greatest(first, page_start), F.least(last, page_start + _PAGE_ROWS - 1)
+    return rows.withColumn(number, F.explode(F.sequence(first, last))).drop("_page", "before", "copies")
 
 
-def trailing_days(keys: Sequence[str], day: str, first: int, last: int = 0) -> WindowSpec:
-    """A window from ``first`` days before each row's day through ``last`` days before it.
+def day_window(keys: Sequence[str], day: str, first: int, last: int) -> WindowSpec:
+    """A window over the days ``first`` to ``last``, counted from each row's own day: -1 is the day before.
 
     Use it on tables already reduced to days, where the calendar bounds the rows of a key.
     """
-    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-first, -last)
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(first, last)

@@ -125,7 +125,7 @@ def ivr_features_from_folder(
 def customer_master(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Run all seven jobs on the stored feeds and return the master."""
+    """Compile the roster and the five feeds' features into the wide table that the team works from."""
     return with_day_arrays(_plan(spark, source, as_of, output_dir).run()["master"], as_of)
 
 

@@ -2,6 +2,9 @@
 
 A feed is cut into batches by the time its rows landed. Each table remembers how far it has read, so
 running a job again, after a stop or on a later day, takes in only the rows that have landed since.
+
+Where deliveries are small beside the table, raise ``merge_every``: a batch is then stored beside the table,
+and the table is rewritten only once in so many batches. Readers see the same rows either way.
 """
 
 from __future__ import annotations
@@ -64,7 +67,12 @@ def landing_days(as_of: date) -> tuple[date, ...]:
 
 
 def payment_ledger_upsert(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    merge_every: int = 1,
 ) -> DataFrame:
     """Keep a ledger of each transaction's newest line, as later exports settle, bounce or repeat it.
 
@@ -73,7 +81,8 @@ def payment_ledger_upsert(
     """
     root = OutputFolder(spark, output_dir).root
     landings = Landings(open_tables(spark, source)["payment_rows"])
-    ledger = KeyedTable(root / "payment_ledger", keeping_latest(["transaction_id"], ["loaded_at", "row_id"]))
+    newest_line = keeping_latest(["transaction_id"], ["loaded_at", "row_id"])
+    ledger = KeyedTable(root / "payment_ledger", newest_line, merge_every)
     side_table = AppendTable(root / "payments_without_transaction_id")
     shares = {
         ledger: lambda rows: typed_payments(rows.where(has_transaction_id())).select(*LEDGER_COLUMNS),
@@ -84,7 +93,12 @@ def payment_ledger_upsert(
 
 
 def incremental_payment_features(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    merge_every: int = 1,
 ) -> DataFrame:
     """The payment features of every customer in the feed, from a stored summary and the new lines alone.
 
@@ -94,7 +108,7 @@ def incremental_payment_features(
     location = OutputFolder(spark, output_dir).root / "payment_summary"
     horizon = month_start(as_of)
     _advance_horizon(location, horizon)
-    summary = KeyedTable(location, partial(_fold_payments, horizon=horizon))
+    summary = KeyedTable(location, partial(_fold_payments, horizon=horizon), merge_every)
     landings = Landings(open_tables(spark, source)["payment_rows"])
     return summarise_payments(landings.update(summary, payment_lines, *landing_days(as_of)), as_of)
 
@@ -102,19 +116,21 @@ def incremental_payment_features(
 def late_call_restatement(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish daily call counts as known on ``as_of``, apply the rows that landed later, and list changes.
+    """Correct the published daily call counts with the rows that have landed since, and list what changed.
 
-    The list covers days before ``as_of``, which readers had reason to take as final.
+    If nothing is published yet, the counts as known on ``as_of`` are published first. The list covers days
+    before ``as_of``, which readers had reason to take as final.
     """
     keys = [KEY, "call_day"]
     counts = DailyTable(OutputFolder(spark, output_dir).root / "daily_call_counts", summing(*keys), "call_day")
     landings = Landings(open_tables(spark, source)["ivr_calls"])
-    published = landings.update(counts, _call_counts, as_of).toDF(*keys, "published_attempts", "published_connects")
+    published = counts.read() if counts.applied_batches else landings.update(counts, _call_counts, as_of)
     final = landings.update(counts, _call_counts, date.max)
     day = F.col("call_day")
     reopened = day.isin([F.lit(text).cast("date") for text in counts.touched_days]) & (day < F.lit(as_of))
     return (
         published.where(reopened)
+        .toDF(*keys, "published_attempts", "published_connects")
         .join(final.where(reopened), keys, "right")
         .fillna(0, ["published_attempts", "published_connects"])
         .where(F.col("attempts") != F.col("published_attempts"))

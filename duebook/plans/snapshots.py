@@ -63,9 +63,10 @@ def daily_snapshot_backfill(
     first_day: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the snapshots from ``first_day``, by default the month's first, through ``as_of``.
+    """Backfill each allocated customer's month-to-date figures for every reporting day so far.
 
-    They are stored by day, and days outside that range stay as they are.
+    The days run from ``first_day``, by default the month's first, through ``as_of``. They are stored by day,
+    and days outside that range stay as they are.
     """
     first_day = first_day or month_start(as_of)
     rows = snapshots(open_tables(spark, source), first_day, as_of)
@@ -76,9 +77,10 @@ def daily_snapshot_backfill(
 def master_change_feed(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """One row per customer and figure that differs from the day before, with both values as text.
+    """List the figures that changed since the day before, so that other systems needn't reload the master.
 
-    On the first of a month the changes show the figures falling back to their starting values.
+    There is one row per customer and figure, with both values as text. On the first of a month the changes
+    show the figures falling back to their starting values.
     """
     tables, yesterday = open_tables(spark, source), as_of - ONE_DAY
     ranges = [(yesterday, as_of)] if as_of.day > 1 else [(yesterday, yesterday), (as_of, as_of)]

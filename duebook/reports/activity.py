@@ -37,7 +37,8 @@ def customer_timeline(spark: SparkSession, source: Source, *, output_dir: str |
     counted = Sequences.by_time([KEY], order, hot_keys(distinct)).with_preceding(
         distinct, before=(F.sum, F.col("copies")), on_roster=(F.max, F.col("event_at").isNull())
     )
-    timeline = numbered_copies(counted.where("on_roster"), [KEY], "before", "copies", "event_no")
+    (most_copies,) = distinct.agg(F.zeroifnull(F.max("copies"))).first()
+    timeline = numbered_copies(counted.where("on_roster"), [KEY], "event_no", most_copies)
     return OutputFolder(spark, output_dir).write_table("customer_timeline", timeline.select(KEY, "event_no", *order))
 
 

@@ -12,7 +12,7 @@ from duebook.functions.aggregates import total
 from duebook.functions.dates import through_date
 from duebook.functions.keys import KEY
 from duebook.operators.columns import drop_null_keys, union_by_name
-from duebook.operators.sequences import Sequences, trailing_days
+from duebook.operators.sequences import Sequences, day_window
 from duebook.operators.skew import hot_keys, salted_join
 from duebook.period import DEFAULT_AS_OF
 from duebook.sources import feeds
@@ -32,7 +32,7 @@ def call_frequency_breaches(spark: SparkSession, source: Source, *, limit: int =
         .groupBy(KEY, F.col("start_date").cast("date").alias("call_day"))
         .agg(F.count_distinct("start_date").alias("calls_that_day"))
     )
-    week = F.sum("calls_that_day").over(trailing_days([KEY], "call_day", 6))
+    week = F.sum("calls_that_day").over(day_window([KEY], "call_day", -6, 0))
     return days.withColumn("calls_in_7_days", week).where(F.col("calls_in_7_days") > limit)
 
 

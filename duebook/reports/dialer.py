@@ -16,7 +16,7 @@ from duebook.functions.labels import label_or
 from duebook.operators.columns import drop_null_keys, drop_nulls, union_by_name
 from duebook.operators.grids import spine
 from duebook.operators.joins import align_to_roster
-from duebook.operators.sequences import Sequences, trailing_days
+from duebook.operators.sequences import Sequences, day_window
 from duebook.operators.skew import hot_keys
 from duebook.period import DEFAULT_AS_OF
 from duebook.sources import feeds
@@ -76,7 +76,10 @@ def campaign_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def best_time_to_call(spark: SparkSession, source: Source) -> DataFrame:
-    """For each allocated customer, the hour with the most answers; then fewer calls; then the earlier."""
+    """For each allocated customer, the hour of day at which they have answered most often.
+
+    Ties go to the hour with fewer calls, then to the earlier. Without any answer there is no best hour.
+    """
     tables = open_tables(spark, source)
     best = (
         drop_null_keys(feeds.calls(tables), "start_date")
@@ -178,7 +181,7 @@ def connect_rate_drops(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("operator", F.col("day").alias("call_day"))
         .agg(*attempts_and_connects())
     )
-    before = trailing_days(["operator"], "call_day", BASELINE_DAYS, 1)
+    before = day_window(["operator"], "call_day", -BASELINE_DAYS, -1)
     rates = days.select(
         "operator",
         "call_day",

@@ -25,7 +25,7 @@ from duebook.functions.keys import KEY
 from duebook.functions.labels import has_status
 from duebook.operators.columns import drop_null_keys, drop_nulls, union_by_name
 from duebook.operators.joins import align_to_roster, only_customers
-from duebook.operators.sequences import trailing_days
+from duebook.operators.sequences import day_window
 from duebook.operators.skew import salted_join
 from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_end, month_start
 from duebook.sources import feeds
@@ -170,7 +170,7 @@ def unconfirmed_payment_claims(spark: SparkSession, source: Source, *, as_of: da
     claims = comments.where(F.col("outcome").isin(*PAYMENT_OUTCOMES)).select(KEY, "day", F.lit(True).alias("claim"))
     paid = feeds.payments(tables).where(feeds.is_valid_payment()).select(KEY, "day", F.col("day").alias("paid_on"))
     last_paid = F.max("paid_on").over(Window.partitionBy(KEY).orderBy(F.unix_date("day")))
-    confirmations = F.count("paid_on").over(trailing_days([KEY], "day", CLAIM_DAYS, -CLAIM_DAYS))
+    confirmations = F.count("paid_on").over(day_window([KEY], "day", -CLAIM_DAYS, CLAIM_DAYS))
     return (
         drop_null_keys(union_by_name([claims, paid]))
         .groupBy(KEY, "day")
@@ -230,7 +230,7 @@ def payment_attribution(spark: SparkSession, source: Source, *, as_of: date = DE
         .select(KEY, F.col(moment).cast("date").alias("day"), F.col(moment).alias(channel))
         for channel, (feed, moment) in channels.items()
     ]
-    last_week = trailing_days([KEY], "day", ATTRIBUTION_DAYS)
+    last_week = day_window([KEY], "day", -ATTRIBUTION_DAYS, 0)
     latest_touches = (
         union_by_name([payments.select(KEY, "day", F.lit(True).alias("paid")), *touches])
         .groupBy(KEY, "day")

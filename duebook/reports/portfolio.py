@@ -29,7 +29,7 @@ CUBE_DIMENSIONS = ("app_login", "latest_ticket_recency_bucket", "contactable_vs_
 
 
 def off_roster_activity(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Customers who were called, worked or paid this month, yet are in no report for want of allocation."""
+    """Customers who were called, worked or paid this month, but whom the roster keeps out of every report."""
     tables = open_tables(spark, source)
     activity = union_by_name(
         [

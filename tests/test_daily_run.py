@@ -186,3 +186,16 @@ def test_any_job_can_be_run_by_name(command, tmp_path, capsys):
         assert [row["customer_id"] for row in stored_rows(tmp_path / "results", name)] == ["7"]
     assert command("run", "neglected_customers") == 3
     assert command("run", "no_such_job") == 3
+
+
+def test_a_jobs_own_options_can_be_set(command, tmp_path):
+    backfill = ("run", "daily_snapshot_backfill", "--as-of=2025-09-18")
+    assert command(*backfill, "--set", "first_day=2025-09-17") == 0
+    days = {row["snapshot_day"] for row in stored_rows(tmp_path / "results", "daily_snapshot_backfill")}
+    assert days == {date(2025, 9, 17), date(2025, 9, 18)}
+    assert command(*backfill, "--set", "first_day=soon") == command(*backfill, "--set", "colour=red") == 3
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

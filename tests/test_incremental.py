@@ -124,6 +124,10 @@ def test_late_calls_are_restated_once(spark, tables_dir, tmp_path):
     stored = AppendTable(Location(spark, tmp_path / "daily_call_counts")).read()
     assert stored.collect() == [("1", date(2025, 9, 10), 2, 1)]
 
+    land(folder, ivr_calls=[call | {"loaded_at": at("09-21")}])
+    restated = incremental.late_call_restatement(spark, folder, as_of=date(2025, 9, 22), output_dir=tmp_path)
+    assert restated.collect() == [("1", date(2025, 9, 10), 2, 1, 3, 1)]
+
 
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = stage(spark.range(3, numPartitions=1)).inputFiles()

@@ -87,8 +87,8 @@ def test_sliced_scans_equal_plain_windows(spark, split):
 
 def test_copies_are_numbered_without_gaps_across_pages(spark):
     sizes = [("a", 0, 9_999), ("a", 9_999, 1), ("a", 10_000, 25_001)]
-    groups = spark.createDataFrame(sizes, "key string, b long, c long")
-    numbers = [row.number for row in numbered_copies(groups, ["key"], "b", "c", "number").collect()]
+    groups = spark.createDataFrame(sizes, "key string, before long, copies long")
+    numbers = [row.number for row in numbered_copies(groups, ["key"], "number", most_copies=25_001).collect()]
     assert sorted(numbers) == list(range(1, 35_002))
 
 
