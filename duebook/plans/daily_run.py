@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,8 @@ JOB_FEEDS = {
     "comments": "collection_comment_data",
     "ivr": "ivr_calls",
 }
+# The jobs whose feed can come from the drop folder.
+JOB_LAYOUTS = {"payments": PAYMENTS, "ivr": CALLS}
 ROSTER, MASTER = JOB_TABLES["allocation"], JOB_TABLES["master"]
 
 # Lists a folder as a table of files. It is called only if a job needs the folder.
@@ -133,13 +136,12 @@ class DailyRun:
 
     def _tables_with_drops(self, cleanup: ExitStack, jobs: Collection[str]) -> Tables:
         """The inputs of the feature jobs. Payments and calls share one decoding of the drop folder."""
-        if self.drop_folder is None or not {"payments", "ivr"} & set(jobs):
+        layouts = {JOB_FEEDS[job]: layout for job, layout in JOB_LAYOUTS.items() if job in jobs}
+        if self.drop_folder is None or not layouts:
             return self.tables
-        drops = cleanup.enter_context(Delivery(self.drop_folder()))
-        return self.tables.replacing(
-            payment_rows=lambda: delivered_feed(drops, PAYMENTS, self.outputs),
-            ivr_calls=lambda: delivered_feed(drops, CALLS, self.outputs),
-        )
+        drops = cleanup.enter_context(Delivery(self.drop_folder(), only=list(layouts.values())))
+        delivered = {feed: partial(delivered_feed, drops, layout, self.outputs) for feed, layout in layouts.items()}
+        return self.tables.replacing(**delivered)
 
     def _write_features(self, job: str, tables: Tables, roster: DataFrame | None) -> DataFrame:
         feed = tables[JOB_FEEDS[job]]

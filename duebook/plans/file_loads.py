@@ -46,14 +46,14 @@ def load_payment_files(
 
     A value that can't be read becomes null and its row stays.
     """
-    return _load(_drops(spark, source, drop_dir), PAYMENTS, typed_payments, OutputFolder(spark, output_dir))
+    return _load(_drops(spark, source, drop_dir, PAYMENTS), PAYMENTS, typed_payments, OutputFolder(spark, output_dir))
 
 
 def load_call_files(
     spark: SparkSession, source: Source, *, drop_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Land all dialer exports in one typed table, whatever the case, order or presence of their headers."""
-    return _load(_drops(spark, source, drop_dir), CALLS, typed_calls, OutputFolder(spark, output_dir))
+    return _load(_drops(spark, source, drop_dir, CALLS), CALLS, typed_calls, OutputFolder(spark, output_dir))
 
 
 def read_workbook_cells(
@@ -181,8 +181,8 @@ def unused_files(statuses: DataFrame) -> DataFrame:
     return unused.select("file_path", F.col("payments_status").alias("status"), reason.alias("reason"))
 
 
-def _drops(spark: SparkSession, source: Source, drop_dir: str | None) -> Delivery:
-    return Delivery(open_folder(open_tables(spark, source), DROP_FOLDER, drop_dir))
+def _drops(spark: SparkSession, source: Source, drop_dir: str | None, *only: Layout) -> Delivery:
+    return Delivery(open_folder(open_tables(spark, source), DROP_FOLDER, drop_dir), only=only)
 
 
 def _both_folders(tables: Tables, allocation_dir: str | None, drop_dir: str | None) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -74,10 +74,11 @@ def data_rows(records: list[list[str | None]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(rows.offsets, cells).take(filled_rows)
 
 
-def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_files(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
     """Decode files that come with a ``format``; the others pass through with the status they have.
 
-    A file gives all of its rows or none, so its chunks are held back until its end has been read.
+    A file gives all of its rows or none, so its chunks are held back until its end has been read. If
+    ``wanted`` is given, a file is read beyond its header only if some header contains one of those texts.
     """
     for batch in batches:
         for index in range(batch.num_rows):
@@ -85,7 +86,7 @@ def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunks = []
             if file["format"]:
                 try:
-                    header, chunks = _read(file["format"], file["content"])
+                    header, chunks = _read(file["format"], file["content"], wanted)
                     file.update(status=READABLE, header=header, data_rows=sum(map(len, chunks)))
                 except MemoryError:
                     raise
@@ -95,13 +96,19 @@ def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _chunk_batches(file, chunks or [data_rows([])])
 
 
-def _read(file_format: str, content: bytes) -> tuple[list[str | None], list[pa.ListArray]]:
+def _read(file_format: str, content: bytes, wanted: Sequence[str]) -> tuple[list[str | None], list[pa.ListArray]]:
     records = csv_records(content) if file_format == "csv" else sheet_records(content)
     header = [text or None for text in next(records, [])]
+    if wanted and not any(_squeezed(text) in _squeezed(found) for text in wanted for found in filter(None, header)):
+        return header, []
     chunks = map(data_rows, iter(lambda: list(islice(records, CHUNK_ROWS)), []))
     return header, [chunk for chunk in chunks if len(chunk)]
 
 
+def _squeezed(text: str) -> str:
+    return text.lower().replace(" ", "")
+
+
 def _chunk_batches(file: dict, chunks: list[pa.ListArray]) -> Iterator[pa.RecordBatch]:
     file["first_row_no"] = 1
     for chunk in chunks:

@@ -6,7 +6,8 @@ its own rows. Headers are then matched and cells picked by Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -32,13 +33,19 @@ cloudpickle.register_pickle_by_value(workbook)
 class Delivery:
     """The decoded files of a folder.
 
-    Use it in a ``with`` block when several results are taken from it, so that files are decoded once.
+    Use it in a ``with`` block when several results are taken from it, so that files are decoded once. If
+    ``only`` names the layouts that will be asked for, files that can't be theirs are left after the header.
     """
 
     def __init__(
-        self, files: DataFrame, formats: Mapping[str, str] = ALL_FORMATS, large_csv_bytes: int = LARGE_CSV_BYTES
+        self,
+        files: DataFrame,
+        formats: Mapping[str, str] = ALL_FORMATS,
+        only: Sequence[Layout] = (),
+        large_csv_bytes: int = LARGE_CSV_BYTES,
     ):
-        self._chunks = _decode_small_and_large(files, formats, large_csv_bytes)
+        decode = partial(_decode, formats=formats, wanted=[hint for layout in only for hint in layout.key_hints])
+        self._chunks = _decode_splitting_large(files, decode, large_csv_bytes) if "csv" in formats else decode(files)
 
     def __enter__(self) -> Delivery:
         self._chunks.persist()
@@ -114,22 +121,21 @@ def load_status(layout: Layout) -> Column:
     return F.when(status != READABLE, status).when(layout.has_key(F.col("header")), LOADED).otherwise(NO_KEY)
 
 
-def _decode_small_and_large(files: DataFrame, formats: Mapping[str, str], large_bytes: int) -> DataFrame:
+def _decode(files: DataFrame, formats: Mapping[str, str], wanted: Sequence[str]) -> DataFrame:
+    schema = from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True)
+    return _screened(files, formats).mapInArrow(partial(decoding.decode_files, wanted=wanted), schema)
+
+
+def _decode_splitting_large(files: DataFrame, decode: Callable[[DataFrame], DataFrame], large_bytes: int) -> DataFrame:
     """Decode files whole, except for large CSV files, which are cut into blocks first."""
     if "uri" in files.columns:
         is_large, cut = F.col("uri").isNotNull(), blocks_of_files
     else:
         size = F.zeroifnull(F.length("content"))
         is_large, cut = is_visible_csv(F.col("file_path")) & (size > large_bytes), blocks_of_cells
-    if "csv" not in formats or not files.where(is_large).count():
-        return _decode(files, formats)
-    pieced = decode_blocks(cut(files.where(is_large), large_bytes), lambda pieces: _decode(pieces, formats))
-    return _decode(files.where(~is_large), formats).unionByName(pieced)
-
-
-def _decode(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:
-    schema = from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True)
-    return _screened(files, formats).mapInArrow(decoding.decode_files, schema)
+    if not files.where(is_large).count():
+        return decode(files)
+    return decode(files.where(~is_large)).unionByName(decode_blocks(cut(files.where(is_large), large_bytes), decode))
 
 
 def _screened(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:

@@ -80,12 +80,14 @@ def first_position(header: Column, text: Column) -> Column:
 class Layout:
     """A kind of export: its columns, id first, and the rule that finds their headers.
 
-    ``rule`` maps an array of distinct headers to an array with each column's header, or null.
+    ``rule`` maps an array of distinct headers to an array with each column's header, or null. Any header
+    that the id column can claim contains one of ``key_hints``, apart from case and spaces.
     """
 
     name: str
     columns: tuple[str, ...]
     rule: Callable[[Column], Column]
+    key_hints: tuple[str, ...]
 
     def claims(self, header: Column) -> Column:
         """The header text that each column claims."""
@@ -120,7 +122,7 @@ def id_layout(name: str, spellings: Sequence[str], spellings_in_any_case: Sequen
         loose = F.transform(_texts(spellings_in_any_case), lambda wanted: _rightmost_in_any_case(headers, wanted))
         return F.array(F.get(F.array_compact(F.concat(exact, loose)), 0))
 
-    return Layout(name, (KEY,), rule)
+    return Layout(name, (KEY,), rule, (*spellings, *spellings_in_any_case))
 
 
 def any_case_layout(name: str, usual_headers: Mapping[str, str]) -> Layout:
@@ -133,7 +135,7 @@ def any_case_layout(name: str, usual_headers: Mapping[str, str]) -> Layout:
 
         return F.transform(_texts(usual_headers.values()), claim)
 
-    return Layout(name, tuple(usual_headers), rule)
+    return Layout(name, tuple(usual_headers), rule, (usual_headers[KEY],))
 
 
 def fragment_layout(name: str, headers_of_columns: Sequence[tuple[str, str, str]]) -> Layout:
@@ -154,7 +156,7 @@ def fragment_layout(name: str, headers_of_columns: Sequence[tuple[str, str, str]
         candidates = F.arrays_zip(exact.alias("exact"), _texts(fragments).alias("fragment"))
         return F.aggregate(candidates, _texts([]), claim_next)
 
-    return Layout(name, columns, rule)
+    return Layout(name, columns, rule, (usual[0], fragments[0]))
 
 
 def _texts(values: Iterable[str]) -> Column:

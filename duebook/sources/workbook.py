@@ -19,6 +19,7 @@ _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _MOST_COLUMNS = 16_384
+_STREAM_ABOVE_BYTES = 2**20
 
 
 def sheet_records(content: bytes) -> Iterator[list[str | None]]:
@@ -32,7 +33,7 @@ def sheet_records(content: bytes) -> Iterator[list[str | None]]:
         cells = _CellReader(archive, book, parts)
         tab = book.find("{*}sheets/{*}sheet")
         sheet_part = parts[next(value for name, value in tab.items() if name.endswith("}id"))]
-        for index, row in enumerate(_elements(archive, sheet_part, "row")):
+        for index, row in enumerate(_elements(archive, sheet_part, cells.row)):
             if index == 0 and row.get("r", "1") != "1":
                 yield []
             yield cells.record(row)
@@ -43,9 +44,9 @@ class _CellReader:
 
     def __init__(self, archive: zipfile.ZipFile, book: Element, parts: dict[str, str]):
         namespace = book.tag.removesuffix("workbook")
-        self.cell, self.value, self.inline = namespace + "c", namespace + "v", namespace + "is"
-        self.run, self.run_text = namespace + "r", namespace + "t"
-        self.strings = [self.joined(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
+        self.row, self.cell, self.value = namespace + "row", namespace + "c", namespace + "v"
+        self.inline, self.run, self.run_text = namespace + "is", namespace + "r", namespace + "t"
+        self.strings = [self.joined(item) for item in _elements(archive, parts.get("sharedStrings"), namespace + "si")]
         self.date_styles = _date_styles(archive.read(parts["styles"])) if "styles" in parts else set()
         self.from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
 
@@ -92,14 +93,16 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, name: str) -> Iterator[Element]:
-    """Stream a part's elements of one name, freeing each after use."""
+def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[Element]:
+    """A part's elements with one tag. A large part is streamed, which is slower but needs little memory."""
     if part is None:
         return
-    suffix = "}" + name
+    if archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
+        yield from ElementTree.fromstring(archive.read(part)).iter(tag)
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
+            if element.tag == tag:
                 yield element
                 element.clear()
 

@@ -86,6 +86,11 @@ def test_each_kind_of_cell(cell, text):
     assert list(sheet_records(workbook_of_xml(f"<row>{cell}</row>"))) == [[text]]
 
 
+def test_a_large_sheet_is_read_to_its_end():
+    rows = [[f"customer {number}", number] for number in range(30_000)]
+    assert list(sheet_records(workbook(rows, shared_strings=True))) == [[name, str(number)] for name, number in rows]
+
+
 def test_absent_cells_shift_nothing():
     row = '<row r="1"><c r="B1"><v>1</v></c><c r="AA1"><v>2</v></c><c><v>3</v></c></row>'
     (record,) = sheet_records(workbook_of_xml(row))
