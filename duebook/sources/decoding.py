@@ -27,8 +27,7 @@ NULL_MARKERS = (
 
 CHUNK_ROWS = 2_000
 
-# A file becomes one row per chunk of data rows, and at least one. Its first chunk has first_row_no 1.
-CHUNK_SCHEMA = pa.schema(
+_FILE_SCHEMA = pa.schema(
     [
         ("file_path", pa.string()),
         ("modified_at", pa.timestamp("us")),
@@ -37,10 +36,11 @@ CHUNK_SCHEMA = pa.schema(
         ("header", pa.list_(pa.string())),
         ("data_rows", pa.int64()),
         ("first_row_no", pa.int64()),
-        ("rows", pa.list_(pa.list_(pa.string()))),
     ]
 )
-_ROW_TYPE = CHUNK_SCHEMA.field("rows").type.value_type
+_ROW_TYPE = pa.list_(pa.string())
+# A file becomes one row per chunk of data rows, and at least one. Its first chunk has first_row_no 1.
+CHUNK_SCHEMA = _FILE_SCHEMA.append(pa.field("rows", pa.list_(_ROW_TYPE)))
 
 
 def csv_records(content: bytes) -> Iterator[list[str]]:
@@ -93,7 +93,7 @@ def decode_files(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] = ())
                 except Exception as error:
                     # Damaged bytes can surface as almost any error from the zip, XML and CSV readers.
                     file.update(status=UNREADABLE, reason=f"{type(error).__name__}: {error}")
-            yield from _chunk_batches(file, chunks or [data_rows([])])
+            yield from _chunk_batches(file, chunks or [pa.array([], _ROW_TYPE)])
 
 
 def _read(file_format: str, content: bytes, wanted: Sequence[str]) -> tuple[list[str | None], list[pa.ListArray]]:
@@ -112,7 +112,6 @@ def _squeezed(text: str) -> str:
 def _chunk_batches(file: dict, chunks: list[pa.ListArray]) -> Iterator[pa.RecordBatch]:
     file["first_row_no"] = 1
     for chunk in chunks:
-        facts = [pa.array([file.get(field.name)], field.type) for field in CHUNK_SCHEMA if field.name != "rows"]
         rows = pa.ListArray.from_arrays([0, len(chunk)], chunk)
-        yield pa.RecordBatch.from_arrays([*facts, rows], schema=CHUNK_SCHEMA)
+        yield pa.RecordBatch.from_struct_array(pa.array([file], pa.struct(_FILE_SCHEMA))).append_column("rows", rows)
         file["first_row_no"] += len(chunk)

@@ -91,7 +91,7 @@ class Layout:
 
     def claims(self, header: Column) -> Column:
         """The header text that each column claims."""
-        return self.rule(distinct_headers(header))
+        return _once(distinct_headers(header), self.rule)
 
     def positions(self, header: Column) -> Column:
         """Where each column stands, counted from 1."""
@@ -119,7 +119,7 @@ def id_layout(name: str, spellings: Sequence[str], spellings_in_any_case: Sequen
 
     def rule(headers: Column) -> Column:
         exact = F.array_intersect(_texts(spellings), headers)
-        loose = F.transform(_texts(spellings_in_any_case), lambda wanted: _rightmost_in_any_case(headers, wanted))
+        loose = _rightmost_in_any_case(headers, spellings_in_any_case)
         return F.array(F.get(F.array_compact(F.concat(exact, loose)), 0))
 
     return Layout(name, (KEY,), rule, (*spellings, *spellings_in_any_case))
@@ -129,11 +129,11 @@ def any_case_layout(name: str, usual_headers: Mapping[str, str]) -> Layout:
     """Each column takes its usual header, else the rightmost one that differs from it only in case."""
 
     def rule(headers: Column) -> Column:
-        def claim(wanted: Column) -> Column:
-            is_present = F.array_contains(headers, wanted)
-            return F.when(is_present, wanted).otherwise(_rightmost_in_any_case(headers, wanted))
+        def claim(usual: Column, loose: Column) -> Column:
+            return F.when(F.array_contains(headers, usual), usual).otherwise(loose)
 
-        return F.transform(_texts(usual_headers.values()), claim)
+        wanted = list(usual_headers.values())
+        return F.zip_with(_texts(wanted), _rightmost_in_any_case(headers, wanted), claim)
 
     return Layout(name, tuple(usual_headers), rule, (usual_headers[KEY],))
 
@@ -146,15 +146,8 @@ def fragment_layout(name: str, headers_of_columns: Sequence[tuple[str, str, str]
     columns, usual, fragments = zip(*headers_of_columns)
 
     def rule(headers: Column) -> Column:
-        exact = F.transform(_texts(usual), lambda wanted: _rightmost_in_any_case(headers, wanted))
-
-        def claim_next(claimed: Column, column: Column) -> Column:
-            free = F.array_except(headers, F.concat(exact, claimed))
-            fitting = F.filter(free, lambda text: F.translate(F.lower(text), " ", "").contains(column["fragment"]))
-            return F.array_append(claimed, F.coalesce(column["exact"], F.get(fitting, 0)))
-
-        candidates = F.arrays_zip(exact.alias("exact"), _texts(fragments).alias("fragment"))
-        return F.aggregate(candidates, _texts([]), claim_next)
+        exact = _rightmost_in_any_case(headers, usual)
+        return _once(exact, lambda claims: _with_fragment_claims(headers, claims, fragments))
 
     return Layout(name, columns, rule, (usual[0], fragments[0]))
 
@@ -163,8 +156,33 @@ def _texts(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def _rightmost_in_any_case(headers: Column, wanted: Column) -> Column:
-    return F.try_element_at(F.filter(headers, lambda text: F.lower(text) == F.lower(wanted)), F.lit(-1))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once. Named inside a lambda, Spark would evaluate it again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _rightmost_in_any_case(headers: Column, wanted: Sequence[str]) -> Column:
+    """For each wanted text, the rightmost header that equals it apart from case, or null."""
+
+    def look_up(lowered_from_right: Column) -> Column:
+        def find(text: Column) -> Column:
+            position = first_position(lowered_from_right, text)
+            return F.when(position > 0, F.element_at(headers, -position))
+
+        return F.transform(_texts(text.lower() for text in wanted), find)
+
+    return _once(F.transform(F.reverse(headers), lambda text: F.lower(text)), look_up)
+
+
+def _with_fragment_claims(headers: Column, exact: Column, fragments: Sequence[str]) -> Column:
+    """Fill the nulls among the exact claims, column by column."""
+
+    def claim_next(claimed: Column, fragment: Column) -> Column:
+        fitting = F.filter(headers, lambda text: F.replace(F.lower(text), F.lit(" ")).contains(fragment))
+        first_free = F.get(F.array_except(fitting, F.concat(exact, claimed)), 0)
+        return F.array_append(claimed, F.coalesce(F.get(exact, F.size(claimed)), first_free))
+
+    return F.aggregate(_texts(fragments), _texts([]), claim_next)
 
 
 ALLOCATION = id_layout("allocation", ALLOCATION_ID_HEADERS, ALLOCATION_ID_HEADERS_ANY_CASE)
