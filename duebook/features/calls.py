@@ -68,7 +68,8 @@ def observed_days(daily: DataFrame, has_disposition: bool) -> DayColumns:
 
 def row_total(columns: Iterable[str]) -> Column:
     """The sum of some columns within a row, taking nulls as 0."""
-    return F.expr(" + ".join(["0L", *(f"coalesce(`{name}`, 0)" for name in columns)]))
+    # A fold, because a month of additions makes the generated code too long for the JVM to compile.
+    return F.aggregate(F.array(*columns), F.lit(0).cast("long"), lambda so_far, value: so_far + F.zeroifnull(value))
 
 
 def pivot_daily(daily: DataFrame, as_of: date, days: DayColumns, has_disposition: bool = True) -> DataFrame:
