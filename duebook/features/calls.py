@@ -46,10 +46,8 @@ def counted_calls(calls: DataFrame, as_of: date, mode: DateMode = "column") -> D
     """The customer, ``day`` and ``answered`` flag of every call to a customer in ``as_of``'s month."""
     feed = with_optional_columns(typed_calls(calls), {"disposition": "string"})
     moment = choose_event_date(feed, mode)
-    return (
-        drop_null_keys(feed.where(in_calendar_month(moment, as_of)))
-        .select(KEY, moment.cast("date").alias("day"), is_answered(F.col("disposition")).alias("answered"))
-    )
+    month = drop_null_keys(feed.where(in_calendar_month(moment, as_of)))
+    return month.select(KEY, moment.cast("date").alias("day"), is_answered(F.col("disposition")).alias("answered"))
 
 
 def attempts_and_connects() -> list[Column]:

@@ -86,7 +86,8 @@ class CommentLabels:
     """The lookups that turn a comment's label ids into words. An id that matches nothing gives null.
 
     The labels are a short list and are broadcast once that is checked. The notes (``st_comment``) grow
-    with the feed, so only the few comments that need them are joined with them.
+    with the feed. Only the few comments that need a note look it up, and once the notes are too many to
+    broadcast, they do so by a salted join.
     """
 
     def __init__(self, tables: Tables):
@@ -120,8 +121,7 @@ class CommentLabels:
         notes = self._tables["st_comment"].select(F.col("id").alias("comment_id"), "status_id")
         unlabelled = comments.where(needs_note).drop(name)
         if is_small(notes):
-            # Spark broadcasts so few notes by itself, which leaves no hot key to look for.
-            noted = unlabelled.join(notes, "comment_id", "left")
+            noted = unlabelled.join(F.broadcast(notes), "comment_id", "left")
         else:
             history = self._tables["collection_comment_data"] if comments.isStreaming else None
             noted = salted_join(unlabelled, notes, ["comment_id"], "left", keys_from=history)
