@@ -172,7 +172,8 @@ def compile_master(outputs: OutputFolder) -> DataFrame:
     master = roster = stored.pop(ROSTER)
     steps = {}
     for name, table in stored.items():
-        master = steps[name] = attach_features(master, [table])
+        # Feature tables are as long as the roster, and compress so well that Spark would take them for small.
+        master = steps[name] = attach_features(master, [table.hint("merge")])
     written = outputs.write_table(MASTER, master)
 
     # Left joins never lose rows, so the steps need counting only if some table repeated an id.
