@@ -70,6 +70,7 @@ class Scorer:
         return F.round(1 / (1 + F.exp(-log_odds)), SCORE_DIGITS)
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add :meth:`probability` as a column."""
         return rows.withColumn(name, self.probability())
 
 

@@ -4,7 +4,7 @@ A feed is cut into batches by the time its rows landed. Each table remembers how
 running a job again, after a stop or on a later day, takes in only the rows that have landed since.
 
 Where deliveries are small beside the table, raise ``merge_every``: a batch is then stored beside the table,
-and the table is rewritten only once in so many batches. Readers see the same rows either way.
+and the table is rewritten only once in so many batches. The results are the same either way.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_start
 from duebook.plans.daily_run import ROSTER
 from duebook.plans.file_loads import allocation_lines
 from duebook.session import run_together
-from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, keeping_latest, summing
+from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, OnePerKey
 from duebook.sources.feeds import PAYMENT_DATES, dated_calls, typed_payments
 from duebook.sources.files import Delivery
 from duebook.sources.filesystem import Location
@@ -81,7 +81,7 @@ def payment_ledger_upsert(
     """
     root = OutputFolder(spark, output_dir).root
     landings = Landings(open_tables(spark, source)["payment_rows"])
-    newest_line = keeping_latest(["transaction_id"], ["loaded_at", "row_id"])
+    newest_line = OnePerKey("latest", ["transaction_id"], order=["loaded_at", "row_id"])
     ledger = KeyedTable(root / "payment_ledger", newest_line, merge_every)
     side_table = AppendTable(root / "payments_without_transaction_id")
     shares = {
@@ -122,7 +122,8 @@ def late_call_restatement(
     before ``as_of``, which readers had reason to take as final.
     """
     keys = [KEY, "call_day"]
-    counts = DailyTable(OutputFolder(spark, output_dir).root / "daily_call_counts", summing(*keys), "call_day")
+    home = OutputFolder(spark, output_dir).root / "daily_call_counts"
+    counts = DailyTable(home, OnePerKey("sum", keys), "call_day")
     landings = Landings(open_tables(spark, source)["ivr_calls"])
     published = counts.read() if counts.applied_batches else landings.update(counts, _call_counts, as_of)
     final = landings.update(counts, _call_counts, date.max)

@@ -12,10 +12,12 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from typing import Literal
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,27 @@ Combine = Callable[[DataFrame], DataFrame]
 READER_GRACE_SECONDS = 6 * 3600
 
 
+@dataclass(frozen=True)
+class OnePerKey:
+    """A combiner that is stored with its table, so that readers can apply it too.
+
+    ``sum`` and ``max`` apply to each other column. ``latest`` keeps the whole row that is greatest in ``order``.
+    """
+
+    how: Literal["sum", "max", "latest"]
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*self.keys)
+        others = {name: kind for name, kind in rows.dtypes if name not in (*self.keys, *self.order)}
+        if self.how == "latest":
+            newest = groups.agg(F.max(F.struct(*self.order, *others)).alias("newest"))
+            return newest.select(*self.keys, "newest.*").select(rows.columns)
+        aggregate = {"sum": F.sum, "max": F.max}[self.how]
+        return groups.agg(*(aggregate(name).cast(kind).alias(name) for name, kind in others.items()))
+
+
 class AppendTable:
     """A table that each batch adds its rows to, after ``combine`` has reduced the batch."""
 
@@ -39,6 +62,7 @@ class AppendTable:
         self._commits = location / "_commits"
         self._folders: list[str] = []
         self._schema: StructType | None = None
+        self._merge_on_read: OnePerKey | None = None
         # The folders written through this object, each with the time at which it was last part of the table.
         self._written: dict[NewFolder, float] = {}
         commits = self._commits.names("*.json")
@@ -46,6 +70,7 @@ class AppendTable:
         if commits:
             latest = json.loads((self._commits / commits[-1]).read_text())
             self._folders, self._schema = latest["folders"], StructType.fromJson(latest["schema"])
+            self._merge_on_read = latest["merge_on_read"] and OnePerKey(**latest["merge_on_read"])
 
     def apply(self, batch: str, rows: DataFrame) -> bool:
         """Store a batch unless one of that name has been stored. Returns whether it was new."""
@@ -54,7 +79,8 @@ class AppendTable:
             return False
         folders, schema = self._folders_with(rows), self._combine(rows).schema
         commit = self._commits / f"{len(self.applied_batches):010d}-{quote(batch, safe='')}.json"
-        commit.create_text(json.dumps({"folders": folders, "schema": schema.jsonValue()}))
+        merge = self._merge_on_read and asdict(self._merge_on_read)
+        commit.create_text(json.dumps({"folders": folders, "schema": schema.jsonValue(), "merge_on_read": merge}))
         self._tidy(in_use=[*self._folders, *folders])
         self._folders, self._schema = folders, schema
         self.applied_batches.append(batch)
@@ -63,7 +89,8 @@ class AppendTable:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as of now; later batches don't change it. ``schema`` shapes a table without batches."""
-        return self._read(self._folders, schema)
+        rows = self._read(self._folders, schema)
+        return self._merge_on_read(rows) if self._merge_on_read and len(self._folders) > 1 else rows
 
     def _folders_with(self, rows: DataFrame) -> list[str]:
         """Write a batch, and return the folders that make up the table once it is committed."""
@@ -95,17 +122,15 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key, which each batch inserts into or updates.
 
-    With ``merge_every`` above 1, batches are first stored as they come and combined on reading. Only
-    every so many batches is the table rewritten, so a small batch doesn't pay for a large table.
+    With ``merge_every`` above 1, batches are first stored as they come. Only every so many batches is the
+    table rewritten, so a small batch doesn't pay for a large table. Until then, a :class:`OnePerKey` is
+    applied on reading; with any other combiner, readers must allow for several rows per key.
     """
 
     def __init__(self, location: Location, combine: Combine, merge_every: int = 1):
         super().__init__(location, combine)
         self._merge_every = merge_every
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        rows = super().read(schema)
-        return self._combine(rows) if len(self._folders) > 1 else rows
+        self._merge_on_read = combine if isinstance(combine, OnePerKey) else None
 
     def _folders_with(self, rows: DataFrame) -> list[str]:
         if len(self._folders) < self._merge_every:
@@ -139,22 +164,6 @@ class DailyTable(AppendTable):
         return {day: f"{folder}/{day}" for day in (self.location / folder).names("stored_day=*")}
 
 
-def summing(*keys: str) -> Combine:
-    """A combiner that adds up all other columns per key, keeping their types."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        measures = [field for field in rows.schema if field.name not in keys]
-        return rows.groupBy(*keys).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures))
-
-    return combine
-
-
-def keeping_latest(keys: list[str], order: list[str]) -> Combine:
-    """A combiner that keeps, for each key, the whole row that is greatest in ``order``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        payload = [name for name in rows.columns if name not in keys + order]
-        newest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *payload)).alias("newest"))
-        return newest.select(*keys, "newest.*").select(rows.columns)
-
-    return combine
+def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
+    """The committed rows of an incremental or live table, also while another application is writing it."""
+    return AppendTable(Location(spark, path)).read()

@@ -91,22 +91,27 @@ def is_valid_payment() -> Column:
 
 
 def logins(tables: Tables) -> DataFrame:
+    """One row per app login."""
     return dated_events(tables["device_login_logs"], "the login feed")
 
 
 def tickets(tables: Tables) -> DataFrame:
+    """One row per support ticket."""
     return dated_events(tables["ts_tickets"], "the ticket feed", "user_id")
 
 
 def payments(tables: Tables) -> DataFrame:
+    """One row per line of a payment export; a transaction can have several."""
     return dated_payments(tables["payment_rows"])
 
 
 def comments(tables: Tables) -> DataFrame:
+    """One row per agent's comment, with its labels still as ids."""
     return dated_events(tables["collection_comment_data"], "the comment feed")
 
 
 def calls(tables: Tables) -> DataFrame:
+    """One row per attempt of the dialer."""
     return dated_calls(tables["ivr_calls"])
 
 

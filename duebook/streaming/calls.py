@@ -10,7 +10,7 @@ from duebook.functions.aggregates import total
 from duebook.functions.keys import KEY, row_fingerprint
 from duebook.functions.labels import label_or
 from duebook.operators.columns import drop_null_keys
-from duebook.sources.batch_tables import DailyTable, summing
+from duebook.sources.batch_tables import DailyTable, OnePerKey
 from duebook.sources.feeds import dated_calls
 from duebook.sources.layouts import CALLS
 from duebook.sources.outputs import OutputFolder
@@ -32,7 +32,8 @@ def stream_daily_call_counts(
     def counted(batch: DataFrame, _: int) -> DataFrame:
         return batch.groupBy(KEY, F.col("day").alias("call_day")).agg(*attempts_and_connects())
 
-    counts = DailyTable(OutputFolder(spark, output_dir).root / "live_call_counts", summing(KEY, "call_day"), "call_day")
+    home = OutputFolder(spark, output_dir).root / "live_call_counts"
+    counts = DailyTable(home, OnePerKey("sum", [KEY, "call_day"]), "call_day")
     wait_for(start_into(new_calls, counts, every, counted))
     return counts.read(counted(new_calls, 0).schema)
 

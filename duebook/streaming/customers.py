@@ -17,7 +17,7 @@ from duebook.operators.columns import union_by_name, with_optional_columns
 from duebook.operators.joins import only_customers
 from duebook.period import DEFAULT_AS_OF
 from duebook.sources import feeds
-from duebook.sources.batch_tables import KeyedTable
+from duebook.sources.batch_tables import KeyedTable, OnePerKey
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, open_tables
 from duebook.streaming.sinks import MERGE_EVERY, keep_current, start_into, wait_for
@@ -77,12 +77,8 @@ def stream_customer_activity(
             ),
         ]
     )
-    roster = roster_of(tables)
-    table = KeyedTable(OutputFolder(spark, output_dir).root / "live_activity", _latest_of_each, MERGE_EVERY)
+    roster, latest_of_each = roster_of(tables), OnePerKey("max", [KEY])
+    table = KeyedTable(OutputFolder(spark, output_dir).root / "live_activity", latest_of_each, MERGE_EVERY)
     table.apply("roster", with_optional_columns(roster, dict(activity.dtypes)))
-    wait_for(start_into(activity, table, every, lambda rows, _: only_customers(_latest_of_each(rows), roster)))
+    wait_for(start_into(activity, table, every, lambda rows, _: only_customers(latest_of_each(rows), roster)))
     return table.read()
-
-
-def _latest_of_each(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(KEY).agg(*(F.max(name).alias(name) for name in rows.columns if name != KEY))

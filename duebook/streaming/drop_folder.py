@@ -9,7 +9,7 @@ from duebook.functions.aggregates import TOTAL_TYPE
 from duebook.functions.keys import KEY
 from duebook.operators.columns import drop_null_keys, union_by_name
 from duebook.plans.file_loads import file_statuses, unused_files
-from duebook.sources.batch_tables import AppendTable, KeyedTable, summing
+from duebook.sources.batch_tables import AppendTable, KeyedTable, OnePerKey
 from duebook.sources.feeds import dated_calls, dated_payments
 from duebook.sources.files import Delivery
 from duebook.sources.folders import DROP_FOLDER, archived_folder, watch_drop_folder
@@ -38,7 +38,7 @@ def stream_drop_folder(
     else:
         files = watch_drop_folder(spark, drop_dir)
     root = OutputFolder(spark, output_dir).root
-    totals = KeyedTable(root / "live_drop_totals", summing("feed", KEY, "activity_day"), MERGE_EVERY)
+    totals = KeyedTable(root / "live_drop_totals", OnePerKey("sum", ["feed", KEY, "activity_day"]), MERGE_EVERY)
     skipped = AppendTable(root / "live_skipped_files")
 
     def store(arrived: DataFrame, batch: int) -> None:

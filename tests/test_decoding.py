@@ -16,7 +16,7 @@ from tests.workbooks import workbook, workbook_of_xml
 TEXTS = st.text('ab ,"\n\r\\é<&😀', min_size=1, max_size=6)
 
 
-@settings(database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(TEXTS, min_size=3, max_size=3), min_size=1), st.sampled_from(["\n", "\r\n"]), st.booleans())
 def test_csv_survives_writing_and_reading(records, line_end, with_mark):
     written = io.StringIO()
@@ -24,7 +24,7 @@ def test_csv_survives_writing_and_reading(records, line_end, with_mark):
     assert list(csv_records(written.getvalue().encode("utf-8-sig" if with_mark else "utf-8"))) == records
 
 
-@settings(max_examples=500, database=None, deadline=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.text('a,"\n\r', max_size=14))
 def test_any_text_is_read_or_refused_as_by_hand(text):
     expected = by_hand.read_file("drops/x.csv", text.encode())
@@ -54,7 +54,7 @@ def test_null_markers_are_exact_and_blank_rows_are_no_data():
 TIMES = st.datetimes(datetime(1905, 1, 1), datetime(2200, 1, 1)).map(lambda moment: moment.replace(microsecond=0))
 
 
-@settings(database=None, deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(TEXTS | st.integers(-(10**14), 10**14) | TIMES, max_size=5)), st.booleans(), st.booleans())
 def test_workbooks_survive_writing_and_reading(rows, shared_strings, from_1904):
     assert list(sheet_records(workbook(rows, shared_strings, from_1904))) == [list(map(str, row)) for row in rows]

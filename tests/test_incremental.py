@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from duebook.errors import ConfigurationError
 from duebook.plans import incremental
 from duebook.sources import batch_tables
-from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, keeping_latest, summing
+from duebook.sources.batch_tables import DailyTable, KeyedTable, OnePerKey, read_batch_table
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import checkpoint_root, stage
 from tests.tables import at, bag, by_key, land
 
+SUMS = OnePerKey("sum", ["key"])
+
 
 @pytest.fixture
 def home(spark, tmp_path):
@@ -30,15 +32,16 @@ def counts(spark):
 @pytest.mark.parametrize("merge_every", [1, 2, 10])
 def test_a_batch_counts_once_also_after_reopening(home, counts, merge_every):
     for name in ("a", "b/1", "a", "c", "b/1"):
-        KeyedTable(home, summing("key"), merge_every).apply(name, counts(("x", 1), ("x", 1), (name, 5)))
-    table = KeyedTable(home, summing("key"), merge_every)
+        KeyedTable(home, SUMS, merge_every).apply(name, counts(("x", 1), ("x", 1), (name, 5)))
+    table = KeyedTable(home, SUMS, merge_every)
     assert table.applied_batches == ["a", "b/1", "c"]
     assert by_key(table.read()) == {"x": (6,), "a": (5,), "b/1": (5,), "c": (5,)}
+    assert by_key(read_batch_table(home.spark, home.path)) == by_key(table.read())
 
 
 def test_a_stop_while_writing_or_committing_leaves_the_earlier_table(home, counts, monkeypatch):
     def reopened():
-        return KeyedTable(home, summing("key"))
+        return KeyedTable(home, SUMS)
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -56,8 +59,8 @@ def test_a_stop_while_writing_or_committing_leaves_the_earlier_table(home, count
 
 def test_a_run_removes_only_superseded_versions_of_its_own(home, counts, monkeypatch):
     monkeypatch.setattr(batch_tables, "READER_GRACE_SECONDS", 0)
-    KeyedTable(home, summing("key")).apply("earlier run", counts(("x", 1)))
-    table = KeyedTable(home, summing("key"))
+    KeyedTable(home, SUMS).apply("earlier run", counts(("x", 1)))
+    table = KeyedTable(home, SUMS)
     for batch in "abcd":
         table.apply(batch, counts(("x", 1)))
     assert [int(name.partition("-")[0]) for name in home.names("0*")] == [0, 3, 4]
@@ -65,7 +68,7 @@ def test_a_run_removes_only_superseded_versions_of_its_own(home, counts, monkeyp
 
 
 def test_the_newest_row_wins_whole_in_any_order_of_batches(spark, home):
-    table = KeyedTable(home, keeping_latest(["key"], ["version"]))
+    table = KeyedTable(home, OnePerKey("latest", ["key"], ["version"]))
     for version, value in [(2, None), (1, "old")]:
         rows = spark.createDataFrame([(value, "x", version)], "value string, key string, version int")
         table.apply(str(version), rows)
@@ -73,7 +76,7 @@ def test_the_newest_row_wins_whole_in_any_order_of_batches(spark, home):
 
 
 def test_only_the_days_that_a_batch_touches_are_rewritten(spark, home):
-    table = DailyTable(home, summing("day"), "day")
+    table = DailyTable(home, OnePerKey("sum", ["day"]), "day")
     first, second, third = (date(2025, 9, number) for number in (1, 2, 3))
     table.apply("on time", spark.createDataFrame([(first, 1), (second, 1)], "day date, n long"))
     before = table.read()
@@ -111,8 +114,8 @@ def test_the_ledger_takes_in_only_new_lines(spark, tables_dir, tmp_path):
     land(folder, payment_rows=[pending | {"loaded_at": at("09-25"), "presentation_status": "BOUNCED"}])
     ledger = incremental.payment_ledger_upsert(spark, folder, output_dir=tmp_path)
     assert by_key(ledger.select("transaction_id", "presentation_status")) == {"T1": ("BOUNCED",)}
-    side_table = AppendTable(Location(spark, tmp_path / "payments_without_transaction_id"))
-    assert bag(side_table.read().select("amt_payment")) == bag([("7",)])
+    side_table = read_batch_table(spark, tmp_path / "payments_without_transaction_id")
+    assert bag(side_table.select("amt_payment")) == bag([("7",)])
 
 
 def test_late_calls_are_restated_once(spark, tables_dir, tmp_path):
@@ -121,7 +124,7 @@ def test_late_calls_are_restated_once(spark, tables_dir, tmp_path):
     restated = incremental.late_call_restatement(spark, folder, output_dir=tmp_path)
     assert restated.collect() == [("1", date(2025, 9, 10), 1, 0, 2, 1)]
     assert incremental.late_call_restatement(spark, folder, output_dir=tmp_path).count() == 0
-    stored = AppendTable(Location(spark, tmp_path / "daily_call_counts")).read()
+    stored = read_batch_table(spark, tmp_path / "daily_call_counts")
     assert stored.collect() == [("1", date(2025, 9, 10), 2, 1)]
 
     land(folder, ivr_calls=[call | {"loaded_at": at("09-21")}])

@@ -51,6 +51,14 @@ def test_salted_join_spreads_even_exact_copies(spark, skewed):
     assert max(rows for _, rows in per_task) < 10_000 / 2
 
 
+@pytest.mark.usefixtures("shuffle_joins_only")
+def test_a_salted_join_that_runs_again_sends_every_row_to_the_same_task(spark, skewed):
+    def placed():
+        return bag(salted_join(skewed, spark.range(1000).toDF("key"), ["key"]).select("*", F.spark_partition_id()))
+
+    assert placed() == placed()
+
+
 def test_salted_join_on_several_columns_of_different_widths(spark, skewed):
     rows = skewed.withColumn("part", (F.col("value") % 2).cast("int"))
     lookup = spark.range(1200).select((F.col("id") % 600).alias("key"), F.floor(F.col("id") / 600).alias("part"), "id")

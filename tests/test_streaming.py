@@ -8,7 +8,7 @@ from duebook.catalog import all_jobs
 from duebook.errors import ConfigurationError
 from duebook.plain_sql import has_statement, statement
 from duebook.sources import feeds
-from duebook.sources.batch_tables import AppendTable
+from duebook.sources.batch_tables import AppendTable, read_batch_table
 from duebook.sources.filesystem import Location
 from duebook.sources.folders import watch_drop_folder
 from duebook.sources.tables import Tables
@@ -59,7 +59,7 @@ def test_lines_without_a_transaction_id_go_to_the_side_table_once(spark, tables_
     folder = tables_dir(payment_rows=[{"transaction_id": text, "remarks": "kept"} for text in (None, "", "T1")])
     for _ in range(2):
         assert stream_payment_dedup(spark, folder, output_dir=tmp_path).count() == 1
-    side_table = AppendTable(Location(spark, tmp_path / "live_unidentified_payments")).read()
+    side_table = read_batch_table(spark, tmp_path / "live_unidentified_payments")
     assert bag(side_table.select("transaction_id", "remarks")) == bag([(None, "kept"), ("", "kept")])
 
 
@@ -81,7 +81,7 @@ def test_a_watched_folder_takes_each_file_once(spark, tmp_path):
     # This file is cut off on purpose for the test.
     (drops / "cut.csv").write_text('customer_id\n"1')
     assert bag(totals()) == bag([("payments", 2, 20, None), ("calls", 1, None, 0)])
-    skipped = AppendTable(Location(spark, output / "live_skipped_files")).read()
+    skipped = read_batch_table(spark, output / "live_skipped_files")
     assert skipped.select("file_path", "status").collect() == [("drops/cut.csv", "unreadable")]
 
 
