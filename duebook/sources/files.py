@@ -25,6 +25,8 @@ UNSUPPORTED = "unsupported"
 NO_KEY = "no_key"
 LOADED = "loaded"
 
+_SMALL_FILE_BYTES = 2**20
+
 # The decoders travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(workbook)
@@ -45,7 +47,7 @@ class Delivery:
         large_csv_bytes: int = LARGE_CSV_BYTES,
     ):
         decode = partial(_decode, formats=formats, wanted=[hint for layout in only for hint in layout.key_hints])
-        self._chunks = _decode_splitting_large(files, decode, large_csv_bytes) if "csv" in formats else decode(files)
+        self._chunks = _decode_evenly(files, decode, "csv" in formats, large_csv_bytes)
 
     def __enter__(self) -> Delivery:
         self._chunks.persist()
@@ -126,16 +128,32 @@ def _decode(files: DataFrame, formats: Mapping[str, str], wanted: Sequence[str])
     return _screened(files, formats).mapInArrow(partial(decoding.decode_files, wanted=wanted), schema)
 
 
-def _decode_splitting_large(files: DataFrame, decode: Callable[[DataFrame], DataFrame], large_bytes: int) -> DataFrame:
-    """Decode files whole, except for large CSV files, which are cut into blocks first."""
-    if "uri" in files.columns:
-        is_large, cut = F.col("uri").isNotNull(), blocks_of_files
-    else:
-        size = F.zeroifnull(F.length("content"))
-        is_large, cut = is_visible_csv(F.col("file_path")) & (size > large_bytes), blocks_of_cells
-    if not files.where(is_large).count():
-        return decode(files)
-    return decode(files.where(~is_large)).unionByName(decode_blocks(cut(files.where(is_large), large_bytes), decode))
+def _decode_evenly(
+    files: DataFrame, decode: Callable[[DataFrame], DataFrame], reads_csv: bool, large_bytes: int
+) -> DataFrame:
+    """Decode files so that no single one is left to a single task for long.
+
+    A large CSV file is cut into blocks first. Any other file is decoded whole, but if it is more than a
+    task's fair share of the folder, the chunks are dealt out anew for the work that follows.
+    """
+    is_listed = "uri" in files.columns
+    size = F.zeroifnull("size" if is_listed else F.length("content"))
+    is_large = F.col("uri").isNotNull() if is_listed else is_visible_csv(F.col("file_path")) & (size > large_bytes)
+    is_cut = is_large & F.lit(reads_csv)
+    cut_files, largest, everything = files.agg(F.count_if(is_cut), F.max(F.when(~is_cut, size)), F.sum(size)).first()
+
+    whole = files.where(~is_cut) if cut_files else files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if not is_listed and len(files.inputFiles()) < cores:
+        # An archive packs many files into each of its parts, and decoding costs far more than scanning.
+        whole = whole.repartition(cores, "file_path")
+    chunks = decode(whole)
+    if largest and largest > max(everything / cores, _SMALL_FILE_BYTES):
+        chunks = chunks.repartition(cores, "file_path", "first_row_no")
+    if cut_files:
+        cut = blocks_of_files if is_listed else blocks_of_cells
+        chunks = chunks.unionByName(decode_blocks(cut(files.where(is_cut), large_bytes), decode))
+    return chunks
 
 
 def _screened(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:

@@ -46,12 +46,8 @@ def open_folder(tables: Tables, name: str, path: str | None = None) -> DataFrame
 
 
 def archived_folder(archive: DataFrame, name: str) -> DataFrame:
-    """The files below a top-level folder of an archive table, dealt out to all cores if need be."""
-    files = archive.where(F.col("file_path").startswith(f"{name}/"))
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    # An archive packs many files into each of its parts, and decoding costs far more than scanning.
-    is_spread = not archive.isStreaming and len(archive.inputFiles()) >= cores
-    return files if is_spread else files.repartition(cores, "file_path")
+    """The files below a top-level folder of an archive table."""
+    return archive.where(F.col("file_path").startswith(f"{name}/"))
 
 
 def read_drop_folder(
@@ -91,7 +87,7 @@ def _as_files(scan: DataFrame, folder: str, name: str, large_csv_bytes: int) ->
     is_large = is_visible_csv(file_path) & (F.col("_metadata.file_size") > large_csv_bytes)
     is_opened = is_visible(file_path) & extension(file_path).isin(*ALL_FORMATS) & ~is_large
     modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    opened = scan.where(is_opened).select(file_path, modified_at, "content")
+    opened = scan.where(is_opened).select(file_path, modified_at, "content", F.col("length").alias("size"))
     listed = scan.where(~is_opened).select(file_path, modified_at, F.when(is_large, F.col(FILE_URI)).alias("uri"))
     return union_by_name([opened, listed])
 

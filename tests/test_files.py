@@ -339,6 +339,14 @@ def test_rows_are_numbered_on_across_chunks(spark, tables_dir):
     assert file_loads.header_drift_report(spark, folder).select("file_count", "data_rows").collect() == [(1, 5000)]
 
 
+def test_the_rows_of_a_dominant_workbook_are_shared_among_tasks(spark, tables_dir):
+    files = {"drops/big.xlsx": workbook([["customer_id"], *([number] for number in range(40_000))])}
+    rows = Delivery(Tables(spark, tables_dir(drop_files=archive(files)))["drop_files"]).rows(PAYMENTS)
+    per_task = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 40_000
+    assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize(
     ("job", "files", "error"),
     [
