@@ -20,7 +20,8 @@ HOT_PARTITION_SHARE = 0.1
 # However many partitions there are, no more keys than this can be hot.
 MOST_HOT_KEYS = 5_000
 
-_MERGE_GROUPS = 128
+# With a million input partitions, both steps of a merge then take a thousand sketches per task.
+_MERGE_GROUPS = 1_024
 _SALTS_PER_PARTITION = 16
 _SALT = "_salt"
 
