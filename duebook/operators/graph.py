@@ -37,6 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return rooted.select("node", F.coalesce("root", "leader").alias("root"))
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """For edges given as two columns: each ``node`` but the least of its component, with that one as ``root``."""
+    one, another = map(F.col, edges.columns)
+    downward = stage(edges.select(F.greatest(one, another).alias("node"), F.least(one, another).alias("root")))
+    return downward if downward.isEmpty() else _stars(downward.where(F.col("node") != F.col("root")))
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a chain joins to a source, with the fewest ``hops`` and the least such ``source``.
 
