@@ -25,10 +25,9 @@ from duebook.features.payments import payment_features
 from duebook.features.roster import allocation_roster
 from duebook.features.tickets import TICKETS_SINCE, ticket_features
 from duebook.operators.joins import attach_features
-from duebook.plans.file_loads import allocation_lines, delivered_feed
+from duebook.plans.file_loads import SUMMARISED_COLUMNS, allocation_lines, allocation_workbooks, delivered_feed
 from duebook.session import run_together
 from duebook.sources.files import Delivery
-from duebook.sources.folders import WORKBOOK_FORMATS
 from duebook.sources.layouts import CALLS, PAYMENTS
 from duebook.sources.outputs import OutputFolder, StoredTable
 from duebook.sources.tables import Tables
@@ -122,7 +121,7 @@ class DailyRun:
             if self.allocation_folder is None:
                 lines = self.tables["allocation_rows"]
             else:
-                workbooks = cleanup.enter_context(Delivery(self.allocation_folder(), WORKBOOK_FORMATS))
+                workbooks = cleanup.enter_context(allocation_workbooks(self.allocation_folder()))
                 lines = allocation_lines(workbooks, self.outputs)
             roster = self.outputs.write_table(ROSTER, allocation_roster(lines))
             log.info("read %d allocation rows and wrote %d ids", lines.count(), self.outputs.rows_written[ROSTER])
@@ -139,7 +138,8 @@ class DailyRun:
         layouts = {JOB_FEEDS[job]: layout for job, layout in JOB_LAYOUTS.items() if job in jobs}
         if self.drop_folder is None or not layouts:
             return self.tables
-        drops = cleanup.enter_context(Delivery(self.drop_folder(), only=list(layouts.values())))
+        needs = {layout: SUMMARISED_COLUMNS[layout] for layout in layouts.values()}
+        drops = cleanup.enter_context(Delivery(self.drop_folder(), needs=needs))
         delivered = {feed: partial(delivered_feed, drops, layout, self.outputs) for feed, layout in layouts.items()}
         return self.tables.replacing(**delivered)
 

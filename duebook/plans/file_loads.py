@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from duebook.errors import MissingInputError, MissingKeyError
 from duebook.functions.aggregates import TOTAL_TYPE, money_total, total
-from duebook.functions.keys import row_fingerprint
+from duebook.functions.keys import KEY, row_fingerprint
 from duebook.operators.columns import union_by_name
 from duebook.sources.decoding import UNREADABLE
-from duebook.sources.feeds import typed_calls, typed_payments
+from duebook.sources.feeds import CALL_TIMES, PAYMENT_DATES, typed_calls, typed_payments
 from duebook.sources.files import LOADED, Delivery, load_status
 from duebook.sources.folders import ALLOCATION_FOLDER, DROP_FOLDER, WORKBOOK_FORMATS, open_folder
 from duebook.sources.layouts import ALLOCATION, CALLS, PAYMENT_HEADERS, PAYMENTS, Layout
@@ -27,6 +27,9 @@ from duebook.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
+# All that the features and the live totals read of each export.
+SUMMARISED_COLUMNS = {PAYMENTS: (KEY, "amt_payment", *PAYMENT_DATES), CALLS: (KEY, *CALL_TIMES, "disposition")}
+
 
 def drop_folder_manifest(
     spark: SparkSession, source: Source, *, drop_dir: str | None = None, output_dir: str | None = None
@@ -90,7 +93,8 @@ def header_drift_report(
     spark: SparkSession, source: Source, *, allocation_dir: str | None = None, drop_dir: str | None = None
 ) -> DataFrame:
     """Every header spelling in each folder: in how many files, since when, and how well it is filled."""
-    columns = Delivery(_both_folders(open_tables(spark, source), allocation_dir, drop_dir)).column_fill()
+    files = _both_folders(open_tables(spark, source), allocation_dir, drop_dir)
+    columns = Delivery(files, needs={}, count_filled=True).column_fill()
     return columns.groupBy(F.substring_index("file_path", "/", 1).alias("folder"), "header").agg(
         F.count_if("opens_file").alias("file_count"),
         F.min("modified_at").alias("first_seen"),
@@ -107,7 +111,7 @@ def resent_rows_by_file(spark: SparkSession, source: Source, *, drop_dir: str |
     their typed values are. Each is credited to the first file that has it, by time and then by path, and
     what a file holds beyond its credit was resent; so files are never compared with each other.
     """
-    with _drops(spark, source, drop_dir) as drops:
+    with _drops(spark, source, drop_dir, PAYMENTS, CALLS) as drops:
         lines = union_by_name(
             typed(drops.rows(layout, "modified_at")).select(
                 F.lit(layout.name).alias("feed"),
@@ -145,13 +149,18 @@ def report_skipped(skipped: DataFrame, kind: str, outputs: OutputFolder) -> None
 def delivered_feed(delivery: Delivery, layout: Layout, outputs: OutputFolder) -> DataFrame:
     """One kind of export as a raw feed, with just the columns that some file delivered.
 
-    A folder without such files gives an empty feed with all columns.
+    A folder without such files gives an empty feed with all summarised columns.
     """
-    columns = delivery.columns_delivered(layout) or layout.columns
+    columns = delivery.columns_delivered(layout) or SUMMARISED_COLUMNS[layout]
     report_skipped(delivery.skipped(layout), layout.name, outputs)
     return delivery.rows(layout).select(*columns)
 
 
+def allocation_workbooks(files: DataFrame) -> Delivery:
+    """The workbooks of an allocation folder, with their ids alone."""
+    return Delivery(files, WORKBOOK_FORMATS, {ALLOCATION: ALLOCATION.columns})
+
+
 def allocation_lines(workbooks: Delivery, outputs: OutputFolder) -> DataFrame:
     """The id cells of all allocation workbooks. At least one workbook must have an id column."""
     has_ids = workbooks.columns_delivered(ALLOCATION)
@@ -181,8 +190,10 @@ def unused_files(statuses: DataFrame) -> DataFrame:
     return unused.select("file_path", F.col("payments_status").alias("status"), reason.alias("reason"))
 
 
-def _drops(spark: SparkSession, source: Source, drop_dir: str | None, *only: Layout) -> Delivery:
-    return Delivery(open_folder(open_tables(spark, source), DROP_FOLDER, drop_dir), only=only)
+def _drops(spark: SparkSession, source: Source, drop_dir: str | None, *loaded: Layout) -> Delivery:
+    """The drop folder with the cells of these layouts alone."""
+    files = open_folder(open_tables(spark, source), DROP_FOLDER, drop_dir)
+    return Delivery(files, needs={layout: layout.columns for layout in loaded})
 
 
 def _both_folders(tables: Tables, allocation_dir: str | None, drop_dir: str | None) -> DataFrame:

@@ -25,13 +25,12 @@ from duebook.functions.keys import KEY
 from duebook.operators.columns import drop_null_keys
 from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_start
 from duebook.plans.daily_run import ROSTER
-from duebook.plans.file_loads import allocation_lines
+from duebook.plans.file_loads import allocation_lines, allocation_workbooks
 from duebook.session import run_together
 from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, OnePerKey
 from duebook.sources.feeds import PAYMENT_DATES, dated_calls, typed_payments
-from duebook.sources.files import Delivery
 from duebook.sources.filesystem import Location
-from duebook.sources.folders import ALLOCATION_FOLDER, WORKBOOK_FORMATS, open_folder
+from duebook.sources.folders import ALLOCATION_FOLDER, open_folder
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, open_tables
 
@@ -157,7 +156,7 @@ def roster_merge(
     stored = outputs.read_feature_table(ROSTER).rows
     if stored is None:
         stored = outputs.write_table(ROSTER, roster_of(tables))
-    with Delivery(open_folder(tables, ALLOCATION_FOLDER, allocation_dir), WORKBOOK_FORMATS) as workbooks:
+    with allocation_workbooks(open_folder(tables, ALLOCATION_FOLDER, allocation_dir)) as workbooks:
         revised = allocation_roster(allocation_lines(workbooks, outputs))
         changes = outputs.write_table("roster_changes", roster_changes(stored, revised))
     outputs.write_table(ROSTER, changes.where(F.col("change_type") != "removed").select(KEY))

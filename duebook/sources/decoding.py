@@ -1,117 +1,147 @@
-"""The task-side step that turns a file's bytes into batches of text cells.
+"""The task-side step that turns a file's bytes into batches of the text cells that a job needs.
 
 Everything after it (matching headers, cleaning ids, typing values) is done by Spark expressions.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from duebook.sources.csv_text import Records, csv_records
+from duebook.sources.file_access import content_of, one_by_one
 from duebook.sources.workbook import sheet_records
 
 READABLE = "readable"
 UNREADABLE = "unreadable"
-
-# Cell texts that stand for "no value" in exports; these are also the defaults of pandas' readers.
-NULL_MARKERS = (
-    "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
-    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
+TOO_WIDE = "a record is longer than the header"
 
 CHUNK_ROWS = 2_000
 
 _FILE_SCHEMA = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("modified_at", pa.timestamp("us")),
-        ("status", pa.string()),
-        ("reason", pa.string()),
-        ("header", pa.list_(pa.string())),
-        ("data_rows", pa.int64()),
-        ("first_row_no", pa.int64()),
-    ]
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "status": pa.string(),
+        "reason": pa.string(),
+        "header": pa.list_(pa.string()),
+        "data_rows": pa.int64(),
+        "first_row_no": pa.int64(),
+        "columns": pa.list_(pa.int32()),
+        "filled": pa.list_(pa.int64()),
+    }
 )
-_ROW_TYPE = pa.list_(pa.string())
-# A file becomes one row per chunk of data rows, and at least one. Its first chunk has first_row_no 1.
-CHUNK_SCHEMA = _FILE_SCHEMA.append(pa.field("rows", pa.list_(_ROW_TYPE)))
-
-
-def csv_records(content: bytes) -> Iterator[list[str]]:
-    """Yield a UTF-8 CSV file's records, header first, and raise where the file is malformed."""
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    ran_out = False
-
-    def lines() -> Iterator[str]:
-        nonlocal ran_out
-        yield from io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-        ran_out = True
-
-    width = None
-    for number, record in enumerate(csv.reader(lines()), start=1):
-        # The reader asks for a line beyond the last only while a quote is still open.
-        if ran_out:
-            raise ValueError(f"record {number} has an unclosed quote")
-        width = width or max(len(record), 1)
-        if len(record) > width:
-            raise ValueError(f"record {number} is longer than the header")
-        yield record
-    if width is None:
-        raise ValueError("the file is empty")
+# A file becomes one row per chunk of data rows, and at least one. Its first chunk has first_row_no 1. The rows hold
+# the cells of the ``columns``, counted from 1, or all cells if that is null.
+CHUNK_SCHEMA = _FILE_SCHEMA.append(pa.field("rows", pa.list_(pa.list_(pa.string()))))
 
 
-def data_rows(records: list[list[str | None]]) -> pa.ListArray:
-    """The records with null markers turned into nulls, less those that then hold nothing."""
-    rows = pa.array(records, _ROW_TYPE)
-    cells = pc.if_else(pc.is_in(rows.values, pa.array(NULL_MARKERS)), None, rows.values)
-    filled_rows = np.unique(pc.list_parent_indices(rows).filter(cells.is_valid()))
-    return pa.ListArray.from_arrays(rows.offsets, cells).take(filled_rows)
+@dataclass(frozen=True)
+class Wanted:
+    """Which cells leave the decoder: by default all.
+
+    Each of the ``hints`` names texts to look for in headers, apart from case and spaces: if some header of a file holds
+    one of the first, the columns whose header holds one of the second are kept. With ``count_filled``, a chunk tells
+    how many values each header's column has.
+    """
 
+    hints: Sequence[tuple[Sequence[str], Sequence[str]]] | None = None
+    count_filled: bool = False
 
-def decode_files(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
+    def columns(self, header: Sequence[str | None]) -> np.ndarray | None:
+        def holding(texts: Sequence[str]) -> set[int]:
+            return {at for at, found in enumerate(header) for text in texts if _squeezed(text) in _squeezed(found)}
+
+        if self.hints is None:
+            return None
+        return np.array(sorted({at for keys, kept in self.hints if holding(keys) for at in holding(kept)}), np.int32)
+
+
+def decode_files(batches: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[pa.RecordBatch]:
     """Decode files that come with a ``format``; the others pass through with the status they have.
 
-    A file gives all of its rows or none, so its chunks are held back until its end has been read. If
-    ``wanted`` is given, a file is read beyond its header only if some header contains one of those texts.
+    A file gives all of its rows or none, so it is checked to its end whether or not any of its cells are wanted.
     """
-    for batch in batches:
-        for index in range(batch.num_rows):
-            (file,) = batch.slice(index, 1).to_pylist()
-            chunks = []
-            if file["format"]:
-                try:
-                    header, chunks = _read(file["format"], file["content"], wanted)
-                    file.update(status=READABLE, header=header, data_rows=sum(map(len, chunks)))
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    # Damaged bytes can surface as almost any error from the zip, XML and CSV readers.
-                    file.update(status=UNREADABLE, reason=f"{type(error).__name__}: {error}")
-            yield from _chunk_batches(file, chunks or [pa.array([], _ROW_TYPE)])
-
-
-def _read(file_format: str, content: bytes, wanted: Sequence[str]) -> tuple[list[str | None], list[pa.ListArray]]:
-    records = csv_records(content) if file_format == "csv" else sheet_records(content)
-    header = [text or None for text in next(records, [])]
-    if wanted and not any(_squeezed(text) in _squeezed(found) for text in wanted for found in filter(None, header)):
-        return header, []
-    chunks = map(data_rows, iter(lambda: list(islice(records, CHUNK_ROWS)), []))
-    return header, [chunk for chunk in chunks if len(chunk)]
-
-
-def _squeezed(text: str) -> str:
-    return text.lower().replace(" ", "")
-
-
-def _chunk_batches(file: dict, chunks: list[pa.ListArray]) -> Iterator[pa.RecordBatch]:
-    file["first_row_no"] = 1
-    for chunk in chunks:
-        rows = pa.ListArray.from_arrays([0, len(chunk)], chunk)
-        yield pa.RecordBatch.from_struct_array(pa.array([file], pa.struct(_FILE_SCHEMA))).append_column("rows", rows)
-        file["first_row_no"] += len(chunk)
+    for file in one_by_one(batches):
+        yield from (_read(file, wanted) if file["format"] else []) or [_chunk(file, Records.of([]), 1, wanted)]
+
+
+def decode_pieces(batches: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[pa.RecordBatch]:
+    """Decode pieces of CSV files that have been checked, and that know their header and first row's number."""
+    for piece in one_by_one(batches):
+        row_no, opens_file = piece["first_row_no"], piece["start"] == 0
+        columns = wanted.columns(piece["header"] or [])
+        if piece["data_rows"] and (columns is None or len(columns) or wanted.count_filled):
+            for records in _data_chunks(csv_records(content_of(piece), opens_file), skip=int(opens_file)):
+                yield _chunk(piece, records, row_no, wanted)
+                row_no += len(records)
+        elif opens_file:
+            yield _chunk(piece, Records.of([]), 1, wanted)
+
+
+def read_table(file_format: str, content: bytes) -> tuple[list[str | None], Iterator[Records]]:
+    """A whole file's header and its data rows in chunks. Either step raises where the file is malformed."""
+    if file_format == "csv":
+        stretches = csv_records(content)
+    else:
+        records = sheet_records(content)
+        stretches = map(Records.of, iter(lambda: list(islice(records, CHUNK_ROWS)), []))
+    first = next(stretches, None if file_format == "csv" else Records.of([[]]))
+    if first is None:
+        raise ValueError("the file is empty")
+    header = first.header()
+
+    def checked(stretch: Records) -> Records:
+        if file_format == "csv" and stretch.widths.max() > len(header):
+            raise ValueError(TOO_WIDE)
+        return stretch
+
+    return header, _data_chunks(map(checked, chain([first], stretches)), skip=1)
+
+
+def _read(file: dict, wanted: Wanted) -> list[pa.RecordBatch]:
+    """A file's chunks. Its status is noted in it. A fault of the store is raised, so that the task is tried again."""
+    try:
+        content = content_of(file)
+    except (FileNotFoundError, PermissionError) as error:
+        file.update(status=UNREADABLE, reason=str(error))
+        return []
+    chunks, rows = [], 0
+    try:
+        header, data = read_table(file["format"], content)
+        readable = {**file, "status": READABLE, "header": header}
+        for records in data:
+            chunks.append(_chunk(readable, records, rows + 1, wanted))
+            rows += len(records)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged bytes can surface as almost any error from the zip and XML readers.
+        file.update(status=UNREADABLE, reason=str(error) or type(error).__name__)
+        return []
+    file.update(readable, data_rows=rows)
+    return [chunk.set_column(CHUNK_SCHEMA.get_field_index("data_rows"), "data_rows", [rows]) for chunk in chunks]
+
+
+def _data_chunks(stretches: Iterator[Records], skip: int) -> Iterator[Records]:
+    for stretch in stretches:
+        records, skip = stretch[skip:].with_data(), 0
+        yield from (records[start : start + CHUNK_ROWS] for start in range(0, len(records), CHUNK_ROWS))
+
+
+def _chunk(file: dict, records: Records, first_row_no: int, wanted: Wanted) -> pa.RecordBatch:
+    header = file.get("header") or []
+    columns = wanted.columns(header)
+    described = {**file, "first_row_no": first_row_no, "columns": None if columns is None else columns + 1}
+    if wanted.count_filled:
+        described["filled"] = [records.rows(np.array([at])).values.is_valid().true_count for at in range(len(header))]
+    rows = pa.ListArray.from_arrays([0, len(records)], records.rows(columns))
+    return pa.RecordBatch.from_struct_array(pa.array([described], pa.struct(_FILE_SCHEMA))).append_column("rows", rows)
+
+
+def _squeezed(text: str | None) -> str:
+    return (text or "").lower().replace(" ", "")

@@ -1,53 +1,70 @@
 """CSV and workbook exports as Spark tables.
 
-Executors decode the files of a folder, each once and independently of all others, so a bad file costs only
-its own rows. Headers are then matched and cells picked by Spark expressions.
+Executors decode the files of a folder where their bytes lie, each independently of all others, so a bad file costs
+only its own rows. Only the columns that a job needs leave the decoder. Headers are then matched and cells picked by
+Spark expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from duebook.sources import decoding, workbook
-from duebook.sources.decoding import READABLE, UNREADABLE
-from duebook.sources.folders import ALL_FORMATS, extension, is_visible, is_visible_csv
-from duebook.sources.large_csv import LARGE_CSV_BYTES, blocks_of_cells, blocks_of_files, decode_blocks
+from duebook.functions.keys import KEY
+from duebook.operators.columns import union_by_name
+from duebook.sources import csv_pieces, csv_text, decoding, workbook
+from duebook.sources.decoding import CHUNK_SCHEMA, READABLE, TOO_WIDE, UNREADABLE, Wanted
+from duebook.sources.folders import ALL_FORMATS, extension, is_visible
 from duebook.sources.layouts import Layout, distinct_headers, first_position
+from duebook.sources.scratch import stage
 
 IGNORED = "ignored"
 UNSUPPORTED = "unsupported"
 NO_KEY = "no_key"
 LOADED = "loaded"
 
-_SMALL_FILE_BYTES = 2**20
+# A CSV file of a real folder that is more than twice this large is read in such pieces by many tasks. A workbook is
+# one zip stream, and an archived file one Parquet cell, so those can't be.
+PIECE_BYTES = 16 * 2**20
+_TASK_BYTES = 128 * 2**20
+_MOST_READERS_OF_A_PART = 4
 
 # The decoders travel with their tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(decoding)
-cloudpickle.register_pickle_by_value(workbook)
+for _module in (csv_pieces, csv_text, decoding, workbook):
+    cloudpickle.register_pickle_by_value(_module)
 
 
 class Delivery:
     """The decoded files of a folder.
 
-    Use it in a ``with`` block when several results are taken from it, so that files are decoded once. If
-    ``only`` names the layouts that will be asked for, files that can't be theirs are left after the header.
+    Use it in a ``with`` block when several results are taken from it, so that files are decoded once. ``needs`` names
+    the columns of each layout that will be asked for; without it, all cells are kept. :meth:`column_fill` takes
+    ``count_filled`` and no cells.
     """
 
     def __init__(
         self,
         files: DataFrame,
         formats: Mapping[str, str] = ALL_FORMATS,
-        only: Sequence[Layout] = (),
-        large_csv_bytes: int = LARGE_CSV_BYTES,
+        needs: Mapping[Layout, Sequence[str]] | None = None,
+        count_filled: bool = False,
+        piece_bytes: int | None = None,
     ):
-        decode = partial(_decode, formats=formats, wanted=[hint for layout in only for hint in layout.key_hints])
-        self._chunks = _decode_evenly(files, decode, "csv" in formats, large_csv_bytes)
+        self._needs = needs
+        hints = None if needs is None else [(kind.hints([KEY]), kind.hints(names)) for kind, names in needs.items()]
+        files, wanted = _screened(files, formats), Wanted(hints, count_filled)
+        if "store" in files.columns:
+            self._chunks = _decode_listed(files, wanted, piece_bytes or PIECE_BYTES)
+        else:
+            self._chunks = _decode_archived(files, wanted)
 
     def __enter__(self) -> Delivery:
         self._chunks.persist()
@@ -58,7 +75,7 @@ class Delivery:
 
     def files(self) -> DataFrame:
         """One row per file: its ``status``, the ``reason`` for it, its ``header`` and its ``data_rows``."""
-        return self._chunks.where(F.col("first_row_no") == 1).drop("first_row_no", "rows")
+        return self._chunks.where(F.col("first_row_no") == 1).drop("first_row_no", "columns", "filled", "rows")
 
     def manifest(self, layout: Layout) -> DataFrame:
         """What becomes of each file when the folder is read as one kind of export, and why."""
@@ -71,17 +88,19 @@ class Delivery:
         return self.manifest(layout).where(~F.col("status").isin(LOADED, IGNORED))
 
     def columns_delivered(self, layout: Layout) -> list[str]:
-        """The layout's columns that at least one of its files has; none if there is no such file."""
+        """The layout's needed columns that at least one of its files has; none if there is no such file."""
         positions = self.files().select(layout.positions(F.col("header")).alias("at")).where("at[0] IS NOT NULL")
         seen = positions.agg(*(F.count(F.col("at")[index]) for index in range(len(layout.columns)))).first()
-        return [name for name, files in zip(layout.columns, seen) if files]
+        return [name for name, files in zip(layout.columns, seen) if files and name in self._needed(layout)]
 
     def rows(self, layout: Layout, *file_columns: str) -> DataFrame:
         """The data rows of all files of one kind as text, with ``file_path``, ``row_no`` and any ``file_columns``."""
         placed = self._chunks.withColumn("at", layout.positions(F.col("header"))).where("at[0] IS NOT NULL")
-        cells = (
-            F.try_element_at("cells", F.col("at")[index]).alias(name) for index, name in enumerate(layout.columns)
-        )
+        if self._needs is not None:
+            among_kept = F.transform("at", lambda at: F.nullifzero(F.array_position("columns", at)).cast("int"))
+            placed = placed.withColumn("at", among_kept)
+        places = {name: F.col("at")[layout.columns.index(name)] for name in self._needed(layout)}
+        cells = (F.try_element_at("cells", at).alias(name) for name, at in places.items())
         return _numbered_rows(placed).select("file_path", "row_no", *file_columns, *cells)
 
     def cells(self) -> DataFrame:
@@ -104,8 +123,7 @@ class Delivery:
         header = F.col("header")
 
         def describe(position: Column) -> Column:
-            filled = F.filter("rows", lambda cells: F.try_element_at(cells, position).isNotNull())
-            return F.struct(F.element_at(header, position).alias("header"), F.size(filled).alias("filled"))
+            return F.struct(*(F.element_at(name, position).alias(name) for name in ("header", "filled")))
 
         positions = F.transform(distinct_headers(header), lambda text: first_position(header, text))
         return self._chunks.select(
@@ -116,6 +134,9 @@ class Delivery:
             F.transform(positions, describe).alias("columns"),
         ).select("file_path", "modified_at", "opens_file", "size", F.inline("columns"))
 
+    def _needed(self, layout: Layout) -> Sequence[str]:
+        return layout.columns if self._needs is None else self._needs[layout]
+
 
 def load_status(layout: Layout) -> Column:
     """For a row of :meth:`Delivery.files`: ``loaded`` if the file is of this kind, else why it is not."""
@@ -123,60 +144,86 @@ def load_status(layout: Layout) -> Column:
     return F.when(status != READABLE, status).when(layout.has_key(F.col("header")), LOADED).otherwise(NO_KEY)
 
 
-def _decode(files: DataFrame, formats: Mapping[str, str], wanted: Sequence[str]) -> DataFrame:
-    schema = from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True)
-    return _screened(files, formats).mapInArrow(partial(decoding.decode_files, wanted=wanted), schema)
+def _decode_archived(files: DataFrame, wanted: Wanted) -> DataFrame:
+    """Decoding costs far more than scanning, so where an archive has few parts, several tasks read each."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    readers = min(cores // max(files.rdd.getNumPartitions(), 1), _MOST_READERS_OF_A_PART)
+    if readers < 2:
+        return _decode_whole(files, wanted)
+    shares = (files.where(F.pmod(F.hash("file_path"), F.lit(readers)) == reader) for reader in range(readers))
+    return _decode_whole(union_by_name(shares), wanted).repartition(cores, "file_path", "first_row_no")
+
+
+def _decode_listed(files: DataFrame, wanted: Wanted, piece_bytes: int) -> DataFrame:
+    """Deal out names and offsets, and let each task read its own bytes."""
+    size = F.when(F.col("format").isNotNull(), F.col("size"))
+    is_large = F.coalesce((F.col("format") == "csv") & (size > 2 * piece_bytes), F.lit(False))
+    small_bytes, large_bytes = files.agg(F.sum(F.when(~is_large, size)), F.sum(F.when(is_large, size))).first()
+
+    def tasks_for(size: int | None) -> int:
+        return max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((size or 0) / _TASK_BYTES))
+
+    small = files.where(F.col("store").isNotNull() & ~is_large)
+    chunks = _decode_whole(small.repartition(tasks_for(small_bytes)), wanted)
+    if "content" in files.columns:
+        chunks = chunks.union(_decode_archived(files.where(F.col("store").isNull()), wanted))
+    if large_bytes:
+        tasks = tasks_for(large_bytes)
+        pieces = _checked_pieces(files.where(is_large), piece_bytes, tasks).repartition(tasks)
+        chunks = chunks.union(pieces.mapInArrow(partial(decoding.decode_pieces, wanted=wanted), _typed(CHUNK_SCHEMA)))
+    return chunks
 
 
-def _decode_evenly(
-    files: DataFrame, decode: Callable[[DataFrame], DataFrame], reads_csv: bool, large_bytes: int
-) -> DataFrame:
-    """Decode files so that no single one is left to a single task for long.
+def _decode_whole(files: DataFrame, wanted: Wanted) -> DataFrame:
+    return files.mapInArrow(partial(decoding.decode_files, wanted=wanted), _typed(CHUNK_SCHEMA))
 
-    A large CSV file is cut into blocks first. Any other file is decoded whole, but if it is more than a
-    task's fair share of the folder, the chunks are dealt out anew for the work that follows.
-    """
-    is_listed = "uri" in files.columns
-    size = F.zeroifnull("size" if is_listed else F.length("content"))
-    is_large = F.col("uri").isNotNull() if is_listed else is_visible_csv(F.col("file_path")) & (size > large_bytes)
-    is_cut = is_large & F.lit(reads_csv)
-    cut_files, largest, everything = files.agg(F.count_if(is_cut), F.max(F.when(~is_cut, size)), F.sum(size)).first()
 
-    whole = files.where(~is_cut) if cut_files else files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if not is_listed and len(files.inputFiles()) < cores:
-        # An archive packs many files into each of its parts, and decoding costs far more than scanning.
-        whole = whole.repartition(cores, "file_path")
-    chunks = decode(whole)
-    if largest and largest > max(everything / cores, _SMALL_FILE_BYTES):
-        chunks = chunks.repartition(cores, "file_path", "first_row_no")
-    if cut_files:
-        cut = blocks_of_files if is_listed else blocks_of_cells
-        chunks = chunks.unionByName(decode_blocks(cut(files.where(is_cut), large_bytes), decode))
-    return chunks
+def _checked_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """The pieces of large CSV files, each with its file's status, header and size, and its first row's number."""
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(piece_bytes))).alias("start")
+    ranges = files.select(*csv_pieces.FILE_FIELDS, "size", starts)
+    checked = (
+        ranges.withColumn("end", F.least(F.col("start") + piece_bytes, "size"))
+        .repartition(tasks)
+        .mapInArrow(csv_pieces.survey_blocks, _typed(csv_pieces.BLOCK_SCHEMA))
+        .groupBy("file_path")
+        .applyInArrow(csv_pieces.chain_blocks, _typed(csv_pieces.PIECE_SCHEMA))
+        .repartition(tasks)
+        .mapInArrow(csv_pieces.check_pieces, _typed(csv_pieces.CHECKED_SCHEMA))
+    )
+    file = Window.partitionBy("file_path")
+    header = F.max("header").over(file)
+    reason = F.coalesce(F.min("fault").over(file), F.when(F.max("widest").over(file) > F.size(header), TOO_WIDE))
+    verdict = {
+        "status": F.when(reason.isNull(), READABLE).otherwise(UNREADABLE),
+        "reason": reason,
+        "header": F.when(reason.isNull(), header),
+        "data_rows": F.when(reason.isNull(), F.sum("rows").over(file)),
+        "first_row_no": F.sum("rows").over(file.orderBy("start")) - F.col("rows") + 1,
+    }
+    return stage(checked.withColumns(verdict))
+
+
+def _typed(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
 
 
 def _screened(files: DataFrame, formats: Mapping[str, str]) -> DataFrame:
     """Settle what a file's name alone decides, so that only files worth decoding send their bytes."""
     path = F.col("file_path")
-    file_format = F.coalesce(*(F.when(extension(path) == known, kind) for known, kind in formats.items()))
+    kind = F.coalesce(*(F.when(extension(path) == known, name) for known, name in formats.items()))
 
     def verdict(status: str, reason: str) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason"))
 
     refusal = (
         F.when(~is_visible(path), verdict(IGNORED, "hidden or in a subfolder"))
-        .when(file_format.isNull(), verdict(UNSUPPORTED, f"the extension is not one of {', '.join(formats)}"))
-        .when(F.col("content").isNull(), verdict(UNREADABLE, "Spark does not open names that start with _"))
-    )
-    return files.select(
-        "file_path",
-        "modified_at",
-        refusal["status"].alias("status"),
-        refusal["reason"].alias("reason"),
-        F.when(refusal.isNull(), file_format).alias("format"),
-        F.when(refusal.isNull(), F.col("content")).alias("content"),
+        .when(kind.isNull(), verdict(UNSUPPORTED, f"the extension is not one of {', '.join(formats)}"))
     )
+    settled = {"status": refusal["status"], "reason": refusal["reason"], "format": F.when(refusal.isNull(), kind)}
+    if "content" in files.columns:
+        settled["content"] = F.when(refusal.isNull(), F.col("content"))
+    return files.withColumns(settled)
 
 
 def _numbered_rows(chunks: DataFrame) -> DataFrame:

@@ -5,20 +5,10 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from duebook.errors import JobError
 
-# The column in which Spark's file sources tell which file a row came from.
-FILE_URI = "_metadata.file_path"
-
-
-def plain_path(uri: str) -> Column:
-    """A column of file URIs as unescaped paths, without scheme or host."""
-    escaped = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -45,6 +35,21 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, escaped as a URI."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a name that is still free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise JobError(f"could not move {self} to {target}; is another run writing here?")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -1,22 +1,24 @@
-"""A folder of delivered files as a table: ``file_path``, ``modified_at`` and ``content``.
+"""A folder of delivered files as a table with a ``file_path`` and a ``modified_at``.
 
-The files come from a real folder or from an archive table of that shape. Either way, a path starts with
-the folder's role, ``allocation/`` or ``drops/``.
+The files come from an archive table, with their ``content``, or from a real folder, with where to read them. Either
+way, a path starts with the folder's role, ``allocation/`` or ``drops/``.
 """
 
 from __future__ import annotations
 
-import posixpath
-
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from duebook.errors import MissingInputError
-from duebook.operators.columns import union_by_name
-from duebook.sources.filesystem import FILE_URI, Location, plain_path
-from duebook.sources.large_csv import LARGE_CSV_BYTES
-from duebook.sources.tables import WATCH_OPTIONS, Tables
+from duebook.sources import file_access
+from duebook.sources.file_access import LISTING_SCHEMA, list_files
+from duebook.sources.filesystem import Location
+from duebook.sources.scratch import stage
+from duebook.sources.tables import Tables
+
+cloudpickle.register_pickle_by_value(file_access)
 
 ALLOCATION_FOLDER = "allocation"
 DROP_FOLDER = "drops"
@@ -36,10 +38,6 @@ def extension(file_path: Column) -> Column:
     return F.lower(F.regexp_extract(file_path, r"\.([^./]*)\z", 1))
 
 
-def is_visible_csv(file_path: Column) -> Column:
-    return is_visible(file_path) & (extension(file_path) == "csv")
-
-
 def open_folder(tables: Tables, name: str, path: str | None = None) -> DataFrame:
     """The files of the real folder at ``path``, or without one, of the folder ``name`` in ``drop_files``."""
     return archived_folder(tables["drop_files"], name) if path is None else read_drop_folder(tables.spark, path, name)
@@ -50,61 +48,16 @@ def archived_folder(archive: DataFrame, name: str) -> DataFrame:
     return archive.where(F.col("file_path").startswith(f"{name}/"))
 
 
-def read_drop_folder(
-    spark: SparkSession, path: str, name: str = DROP_FOLDER, large_csv_bytes: int = LARGE_CSV_BYTES
-) -> DataFrame:
-    """The files of a real folder, or a single file.
+def read_drop_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -> DataFrame:
+    """The files that a real folder holds now, or a single file. None of them is opened yet."""
+    return stage(list_folder(spark, path, name))
 
-    A large CSV file comes with its ``uri`` in place of its content, so there is no limit to its size. Files
-    that won't be decoded are listed too, but not opened.
-    """
-    target = _existing(spark, path)
-    folder = posixpath.dirname(target.absolute_path) if target.is_file() else target.absolute_path
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(target.pattern)
-    return union_by_name([_as_files(scan, folder, name, large_csv_bytes), _passed_over(target, scan, folder, name)])
 
-
-def watch_drop_folder(
-    spark: SparkSession, path: str, name: str = DROP_FOLDER, large_csv_bytes: int = LARGE_CSV_BYTES
-) -> DataFrame:
-    """The files of a real folder as a stream, each file once."""
-    folder = _existing(spark, path)
-    reader = spark.readStream.format("binaryFile").options(**WATCH_OPTIONS)
-    scan = reader.load(folder.pattern, schema="path string, modificationTime timestamp, length long, content binary")
-    return _as_files(scan, folder.absolute_path, name, large_csv_bytes)
-
-
-def _existing(spark: SparkSession, path: str) -> Location:
+def list_folder(spark: SparkSession, path: str, name: str = DROP_FOLDER) -> DataFrame:
+    """The files of a real folder, as an executor finds them whenever the table is read."""
     folder = Location(spark, path)
     if not folder.exists():
         raise MissingInputError(f"the folder {folder} does not exist")
-    return folder
-
-
-def _as_files(scan: DataFrame, folder: str, name: str, large_csv_bytes: int) -> DataFrame:
-    # Conditions on _metadata are applied to the listing, before any file is opened.
-    file_path = _delivered_path(FILE_URI, folder, name)
-    is_large = is_visible_csv(file_path) & (F.col("_metadata.file_size") > large_csv_bytes)
-    is_opened = is_visible(file_path) & extension(file_path).isin(*ALL_FORMATS) & ~is_large
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    opened = scan.where(is_opened).select(file_path, modified_at, "content", F.col("length").alias("size"))
-    listed = scan.where(~is_opened).select(file_path, modified_at, F.when(is_large, F.col(FILE_URI)).alias("uri"))
-    return union_by_name([opened, listed])
-
-
-def _passed_over(target: Location, scan: DataFrame, folder: str, name: str) -> DataFrame:
-    """The files for which Spark's file source gives no row: empty ones, and names that start with . or _."""
-
-    def table_of(column: str, texts: list[str]) -> DataFrame:
-        return scan.sparkSession.createDataFrame(pa.table({column: pa.array(texts, pa.string())}))
-
-    empty = table_of("uri", scan.inputFiles()).select(_delivered_path("uri", folder, name))
-    empty = empty.join(scan.select(_delivered_path(FILE_URI, folder, name)), "file_path", "left_anti")
-    hidden = table_of("file_path", [f"{name}/{entry}" for entry in target.names("[._]*")])
-    return union_by_name([empty.withColumn("content", F.lit(b"")), hidden])
-
-
-def _delivered_path(uri: str, folder: str, name: str) -> Column:
-    """A column of file URIs as plain paths, with ``name`` in place of ``folder``."""
-    below_folder = F.substr(plain_path(uri), F.lit(len(folder.rstrip("/")) + 1))
-    return F.concat(F.lit(name), below_folder).alias("file_path")
+    uri, once = folder.uri, spark.range(1, numPartitions=1)
+    listing = once.mapInArrow(lambda _: list_files(uri, name), from_arrow_schema(LISTING_SCHEMA))
+    return listing.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))

@@ -81,13 +81,17 @@ class Layout:
     """A kind of export: its columns, id first, and the rule that finds their headers.
 
     ``rule`` maps an array of distinct headers to an array with each column's header, or null. Any header
-    that the id column can claim contains one of ``key_hints``, apart from case and spaces.
+    that a column can claim contains one of that column's ``spellings``, apart from case and spaces.
     """
 
     name: str
     columns: tuple[str, ...]
     rule: Callable[[Column], Column]
-    key_hints: tuple[str, ...]
+    spellings: tuple[tuple[str, ...], ...]
+
+    def hints(self, columns: Iterable[str]) -> list[str]:
+        """The spellings of some columns."""
+        return [text for name in columns for text in self.spellings[self.columns.index(name)]]
 
     def claims(self, header: Column) -> Column:
         """The header text that each column claims."""
@@ -122,7 +126,7 @@ def id_layout(name: str, spellings: Sequence[str], spellings_in_any_case: Sequen
         loose = _rightmost_in_any_case(headers, spellings_in_any_case)
         return F.array(F.get(F.array_compact(F.concat(exact, loose)), 0))
 
-    return Layout(name, (KEY,), rule, (*spellings, *spellings_in_any_case))
+    return Layout(name, (KEY,), rule, ((*spellings, *spellings_in_any_case),))
 
 
 def any_case_layout(name: str, usual_headers: Mapping[str, str]) -> Layout:
@@ -135,7 +139,7 @@ def any_case_layout(name: str, usual_headers: Mapping[str, str]) -> Layout:
         wanted = list(usual_headers.values())
         return F.zip_with(_texts(wanted), _rightmost_in_any_case(headers, wanted), claim)
 
-    return Layout(name, tuple(usual_headers), rule, (usual_headers[KEY],))
+    return Layout(name, tuple(usual_headers), rule, tuple(zip(usual_headers.values())))
 
 
 def fragment_layout(name: str, headers_of_columns: Sequence[tuple[str, str, str]]) -> Layout:
@@ -149,7 +153,7 @@ def fragment_layout(name: str, headers_of_columns: Sequence[tuple[str, str, str]
         exact = _rightmost_in_any_case(headers, usual)
         return _once(exact, lambda claims: _with_fragment_claims(headers, claims, fragments))
 
-    return Layout(name, columns, rule, (usual[0], fragments[0]))
+    return Layout(name, columns, rule, tuple(zip(usual, fragments)))
 
 
 def _texts(values: Iterable[str]) -> Column:

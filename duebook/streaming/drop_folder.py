@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from duebook.functions.aggregates import TOTAL_TYPE
 from duebook.functions.keys import KEY
 from duebook.operators.columns import drop_null_keys, union_by_name
-from duebook.plans.file_loads import file_statuses, unused_files
+from duebook.plans.file_loads import SUMMARISED_COLUMNS, file_statuses, unused_files
 from duebook.sources.batch_tables import AppendTable, KeyedTable, OnePerKey
 from duebook.sources.feeds import dated_calls, dated_payments
 from duebook.sources.files import Delivery
-from duebook.sources.folders import DROP_FOLDER, archived_folder, watch_drop_folder
+from duebook.sources.folders import DROP_FOLDER, archived_folder, list_folder
 from duebook.sources.layouts import CALLS, PAYMENTS
 from duebook.sources.outputs import OutputFolder
+from duebook.sources.scratch import scratch_folder
 from duebook.sources.tables import Source, open_tables
-from duebook.streaming.sinks import MERGE_EVERY, start, wait_for
+from duebook.streaming.sinks import start, wait_for
 
 _TOTALS_SCHEMA = f"feed string, {KEY} string, activity_day date, row_count long, amount {TOTAL_TYPE}, connects long"
 
@@ -33,20 +34,34 @@ def stream_drop_folder(
 
     It watches the real folder ``drop_dir``, or without one, the archive table ``drop_files``.
     """
-    if drop_dir is None:
-        files = archived_folder(open_tables(spark, source).stream("drop_files"), DROP_FOLDER)
-    else:
-        files = watch_drop_folder(spark, drop_dir)
     root = OutputFolder(spark, output_dir).root
-    totals = KeyedTable(root / "live_drop_totals", OnePerKey("sum", ["feed", KEY, "activity_day"]), MERGE_EVERY)
+    totals = KeyedTable(root / "live_drop_totals", OnePerKey("sum", ["feed", KEY, "activity_day"]))
     skipped = AppendTable(root / "live_skipped_files")
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        with Delivery(arrived) as drops:
+    def store(arrived: DataFrame, batch: int | str) -> None:
+        with Delivery(arrived, needs=SUMMARISED_COLUMNS) as drops:
             totals.apply(str(batch), _contributions(drops))
             skipped.apply(str(batch), unused_files(file_statuses(drops)).hint("rebalance"))
 
-    wait_for(start(files, totals.location, store, every))
+    if drop_dir is None:
+        files = archived_folder(open_tables(spark, source).stream("drop_files"), DROP_FOLDER)
+        wait_for(start(files, totals.location, store, every))
+        return totals.read(_TOTALS_SCHEMA)
+
+    # Spark's file stream passes over empty files and names that start with _. So each trigger lists the folder and
+    # first commits the new names as a batch; after a stop, the same files are then read under the same name.
+    listing, taken = list_folder(spark, drop_dir), AppendTable(root / "live_taken_files")
+
+    def take_new_files(*_: object) -> None:
+        new = listing.join(taken.read(listing.schema).select("file_path"), "file_path", "left_anti")
+        if not new.isEmpty():
+            batch = str(len(taken.applied_batches))
+            taken.apply(batch, new.withColumn("batch", F.lit(batch)))
+        for batch in taken.applied_batches[len(skipped.applied_batches) :]:
+            store(taken.read().where(F.col("batch") == batch), batch)
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    wait_for(start(ticks, scratch_folder(spark), take_new_files, every))
     return totals.read(_TOTALS_SCHEMA)
 
 

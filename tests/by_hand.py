@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
-from duebook.sources.decoding import NULL_MARKERS
+from duebook.sources.csv_text import NULL_MARKERS
 from duebook.sources.layouts import (
     ALLOCATION_ID_HEADERS,
     ALLOCATION_ID_HEADERS_ANY_CASE,

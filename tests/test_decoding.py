@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duebook.sources.decoding import csv_records, data_rows
+from duebook.sources import csv_text
+from duebook.sources.csv_text import Records
+from duebook.sources.decoding import read_table
 from duebook.sources.workbook import sheet_records
 from tests import by_hand
 from tests.workbooks import workbook, workbook_of_xml
@@ -16,6 +18,13 @@ from tests.workbooks import workbook, workbook_of_xml
 TEXTS = st.text('ab ,"\n\r\\é<&😀', min_size=1, max_size=6)
 
 
+def csv_records(content, stretch_bytes=csv_text.STRETCH_BYTES):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_text, "STRETCH_BYTES", stretch_bytes)
+        header, chunks = read_table("csv", content)
+        return [header, *(row for records in chunks for row in records.rows().to_pylist())]
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(TEXTS, min_size=3, max_size=3), min_size=1), st.sampled_from(["\n", "\r\n"]), st.booleans())
 def test_csv_survives_writing_and_reading(records, line_end, with_mark):
@@ -24,15 +33,16 @@ def test_csv_survives_writing_and_reading(records, line_end, with_mark):
     assert list(csv_records(written.getvalue().encode("utf-8-sig" if with_mark else "utf-8"))) == records
 
 
-@settings(max_examples=500, deadline=None, derandomize=True)
-@given(st.text('a,"\n\r', max_size=14))
-def test_any_text_is_read_or_refused_as_by_hand(text):
+@settings(max_examples=1_500, deadline=None, derandomize=True)
+@given(st.sampled_from(["", "a,b,c\n"]), st.text('aé,"\n\r', max_size=14), st.integers(1, 30))
+def test_any_text_is_read_or_refused_as_by_hand(header, body, stretch_bytes):
+    text = header + body
     expected = by_hand.read_file("drops/x.csv", text.encode())
     if expected.status == "unreadable":
         with pytest.raises(ValueError):
-            list(csv_records(text.encode()))
+            csv_records(text.encode(), stretch_bytes)
     else:
-        assert data_rows(list(csv_records(text.encode()))[1:]).to_pylist() == expected.rows
+        assert csv_records(text.encode(), stretch_bytes) == [expected.header, *expected.rows]
 
 
 @pytest.mark.parametrize("content", [b"", b"\xef\xbb\xbf", b"a,b\n1,\xff\n", b'a,b\n1,"open\n2,3\n', b"a,b\n1,2,\n"])
@@ -48,7 +58,7 @@ def test_a_long_cell_is_read_whole():
 
 def test_null_markers_are_exact_and_blank_rows_are_no_data():
     records = [["NA", " NA", "na"], ["", "null"], [], [None, "0"]]
-    assert data_rows(records).to_pylist() == [[None, " NA", "na"], [None, "0"]]
+    assert Records.of(records).with_data().rows().to_pylist() == [[None, " NA", "na"], [None, "0"]]
 
 
 TIMES = st.datetimes(datetime(1905, 1, 1), datetime(2200, 1, 1)).map(lambda moment: moment.replace(microsecond=0))

@@ -11,6 +11,7 @@ from duebook.errors import MissingColumnError, MissingInputError, MissingKeyErro
 from duebook.features.roster import allocation_roster
 from duebook.plain_sql import statement
 from duebook.plans import daily, file_loads, incremental
+from duebook.sources.batch_tables import read_batch_table
 from duebook.sources.feeds import CALL_COUNTERS, CALL_TIMES, PAYMENT_DATES
 from duebook.sources.files import Delivery
 from duebook.sources.folders import read_drop_folder
@@ -39,6 +40,8 @@ MESSY = {
     ),
     "drops/calls.xlsx": workbook([["CustomerID", "startDate"], ["PX-3", at("09-06 10:00")]], from_1904=True),
     "drops/both.csv": b"customer_id,CustomerID,endDate,create_date\n1,2,2025-09-07,2025-09-08\n",
+    "drops/_pay.csv": b"customer_id,amt_payment,create_date\n2,10,2025-09-02\n",
+    "drops/cut_calls.csv": b'CustomerID,startDate\n1,"2025',
     "drops/header_only.csv": b"customer_id,NA,",
     "drops/keyless.csv": b"Customer Id,payment_mode\n1,cash\n",
     "drops/empty.csv": b"",
@@ -270,14 +273,14 @@ def test_loaded_tables_are_conformed_by_the_same_rules(spark):
         allocation_roster(table("Account"))
 
 
-@pytest.mark.parametrize("large_csv_bytes", [10**6, 16])
-def test_a_real_folder_reads_like_the_archive(spark, tables_dir, tmp_path, large_csv_bytes):
+@pytest.mark.parametrize("piece_bytes", [10**6, 4])
+def test_a_real_folder_reads_like_the_archive(spark, tables_dir, tmp_path, piece_bytes):
     files = {path: content for path, content in MESSY.items() if path.startswith("drops/")}
     unpack(files, tmp_path / "Sept [final] é")
     archived = Delivery(Tables(spark, tables_dir(drop_files=archive(files)))["drop_files"])
-    folder = read_drop_folder(spark, tmp_path / "Sept [final] é/drops", large_csv_bytes=large_csv_bytes)
-    with Delivery(folder, large_csv_bytes=large_csv_bytes) as real:
-        assert bag(real.files().drop("modified_at", "reason")) == bag(archived.files().drop("modified_at", "reason"))
+    folder = read_drop_folder(spark, tmp_path / "Sept [final] é/drops")
+    with Delivery(folder, piece_bytes=piece_bytes) as real:
+        assert bag(real.files().drop("modified_at")) == bag(archived.files().drop("modified_at"))
         assert bag(real.cells()) == bag(archived.cells())
 
 
@@ -287,10 +290,24 @@ def test_a_single_workbook_can_stand_for_the_folder(spark, tmp_path):
     assert bag(workbooks.rows(ALLOCATION)) == bag([("allocation/b.XLS", 1, "1.0"), ("allocation/b.XLS", 2, "PX-3")])
 
 
-def test_a_file_that_spark_will_not_open_is_reported(spark, tmp_path):
-    unpack({"_pay.csv": b"customer_id\n1\n"}, tmp_path)
-    (skipped,) = Delivery(read_drop_folder(spark, tmp_path)).skipped(PAYMENTS).collect()
-    assert (skipped.file_path, skipped.status) == ("drops/_pay.csv", "unreadable")
+def test_the_archive_a_real_folder_and_a_watched_one_agree(spark, tables_dir, tmp_path):
+    unpack(MESSY, tmp_path)
+    archived, drops = tables_dir(drop_files=archive(MESSY)), tmp_path / "drops"
+    assert bag(file_loads.load_payment_files(spark, Tables(spark), drop_dir=drops)) == bag(
+        file_loads.load_payment_files(spark, archived)
+    )
+    watched = stream_drop_folder(spark, Tables(spark), drop_dir=drops, output_dir=tmp_path / "watched")
+    assert bag(watched) == bag(stream_drop_folder(spark, archived, output_dir=tmp_path / "archived"))
+    skipped = [bag(read_batch_table(spark, tmp_path / name / "live_skipped_files")) for name in ("watched", "archived")]
+    assert skipped[0] == skipped[1] and ("drops/empty.csv", "unreadable", "the file is empty") in skipped[0]
+
+
+def test_only_needed_cells_leave_the_decoder_but_every_file_is_checked_to_its_end(spark, tmp_path):
+    unpack(MESSY, tmp_path)
+    with Delivery(read_drop_folder(spark, tmp_path / "drops"), needs={PAYMENTS: ["amt_payment"]}) as drops:
+        cells = {cell for (rows,) in drops._chunks.select("rows").collect() for row in rows for cell in row}
+        assert cells == {"10", "5.555"}
+        assert by_key(drops.skipped(PAYMENTS))["drops/cut_calls.csv"] == ("unreadable", "a quote is never closed")
 
 
 def test_a_missing_folder_fails_but_an_empty_one_does_not(spark, tmp_path):
@@ -320,15 +337,9 @@ def test_files_cut_into_pieces_read_like_whole_ones(spark, tables_dir, tmp_path)
 
     whole = contents(Delivery(archived))
     assert 30 < sum(status == "readable" for _, status, *_ in whole[0]) < 140
-    assert contents(Delivery(archived, large_csv_bytes=16)) == whole
-    assert contents(Delivery(archived, large_csv_bytes=160)) == whole
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    try:
-        folder = read_drop_folder(spark, tmp_path / "drops", large_csv_bytes=200)
-        assert contents(Delivery(folder, large_csv_bytes=200)) == whole
-        assert contents(Delivery(folder, large_csv_bytes=10_000)) == whole
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    folder = read_drop_folder(spark, tmp_path / "drops")
+    for piece_bytes in (16, 70, 10_000):
+        assert contents(Delivery(folder, piece_bytes=piece_bytes)) == whole
 
 
 def test_rows_are_numbered_on_across_chunks(spark, tables_dir):

@@ -3,15 +3,16 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from duebook.catalog import all_jobs
 from duebook.errors import ConfigurationError
 from duebook.plain_sql import has_statement, statement
-from duebook.sources import feeds
+from duebook.sources import feeds, files
 from duebook.sources.batch_tables import AppendTable, read_batch_table
 from duebook.sources.filesystem import Location
-from duebook.sources.folders import watch_drop_folder
 from duebook.sources.tables import Tables
+from duebook.streaming import drop_folder
 from duebook.streaming.drop_folder import stream_drop_folder
 from duebook.streaming.payments import stream_payment_dedup
 from duebook.streaming.sinks import first_arrivals, start_into
@@ -85,17 +86,21 @@ def test_a_watched_folder_takes_each_file_once(spark, tmp_path):
     assert skipped.select("file_path", "status").collect() == [("drops/cut.csv", "unreadable")]
 
 
-def test_a_watched_folder_splits_large_files_and_leaves_foreign_ones_unopened(spark, tmp_path):
+def test_a_watched_folder_splits_large_files_and_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    def totals():
+        stored = stream_drop_folder(spark, Tables(spark), drop_dir=drops, output_dir=tmp_path / "output")
+        return stored.select("row_count", "amount").collect()
+
     drops = tmp_path / "incoming"
     drops.mkdir()
     (drops / "pay.csv").write_text("customer_id,amt_payment,create_date\n" + "1,10,2025-09-02\n" * 100)
     (drops / "backup.zip").write_bytes(bytes(2000))
-    tables = Tables(spark, drop_files=watch_drop_folder(spark, drops, large_csv_bytes=1000))
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
-    try:
-        assert stream_drop_folder(spark, tables).select("row_count", "amount").collect() == [(100, 1000)]
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    monkeypatch.setattr(files, "PIECE_BYTES", 300)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(drop_folder, "unused_files", None)
+        totals()
+    (drops / "more.csv").write_text("customer_id,amt_payment,create_date\n1,5,2025-09-02\n")
+    assert totals() == [(101, 1005)]
 
 
 def test_a_fixed_table_cannot_be_watched(spark, silent_dir):
