@@ -4,6 +4,9 @@ Words score above zero and tags below, and one linear scan finds the run with th
 Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation", 2009). The scores come from
 labelled pages: a word scores the share of its like that were content, and a tag the logarithm of that share. So
 the tags between paragraphs cost next to nothing, while those that only surround articles cost many words.
+
+Tokens are alike if they have the same kind, zone and side. The side says whether a token is inside or outside the
+element that its page marks as the article; a page that marks none is scored by the counts that ignore sides.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from duebook.llm.batches import over_texts
 from duebook.llm.html_tokens import (
@@ -28,6 +32,7 @@ from duebook.llm.html_tokens import (
     PLAIN,
     PROSE,
     WORDS,
+    Element,
     Token,
     tokenize,
 )
@@ -37,23 +42,26 @@ PRIOR_BY_ZONE = {PROSE: 0.95, PLAIN: 0.6, LINK: 0.1, FURNITURE: 0.001}
 PRIOR_OF_LAYOUT_TAGS = 0.05
 PRIOR_OF_LIST_TAGS = 0.8
 PRIOR_OF_FURNITURE_TAGS = 0.2
+PRIOR_OF_TAGS_INSIDE = 0.9
+PRIOR_OF_WORDS_OUTSIDE = 0.001
 PRIOR_TOKENS = 5
 
+INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+
 _INLINE = "inline"
-_TALLY_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "zone": pa.string(), "inside": pa.int64(), "tokens": pa.int64()})
-)
+_FEATURE = ("kind", "zone", "side")
+_TALLY_TYPE = pa.list_(pa.struct({**dict.fromkeys(_FEATURE, pa.string()), "content": pa.int64(), "tokens": pa.int64()}))
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each kind of token and zone: how many labelled tokens were content, and how many there were."""
+    """For each kind, zone and side: how many labelled tokens were content, and how many there were."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    counts: Mapping[tuple[str, str, str], tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, kind: str, zone: str) -> float:
-        inside, tokens = self.counts.get((kind, zone), (0, 0))
-        share = (inside + PRIOR_TOKENS * _prior(kind, zone)) / (tokens + PRIOR_TOKENS)
+    def weight(self, kind: str, zone: str, side: str = UNMARKED) -> float:
+        content, tokens = self.counts.get((kind, zone, side), (0, 0))
+        share = (content + PRIOR_TOKENS * _prior(kind, zone, side)) / (tokens + PRIOR_TOKENS)
         return share if kind == WORDS else math.log(share)
 
 
@@ -80,10 +88,9 @@ def fit_token_weights(pages: DataFrame, label: str | None = None, max_pages: int
         return pa.array(map(_tally, html.to_pylist(), known.to_pylist()), _TALLY_TYPE)
 
     sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(max(pages.count(), 1))) < max_pages)
-    tally_type = "array<struct<kind string, zone string, inside long, tokens long>>"
-    counted = sample.select(F.inline_outer(over_texts(tallies, tally_type, "html", label or F.lit(""))))
-    totals = counted.groupBy("kind", "zone").sum("inside", "tokens").collect()
-    return TokenWeights({(kind, zone): (inside, tokens) for kind, zone, inside, tokens in totals if kind})
+    counted = over_texts(tallies, from_arrow_type(_TALLY_TYPE), "html", label or F.lit(""))
+    totals = sample.select(F.inline_outer(counted)).groupBy(*_FEATURE).sum("content", "tokens").collect()
+    return TokenWeights({row[: len(_FEATURE)]: row[len(_FEATURE) :] for row in totals if row.kind})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -103,7 +110,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 def _main_text(html: str, weights: TokenWeights) -> str:
     tokens = _scanned(html)
-    run = tokens[best_run(token.size * weights.weight(*_feature(token)) for token in tokens)]
+    marked = _marked_blocks(tokens)
+    run = tokens[best_run(token.size * weights.weight(*_feature(token, marked)) for token in tokens)]
     touched = range(run[0].block, run[-1].block + 1) if run else ()
     return "\n\n".join(text for block, text in _blocks(tokens).items() if block in touched)
 
@@ -119,32 +127,39 @@ def _blocks(tokens: Sequence[Token]) -> dict[int, str]:
     return {block: " ".join(found) for block, found in words.items() if found}
 
 
-def _feature(token: Token) -> tuple[str, str]:
+def _feature(token: Token, marked: range) -> tuple[str, str, str]:
     """All inline and unknown tags are one kind, which bounds the number of features."""
     is_distinct = token.kind == WORDS or token.element.name in BLOCK_TAGS
-    return token.kind if is_distinct else _INLINE, token.element.zone
+    side = INSIDE if token.block in marked else OUTSIDE if marked else UNMARKED
+    return token.kind if is_distinct else _INLINE, token.element.zone, side
 
 
-def _prior(kind: str, zone: str) -> float:
+def _prior(kind: str, zone: str, side: str) -> float:
     name = kind.removeprefix("/")
-    if zone == FURNITURE and kind != WORDS:
+    if kind == WORDS:
+        return PRIOR_OF_WORDS_OUTSIDE if side == OUTSIDE else PRIOR_BY_ZONE[zone]
+    if side == INSIDE:
+        return PRIOR_OF_TAGS_INSIDE
+    if zone == FURNITURE:
         return PRIOR_OF_FURNITURE_TAGS
     if name in LAYOUT_TAGS:
         return PRIOR_OF_LAYOUT_TAGS
     return PRIOR_OF_LIST_TAGS if name in LIST_TAGS else PRIOR_BY_ZONE[zone]
 
 
-def _tally(html: str, known_text: str) -> list[tuple[str, str, int, int]]:
-    """For each feature of one labelled page: its tokens within the content, and all its tokens."""
+def _tally(html: str, known_text: str) -> list[tuple]:
+    """For each feature of one labelled page, with and without sides: its tokens within the content, and all of them."""
     tokens = _scanned(html)
-    blocks = _known_blocks(tokens, known_text) if known_text else _marked_blocks(tokens)
-    content = [place for place, token in enumerate(tokens) if _is_text(token) and token.block in blocks]
-    inside, everywhere = Counter(), Counter()
-    for place, token in enumerate(tokens if content else ()):
-        everywhere[_feature(token)] += token.size
-        if content[0] <= place <= content[-1] and (token.kind != WORDS or _is_text(token)):
-            inside[_feature(token)] += token.size
-    return [(*feature, inside[feature], count) for feature, count in everywhere.items()]
+    marked = _marked_blocks(tokens)
+    blocks = _known_blocks(tokens, known_text) if known_text else marked
+    texts = [place for place, token in enumerate(tokens) if _is_text(token) and token.block in blocks]
+    content, everywhere = Counter(), Counter()
+    for place, token in enumerate(tokens if texts else ()):
+        is_content = texts[0] <= place <= texts[-1] and (token.kind != WORDS or _is_text(token))
+        for feature in {_feature(token, marked), _feature(token, range(0))}:
+            everywhere[feature] += token.size
+            content[feature] += token.size * is_content
+    return [(*feature, content[feature], count) for feature, count in everywhere.items()]
 
 
 def _is_text(token: Token) -> bool:
@@ -158,10 +173,18 @@ def _known_blocks(tokens: Sequence[Token], known_text: str) -> set[int]:
 
 
 def _marked_blocks(tokens: Sequence[Token]) -> range:
-    """The blocks of the wordiest closed element that the page marks as an article."""
-    ends = [token for token in tokens if token.kind.startswith("/") and token.element.is_article]
-    ends = [token for token in ends if token.element.zone != FURNITURE]
+    """The blocks of the page's ``article`` element, or failing that, of one that is named like one.
+
+    It must have the headline or a third of the words, which a teaser doesn't. Of several, the wordiest counts.
+    """
+    page_words = sum(token.size for token in tokens if _is_text(token))
+
+    def is_marked(element: Element) -> bool:
+        is_substantial = element.zone != FURNITURE and (element.has_headline or 3 * element.words >= page_words)
+        return element.is_article and is_substantial
+
+    ends = [token for token in tokens if token.kind.startswith("/") and is_marked(token.element)]
     if not ends:
         return range(0)
-    end = max(ends, key=lambda token: token.element.words)
+    end = max(ends, key=lambda token: (token.element.name == "article", token.element.words))
     return range(next(token.block for token in tokens if token.element is end.element), end.block)

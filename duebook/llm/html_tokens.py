@@ -27,9 +27,9 @@ FURNITURE_NAMES = frozenset(
     pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe widget
     """.split()
 )
-_ARTICLE_NAME = re.compile(r"\b(article|entry|post|story)[-_]?(body|content|text)\b", re.IGNORECASE)
+_ARTICLE_NAME = re.compile(r"(?<!\S)(article|content|entry|main|post|story)([-_]?(body|content|text))?(?!\S)", re.I)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _CLOSED_BY_A_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 
@@ -142,6 +142,6 @@ def _described(tag: str, attributes: dict[str, str], parent: Element) -> Element
         parent,
         is_unseen=parent.is_unseen or tag in UNSEEN_TAGS or is_hidden,
         is_furniture=tag in FURNITURE_TAGS or tag in CONTROL_TAGS or not FURNITURE_NAMES.isdisjoint(name_parts),
-        is_article=tag == "article" or bool(_ARTICLE_NAME.search(names)),
+        is_article=tag in ("article", "main") or bool(_ARTICLE_NAME.search(names)),
         has_headline=tag == "h1",
     )
