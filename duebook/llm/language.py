@@ -59,7 +59,8 @@ class LanguageModel:
         chances = np.zeros((len(texts), len(self.languages) + 2))
         if self.languages:
             losses = self.losses(self.bit_margins(texts))
-            likelihoods = np.exp(losses.min(axis=1, keepdims=True) - losses)
+            # About half of the bits tell any two languages apart, and each of them estimates the same odds.
+            likelihoods = np.exp((losses.min(axis=1, keepdims=True) - losses) / (1 + self.codewords.shape[1] // 2))
             chances[:, 1:-1] = likelihoods / likelihoods.sum(axis=1, keepdims=True)
         chances[~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)] = 0
         runner_up, best = np.sort(chances)[:, -2:].T
