@@ -54,7 +54,8 @@ def drop_near_duplicates(
     documents, key = identified(documents)
     groups, name = _groups(documents, key, shingle_words, max_distance), spare_name()
     repeats = stage(groups.where(F.col("document") != F.col("keeper")).select(F.col("document").alias(name)))
-    return documents.join(repeats, key == F.col(name), "left_anti")
+    # The repeats grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    return documents.join(repeats.hint("shuffle_hash"), key == F.col(name), "left_anti")
 
 
 def near_links(
