@@ -86,9 +86,8 @@ def stored_rows(folder: str, name: str) -> list[dict]:
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a complete DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            table = Path(folder) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
