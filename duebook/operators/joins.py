@@ -12,6 +12,8 @@ from duebook.operators.columns import drop_colliding_columns, union_by_name
 from duebook.operators.skew import salted_join
 
 BROADCAST_ROWS = 100_000
+# So many keys are still worth naming in a scan's filter.
+PUSHED_KEYS = 1_000
 
 
 def is_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
@@ -29,6 +31,15 @@ def restrict_to_members(rows: DataFrame, members: DataFrame, key: str = KEY) ->
     return salted_join(rows, members.select(key).distinct(), [key], "left_semi").select(rows.columns)
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame, key: str = KEY) -> DataFrame:
+    """The table, less the keys that ``wanted`` lacks if it has few rows; a join must still follow.
+
+    The keys then reach the scan, which skips most of a table that is stored in their order.
+    """
+    keys = [row[0] for row in wanted.select(key).take(PUSHED_KEYS + 1)]
+    return table.where(F.col(key).isin(keys)) if len(keys) <= PUSHED_KEYS else table
+
+
 def only_customers(summary: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of an aggregate that belong to ``customers``, a table of distinct ids.
 

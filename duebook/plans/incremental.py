@@ -1,19 +1,15 @@
 """Stored tables that are kept up to date from new deliveries alone.
 
-A feed is cut into batches by the time its rows landed. Each table remembers how far it has read, so
-running a job again, after a stop or on a later day, takes in only the rows that have landed since.
-
-Where deliveries are small beside the table, raise ``merge_every``: a batch is then stored beside the table,
-and the table is rewritten only once in so many batches. The results are the same either way.
+Each table notes which deliveries it has taken. Running a job again, after a stop or on a later day, takes in all
+others, whenever they say that they landed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date, datetime, time
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.errors import ConfigurationError
@@ -27,37 +23,21 @@ from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_start
 from duebook.plans.daily_run import ROSTER
 from duebook.plans.file_loads import allocation_lines, allocation_workbooks
 from duebook.session import run_together
-from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, OnePerKey
+from duebook.sources.batch_tables import MERGE_EVERY, AppendTable, DailyTable, KeyedTable, OnePerKey
 from duebook.sources.feeds import PAYMENT_DATES, dated_calls, typed_payments
 from duebook.sources.filesystem import Location
 from duebook.sources.folders import ALLOCATION_FOLDER, open_folder
+from duebook.sources.landings import Landings, notes_of
 from duebook.sources.outputs import OutputFolder
+from duebook.sources.scratch import stage
 from duebook.sources.tables import Source, open_tables
 
 LEDGER_COLUMNS = (
     "transaction_id", "row_id", KEY, "amt_payment", *PAYMENT_DATES, "presentation_status", "loaded_at",
 )
-
-
-class Landings:
-    """A feed whose rows carry a ``loaded_at`` that rises from one delivery to the next."""
-
-    def __init__(self, feed: DataFrame):
-        self._feed = feed
-        (self._newest,) = feed.agg(F.max("loaded_at").cast("timestamp_ntz")).first()
-
-    def update(self, table: AppendTable, prepare: Callable[[DataFrame], DataFrame], *days: date) -> DataFrame:
-        """Bring a table up to the end of each of ``days`` in turn, one batch each, and return it.
-
-        A batch is named after the last landing time that it covers, which is where the next one starts.
-        """
-        for day in days if self._newest else ():
-            start = max(table.applied_batches, default="")
-            end = min(datetime.combine(day, time.max), self._newest).isoformat(timespec="microseconds")
-            if end > start:
-                landed = self._feed.where(F.col("loaded_at") <= _instant(end))
-                table.apply(end, prepare(landed.where(F.col("loaded_at") > _instant(start)) if start else landed))
-        return table.read(prepare(self._feed).schema)
+_RESTATED_SCHEMA = (
+    f"{KEY} string, call_day date, published_attempts long, published_connects long, attempts long, connects long"
+)
 
 
 def landing_days(as_of: date) -> tuple[date, ...]:
@@ -71,7 +51,7 @@ def payment_ledger_upsert(
     *,
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
-    merge_every: int = 1,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
     """Keep a ledger of each transaction's newest line, as later exports settle, bounce or repeat it.
 
@@ -97,7 +77,7 @@ def incremental_payment_features(
     *,
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
-    merge_every: int = 1,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
     """The payment features of every customer in the feed, from a stored summary and the new lines alone.
 
@@ -118,23 +98,26 @@ def late_call_restatement(
     """Correct the published daily call counts with the rows that have landed since, and list what changed.
 
     If nothing is published yet, the counts as known on ``as_of`` are published first. The list covers days
-    before ``as_of``, which readers had reason to take as final.
+    before ``as_of``, which readers had reason to take as final. Every list is added to the table ``restated_calls``,
+    and the latest is returned, so a run that finds nothing new repeats it.
     """
-    keys = [KEY, "call_day"]
-    home = OutputFolder(spark, output_dir).root / "daily_call_counts"
-    counts = DailyTable(home, OnePerKey("sum", keys), "call_day")
+    root = OutputFolder(spark, output_dir).root
+    counts = DailyTable(root / "daily_call_counts", OnePerKey("sum", [KEY, "call_day"]), "call_day")
     landings = Landings(open_tables(spark, source)["ivr_calls"])
-    published = counts.read() if counts.applied_batches else landings.update(counts, _call_counts, as_of)
-    final = landings.update(counts, _call_counts, date.max)
-    day = F.col("call_day")
-    reopened = day.isin([F.lit(text).cast("date") for text in counts.touched_days]) & (day < F.lit(as_of))
-    return (
-        published.where(reopened)
-        .toDF(*keys, "published_attempts", "published_connects")
-        .join(final.where(reopened), keys, "right")
-        .fillna(0, ["published_attempts", "published_connects"])
-        .where(F.col("attempts") != F.col("published_attempts"))
-    )
+    schema = _call_counts(landings.feed).schema
+    if not counts.applied_batches:
+        landings.update(counts, _call_counts, as_of)
+    for batch, rows in landings.new_batches(counts, date.max):
+        late = stage(_call_counts(rows))
+        stage(_restatement(counts.read(schema), late, as_of), notes_of(counts, batch) / "restated")
+        counts.apply(batch, late)
+
+    history, latest = AppendTable(root / "restated_calls"), spark.read.schema(_RESTATED_SCHEMA).parquet()
+    for batch in counts.applied_batches:
+        if (stored := notes_of(counts, batch) / "restated").exists():
+            latest = spark.read.schema(_RESTATED_SCHEMA).parquet(stored.pattern)
+            history.apply(batch, latest)
+    return latest
 
 
 def roster_changes(stored: DataFrame, revised: DataFrame) -> DataFrame:
@@ -163,8 +146,14 @@ def roster_merge(
     return changes
 
 
-def _instant(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _restatement(published: DataFrame, late: DataFrame, as_of: date) -> DataFrame:
+    day, measures = F.col("call_day"), ("attempts", "connects")
+    late = late.where(day < F.lit(as_of))
+    reopened = published.where(day.isin([row.call_day for row in late.select(day).distinct().collect()]))
+    before = {name: f"published_{name}" for name in measures}
+    both = late.join(reopened.withColumnsRenamed(before), [KEY, "call_day"], "left").fillna(0, list(before.values()))
+    after = ((F.col(name) + F.col(before[name])).alias(name) for name in measures)
+    return both.select(KEY, day, *before.values(), *after)
 
 
 def _call_counts(calls: DataFrame) -> DataFrame:

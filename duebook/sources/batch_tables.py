@@ -5,6 +5,7 @@ folders. A stop before that leaves the earlier table in use, and a batch that is
 recognised by its name. Nothing is changed in place. A table has one writer at a time.
 
 A run removes the superseded folders that it wrote itself, once readers have had time to finish with them.
+It never removes another run's; ``superseded_folders`` names them for whoever looks after the store.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 Combine = Callable[[DataFrame], DataFrame]
 
 READER_GRACE_SECONDS = 6 * 3600
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,11 @@ class AppendTable:
         rows = self._read(self._folders, schema)
         return self._merge_on_read(rows) if self._merge_on_read and len(self._folders) > 1 else rows
 
+    def superseded_folders(self) -> list[Location]:
+        """The data folders that the table no longer uses."""
+        live = {folder.partition("/")[0] for folder in self._folders}
+        return [self.location / name for name in self.location.names("[0-9]*-*") if name not in live]
+
     def _folders_with(self, rows: DataFrame) -> list[str]:
         """Write a batch, and return the folders that make up the table once it is committed."""
         return [*self._folders, self._write(self._combine(rows))]
@@ -122,37 +129,37 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key, which each batch inserts into or updates.
 
-    With ``merge_every`` above 1, batches are first stored as they come. Only every so many batches is the
-    table rewritten, so a small batch doesn't pay for a large table. Until then, a :class:`OnePerKey` is
-    applied on reading; with any other combiner, readers must allow for several rows per key.
+    A batch is stored beside the table. Earlier folders are rewritten with it only once the newer ones outweigh them
+    and there are ``merge_every`` to merge. So the work follows the size of the changes, and a row is rewritten about
+    once for each doubling of the table. A :class:`OnePerKey` is applied on reading; with any other combiner, readers
+    must allow for several rows per key.
     """
 
-    def __init__(self, location: Location, combine: Combine, merge_every: int = 1):
+    def __init__(self, location: Location, combine: Combine, merge_every: int = MERGE_EVERY):
         super().__init__(location, combine)
         self._merge_every = merge_every
         self._merge_on_read = combine if isinstance(combine, OnePerKey) else None
 
     def _folders_with(self, rows: DataFrame) -> list[str]:
-        if len(self._folders) < self._merge_every:
-            return super()._folders_with(rows)
-        return [self._write(self._combine(rows.unionByName(self._read(self._folders))))]
+        folders, fewest = super()._folders_with(rows), max(self._merge_every, 2)
+        if len(folders) >= fewest:
+            sizes = [(self.location / folder).size() for folder in folders]
+            for first in range(len(folders) - fewest + 1):
+                if sizes[first] <= sum(sizes[first + 1 :]):
+                    return [*folders[:first], self._write(self._combine(self._read(folders[first:])))]
+        return folders
 
 
 class DailyTable(AppendTable):
-    """A keyed table stored by day. A batch rewrites only the days that it has rows for.
-
-    ``touched_days`` are those of the last batch that was applied through this object, as text.
-    """
+    """A keyed table stored by day. A batch rewrites only the days that it has rows for."""
 
     def __init__(self, location: Location, combine: Combine, day: str):
         super().__init__(location, combine)
         self._day = day
-        self.touched_days: list[str] = []
 
     def _folders_with(self, rows: DataFrame) -> list[str]:
         stored = {folder.rpartition("/")[2]: folder for folder in self._folders}
         arrived = self._write_days(rows)
-        self.touched_days = [day.partition("=")[2] for day in arrived]
         overlapping = [days[day] for day in sorted(stored.keys() & arrived.keys()) for days in (stored, arrived)]
         merged = self._write_days(self._read(overlapping)) if overlapping else {}
         return sorted((stored | arrived | merged).values())

@@ -20,7 +20,7 @@ from duebook.sources import feeds
 from duebook.sources.batch_tables import KeyedTable, OnePerKey
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, open_tables
-from duebook.streaming.sinks import MERGE_EVERY, keep_current, start_into, wait_for
+from duebook.streaming.sinks import keep_current, start_into, wait_for
 
 
 def stream_login_features(
@@ -78,7 +78,7 @@ def stream_customer_activity(
         ]
     )
     roster, latest_of_each = roster_of(tables), OnePerKey("max", [KEY])
-    table = KeyedTable(OutputFolder(spark, output_dir).root / "live_activity", latest_of_each, MERGE_EVERY)
+    table = KeyedTable(OutputFolder(spark, output_dir).root / "live_activity", latest_of_each)
     table.apply("roster", with_optional_columns(roster, dict(activity.dtypes)))
     wait_for(start_into(activity, table, every, lambda rows, _: only_customers(latest_of_each(rows), roster)))
     return table.read()

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.features.payments import has_transaction_id
 from duebook.features.promises import PROMISE_COLUMNS, promise_events, with_first_payment
+from duebook.functions.dates import month_of
 from duebook.functions.keys import KEY
 from duebook.sources.batch_tables import AppendTable, KeyedTable
 from duebook.sources.feeds import dated_events, dated_payments, typed_payments
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Source, open_tables
-from duebook.streaming.sinks import MERGE_EVERY, first_arrivals, start, start_into, wait_for
+from duebook.streaming.sinks import first_arrivals, start, start_into, wait_for
 
 
 def stream_payment_dedup(
@@ -44,23 +47,35 @@ def stream_kept_promises(
 ) -> DataFrame:
     """Append each promise to pay once, as soon as a payment keeps it, whichever of the two comes first.
 
-    A stream-stream join would pair all promises of a customer with all their payments. Instead both are
-    stored by day, and each micro-batch looks again at just the customers that it brings news of.
+    A stream-stream join would pair all promises of a customer with all their payments. Instead both are stored, in
+    order of month and customer, and a micro-batch reads just what its news can concern: its customers' events that
+    don't end before its earliest day.
     """
     tables, root = open_tables(spark, source), OutputFolder(spark, output_dir).root
     arrivals = promise_events(
         dated_events(tables.stream("collection_comment_data"), "the comment feed"),
         dated_payments(tables.stream("payment_rows")),
-    )
-    history = KeyedTable(root / "live_promise_history", lambda rows: rows.distinct(), MERGE_EVERY)
-    signalled = AppendTable(root / "live_kept_promises")
+    ).withColumn("last_day", F.coalesce("due_day", "paid_day"))
+    history = KeyedTable(root / "live_promise_history", partial(_in_lookup_order, day="last_day"))
+    signalled = KeyedTable(root / "live_kept_promises", partial(_in_lookup_order, day="due_day"))
     schema = arrivals.select(*PROMISE_COLUMNS).schema
 
-    def store(news: DataFrame, batch: int) -> None:
-        history.apply(str(batch), news)
-        affected = history.read().join(news.select(KEY).distinct(), KEY, "left_semi")
-        kept = with_first_payment(affected).where("kept").select(*PROMISE_COLUMNS)
-        signalled.apply(str(batch), kept.join(signalled.read(schema), list(PROMISE_COLUMNS), "left_anti"))
+    def store(arrived: DataFrame, batch: int) -> None:
+        news = arrived.distinct().persist()
+        try:
+            history.apply(str(batch), news)
+            customers = news.select(KEY).distinct()
+            since = F.lit(news.agg(F.min(F.coalesce("promise_day", "paid_day"))).first()[0])
+            recent = narrowed_to(history.read().where(F.col("last_day") >= since), customers)
+            kept = with_first_payment(recent.join(customers, KEY, "left_semi")).where("kept").select(*PROMISE_COLUMNS)
+            known = narrowed_to(signalled.read(schema).where(F.col("due_day") >= since), customers)
+            signalled.apply(str(batch), kept.join(known, list(PROMISE_COLUMNS), "left_anti"))
+        finally:
+            news.unpersist()
 
     wait_for(start(arrivals, signalled.location, store, every))
     return signalled.read(schema)
+
+
+def _in_lookup_order(rows: DataFrame, day: str) -> DataFrame:
+    return rows.distinct().orderBy(month_of(F.col(day)), KEY)

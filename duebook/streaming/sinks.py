@@ -11,9 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.sources.batch_tables import AppendTable, KeyedTable, OnePerKey
 from duebook.sources.filesystem import Location
 
-# How many micro-batches a keyed table takes in before it is rewritten as one.
-MERGE_EVERY = 20
-
 _BATCH = "updated_in_batch"
 
 
@@ -58,7 +55,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], home: Location, ever
     def stamped(rows: DataFrame, batch: int) -> DataFrame:
         return rows.withColumn(_BATCH, F.lit(batch).cast("long"))
 
-    table = KeyedTable(home, OnePerKey("latest", keys, order=[_BATCH]), MERGE_EVERY)
+    table = KeyedTable(home, OnePerKey("latest", keys, order=[_BATCH]))
     wait_for(start_into(aggregate, table, every, stamped))
     return table.read(stamped(aggregate, 0).schema).drop(_BATCH)
 

@@ -2,16 +2,18 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import permutations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from duebook.errors import ConfigurationError
+from duebook.errors import ConfigurationError, JobError
 from duebook.plans import incremental
+from duebook.session import run_together
 from duebook.sources import batch_tables
-from duebook.sources.batch_tables import DailyTable, KeyedTable, OnePerKey, read_batch_table
+from duebook.sources.batch_tables import AppendTable, DailyTable, KeyedTable, OnePerKey, read_batch_table
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import checkpoint_root, stage
 from tests.tables import at, bag, by_key, land
@@ -59,14 +61,26 @@ def test_a_stop_while_writing_or_committing_leaves_the_earlier_table(home, count
 
 def test_a_run_removes_only_superseded_versions_of_its_own(home, counts, monkeypatch):
     monkeypatch.setattr(batch_tables, "READER_GRACE_SECONDS", 0)
+    monkeypatch.setattr(Location, "size", lambda _: 1)
     KeyedTable(home, SUMS).apply("earlier run", counts(("x", 1)))
-    table = KeyedTable(home, SUMS)
+    table = KeyedTable(home, SUMS, merge_every=1)
     for batch in "abcd":
         table.apply(batch, counts(("x", 1)))
     assert [int(name.partition("-")[0]) for name in home.names("0*")] == [0, 3, 4]
+    assert [folder.path for folder in table.superseded_folders()] == [f"{home}/{name}" for name in home.names("0*")[:2]]
     assert by_key(table.read()) == {"x": (5,)}
 
 
+def test_small_batches_merge_with_each_other_and_leave_a_large_table_alone(spark, home, counts):
+    table = KeyedTable(home, SUMS, merge_every=3)
+    table.apply("large", spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.expr("id AS n")))
+    large = set(table.read().inputFiles())
+    for batch in "abcdef":
+        table.apply(batch, counts(("x", 1)).coalesce(1))
+    files = set(table.read().inputFiles())
+    assert large <= files and len(files - large) <= 3 and table.read().where("key = 'x'").first().n == 6
+
+
 def test_the_newest_row_wins_whole_in_any_order_of_batches(spark, home):
     table = KeyedTable(home, OnePerKey("latest", ["key"], ["version"]))
     for version, value in [(2, None), (1, "old")]:
@@ -123,13 +137,57 @@ def test_late_calls_are_restated_once(spark, tables_dir, tmp_path):
     folder = tables_dir(ivr_calls=[call, call | {"loaded_at": at("09-20"), "disposition": "ANSWERED"}])
     restated = incremental.late_call_restatement(spark, folder, output_dir=tmp_path)
     assert restated.collect() == [("1", date(2025, 9, 10), 1, 0, 2, 1)]
-    assert incremental.late_call_restatement(spark, folder, output_dir=tmp_path).count() == 0
+    assert incremental.late_call_restatement(spark, folder, output_dir=tmp_path).collect() == restated.collect()
     stored = read_batch_table(spark, tmp_path / "daily_call_counts")
     assert stored.collect() == [("1", date(2025, 9, 10), 2, 1)]
 
     land(folder, ivr_calls=[call | {"loaded_at": at("09-21")}])
     restated = incremental.late_call_restatement(spark, folder, as_of=date(2025, 9, 22), output_dir=tmp_path)
     assert restated.collect() == [("1", date(2025, 9, 10), 2, 1, 3, 1)]
+    assert sorted(row.attempts for row in read_batch_table(spark, tmp_path / "restated_calls").collect()) == [2, 3]
+
+
+def test_a_restatement_list_outlives_a_stop_just_after_the_commit(spark, tables_dir, tmp_path, monkeypatch):
+    def commit_and_stop(table, batch, rows):
+        AppendTable.apply(table, batch, rows)
+        raise KeyboardInterrupt
+
+    folder = tables_dir(ivr_calls=[{"customer_id": "1", "start_date": at("09-10"), "loaded_at": at("09-20")}])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(DailyTable, "apply", commit_and_stop)
+        incremental.late_call_restatement(spark, folder, output_dir=tmp_path)
+    restated = incremental.late_call_restatement(spark, folder, output_dir=tmp_path)
+    assert restated.collect() == [("1", date(2025, 9, 10), 0, 0, 1, 0)]
+
+
+def test_every_order_of_deliveries_gives_what_a_run_from_scratch_gives(spark, tables_dir, tmp_path):
+    # The last two are halves of one export, with the same name and landing time.
+    deliveries = [("08-20", "5"), ("09-20", "7"), ("09-20", "9")]
+    folders = {order: tables_dir() for order in permutations(range(3))}
+    jobs = [incremental.payment_ledger_upsert, incremental.incremental_payment_features]
+    jobs.append(incremental.late_call_restatement)
+
+    def deliver(order):
+        folder, output = folders[order], tmp_path / "".join(map(str, order))
+        for number in order:
+            landed, amount = deliveries[number]
+            call = {"customer_id": "1", "start_date": at("08-10"), "loaded_at": at(landed)}
+            land(folder, payment_rows=[payment(landed, "09-02", amount, transaction_id=amount)], ivr_calls=[call])
+            ledger, features, _ = (job(spark, folder, output_dir=output) for job in jobs)
+        counts = read_batch_table(spark, output / "daily_call_counts")
+        return set(by_key(ledger)), features.first()[2:], counts.first().attempts
+
+    assert run_together(spark, deliver, folders) == [({"5", "7", "9"}, (21, 3), 3)] * 6
+
+
+def test_a_feed_may_be_stored_anew_but_new_rows_may_not_hide_in_an_old_delivery(spark, tables_dir, tmp_path):
+    def paid(lines):
+        folder = tables_dir(payment_rows=[payment("09-02", "09-01", "5")] * lines)
+        return incremental.incremental_payment_features(spark, folder, output_dir=tmp_path).first()[2:]
+
+    assert paid(2) == paid(2) == (10, 2)
+    with pytest.raises(JobError, match="rewritten with more rows"):
+        paid(3)
 
 
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
