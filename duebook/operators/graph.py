@@ -12,10 +12,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.columns import union_by_name
+from duebook.operators.joins import is_small, narrowed_to
 from duebook.operators.skew import salted_join, with_group_aggregates
 from duebook.sources.scratch import scratch_folder, stage
 
+_ENDS = (("node", "hub"), ("hub", "node"))
+
 
 def shared_links(pairs: DataFrame) -> DataFrame:
     """Of distinct (``node``, ``hub``) pairs, those whose hub has several nodes, with its ``least`` node."""
@@ -47,23 +49,26 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a chain joins to a source, with the fewest ``hops`` and the least such ``source``.
 
-    This is a breadth-first search from all sources at once, which are 0 hops from themselves. Each pass
-    drops the links of the nodes that it starts from, so the table shrinks as the search goes on.
+    This is a breadth-first search from all sources at once, which are 0 hops from themselves. The links are stored
+    once by node and once by hub. A pass looks up only the frontier in them, and writes only what it newly reaches.
     """
-
-    def take_best_offers(offers: DataFrame) -> DataFrame:
-        return with_group_aggregates(offers, "node", "hub", F.min("offer").alias("source")).drop("offer")
-
     folder = scratch_folder(links.sparkSession)
-    is_reached = F.col("source").isNotNull()
-    offers = union_by_name([links.select("node", "hub"), sources.withColumn("offer", F.col("node"))])
-    for hops in count():
-        state = stage(take_best_offers(offers), folder / f"hops={hops}")
-        if not state.where(is_reached).count():
-            levels = links.sparkSession.read.schema(state.schema).parquet(folder.pattern)
-            return levels.where(is_reached).select("node", "hops", "source").distinct()
-        through_hubs = with_group_aggregates(state, "hub", "node", F.min("source").alias("offer"))
-        offers = through_hubs.where(~is_reached).drop("source")
+    stored = {key: stage(links.select("node", "hub").orderBy(key, other), folder / key) for key, other in _ENDS}
+
+    def across(offers: DataFrame, key: str, other: str) -> DataFrame:
+        touched = narrowed_to(stored[key], offers, key)
+        met = touched.join(F.broadcast(offers), key) if is_small(offers) else salted_join(touched, offers, [key])
+        return met.groupBy(other).agg(F.min("source").alias("source"))
+
+    behind = frontier = stage(sources.select("node", F.col("node").alias("source")), folder / "reached/hops=0")
+    for hops in count(1):
+        if frontier.isEmpty():
+            levels = links.sparkSession.read.schema(frontier.schema).parquet((folder / "reached").pattern)
+            return levels.select("node", "hops", "source")
+        neighbours = across(stage(across(frontier, "node", "hub"), folder / f"hubs-{hops}"), "hub", "node")
+        # Links go both ways, so a neighbour that isn't new is in one of the last two levels.
+        new = neighbours.join(behind.union(frontier).toDF("node", "known"), "node", "left").where("known IS NULL")
+        behind, frontier = frontier, stage(new.drop("known"), folder / f"reached/hops={hops}")
 
 
 def _stars(edges: DataFrame) -> DataFrame:
