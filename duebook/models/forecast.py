@@ -2,52 +2,56 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import between_days
+from duebook.functions.aggregates import total
+from duebook.functions.dates import through_date
 from duebook.operators.columns import union_by_name
-from duebook.operators.grids import spine
 from duebook.period import DEFAULT_AS_OF, month_end
 from duebook.sources import feeds
 from duebook.sources.scratch import stage
 from duebook.sources.tables import Source, open_tables
 
+# The latest period is this long and each earlier one twice as long as the next; the earliest has no beginning.
 PERIOD_DAYS = 28
-PERIODS = 5
+PERIODS = 8
 
 
-def month_end_forecast(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def month_end_forecast(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, half_life_days: float = 56.0
+) -> DataFrame:
     """Forecast the number of payments on each day of the month after ``as_of``, beside the actual number.
 
-    A Poisson regression on the daily counts through ``as_of`` learns the effects of the weekday and of the
-    week of the month, as payments bunch after payday. Each past four weeks get a level of their own, and
-    the latest level is carried forward.
+    A Poisson regression on all daily counts through ``as_of`` learns the effects of the weekday and of the week of
+    the month, as payments bunch after payday. A day's weight halves with every ``half_life_days`` of its age. Past
+    periods get levels of their own, and that of the last four weeks is carried forward.
     """
-    day = F.col("day")
-    first, last = as_of - timedelta(days=PERIODS * PERIOD_DAYS - 1), month_end(as_of)
-    payments = feeds.payments(open_tables(spark, source)).where(between_days(day, first, last))
-    calendar = spine(spark, "day", F.sequence(F.lit(first), F.lit(last)))
-    counts = union_by_name([payments.select(day, F.lit(True).alias("paid")), calendar]).groupBy(day)
-    days = stage(counts.agg(F.count("paid").alias("actual_payments"))).withColumn("features", _calendar_effects(as_of))
-
+    day, last = F.col("day"), month_end(as_of)
+    paid = stage(feeds.payments(open_tables(spark, source)).where(through_date(day, last)).groupBy(day).count())
     # Days before the feed's first payment are not days without payments.
-    (feed_start,) = days.where(F.col("actual_payments") > 0).agg(F.least(F.min(day), F.lit(as_of))).first()
-    regression = GeneralizedLinearRegression(family="poisson", labelCol="actual_payments", regParam=1e-4, tol=1e-4)
-    model = regression.fit(days.where(day.between(feed_start, as_of)))
+    calendar = paid.agg(F.explode(F.sequence(F.least(F.min(day), F.lit(as_of)), F.lit(last))).alias("day"))
+    counts = union_by_name([paid, calendar]).groupBy(day).agg(total("count").alias("actual_payments"))
+    age = F.greatest(F.datediff(F.lit(as_of), day), F.lit(0))
+    days = stage(counts).withColumns({"features": _calendar_effects(age), "weight": F.pow(0.5, age / half_life_days)})
+
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="actual_payments", weightCol="weight", regParam=1e-4, tol=1e-4
+    )
+    model = regression.fit(days.where(through_date(day, as_of)))
     return model.transform(days.where(day > F.lit(as_of))).select(
         day.alias("payment_day"), F.round("prediction", 3).alias("forecast_payments"), "actual_payments"
     )
 
 
-def _calendar_effects(as_of: date) -> Column:
+def _calendar_effects(age: Column) -> Column:
     """Indicators of the period, the weekday and the week of the month, each less its first value."""
     factors = [
-        (F.floor(F.datediff(F.lit(as_of), "day") / PERIOD_DAYS), PERIODS),
+        (F.least(F.floor(F.log2(age / PERIOD_DAYS + 1)), F.lit(PERIODS - 1)), PERIODS),
         (F.weekday("day"), 7),
         (F.floor((F.dayofmonth("day") - 1) / 7), 5),
     ]

@@ -13,19 +13,22 @@ from duebook.functions.dates import in_calendar_month
 from duebook.functions.keys import KEY
 from duebook.models.history import HISTORY_FEATURES, daily_activity, happens_within, with_history
 from duebook.models.scoring import SCORE_DIGITS, Scorer, publish
+from duebook.operators.sequences import day_window
 from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_end, month_start
+from duebook.session import run_together
 from duebook.sources import feeds
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.scratch import stage
-from duebook.sources.tables import Source, open_tables
+from duebook.sources.tables import Source, Tables, open_tables
 
-# An uplift period is a week in which a customer may be contacted, then two weeks in which they may pay.
+# A trial is a week in which a customer may be contacted, and the two weeks after the contact in which they may pay.
 CONTACT_DAYS = 7
 RESPONSE_DAYS = 14
-UPLIFT_PERIODS = 5
 # A contact that adds less than this to the chance of payment is not worth making.
 WORTHWHILE_UPLIFT = 0.01
 
+# Shrinkage keeps a sure payer's chance below 1, and the gap would pass for uplift.
+_UPLIFT_SHRINKAGE = 0.002
 _CHANNELS = {"agent": "comments", "dialer": "calls"}
 
 
@@ -82,27 +85,28 @@ def contact_uplift(
 ) -> DataFrame:
     """For each allocated customer, the chance of paying if left alone, and what a call next week would add.
 
-    Past weeks serve as trials: was the customer tried by an agent or the dialer, and did they pay in the
-    two weeks after? One regression with each channel crossed with the customer's history is then asked
-    about every choice. ``best_action`` is ``agent``, ``dialer`` or ``leave``.
+    Every past week with contacts serves as a trial: was the customer tried by an agent or the dialer, and did they
+    pay within two weeks from the next day on? For a customer who wasn't, those weeks start from that week's mean day
+    of first contact. One regression with each channel crossed with the customer's history is then asked about every
+    choice. ``best_action`` is ``agent``, ``dialer`` or ``leave``. The reported quality is that of a fit without the
+    newest trial, on that trial.
 
     Contacts were not assigned at random. The estimate allows for what the history shows about who gets
     called, but not for anything else that agents knew.
     """
-    tables = open_tables(spark, source)
-    tomorrow, period_days = as_of + ONE_DAY, CONTACT_DAYS + RESPONSE_DAYS
-    starts = [tomorrow - timedelta(days=period_days + CONTACT_DAYS * back) for back in range(UPLIFT_PERIODS)]
-    probes = roster_of(tables).withColumn("day", F.explode(F.lit([tomorrow, *starts])))
-    tried = {channel: happens_within(count, 0, CONTACT_DAYS - 1).cast("int") for channel, count in _CHANNELS.items()}
-    paid = happens_within("payments", CONTACT_DAYS, period_days - 1)
-    examples = stage(with_history(probes, daily_activity(tables, min(starts), as_of), paid=paid, **tried))
-
+    tomorrow = as_of + ONE_DAY
+    examples, newest = _trials(open_tables(spark, source), tomorrow)
     crossed = {
         f"{channel}_{feature}": F.col(channel) * F.col(feature) for channel in _CHANNELS for feature in HISTORY_FEATURES
     }
-    trials, newest = examples.withColumns(crossed), F.lit(starts[0])
-    scorer = Scorer.fit(trials.where(F.col("day") < newest), [*HISTORY_FEATURES, *_CHANNELS, *crossed], "paid")
-    held_out = scorer.score(trials.where(F.col("day") == newest))
+    trials = examples.withColumns(crossed)
+
+    def fit_before(day: date) -> Scorer:
+        features = [*HISTORY_FEATURES, *_CHANNELS, *crossed]
+        return Scorer.fit(trials.where(F.col("day") < F.lit(day)), features, "paid", _UPLIFT_SHRINKAGE)
+
+    scorer, earlier = run_together(spark, fit_before, [tomorrow, newest])
+    held_out = earlier.score(trials.where(F.col("day") == F.lit(newest)))
     publish(scorer, held_out, "paid", OutputFolder(spark, output_dir), "contact_uplift")
 
     chances = examples.where(F.col("day") == F.lit(tomorrow))
@@ -118,3 +122,27 @@ def contact_uplift(
         dialer.alias("dialer_uplift"),
         action.otherwise("dialer").alias("best_action"),
     )
+
+
+def _trials(tables: Tables, tomorrow: date) -> tuple[DataFrame, date]:
+    """Each customer's history, contacts and outcome by each trial's first ``day`` and tomorrow; and the last trial."""
+    activity = stage(daily_activity(tables, None, tomorrow - ONE_DAY))
+    day, newest = F.col("day"), tomorrow - timedelta(days=CONTACT_DAYS + RESPONSE_DAYS)
+    is_contact = sum(map(F.col, _CHANNELS.values())) > 0
+    into_week = F.pmod(F.datediff(day, F.lit(newest)), F.lit(CONTACT_DAYS))
+    week = F.date_sub(day, into_week).alias("week")
+    firsts = activity.where(is_contact).groupBy(KEY, week).agg(F.min(into_week).alias("at"))
+    mean_days = dict(firsts.where(F.col("week") <= F.lit(newest)).groupBy("week").agg(F.round(F.avg("at"))).collect())
+    starts = F.lit([tomorrow, *mean_days])
+
+    tried = {channel: happens_within(count, 0, CONTACT_DAYS - 1).cast("int") for channel, count in _CHANNELS.items()}
+    first_contact = F.min(F.when(is_contact, day)).over(day_window([KEY], "day", 0, CONTACT_DAYS - 1))
+    whole_trial = day_window([KEY], "day", 1, CONTACT_DAYS + RESPONSE_DAYS - 1)
+    paid_on = F.collect_list(F.when(F.col("payments") > 0, day)).over(whole_trial)
+    probes = roster_of(tables).withColumn("day", F.explode(starts))
+    examples = with_history(probes, activity, first_contact=first_contact, paid_on=paid_on, **tried)
+
+    mean_day = F.map_from_arrays(starts, F.lit([0.0, *mean_days.values()]))[day].cast("int")
+    opening = F.coalesce("first_contact", F.date_add(day, mean_day))
+    paid = F.exists("paid_on", lambda payday: F.datediff(payday, opening).between(1, RESPONSE_DAYS))
+    return stage(examples.withColumn("paid", paid).drop("first_contact", "paid_on")), max(mean_days, default=newest)

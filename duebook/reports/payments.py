@@ -159,13 +159,14 @@ def promise_outcomes(spark: SparkSession, source: Source, *, as_of: date = DEFAU
 
 
 def unconfirmed_payment_claims(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Days of the month on which an agent recorded a payment that the payment feed doesn't bear out.
+    """Days on which an agent recorded a payment that the payment feed doesn't bear out.
 
     Such a comment becomes the customer's best outcome in the master. It is confirmed by a valid payment
-    within three days either way, so claims of the last three days are not judged yet.
+    within three days either way, so a claim is judged three days later. The report has those judged in the month
+    to date, which include the claims of the last three days of the month before.
     """
-    tables = open_tables(spark, source)
-    judged = between_days(F.col("create_date"), month_start(as_of), as_of - timedelta(days=CLAIM_DAYS))
+    tables, wait = open_tables(spark, source), timedelta(days=CLAIM_DAYS)
+    judged = between_days(F.col("create_date"), month_start(as_of) - wait, as_of - wait)
     comments = CommentLabels(tables).with_outcome(feeds.comments(tables).where(judged))
     claims = comments.where(F.col("outcome").isin(*PAYMENT_OUTCOMES)).select(KEY, "day", F.lit(True).alias("claim"))
     paid = feeds.payments(tables).where(feeds.is_valid_payment()).select(KEY, "day", F.col("day").alias("paid_on"))

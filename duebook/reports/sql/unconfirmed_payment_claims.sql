@@ -3,7 +3,7 @@ SELECT *, (SELECT max(day) FROM valid_payments v WHERE v.customer_id = c.custome
           AS previous_payment_day
 FROM (
     SELECT customer_id, day AS claim_day, count(*) AS claims FROM comments
-    WHERE customer_id IS NOT NULL AND day BETWEEN '2025-09-01' AND '2025-09-15'
+    WHERE customer_id IS NOT NULL AND day BETWEEN '2025-08-29' AND '2025-09-15'
       AND outcome IN ('Paid', 'Part Payment Collected', 'Paid on call waiver pending')
     GROUP BY ALL
 ) c

@@ -97,7 +97,8 @@ def test_a_stored_model_scores_as_before(spark, tmp_path):
     assert roc_area(scorer.score(examples).select("score", "y").collect()) > 0.99
 
 
-def test_uplift_finds_who_responds_and_spares_who_pays_anyway(spark, tables_dir):
+@pytest.mark.parametrize("delay", [1, 2, 8])
+def test_uplift_finds_who_responds_and_spares_who_pays_anyway(spark, tables_dir, delay):
     # Made up for the test: customers below 400 pay every week regardless, the others only after an agent's
     # call, and the dialer changes nothing.
     chance, payments, comments, calls = random.Random(6), [], [], []
@@ -108,7 +109,7 @@ def test_uplift_finds_who_responds_and_spares_who_pays_anyway(spark, tables_dir)
             comments += [{"customer_id": customer, "create_date": start}] * is_worked
             calls += [{"customer_id": str(customer), "start_date": start}] * (chance.random() < 0.5)
             if customer < 400 or is_worked:
-                paid = {"amt_payment": "10", "create_date": f"{start + timedelta(days=8):%Y-%m-%d}"}
+                paid = {"amt_payment": "10", "create_date": f"{start + timedelta(days=delay):%Y-%m-%d}"}
                 payments.append({"customer_id": str(customer), **paid})
     roster = [{"customer_id": str(customer)} for customer in range(1, 800)]
     activity = {"payment_rows": payments, "collection_comment_data": comments, "ivr_calls": calls}
