@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.errors import MissingColumnError
-from duebook.functions.dates import in_calendar_month
+from duebook.functions.dates import first_in_calendar_month
 from duebook.functions.keys import KEY
 from duebook.functions.labels import is_answered
 from duebook.operators.columns import drop_null_keys, with_optional_columns
@@ -28,8 +28,8 @@ MEASURES = ("AI", "CI")
 _DAY_COLUMN = re.compile(r"\d{4}-\d{2}-\d{2}_(AI|CI)")
 
 
-def choose_event_date(calls: DataFrame, mode: DateMode = "column") -> Column:
-    """The time that dates each call.
+def choose_event_date(calls: DataFrame, mode: DateMode = "column") -> list[Column]:
+    """The times of which the first that isn't null dates each call.
 
     In ``column`` mode, the first of answer, start and end time that the feed has as a column dates all
     calls, and a call without it is undated. In ``row`` mode each call falls back on its own.
@@ -39,15 +39,16 @@ def choose_event_date(calls: DataFrame, mode: DateMode = "column") -> Column:
     present = [name for name in CALL_TIMES if name in calls.columns]
     if not present:
         raise MissingColumnError(f"the call feed has none of the time columns {list(CALL_TIMES)}")
-    return F.col(present[0]) if mode == "column" else F.coalesce(*present)
+    return [F.col(name) for name in (present[:1] if mode == "column" else present)]
 
 
 def counted_calls(calls: DataFrame, as_of: date, mode: DateMode = "column") -> DataFrame:
     """The customer, ``day`` and ``answered`` flag of every call to a customer in ``as_of``'s month."""
     feed = with_optional_columns(typed_calls(calls), {"disposition": "string"})
-    moment = choose_event_date(feed, mode)
-    month = drop_null_keys(feed.where(in_calendar_month(moment, as_of)))
-    return month.select(KEY, moment.cast("date").alias("day"), is_answered(F.col("disposition")).alias("answered"))
+    moments = choose_event_date(feed, mode)
+    month = drop_null_keys(feed.where(first_in_calendar_month(moments, as_of)))
+    day = F.coalesce(*moments).cast("date")
+    return month.select(KEY, day.alias("day"), is_answered(F.col("disposition")).alias("answered"))
 
 
 def attempts_and_connects() -> list[Column]:

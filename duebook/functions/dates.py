@@ -43,6 +43,15 @@ def in_calendar_month(moment: Column, as_of: date) -> Column:
     return between_days(moment, month_start(as_of), month_end(as_of))
 
 
+def first_in_calendar_month(moments: Sequence[Column], as_of: date) -> Column:
+    """Whether the first of the times that isn't null lies in the month.
+
+    That some of them does is implied, but unlike the exact test it can be pushed into a scan.
+    """
+    any_in_month = reduce(or_, (in_calendar_month(moment, as_of) for moment in moments))
+    return any_in_month & in_calendar_month(F.coalesce(*moments), as_of)
+
+
 def in_month_to_date(moment: Column, as_of: date) -> Column:
     """From the first of the month through ``as_of``."""
     return between_days(moment, month_start(as_of), as_of)

@@ -8,11 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(18,2)"
+DEFAULT_FORMAT = "default"
+NAMED_FORMATS = ("fraction", "month_name", "day_first")
 
 _TIME_OF_DAY = r"((?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?) *\z"
 _YEAR = r"(?!0000)([0-9]{4})"
 _YEAR_FIRST = rf"^ *{_YEAR}-[0-9]{{2}}-[0-9]{{2}}{_TIME_OF_DAY}"
 _MONTH_FIRST = rf"^ *([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}{_TIME_OF_DAY}"
+_DAY_FIRST = rf"^ *([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR} *\z"
+_MONTH_NAME = rf"^ *([0-9]{{1,2}})-([A-Za-z]{{3}})-{_YEAR} *\z"
+_FRACTION = r"^(.*:[0-9]{2}:[0-9]{2})\.([0-9]{1,6}) *\z"
+_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 _AMOUNT = r"^ *[+-]?[0-9]{1,15}(?:\.[0-9]+)? *\z"
 _INTEGER = r"^-?[0-9]{1,9}\z"
 
@@ -20,14 +26,35 @@ _INTEGER = r"^-?[0-9]{1,9}\z"
 def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd`` or ``M/d/yyyy``, with or without ``H:mm`` or ``H:mm:ss`` after a space or ``T``.
 
-    Each value is judged alone, so a file may mix formats. ``formats`` are further Spark datetime
-    patterns, tried in order on what is left.
+    Each value is judged alone, so a file may mix formats. ``formats`` are further ones for :func:`read_format`,
+    tried in order on what is left.
     """
-    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
-        text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")
-    )
-    others = (F.try_to_timestamp(F.trim(text), F.lit(pattern)).cast("timestamp_ntz") for pattern in formats)
-    return F.coalesce(year_first.try_cast("timestamp_ntz"), *others)
+    return F.coalesce(*(read_format(text, name) for name in (DEFAULT_FORMAT, *formats)))
+
+
+def read_format(text: Column, name: str) -> Column:
+    """Read one format, which is a Spark datetime pattern or one of these names.
+
+    - ``default``: the forms of :func:`parse_timestamp`
+    - ``fraction``: one of those with seconds, then a point and up to six digits
+    - ``month_name``: ``18-Sep-2025``, in English and in any case
+    - ``day_first``: ``18/9/2025``
+    """
+    match name:
+        case "default":
+            month_first = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")
+            moment = F.when(text.rlike(_YEAR_FIRST), text).when(text.rlike(_MONTH_FIRST), month_first)
+        case "fraction":
+            whole, digits = (F.regexp_extract(text, _FRACTION, group) for group in (1, 2))
+            moment = F.timestamp_add("microsecond", F.rpad(digits, 6, "0").cast("int"), parse_timestamp(whole))
+        case "month_name":
+            day, month, year = (F.regexp_extract(text, _MONTH_NAME, group) for group in (1, 2, 3))
+            moment = F.concat_ws("-", year, F.array_position(F.lit(_MONTHS), F.lower(month)), day)
+        case "day_first":
+            moment = F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
+        case pattern:
+            moment = F.try_to_timestamp(F.trim(text), F.lit(pattern))
+    return moment.try_cast("timestamp_ntz")
 
 
 def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:

@@ -44,7 +44,7 @@ def customer_timeline(spark: SparkSession, source: Source, *, output_dir: str |
 
 def month_activity_calendar(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """A row for every allocated customer and day of the month, with that day's counts in all five feeds."""
-    tables = open_tables(spark, source)
+    tables = feeds.with_month_calls(open_tables(spark, source), as_of)
     calls = feeds.calls(tables).withColumns({"attempts": F.lit(True), "connects": F.col("answered")})
     others = ("logins", "tickets", "payments", "comments")
     marks = [feeds.ALL[name](tables).select(KEY, "day", F.lit(True).alias(name)) for name in others]

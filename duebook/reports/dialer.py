@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.features.calls import attempts_and_connects, counted_calls
 from duebook.features.roster import roster_of
 from duebook.functions.aggregates import total
-from duebook.functions.dates import in_calendar_month, month_days, month_of, time_slot
+from duebook.functions.dates import month_days, month_of, time_slot
 from duebook.functions.keys import KEY, phone_digits
 from duebook.functions.labels import label_or
 from duebook.operators.columns import drop_null_keys, drop_nulls, union_by_name
@@ -36,8 +36,7 @@ def daily_call_counts(spark: SparkSession, source: Source, *, as_of: date = DEFA
 def call_date_mode_gap(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """For every day of the month, the attempts and customers lost by dating calls by answer time alone."""
     by_customer = (
-        drop_null_keys(feeds.calls(open_tables(spark, source)))
-        .where(in_calendar_month(F.col("call_at"), as_of))
+        drop_null_keys(feeds.calls(feeds.with_month_calls(open_tables(spark, source), as_of)))
         .groupBy("day", KEY)
         .agg(F.count("*").alias("calls"), F.count("answer_date").alias("reported"))
     )

@@ -101,7 +101,7 @@ def approx_most_dialled(spark: SparkSession, source: Source, *, share: float = H
 
 def approx_feed_overlap(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """For every two feeds, estimates of the customers active this month in either and in both."""
-    tables = open_tables(spark, source)
+    tables = feeds.with_month_calls(open_tables(spark, source), as_of)
     feed = F.col("feed")
     sketches = (
         union_by_name(read(tables).select(F.lit(name).alias("feed"), KEY, "day") for name, read in feeds.ALL.items())

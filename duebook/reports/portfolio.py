@@ -30,7 +30,7 @@ CUBE_DIMENSIONS = ("app_login", "latest_ticket_recency_bucket", "contactable_vs_
 
 def off_roster_activity(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Customers who were called, worked or paid this month, but whom the roster keeps out of every report."""
-    tables = open_tables(spark, source)
+    tables = feeds.with_month_calls(open_tables(spark, source), as_of)
     activity = union_by_name(
         [
             feeds.calls(tables).select(KEY, "day", F.lit(True).alias("call"), "credits_used"),
@@ -58,7 +58,7 @@ def collection_funnel(spark: SparkSession, source: Source, *, as_of: date = DEFA
 
     Each step up to ``promised_and_paid`` counts only customers of the step before; ``paid`` counts all.
     """
-    tables = open_tables(spark, source)
+    tables = feeds.with_month_calls(open_tables(spark, source), as_of)
     attempted = F.lit(True).alias("attempted")
     comments = CommentLabels(tables).with_sub_disposition(feeds.comments(tables))
     contact, promise = OutcomeLadder.of(tables).is_contact(), F.col("ptp_date").isNotNull()

@@ -1,17 +1,19 @@
 """The five activity feeds in one vocabulary: a clean text ``customer_id``, typed values and a ``day``.
 
-Each function takes a raw table, batch or streaming, and only adds or converts columns. No row is
-dropped here, and columns that a job doesn't use are pruned from the scan as usual.
+Each function takes a raw table, batch or streaming, and adds or converts columns. No row is dropped unless its
+name says so, and columns that a job doesn't use are pruned from the scan as usual.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from duebook.functions.dates import first_in_calendar_month
 from duebook.functions.keys import KEY
 from duebook.functions.labels import has_status, is_answered
 from duebook.functions.parsing import AMOUNT_TYPE, parse_amount, parse_date, parse_integer, parse_timestamp
@@ -46,6 +48,12 @@ def _typed(rows: DataFrame, name: str, types: dict[str, str], key: str = KEY) ->
     return rows.withColumns(converted)
 
 
+def with_date_formats(rows: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """A raw feed whose payment and call times, where they are text, are read with these further formats."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in (*PAYMENT_DATES, *CALL_TIMES)]
+    return rows.withColumns({name: parse_timestamp(F.col(name), formats) for name in texts}) if texts else rows
+
+
 def typed_events(rows: DataFrame, name: str, key: str = KEY) -> DataFrame:
     """Logins, tickets or comments, which all happen at their ``create_date``."""
     require_input(rows, name, ["create_date"], key)
@@ -115,6 +123,17 @@ def calls(tables: Tables) -> DataFrame:
     return dated_calls(tables["ivr_calls"])
 
 
+def with_month_calls(tables: Tables, as_of: date) -> Tables:
+    """The tables with only the calls of ``as_of``'s month, so that a report on that month doesn't scan the others."""
+    in_month = first_in_calendar_month([F.col(name) for name in CALL_TIMES], as_of)
+    return tables.replacing(ivr_calls=lambda: _with_call_times(tables["ivr_calls"]).where(in_month))
+
+
+def _with_call_times(rows: DataFrame) -> DataFrame:
+    require_input(rows, "the call feed", CALL_TIMES)
+    return with_date_formats(rows, ())
+
+
 ALL: dict[str, Callable[[Tables], DataFrame]] = {
     "logins": logins,
     "tickets": tickets,
