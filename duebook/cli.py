@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from duebook.catalog import all_jobs, options_of, purpose_of
 from duebook.errors import ConfigurationError, JobError
 from duebook.features.tickets import TICKETS_SINCE
+from duebook.period import month_start
 from duebook.plans.daily_run import JOBS, DailyRun, Folder
 from duebook.session import build_session
 from duebook.sources.databases import MySQL, Redshift, operational_tables, warehouse_tables
@@ -48,13 +49,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run_daily(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     run = DailyRun(
-        _tables(spark, options),
+        _tables(spark, options, whole=False),
         OutputFolder(spark, options.output),
         options.as_of,
         allocation_folder=_folder(spark, options.allocation, ALLOCATION_FOLDER),
         drop_folder=_folder(spark, options.drops, DROP_FOLDER),
         tickets_since=options.tickets_since,
         call_date_mode=options.call_date_mode,
+        text_ids=options.text_ids,
+        date_formats=options.date_formats or (),
     )
     run.run(options.jobs, options.resume)
 
@@ -74,11 +77,15 @@ def _run_job(options: argparse.Namespace) -> None:
         "output_dir": options.output,
         "every": options.every,
     }
-    chosen = {name: value for name, value in offered.items() if name in accepted}
+    asked = {"text_ids": options.text_ids, "date_formats": options.date_formats, "parameters": dict(options.parameters)}
+    asked = {name: value for name, value in asked.items() if value}
+    if refused := sorted(asked.keys() - accepted.keys()):
+        raise ConfigurationError(f"{options.name} has no option {', '.join(refused)}")
+    chosen = {name: value for name, value in offered.items() if name in accepted} | asked
     chosen.update(_job_option(setting, accepted) for setting in options.settings)
 
     spark = build_session(options.master)
-    result = job(spark, _tables(spark, options), **chosen)
+    result = job(spark, _tables(spark, options, whole=True), **chosen)
     OutputFolder(spark, f"{options.output}/results").write_table(options.name, result)
 
 
@@ -96,12 +103,12 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:34}{purpose_of(job)}")
 
 
-def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+def _tables(spark: SparkSession, options: argparse.Namespace, whole: bool) -> Tables:
     supplied = {}
     if options.warehouse:
-        supplied |= warehouse_tables(spark, Redshift.from_environment(), options.as_of)
+        supplied |= warehouse_tables(spark, Redshift.from_environment(), month_start(options.as_of), whole)
     if options.database:
-        supplied |= operational_tables(spark, MySQL.from_environment(), options.as_of, options.tickets_since)
+        supplied |= operational_tables(spark, MySQL.from_environment(), options.as_of, options.tickets_since, whole)
     return Tables(spark, options.tables, **supplied)
 
 
@@ -124,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--warehouse", action="store_true", help="read logins from the database in REDSHIFT_*")
     shared.add_argument("--database", action="store_true", help="read tickets and comments from that in MYSQL_*")
     shared.add_argument("--tickets-since", type=date.fromisoformat, default=TICKETS_SINCE, metavar="DAY")
+    shared.add_argument("--text-ids", action="store_true", help="keep the leading zeros of ids")
+    shared.add_argument("--date-formats", nargs="+", metavar="FORMAT", help="further formats of the exports' dates")
     shared.add_argument("--master", help="Spark master; leave it out under spark-submit")
     as_of = {"type": date.fromisoformat, "metavar": "DAY", "help": "the reporting date, as YYYY-MM-DD"}
 
@@ -142,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", **as_of)
     run.add_argument("--every", metavar="INTERVAL", help="keep a live table running, such as every '1 minute'")
     run.add_argument("--set", action="append", default=[], dest="settings", metavar="OPTION=VALUE")
+    named_value = {"type": lambda text: text.partition("=")[::2], "metavar": "NAME=VALUE"}
+    run.add_argument("--parameter", action="append", default=[], dest="parameters", help="for a query", **named_value)
     run.set_defaults(command=_run_job)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)

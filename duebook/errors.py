@@ -23,5 +23,9 @@ class MissingKeyError(MissingColumnError):
     exit_status = 2
 
 
+class RowCountError(JobError):
+    """A table would not have the number of rows that it must have."""
+
+
 class ConfigurationError(JobError, ValueError):
     """A setting is absent or unusable."""

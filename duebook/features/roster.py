@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duebook.functions.keys import KEY
-from duebook.operators.columns import drop_null_keys, with_clean_key
+from duebook.operators.columns import drop_null_keys, with_clean_key, with_text_ids
 from duebook.sources.layouts import ALLOCATION
 from duebook.sources.tables import Tables
 
@@ -15,9 +15,10 @@ def distinct_keys(rows: DataFrame, *others: str) -> DataFrame:
     return drop_null_keys(with_clean_key(rows)).select(*others, KEY).distinct()
 
 
-def allocation_roster(allocation: DataFrame) -> DataFrame:
-    """The distinct clean ids of an allocation, from whichever of its usual headers holds them."""
-    return distinct_keys(allocation if KEY in allocation.columns else ALLOCATION.conform(allocation))
+def allocation_roster(allocation: DataFrame, text_ids: bool = False) -> DataFrame:
+    """The distinct clean ids, or text ids, of an allocation, from whichever of its usual headers holds them."""
+    lines = allocation if KEY in allocation.columns else ALLOCATION.conform(allocation)
+    return distinct_keys(with_text_ids(lines) if text_ids else lines)
 
 
 def roster_of(tables: Tables) -> DataFrame:

@@ -8,11 +8,13 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import FractionalType, IntegralType, StringType
 
 from duebook.errors import MissingColumnError, MissingKeyError
 from duebook.functions.keys import KEY, normalize_key
 
+_KEPT_AS_TEXT = "kept_as_text"
+
 
 def require_input(rows: DataFrame, name: str, columns: Iterable[str] = (), key: str | None = KEY) -> None:
     """Fail with the name of the input if it lacks its id column or any of ``columns``."""
@@ -28,6 +30,8 @@ def clean_key(rows: DataFrame, column: str = KEY) -> Column:
     """The clean text id from a column of any type, so that all feeds match each other."""
     raw = F.col(column)
     stored_as = rows.schema[column].dataType
+    if rows.schema[column].metadata.get(_KEPT_AS_TEXT):
+        return raw
     if isinstance(stored_as, IntegralType):
         return raw.cast("string")
     if isinstance(stored_as, FractionalType):
@@ -42,6 +46,16 @@ def with_clean_key(rows: DataFrame, column: str = KEY) -> DataFrame:
     return rows.withColumn(KEY, clean_key(rows, column))
 
 
+def with_text_ids(rows: DataFrame, column: str = KEY) -> DataFrame:
+    """Take ids as text, in which ``0123`` and ``123`` differ and only the white space around them goes.
+
+    The column is marked, so that whatever the rows are passed to leaves these ids as they are.
+    """
+    is_text = isinstance(rows.schema[column].dataType, StringType)
+    ids = normalize_key(F.col(column), numeric=False) if is_text else clean_key(rows, column)
+    return rows.withColumn(column, ids).withMetadata(column, {_KEPT_AS_TEXT: True})
+
+
 def drop_null_keys(rows: DataFrame, *others: str) -> DataFrame:
     """Keep the rows that have a customer id and a value in each of the other columns."""
     return drop_nulls(rows, KEY, *others)

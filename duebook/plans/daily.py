@@ -6,10 +6,14 @@ arrays, so that the result has the same schema on every day.
 
 Jobs that read files take them from the real folders ``allocation_dir`` and ``drop_dir``, or else from the
 archive table ``drop_files``.
+
+With ``text_ids``, ids lose only the white space around them, so ``0123`` and ``123`` are two customers.
+``date_formats`` are tried, in order, on dates that the usual forms don't read; see ``functions.parsing.read_format``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -42,37 +46,61 @@ KNOWN_SINCE = {
 }
 
 
-def allocation_roster(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def allocation_roster(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None, text_ids: bool = False
+) -> DataFrame:
     """Turn the allocation sheets' lines into the roster of distinct clean customer ids."""
-    return _with_roster(_plan(spark, source, DEFAULT_AS_OF, output_dir), "allocation")
+    return _with_roster(_plan(spark, source, DEFAULT_AS_OF, output_dir, text_ids), "allocation")
 
 
 def allocation_roster_from_workbooks(
-    spark: SparkSession, source: Source, *, allocation_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    allocation_dir: str | None = None,
+    output_dir: str | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Build the roster from the allocation workbooks, finding each one's id column by its header."""
-    return _with_roster(_from_workbooks(_plan(spark, source, DEFAULT_AS_OF, output_dir), allocation_dir), "allocation")
+    run = _plan(spark, source, DEFAULT_AS_OF, output_dir, text_ids)
+    return _with_roster(_from_workbooks(run, allocation_dir), "allocation")
 
 
 def login_features(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """For each allocated customer, whether and when they last logged in to the app this month."""
-    return _with_roster(_plan(spark, source, as_of, output_dir), "app_login")
+    return _with_roster(_plan(spark, source, as_of, output_dir, text_ids), "app_login")
 
 
 def ticket_features(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """For each allocated customer, the channel and age bucket of their latest support ticket."""
-    return _with_roster(_plan(spark, source, as_of, output_dir), "tickets")
+    return _with_roster(_plan(spark, source, as_of, output_dir, text_ids), "tickets")
 
 
 def payment_features(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """For each allocated customer, the sum and number of this month's payments and the latest date."""
-    return _with_roster(_plan(spark, source, as_of, output_dir), "payments")
+    return _with_roster(_plan(spark, source, as_of, output_dir, text_ids, date_formats), "payments")
 
 
 def payment_features_from_folder(
@@ -82,30 +110,50 @@ def payment_features_from_folder(
     as_of: date = DEFAULT_AS_OF,
     drop_dir: str | None = None,
     output_dir: str | None = None,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The payment features straight from the CSV and workbook exports in the drop folder."""
-    return _with_roster(_from_drops(_plan(spark, source, as_of, output_dir), drop_dir), "payments")
+    run = _plan(spark, source, as_of, output_dir, text_ids, date_formats)
+    return _with_roster(_from_drops(run, drop_dir), "payments")
 
 
 def comment_features(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """For each allocated customer, a summary of this month's agent comments."""
-    return _with_roster(_plan(spark, source, as_of, output_dir), "comments")
+    return _with_roster(_plan(spark, source, as_of, output_dir, text_ids), "comments")
 
 
 def ivr_features(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """For each allocated customer, call attempts and connects by day of the month, with totals."""
-    return with_day_arrays(_with_roster(_plan(spark, source, as_of, output_dir), "ivr"), as_of)
+    return with_day_arrays(_with_roster(_plan(spark, source, as_of, output_dir, text_ids, date_formats), "ivr"), as_of)
 
 
 def ivr_features_all_attempts(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The call features with each call dated by whichever time it has, so unanswered calls count too."""
-    run = replace(_plan(spark, source, as_of, output_dir), call_date_mode="row")
+    run = replace(_plan(spark, source, as_of, output_dir, text_ids, date_formats), call_date_mode="row")
     return with_day_arrays(_with_roster(run, "ivr"), as_of)
 
 
@@ -116,17 +164,25 @@ def ivr_features_from_folder(
     as_of: date = DEFAULT_AS_OF,
     drop_dir: str | None = None,
     output_dir: str | None = None,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The call features straight from the dialer's exports in the drop folder."""
-    run = _from_drops(_plan(spark, source, as_of, output_dir), drop_dir)
+    run = _from_drops(_plan(spark, source, as_of, output_dir, text_ids, date_formats), drop_dir)
     return with_day_arrays(_with_roster(run, "ivr"), as_of)
 
 
 def customer_master(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Compile the roster and the five feeds' features into the wide table that the team works from."""
-    return with_day_arrays(_plan(spark, source, as_of, output_dir).run()["master"], as_of)
+    return with_day_arrays(_plan(spark, source, as_of, output_dir, text_ids, date_formats).run()["master"], as_of)
 
 
 def daily_run(
@@ -138,12 +194,15 @@ def daily_run(
     drop_dir: str | None = None,
     output_dir: str | None = None,
     resume: bool = False,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Run all seven jobs with the roster, payments and calls taken from the delivered files.
 
     ``python -m duebook daily`` does the same from a shell, and turns each kind of failure into its exit status.
     """
-    run = _from_drops(_from_workbooks(_plan(spark, source, as_of, output_dir), allocation_dir), drop_dir)
+    run = _plan(spark, source, as_of, output_dir, text_ids, date_formats)
+    run = _from_drops(_from_workbooks(run, allocation_dir), drop_dir)
     return with_day_arrays(run.run(resume=resume)["master"], as_of)
 
 
@@ -154,12 +213,14 @@ def master_partial_refresh(
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
     job: str = "payments",
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Rerun one feed's job for ``as_of`` and recompile the master, leaving the other tables as they are.
 
     An output folder that holds no roster yet is first filled with the previous day's tables.
     """
-    today = _plan(spark, source, as_of, output_dir)
+    today = _plan(spark, source, as_of, output_dir, text_ids, date_formats)
     if not today.outputs.location(ROSTER).exists():
         replace(today, as_of=as_of - ONE_DAY).run(["allocation", *JOB_FEEDS])
     return without_day_columns(today.run([job, "master"])["master"])
@@ -231,8 +292,16 @@ def stage_counts(
     return run.outputs.write_table("stage_counts", counts)
 
 
-def _plan(spark: SparkSession, source: Source, as_of: date, output_dir: str | None) -> DailyRun:
-    return DailyRun(open_tables(spark, source), OutputFolder(spark, output_dir), as_of)
+def _plan(
+    spark: SparkSession,
+    source: Source,
+    as_of: date,
+    output_dir: str | None,
+    text_ids: bool = False,
+    date_formats: Sequence[str] = (),
+) -> DailyRun:
+    tables, outputs = open_tables(spark, source), OutputFolder(spark, output_dir)
+    return DailyRun(tables, outputs, as_of, text_ids=text_ids, date_formats=date_formats)
 
 
 def _from_workbooks(run: DailyRun, path: str | None) -> DailyRun:

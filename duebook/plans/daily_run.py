@@ -7,7 +7,7 @@ alone, and the master is compiled from whatever that folder holds.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
@@ -16,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from duebook.errors import MissingInputError
+from duebook.errors import MissingInputError, RowCountError
 from duebook.features.calls import DateMode, ivr_features
 from duebook.features.comments import comment_features
 from duebook.features.logins import login_features
@@ -24,9 +24,12 @@ from duebook.features.outcomes import CommentLabels, OutcomeLadder
 from duebook.features.payments import payment_features
 from duebook.features.roster import allocation_roster
 from duebook.features.tickets import TICKETS_SINCE, ticket_features
+from duebook.functions.keys import KEY
+from duebook.operators.columns import drop_null_keys, with_text_ids
 from duebook.operators.joins import attach_features
 from duebook.plans.file_loads import SUMMARISED_COLUMNS, allocation_lines, allocation_workbooks, delivered_feed
 from duebook.session import run_together
+from duebook.sources.feeds import with_date_formats
 from duebook.sources.files import Delivery
 from duebook.sources.layouts import CALLS, PAYMENTS
 from duebook.sources.outputs import OutputFolder, StoredTable
@@ -66,7 +69,8 @@ class DailyRun:
     """The daily jobs for one reporting date.
 
     With ``allocation_folder`` the roster comes from its workbooks instead of ``allocation_rows``. With
-    ``drop_folder``, payments and calls come from its exports instead of their tables.
+    ``drop_folder``, payments and calls come from its exports instead of their tables. With ``text_ids``, ids keep
+    their leading zeros. ``date_formats`` are tried on the dates of payments and calls that the usual ones don't read.
     """
 
     tables: Tables
@@ -76,6 +80,8 @@ class DailyRun:
     drop_folder: Folder | None = None
     tickets_since: date = TICKETS_SINCE
     call_date_mode: DateMode = "column"
+    text_ids: bool = False
+    date_formats: Sequence[str] = ()
 
     def run(self, jobs: Collection[str] = JOBS, resume: bool = False) -> dict[str, DataFrame]:
         """Run the roster, then the feeds side by side, then the master. Returns what each job wrote.
@@ -104,7 +110,7 @@ class DailyRun:
                     tables.spark, lambda job: finish(job, self._write_features(job, tables, roster)), feed_jobs
                 )
         if "master" in pending:
-            finish("master", compile_master(self.outputs))
+            finish("master", compile_master(self.outputs, self.text_ids))
         return written
 
     def _last_run(self) -> tuple[str | None, set[str]]:
@@ -123,12 +129,12 @@ class DailyRun:
             else:
                 workbooks = cleanup.enter_context(allocation_workbooks(self.allocation_folder()))
                 lines = allocation_lines(workbooks, self.outputs)
-            roster = self.outputs.write_table(ROSTER, allocation_roster(lines))
+            roster = self.outputs.write_table(ROSTER, allocation_roster(lines, self.text_ids))
             log.info("read %d allocation rows and wrote %d ids", lines.count(), self.outputs.rows_written[ROSTER])
         return roster
 
     def _stored_roster(self) -> DataFrame | None:
-        stored = self.outputs.read_feature_table(ROSTER)
+        stored = self.outputs.read_feature_table(ROSTER, self.text_ids)
         if stored.problem:
             log.warning("no roster was found (%s); keeping the customers of each feed", stored.problem)
         return stored.rows
@@ -143,11 +149,16 @@ class DailyRun:
         delivered = {feed: partial(delivered_feed, drops, layout, self.outputs) for feed, layout in layouts.items()}
         return self.tables.replacing(**delivered)
 
+    def _as_read(self, rows: DataFrame, key: str = KEY) -> DataFrame:
+        """An input with this run's reading of ids and dates."""
+        rows = with_date_formats(rows, self.date_formats)
+        return with_text_ids(rows, key) if self.text_ids and key in rows.columns else rows
+
     def _write_features(self, job: str, tables: Tables, roster: DataFrame | None) -> DataFrame:
-        feed = tables[JOB_FEEDS[job]]
+        feed = self._as_read(tables[JOB_FEEDS[job]], "user_id" if job == "tickets" else KEY)
         match job:
             case "app_login":
-                features = login_features(feed, tables["collection_view"], self.as_of, roster)
+                features = login_features(feed, self._as_read(tables["collection_view"]), self.as_of, roster)
             case "tickets":
                 features = ticket_features(feed, self.as_of, roster, self.tickets_since)
             case "payments":
@@ -161,33 +172,48 @@ class DailyRun:
         return self.outputs.write_table(JOB_TABLES[job], features)
 
 
-def compile_master(outputs: OutputFolder) -> DataFrame:
+def compile_master(outputs: OutputFolder, text_ids: bool = False) -> DataFrame:
     """Join the stored feature tables onto the stored roster, whatever their age, and write the master.
 
-    A feature table that is missing, half-written, keyless or empty is reported and left out.
+    A feature table that is missing, half-written, keyless or empty is reported and left out, and so is one that has
+    different rows for one id. The master is published only with exactly one row for each id of the roster.
     """
-    stored = dict(_usable_tables(outputs))
+    stored = dict(_usable_tables(outputs, text_ids))
     if ROSTER not in stored:
         raise MissingInputError(f"the roster in {outputs.root} is missing or empty; run the allocation job first")
-    master = roster = stored.pop(ROSTER)
-    steps = {}
-    for name, table in stored.items():
-        # Feature tables are as long as the roster, and compress so well that Spark would take them for small.
-        master = steps[name] = attach_features(master, [table.hint("merge")])
-    written = outputs.write_table(MASTER, master)
-
-    # Left joins never lose rows, so the steps need counting only if some table repeated an id.
-    final_rows = outputs.rows_written[MASTER]
-    has_grown = final_rows > roster.count()
-    for name, step in steps.items():
-        rows = step.count() if has_grown else final_rows
-        log.info("with %s the master has %d rows and %d columns", name, rows, len(step.columns))
-    return written
-
-
-def _usable_tables(outputs: OutputFolder) -> Iterator[tuple[str, DataFrame]]:
+    roster = drop_null_keys(stored.pop(ROSTER)).select(KEY).distinct()
+    customers = roster.count()
+
+    def publish(tables: dict[str, DataFrame]) -> DataFrame:
+        master, widths = roster, {}
+        for name, table in tables.items():
+            # Feature tables are as long as the roster, and compress so well that Spark would take them for small.
+            master = attach_features(master, [table.hint("merge")])
+            widths[name] = len(master.columns)
+        written = outputs.write_table(MASTER, master, expected_rows=customers)
+        for name, width in widths.items():
+            log.info("with %s the master has %d rows and %d columns", name, customers, width)
+        return written
+
+    # Tables that this library wrote never repeat an id, so they are searched only once the count is off.
+    try:
+        return publish(stored)
+    except RowCountError:
+        return publish(dict(_with_one_row_per_id(stored)))
+
+
+def _with_one_row_per_id(tables: dict[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
+    for name, table in tables.items():
+        rows = drop_null_keys(table).distinct()
+        if repeated := rows.groupBy(KEY).count().where("count > 1").first():
+            log.warning("skipping the table %s: it has different rows for the id %s", name, repeated[KEY])
+        else:
+            yield name, rows
+
+
+def _usable_tables(outputs: OutputFolder, text_ids: bool) -> Iterator[tuple[str, DataFrame]]:
     def read(name: str) -> StoredTable:
-        table = outputs.read_feature_table(name)
+        table = outputs.read_feature_table(name, text_ids)
         return StoredTable(problem="empty") if table.problem is None and table.rows.isEmpty() else table
 
     names = [name for name in JOB_TABLES.values() if name != MASTER]

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.errors import ConfigurationError
 from duebook.features.outcomes import CommentLabels
 from duebook.features.tickets import TICKETS_SINCE
 from duebook.functions.dates import in_calendar_month
 from duebook.functions.keys import KEY
 from duebook.operators.joins import restrict_to_members
-from duebook.period import DEFAULT_AS_OF, month_start
-from duebook.sources.databases import Database, operational_tables, warehouse_tables
+from duebook.period import DEFAULT_AS_OF, ONE_DAY, month_end, month_start
+from duebook.sources.databases import (
+    Database,
+    MySQL,
+    Redshift,
+    operational_tables,
+    require_parameters,
+    warehouse_tables,
+)
 from duebook.sources.tables import Source, open_tables
 
 LOGINS_AFTER_CUTOFF = """
@@ -28,6 +38,55 @@ TICKET_DAYS_AFTER_START = """
     WHERE create_date >= date_add(:since, 1)
 """
 
+NOTES_OF_A_PERIOD = """
+    SELECT note.id AS comment_id, note.status_id, state.label AS status, counted.comment_count
+    FROM (
+        SELECT comment_id, COUNT(*) AS comment_count
+        FROM collection_comment_data
+        WHERE create_date >= :from_day AND create_date < :until_day
+        GROUP BY comment_id
+    ) counted
+    JOIN st_comment note ON note.id = counted.comment_id
+    LEFT JOIN collection_labels state ON state.kind = 'status' AND state.id = note.status_id
+"""
+
+_CONNECTIONS = {"warehouse": Redshift, "database": MySQL}
+
+
+def database_query_extract(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    query: str = NOTES_OF_A_PERIOD,
+    parameters: Mapping[str, object] | None = None,
+    connection: str | Database | None = None,
+) -> DataFrame:
+    """Run a caller's SQL with named parameters where the tables are; by default, the notes behind a month's comments.
+
+    Each ``:name`` in ``query`` stands for a value of ``parameters``, and never for more than a value. Without any,
+    ``from_day`` and ``until_day`` are the first of ``as_of``'s month and of the next. With a ``connection``, or with
+    ``warehouse`` or ``database`` for the one in the environment, the database runs the whole query and sends only its
+    result. Otherwise Spark runs it over the tables of ``source`` that it names.
+    """
+    if parameters is None:
+        parameters = {"from_day": month_start(as_of), "until_day": month_end(as_of) + ONE_DAY}
+    require_parameters(query, parameters)
+    if isinstance(connection, str):
+        if connection not in _CONNECTIONS:
+            raise ConfigurationError(f"there is no connection {connection}; the connections are {list(_CONNECTIONS)}")
+        connection = _CONNECTIONS[connection].from_environment()
+    if connection is not None:
+        return connection.query(spark, query, parameters)
+
+    tables = open_tables(spark, source)
+    named = {name: tables[name] for name in sorted(set(re.findall(r"\w+", query.lower()))) if name in tables}
+    if not named:
+        return spark.sql(query, dict(parameters))
+    aliases = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
+    verbatim = query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {aliases} ({verbatim}\n)", dict(parameters), **named)
+
 
 def warehouse_login_extract(
     spark: SparkSession,
@@ -41,11 +100,10 @@ def warehouse_login_extract(
 
     With ``warehouse``, both tables are read from it instead of from ``source``.
     """
-    tables = open_tables(spark, source)
+    tables, cutoff_date = open_tables(spark, source), cutoff_date or month_start(as_of)
     if warehouse is not None:
-        tables = tables.replacing(**warehouse_tables(spark, warehouse, as_of))
-    parameters = {"cutoff_date": cutoff_date or month_start(as_of)}
-    logins = spark.sql(LOGINS_AFTER_CUTOFF, parameters, logins=tables["device_login_logs"])
+        tables = tables.replacing(**warehouse_tables(spark, warehouse, cutoff_date + ONE_DAY, whole=False))
+    logins = spark.sql(LOGINS_AFTER_CUTOFF, {"cutoff_date": cutoff_date}, logins=tables["device_login_logs"])
     return restrict_to_members(logins, tables["collection_view"])
 
 
@@ -63,7 +121,7 @@ def database_ticket_extract(
     """
     tables = open_tables(spark, source)
     if database is not None:
-        tables = tables.replacing(**operational_tables(spark, database, as_of, since))
+        tables = tables.replacing(**operational_tables(spark, database, as_of, since, whole=False))
     return spark.sql(TICKET_DAYS_AFTER_START, {"since": since}, tickets=tables["ts_tickets"])
 
 

@@ -7,7 +7,7 @@ are taken from the archive table ``drop_files``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from duebook.errors import MissingInputError, MissingKeyError
 from duebook.functions.aggregates import TOTAL_TYPE, money_total, total
 from duebook.functions.keys import KEY, row_fingerprint
-from duebook.operators.columns import union_by_name
+from duebook.functions.parsing import DEFAULT_FORMAT, NAMED_FORMATS, read_format
+from duebook.operators.columns import drop_nulls, union_by_name
 from duebook.sources.decoding import UNREADABLE
-from duebook.sources.feeds import CALL_TIMES, PAYMENT_DATES, typed_calls, typed_payments
+from duebook.sources.feeds import CALL_TIMES, PAYMENT_DATES, typed_calls, typed_payments, with_date_formats
 from duebook.sources.files import LOADED, Delivery, load_status
 from duebook.sources.folders import ALLOCATION_FOLDER, DROP_FOLDER, WORKBOOK_FORMATS, open_folder
 from duebook.sources.layouts import ALLOCATION, CALLS, PAYMENT_HEADERS, PAYMENTS, Layout
@@ -43,20 +44,68 @@ def drop_folder_manifest(
 
 
 def load_payment_files(
-    spark: SparkSession, source: Source, *, drop_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Land all payment exports in one typed table, with the file and row that each line came from.
 
     A value that can't be read becomes null and its row stays.
     """
-    return _load(_drops(spark, source, drop_dir, PAYMENTS), PAYMENTS, typed_payments, OutputFolder(spark, output_dir))
+    drops = _drops(spark, source, drop_dir, PAYMENTS)
+    return _load(drops, PAYMENTS, typed_payments, date_formats, OutputFolder(spark, output_dir))
 
 
 def load_call_files(
-    spark: SparkSession, source: Source, *, drop_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Land all dialer exports in one typed table, whatever the case, order or presence of their headers."""
-    return _load(_drops(spark, source, drop_dir, CALLS), CALLS, typed_calls, OutputFolder(spark, output_dir))
+    drops = _drops(spark, source, drop_dir, CALLS)
+    return _load(drops, CALLS, typed_calls, date_formats, OutputFolder(spark, output_dir))
+
+
+def date_format_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = NAMED_FORMATS,
+) -> DataFrame:
+    """For each export and date column: which formats its cells have, over what times, and how many stay unparsed.
+
+    A cell has the first format that reads it: the usual forms, then ``date_formats`` in order. So further formats
+    never change a usual reading, and ``3/4/2025`` stays the 4th of March.
+    """
+    dates = {PAYMENTS: PAYMENT_DATES, CALLS: CALL_TIMES}
+    outputs, names = OutputFolder(spark, output_dir), [DEFAULT_FORMAT, *date_formats]
+    readings = {f"as_{number}": read_format(F.col("cell"), name) for number, name in enumerate(names)}
+    first_fit = F.coalesce(*(F.when(F.col(own).isNotNull(), name) for own, name in zip(readings, names)))
+    with Delivery(open_folder(open_tables(spark, source), DROP_FOLDER, drop_dir), needs=dates) as drops:
+        cells = union_by_name(
+            drops.rows(layout).unpivot("file_path", list(own), "column_name", "cell") for layout, own in dates.items()
+        )
+        report = (
+            drop_nulls(cells, "cell")
+            .withColumns(readings)
+            .groupBy("file_path", "column_name", F.coalesce(first_fit, F.lit("unparsed")).alias("date_format"))
+            .agg(
+                F.count("*").alias("cell_count"),
+                F.min(F.coalesce(*readings)).alias("first_time"),
+                F.max(F.coalesce(*readings)).alias("last_time"),
+            )
+        )
+        stored = outputs.write_table("date_format_report", report)
+        report_skipped(unused_files(file_statuses(drops)), DROP_FOLDER, outputs)
+    return stored
 
 
 def read_workbook_cells(
@@ -201,8 +250,14 @@ def _both_folders(tables: Tables, allocation_dir: str | None, drop_dir: str | No
     return union_by_name(open_folder(tables, name, path) for name, path in paths.items())
 
 
-def _load(drops: Delivery, layout: Layout, typed: Callable[[DataFrame], DataFrame], outputs: OutputFolder) -> DataFrame:
+def _load(
+    drops: Delivery,
+    layout: Layout,
+    typed: Callable[[DataFrame], DataFrame],
+    date_formats: Sequence[str],
+    outputs: OutputFolder,
+) -> DataFrame:
     with drops:
-        rows = outputs.write_table(f"loaded_{layout.name}", typed(drops.rows(layout)))
+        rows = outputs.write_table(f"loaded_{layout.name}", typed(with_date_formats(drops.rows(layout), date_formats)))
         report_skipped(drops.skipped(layout), layout.name, outputs)
     return rows

@@ -6,11 +6,14 @@ the database and does the joins itself. The vendor's JDBC jar must be on the cla
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import date, datetime, time
-from itertools import pairwise
+from decimal import Decimal
+from itertools import groupby, pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duebook.errors import ConfigurationError
 from duebook.operators.columns import union_by_name
-from duebook.period import ONE_DAY, month_start
+from duebook.period import ONE_DAY, month_end, month_start
 from duebook.sources.tables import Supplied
 
 # The operational database keeps each kind of label in its own table: kind -> (table, label column).
@@ -29,6 +32,9 @@ LABEL_TABLES = {
     "sub_disposition": ("collection_sub_disposition", "sub_disposition"),
 }
 
+# A named parameter, unless it stands in quotes or a comment, or is the tail of a :: cast.
+_PARAMETER = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|--.*|/\*[\s\S]*?\*/|::|:([A-Za-z_]\w*)""")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -72,37 +78,63 @@ class Database:
             "preferTimestampNTZ": "true",
         }
 
-    def read(self, spark: SparkSession, table: str, column: str = "", cuts: Sequence[str] = ()) -> DataFrame:
-        """Read a table, with one task for each range between ascending ``cuts`` of a column.
-
-        The outer ranges are open and the first takes the nulls, so no row is lost or read twice.
-        """
-        ranges = None
-        if cuts:
-            inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-            ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+    def read(self, spark: SparkSession, table: str, ranges: Sequence[str] = ()) -> DataFrame:
+        """Read a table, with one task for each of the conditions in ``ranges``."""
         properties = self.options()
         url = properties.pop("url")
-        rows = spark.read.jdbc(url, self._qualified(table), predicates=ranges, properties=properties)
-        return rows.toDF(*(name.lower() for name in rows.columns))
-
-    def read_by_time(self, spark: SparkSession, table: str, first: date, last: date) -> DataFrame:
-        """Read a feed in ranges of ``create_date``, which no single customer can unbalance.
-
-        ``first`` and ``last`` say where most of the wanted rows lie. They filter nothing.
+        rows = spark.read.jdbc(url, self._qualified(table), predicates=list(ranges) or None, properties=properties)
+        return _with_lower_case_names(rows)
+
+    def query(self, spark: SparkSession, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """The result of a query that the database runs whole, with a value for each ``:name`` in it."""
+        bound = bind(sql, parameters or {}, self.literal)
+        return _with_lower_case_names(spark.read.format("jdbc").options(**self.options(), query=bound).load())
+
+    def literal(self, value: object) -> str:
+        """A value as SQL that can be nothing but that value. Spark's JDBC source can't bind parameters."""
+        match value:
+            case None:
+                return "NULL"
+            case bool():
+                return str(value).upper()
+            case int() | float() | Decimal() if math.isfinite(value):
+                return f"({value})"
+            case str() | date():
+                return self._text_literal(str(value))
+        raise ConfigurationError(f"the value {value!r} can't be passed to a database")
+
+    def read_by_time(self, spark: SparkSession, table: str, first: date, last: date | None, whole: bool) -> DataFrame:
+        """Read a feed in ranges of ``create_date`` with equally many rows, which no single customer can unbalance.
+
+        The days from ``first`` through ``last``, if there is one, are spread over all tasks. With ``whole``, so is
+        the rest of the table, and a job is balanced whether it reads those days or all history. Nothing is filtered.
         """
-        start = datetime.combine(first, time())
-        step = max(last + ONE_DAY - first, ONE_DAY) / self.partitions
-        cuts = [f"'{start + step * index:%Y-%m-%d %H:%M:%S}'" for index in range(1, self.partitions)]
-        return self.read(spark, table, "create_date", cuts)
-
-    def read_by_id(self, spark: SparkSession, table: str, column: str) -> DataFrame:
-        """Read a table in ranges of an integer column, whose ends the database is asked for."""
-        ends = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._qualified(table)}"
-        found = spark.read.format("jdbc").options(**self.options(), query=ends).load().first()
-        low, high = (int(end or 0) for end in found)
-        cuts = {low + (high - low) * index // self.partitions for index in range(1, self.partitions)}
-        return self.read(spark, table, column, [str(cut) for cut in sorted(cuts)])
+        after = last + ONE_DAY if last else date.max
+        within = "" if whole else "WHERE create_date >= :first" + " AND create_date < :after" * bool(last)
+        day = "CAST(create_date AS DATE)"
+        sql = f"SELECT {day} AS on_day, COUNT(*) AS held FROM {self._qualified(table)} {within} GROUP BY {day}"
+        days = self.query(spark, sql, {"first": _midnight(first), "after": _midnight(after)}).dropna().collect()
+        periods = groupby(sorted(days), lambda row: (row.on_day >= first) + (row.on_day >= after))
+        cuts = [cut for _, period in periods for cut in even_cuts(list(period), self.partitions)]
+        return self.read(spark, table, ranges_between("create_date", list(map(self.literal, cuts)), self.partitions))
+
+    def read_by_id(self, spark: SparkSession, table: str, column: str, only: str = "1 = 1") -> DataFrame:
+        """Read the rows that meet the condition ``only``, in even ranges of an integer column."""
+        ends = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._qualified(table)} WHERE {only}"
+        low, high = (int(end or 0) for end in self.query(spark, ends).first())
+        cuts = sorted({low + (high - low) * index // self.partitions for index in range(1, self.partitions)})
+        ranges = ranges_between(column, list(map(str, cuts)), self.partitions)
+        return self.read(spark, table, [f"({own}) AND {only}" for own in ranges])
+
+    def read_notes(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """The notes of the comments of some days. The database picks them, so no other note is fetched."""
+        commented = f"SELECT comment_id FROM {self._qualified('collection_comment_data')}"
+        period = {"first": _midnight(first), "after": _midnight(last + ONE_DAY)}
+        only = bind(f"id IN ({commented} WHERE create_date >= :first AND create_date < :after)", period, self.literal)
+        return self.read_by_id(spark, "st_comment", "id", only)
+
+    def _text_literal(self, text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
 
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table
@@ -121,6 +153,10 @@ class Redshift(Database):
     def options(self) -> dict[str, str]:
         return {**super().options(), "sslmode": self.sslmode}
 
+    def _text_literal(self, text: str) -> str:
+        # Whether a backslash escapes depends on the server, so none is ever put between quotes.
+        return "(" + " || CHR(92) || ".join(map(super()._text_literal, text.split("\\"))) + ")"
+
 
 @dataclass(frozen=True)
 class MySQL(Database):
@@ -135,19 +171,62 @@ class MySQL(Database):
         # Without a cursor MySQL ignores the fetch size and sends a whole range at once.
         return {**super().options(), "useCursorFetch": "true", "zeroDateTimeBehavior": "CONVERT_TO_NULL"}
 
+    def _text_literal(self, text: str) -> str:
+        return f"_utf8mb4 X'{text.encode().hex()}'" if "\\" in text else super()._text_literal(text)
+
+
+def bind(sql: str, parameters: Mapping[str, object], literal: Callable[[object], str]) -> str:
+    """Put each named parameter's value into a query, in one pass, so that no value is ever searched for names."""
+    require_parameters(sql, parameters)
+    return _PARAMETER.sub(lambda found: literal(parameters[found[1]]) if found[1] else found[0], sql)
+
+
+def require_parameters(sql: str, parameters: Mapping[str, object]) -> None:
+    """Fail with their names if a query has parameters without a value."""
+    if missing := sorted(set(_PARAMETER.findall(sql)) - {"", *parameters}):
+        raise ConfigurationError(f"the query needs a value for {', '.join(missing)}")
+
+
+def even_cuts(rows_per_day: Sequence[tuple[date, int]], parts: int) -> list[datetime]:
+    """Where each of so many equally full parts of some ascending days ends. A day's rows count as evenly spread."""
+    everything, before, cuts = sum(rows for _, rows in rows_per_day), 0, []
+    for day, rows in rows_per_day:
+        while (wanted := everything * (len(cuts) + 1)) <= (before + rows) * parts:
+            cuts.append((_midnight(day) + ONE_DAY * (wanted / parts - before) / rows).replace(microsecond=0))
+        before += rows
+    return cuts
 
-def warehouse_tables(spark: SparkSession, warehouse: Database, as_of: date) -> dict[str, Supplied]:
-    """The login job's tables, for :class:`~duebook.sources.tables.Tables`. Each connects on first use."""
+
+def ranges_between(column: str, cuts: Sequence[str], tasks: int) -> list[str]:
+    """A condition for each task, to which the ranges between ascending ``cuts`` are dealt in turn.
+
+    The outer ranges are open and the first takes the nulls, so no row is lost or read twice.
+    """
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+    return [" OR ".join(ranges[task::tasks]) for task in range(min(tasks, len(ranges)))]
+
+
+def warehouse_tables(spark: SparkSession, warehouse: Database, since: date, whole: bool = True) -> dict[str, Supplied]:
+    """The login job's tables, for :class:`~duebook.sources.tables.Tables`. Each connects on first use.
+
+    Turn ``whole`` off for a job that reads no logins before ``since``.
+    """
     return {
-        "device_login_logs": lambda: warehouse.read_by_time(spark, "device_login_logs", month_start(as_of), as_of),
+        "device_login_logs": lambda: warehouse.read_by_time(spark, "device_login_logs", since, None, whole),
         "collection_view": lambda: warehouse.read_by_id(spark, "collection_view", "customer_id"),
     }
 
 
 def operational_tables(
-    spark: SparkSession, database: Database, as_of: date, tickets_since: date
+    spark: SparkSession, database: Database, as_of: date, tickets_since: date, whole: bool = True
 ) -> dict[str, Supplied]:
-    """The ticket and comment jobs' tables, with the four label tables stacked into one."""
+    """The ticket and comment jobs' tables, with the four label tables stacked into one.
+
+    Turn ``whole`` off for a job that reads only the comments of ``as_of``'s month; only their notes are then fetched.
+    """
 
     def labels() -> DataFrame:
         return union_by_name(
@@ -155,11 +234,22 @@ def operational_tables(
             for kind, (table, column) in LABEL_TABLES.items()
         )
 
-    first_day = month_start(as_of)
+    def notes() -> DataFrame:
+        return database.read_by_id(spark, "st_comment", "id") if whole else database.read_notes(spark, *month)
+
+    month = month_start(as_of), month_end(as_of)
     return {
-        "ts_tickets": lambda: database.read_by_time(spark, "ts_tickets", tickets_since, as_of),
-        "collection_comment_data": lambda: database.read_by_time(spark, "collection_comment_data", first_day, as_of),
-        "st_comment": lambda: database.read_by_id(spark, "st_comment", "id"),
+        "ts_tickets": lambda: database.read_by_time(spark, "ts_tickets", tickets_since, None, whole),
+        "collection_comment_data": lambda: database.read_by_time(spark, "collection_comment_data", *month, whole),
+        "st_comment": notes,
         "st_customer_detail": lambda: database.read_by_id(spark, "st_customer_detail", "id"),
         "collection_labels": labels,
     }
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time())
+
+
+def _with_lower_case_names(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.lower() for name in rows.columns))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.errors import RowCountError
 from duebook.functions.keys import KEY
-from duebook.operators.columns import with_clean_key
+from duebook.operators.columns import with_clean_key, with_text_ids
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import scratch_folder
 
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 
 _COMPLETE = "_SUCCESS"
 _RUN_STAMP = "_RUN"
+_STANDBY = "_standby"
+_READY = "_ready"
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,8 @@ class StoredTable:
 class OutputFolder:
     """Tables stored as ``<folder>/<name>.parquet``.
 
-    Without a path, the folder is a scratch folder that lasts as long as the application.
+    Without a path, the folder is a scratch folder that lasts as long as the application. A table is written beside
+    its place and moved there when it is whole; the version before it stays in ``_standby`` until the next write.
     ``rows_written`` holds the size of each table that was written through this object.
     """
 
@@ -42,31 +47,71 @@ class OutputFolder:
     def location(self, name: str) -> Location:
         return self.root / f"{name}.parquet"
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table, log its size and return it as stored."""
-        return self._write(name, self.location(name), rows, partition_by, "static")
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, expected_rows: int | None = None
+    ) -> DataFrame:
+        """Replace a table, log its size and return it as stored.
+
+        If the write fails, or gives other than ``expected_rows``, the earlier table stays.
+        """
+
+        def write(target: Location) -> None:
+            count = self._write(target, rows, partition_by)
+            if expected_rows not in (None, count):
+                raise RowCountError(f"{name} would have {count} rows instead of {expected_rows}")
+            self.rows_written[name] = count
+
+        self._replace(f"{name}.parquet", write)
+        return self._stored(name, self.location(name), rows)
+
+    def write_csv(self, name: str, rows: DataFrame) -> None:
+        """Replace the folder ``<name>.csv`` with files that each have a header."""
+        self._replace(f"{name}.csv", lambda target: rows.write.csv(target.path, "overwrite", header=True, escape='"'))
+
+    def overwrite_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table where it lies, so that nothing of the earlier one is kept, and return it as stored."""
+        self.rows_written[name] = self._write(self.location(name), rows)
+        return self._stored(name, self.location(name), rows)
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace only those partitions of a table that ``rows`` fall in, and return the whole table."""
-        return self._write(name, self.location(name), rows, partition_by, "dynamic")
+        self.rows_written[name] = self._write(self.location(name), rows, partition_by, "dynamic")
+        return self._stored(name, self.location(name), rows)
 
     def write_day(self, name: str, day: date, rows: DataFrame) -> DataFrame:
         """Replace one reporting day of a table, even by no rows, and return that day as stored."""
-        return self._write(name, self.location(name) / f"reporting_day={day}", rows, None, "static")
-
-    def _write(
-        self, name: str, target: Location, rows: DataFrame, partition_by: str | None, replace: str
-    ) -> DataFrame:
-        settings = {"partitionOverwriteMode": replace, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        path = f"{name}.parquet/reporting_day={day}"
+        self._replace(path, lambda target: self.rows_written.update({name: self._write(target, rows)}))
+        return self._stored(name, self.root / path, rows)
+
+    def _replace(self, path: str, write: Callable[[Location], None]) -> None:
+        """Write to a table's standby copy, and on success let the two change places."""
+        current, standby, ready = self.root / path, self.root / _STANDBY / path, self.root / _READY / path
+
+        def switch() -> None:
+            if current.exists():
+                current.move_to(standby)
+            ready.move_to(current)
+
+        if ready.exists():
+            # An earlier run stopped in the middle of its switch.
+            switch()
+        write(standby)
+        standby.move_to(ready)
+        switch()
+
+    def _write(self, target: Location, rows: DataFrame, partition_by: str | None = None, mode: str = "static") -> int:
+        settings = {"partitionOverwriteMode": mode, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.options(**settings).parquet(target.path, mode="overwrite", partitionBy=partition_by)
-        stored = self.spark.read.schema(rows.schema).parquet(target.pattern)
         # Counting Parquet rows reads only the files' footers.
-        self.rows_written[name] = stored.count()
-        log.info("%s holds %d rows and %d columns", target, self.rows_written[name], len(rows.columns))
-        return stored
+        return self.spark.read.schema(rows.schema).parquet(target.pattern).count()
+
+    def _stored(self, name: str, table: Location, rows: DataFrame) -> DataFrame:
+        log.info("%s holds %d rows and %d columns", table, self.rows_written[name], len(rows.columns))
+        return self.spark.read.schema(rows.schema).parquet(table.pattern)
 
-    def read_feature_table(self, name: str) -> StoredTable:
-        """Read a per-customer table with its ids as clean text.
+    def read_feature_table(self, name: str, text_ids: bool = False) -> StoredTable:
+        """Read a per-customer table with its ids as clean text; see :func:`with_text_ids` for ``text_ids``.
 
         A folder counts only once Spark has marked it complete, so the remains of a stopped write are
         never used. A single Parquet file, as other tools write, is taken as it is.
@@ -79,7 +124,7 @@ class OutputFolder:
         rows = self.spark.read.parquet(table.pattern)
         if KEY not in rows.columns:
             return StoredTable(problem="keyless")
-        return StoredTable(with_clean_key(rows))
+        return StoredTable(with_text_ids(rows) if text_ids else with_clean_key(rows))
 
     def stamp(self, name: str, run: str) -> None:
         """Note which run wrote a table. The note lies inside the table, so replacing it clears the note."""

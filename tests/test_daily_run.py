@@ -8,13 +8,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from duebook.catalog import all_jobs
 from duebook.cli import main
-from duebook.errors import MissingInputError
+from duebook.errors import MissingInputError, RowCountError
 from duebook.period import DEFAULT_AS_OF
 from duebook.plans import daily, snapshots
 from duebook.plans.daily_run import JOB_TABLES, MASTER, ROSTER, DailyRun, compile_master
+from duebook.sources.filesystem import Location
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Tables
 from tests.tables import bag, by_key, land, stored_rows
@@ -23,7 +25,7 @@ from tests.workbooks import workbook
 
 def data_files(folder: Path) -> dict[str, set[Path]]:
     """Each table's data files. Spark names them anew whenever it writes them."""
-    return {table.name.removesuffix(".parquet"): set(table.rglob("part-*")) for table in folder.iterdir()}
+    return {table.name.removesuffix(".parquet"): set(table.rglob("part-*")) for table in folder.glob("[!_]*")}
 
 
 def rewritten(before: dict, after: dict) -> set[str]:
@@ -107,14 +109,33 @@ def test_the_master_reports_and_skips_unusable_tables(spark, tmp_path, caplog):
     assert all(f"skipping the table {name}: it is {problem}" in caplog.text for name, problem in problems.items())
 
 
-def test_the_master_shows_which_table_repeated_an_id(spark, tmp_path, caplog):
-    store(tmp_path, ROSTER, customer_id=["1", "2"])
-    store(tmp_path, "app_login", customer_id=["1"], a=[1])
+def test_a_repeated_id_never_multiplies_the_master(spark, tmp_path, caplog):
+    store(tmp_path, ROSTER, customer_id=["1", "2", "02"])
+    store(tmp_path, "app_login", customer_id=["1", "01"], a=[1, 1])
     store(tmp_path, "tickets_data", customer_id=["1", "1"], b=[1, 2])
-    with caplog.at_level(logging.INFO, "duebook"):
-        compile_master(OutputFolder(spark, tmp_path))
-    assert "with app_login the master has 2 rows" in caplog.text
-    assert "with tickets_data the master has 3 rows" in caplog.text
+    assert by_key(compile_master(OutputFolder(spark, tmp_path))) == {"1": (1,), "2": (None,)}
+    assert "skipping the table tickets_data: it has different rows for the id 1" in caplog.text
+
+
+def test_the_earlier_table_stays_until_a_new_one_is_whole(spark, tmp_path, monkeypatch):
+    def stop_before_the_last_move(table, target):
+        if target.path == outputs.location("t").path:
+            raise KeyboardInterrupt
+        move_to(table, target)
+
+    outputs, move_to = OutputFolder(spark, tmp_path), Location.move_to
+    outputs.write_table("t", spark.range(1))
+    with pytest.raises(PySparkException):
+        outputs.write_table("t", spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
+    with pytest.raises(RowCountError):
+        outputs.write_table("t", spark.range(2), expected_rows=3)
+    assert len(stored_rows(tmp_path, "t")) == 1
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", stop_before_the_last_move)
+        outputs.write_table("t", spark.range(3))
+    outputs.write_table("t", spark.range(4))
+    assert [len(stored_rows(folder, "t")) for folder in (tmp_path, tmp_path / "_standby")] == [4, 3]
 
 
 def test_the_master_needs_a_roster_with_rows(spark, tmp_path):
@@ -165,6 +186,18 @@ def test_the_command_builds_the_master_from_real_files(command, tmp_path):
     assert paid == {"7": 12.5, "8": None}
 
 
+def test_ids_can_stay_text_and_dates_can_have_further_formats(command, tmp_path):
+    def paid(folder, table, *words):
+        assert command(*words, "--as-of=2025-09-18") == 0
+        return {row["customer_id"]: row["sum_paid_this_month"] for row in stored_rows(folder, table)}
+
+    (tmp_path / "roster.xlsx").write_bytes(workbook([["Customer Id"], ["7"], [" 007"]]))
+    (tmp_path / "drops/more.csv").write_text("customer_id,amt_payment,create_date\n007 ,1,9/3/2025\n7,20,3-sep-2025\n")
+    assert paid(tmp_path, MASTER, "daily") == {"7": 13.5}
+    assert paid(tmp_path, MASTER, "daily", "--text-ids", "--date-formats", "month_name") == {"7": 32.5, "007": 1}
+    assert paid(tmp_path / "results", "daily_run", "run", "daily_run", "--date-formats", "d-MMM-yyyy") == {"7": 33.5}
+
+
 def test_the_exit_status_says_what_went_wrong(command, tmp_path, monkeypatch):
     monkeypatch.delenv("REDSHIFT_HOST", raising=False)
     today = ("daily", "--as-of=2025-09-18")

@@ -1,8 +1,9 @@
 """JDBC reads, against the in-memory Derby engine that ships with Spark. It runs inside the test's own JVM."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,17 @@ from duebook.features.tickets import TICKETS_SINCE
 from duebook.period import DEFAULT_AS_OF
 from duebook.plain_sql import statement
 from duebook.plans import daily, extracts
-from duebook.sources.databases import LABEL_TABLES, Database, MySQL, Redshift, operational_tables, warehouse_tables
+from duebook.sources.databases import (
+    LABEL_TABLES,
+    Database,
+    MySQL,
+    Redshift,
+    bind,
+    even_cuts,
+    operational_tables,
+    ranges_between,
+    warehouse_tables,
+)
 from duebook.sources.tables import Tables
 from tests.tables import assert_equals_sql, bag
 
@@ -23,6 +34,10 @@ class InMemory(Database):
     def options(self):
         return {**super().options(), "url": f"jdbc:derby:memory:{self.database};create=true"}
 
+    def literal(self, value):
+        # Derby compares a timestamp only with another.
+        return super().literal(datetime.combine(value, time()) if type(value) is date else value)
+
     protocol = "derby"
 
 
@@ -32,13 +47,14 @@ def database(spark, awkward_dir, tmp_path_factory):
     # The user and password are made up for the test.
     connection = InMemory(host="in-memory", database="feeds", user="tester", password="made-up", partitions=5)
     stored = Tables(spark, awkward_dir)
-    tables = {name: stored[name] for name in DATABASE_TABLES}
+    tables = {name: stored[name] for name in (*DATABASE_TABLES, "collection_labels")}
     for kind, (name, column) in LABEL_TABLES.items():
         of_kind = stored["collection_labels"].where(F.col("kind") == kind)
         tables[name] = of_kind.select("id", F.col("label").alias(column))
     for name, rows in tables.items():
         upper_case = rows.toDF(*(column.upper() for column in rows.columns))
-        upper_case.write.format("jdbc").options(**connection.options(), dbtable=name).save()
+        types = {"createTableColumnTypes": "KIND VARCHAR(20)"} if name == "collection_labels" else {}
+        upper_case.write.format("jdbc").options(**connection.options(), **types, dbtable=name).save()
     return connection
 
 
@@ -61,7 +77,7 @@ def test_a_connection_needs_a_host(kind):
 
 def test_ranges_neither_lose_nor_double_a_row(spark, database, awkward_dir):
     whole = bag(Tables(spark, awkward_dir)["ts_tickets"])
-    by_time = database.read_by_time(spark, "ts_tickets", date(2025, 9, 1), date(2025, 9, 10))
+    by_time = database.read_by_time(spark, "ts_tickets", date(2025, 9, 1), date(2025, 9, 10), whole=True)
     by_id = database.read_by_id(spark, "ts_tickets", "user_id")
     assert by_time.rdd.getNumPartitions() == by_id.rdd.getNumPartitions() == 5
     assert bag(by_time) == bag(by_id) == whole
@@ -81,8 +97,51 @@ def test_an_empty_extract_keeps_its_columns_and_types(spark, database, awkward_d
     assert none.dtypes == Tables(spark, awkward_dir)["device_login_logs"].dtypes
 
 
-def test_the_master_is_the_same_from_databases(spark, database, awkward_dir):
-    connected = warehouse_tables(spark, database, DEFAULT_AS_OF)
-    connected |= operational_tables(spark, database, DEFAULT_AS_OF, TICKETS_SINCE)
+def test_the_master_is_the_same_from_databases_and_fetches_only_the_months_notes(spark, database, awkward_dir):
+    connected = warehouse_tables(spark, database, date(2025, 9, 1), whole=False)
+    connected |= operational_tables(spark, database, DEFAULT_AS_OF, TICKETS_SINCE, whole=False)
     master = daily.customer_master(spark, Tables(spark, awkward_dir, **connected))
     assert_equals_sql(master, awkward_dir, statement("customer_master"))
+    used = extracts.database_query_extract(spark, awkward_dir).select("comment_id", "status_id")
+    assert bag(connected["st_comment"]()) == bag(used)
+
+
+def test_ranges_are_even_for_all_history_and_for_one_month_of_it():
+    def rows_per_task(wanted):
+        return [tables.sql(f"SELECT count(*) FROM feed WHERE ({own}) AND {wanted}").fetchall()[0][0] for own in ranges]
+
+    days = [(date(1970, 1, 1), 1), *((date(2024, 1, 1) + timedelta(age), 1 + age // 10) for age in range(639))]
+    tables = duckdb.connect()
+    spread = "SELECT day + INTERVAL (86400 * unnest(range(rows)) // rows) SECOND AS t"
+    tables.execute(f"CREATE TABLE feed AS {spread} FROM (SELECT unnest(?) AS day, unnest(?) AS rows)", list(zip(*days)))
+    ranges = ranges_between("t", [f"'{cut}'" for own in (days[:-30], days[-30:]) for cut in even_cuts(own, 8)], 8)
+    assert len(ranges) == 8 and sum(rows_per_task("true")) == sum(rows for _, rows in days)
+    for counts in map(rows_per_task, ["true", "t >= '2025-09-01'"]):
+        assert max(counts) - min(counts) <= 4
+
+
+def test_a_query_gives_the_same_rows_in_the_database_as_over_stored_tables(spark, database, awkward_dir):
+    notes = extracts.database_query_extract(spark, Tables(spark), connection=database)
+    assert "Join" not in notes._jdf.queryExecution().executedPlan().toString()
+    assert_equals_sql(notes, awkward_dir, statement("database_query_extract"))
+    none = extracts.database_query_extract(spark, Tables(spark), connection=database, as_of=date(2030, 1, 1))
+    assert none.count() == 0 and none.dtypes == notes.dtypes
+
+
+@pytest.mark.parametrize("connected", [True, False])
+def test_a_parameter_is_only_ever_a_value(spark, database, awkward_dir, connected):
+    def labels(**parameters):
+        query = "SELECT id FROM collection_labels /* :no */ WHERE kind = :kind AND kind <> '{:none}'"
+        options = {"query": query, "parameters": parameters, "connection": database if connected else None}
+        return extracts.database_query_extract(spark, awkward_dir, **options).count()
+
+    # The attack is made up for the test.
+    assert labels(kind="status") > 0 == labels(kind="x' OR '1' = '1") == labels(kind=":kind\\")
+    with pytest.raises(ConfigurationError, match="needs a value for kind$"):
+        labels()
+
+
+def test_a_backslash_never_stands_between_quotes():
+    value = {"v": "a\\'"}
+    assert bind(":v::text", value, Redshift("dw.example").literal) == "('a' || CHR(92) || '''')::text"
+    assert bind(":v", value, MySQL("db.example").literal) == "_utf8mb4 X'615c27'"

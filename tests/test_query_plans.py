@@ -1,15 +1,18 @@
 """The properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from itertools import product
 
 import pytest
 
 from duebook.catalog import all_jobs, options_of
+from duebook.features import calls
 from duebook.features.master import feed_summary, master_view
 from duebook.features.roster import roster_of
 from duebook.period import DEFAULT_AS_OF
 from duebook.plans.extracts import decoded_comments
 from duebook.reports.portfolio import agent_worklist
+from duebook.sources.feeds import CALL_TIMES
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Tables
 
@@ -50,6 +53,28 @@ def test_dates_and_columns_reach_the_scan(tables, feed, pushed, read):
     assert pushed in plan and f"ReadSchema: struct<{read}" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_feed_overlap",
+        "call_date_mode_gap",
+        "collection_funnel",
+        "daily_call_counts",
+        "ivr_features_all_attempts",
+        "month_activity_calendar",
+        "off_roster_activity",
+    ],
+)
+def test_a_report_on_one_month_pushes_it_into_every_scan_of_the_calls(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(calls, "stage", lambda rows: rows)
+    monkeypatch.setattr(OutputFolder, "_stored", lambda _, name, table, rows: rows)
+    plan = plan_of(all_jobs()[name](spark, sample_dir))
+    scans = [step for step in plan.split("\n\n") if "ivr_calls.parquet" in step]
+    assert scans
+    for scan, time in product(scans, CALL_TIMES):
+        assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({time},2025-09-01.*LessThan\({time},2025-10-01", scan)
+
+
 def test_each_feed_is_reduced_then_shuffled_once_and_the_joins_add_no_shuffle(spark, tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
