@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.features.roster import roster_of
-from duebook.functions.aggregates import total
+from duebook.functions.aggregates import TOTAL_TYPE, money_total, total
 from duebook.functions.dates import after_date
 from duebook.functions.keys import KEY, normalize_key, row_fingerprint
 from duebook.functions.labels import label_or
@@ -55,6 +55,43 @@ def customer_id_spellings(spark: SparkSession, source: Source) -> DataFrame:
     return with_roster_flag(spellings, roster_of(tables)).select(*spellings.columns, "on_roster")
 
 
+def text_id_match_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """For each allocated id as it is written: the payments and calls that match it as text, and once ids are cleaned.
+
+    Cleaning makes one customer of ``0123``, ``123.0`` and ``123``. ``merged_ids`` tells how many allocated ids it makes
+    one, and the gap between the two sets of figures what it moves. Every feed row counts, whatever its date or status.
+    """
+    tables = open_tables(spark, source)
+    text_id = normalize_key(F.col(KEY), numeric=False).alias("text_id")
+    payments = feeds.typed_payments(tables["payment_rows"].withColumn("text_id", text_id))
+    marks = [
+        tables["allocation_rows"].select(text_id, F.lit(True).alias("allocated")),
+        payments.select("text_id", F.lit(True).alias("payment"), "amt_payment"),
+        tables["ivr_calls"].select(text_id, F.lit(True).alias("call")),
+    ]
+    by_text = drop_nulls(union_by_name(marks), "text_id").groupBy("text_id").agg(
+        F.max("allocated").alias("allocated"),
+        F.count("payment").alias("text_payments"),
+        F.count("call").alias("text_calls"),
+        money_total("amt_payment").alias("text_amount"),
+    )
+    # The spellings of one id differ only in their numbers of zeros, so they are few.
+    spellings = Window.partitionBy("clean_id")
+    with_merged = by_text.withColumn("clean_id", normalize_key(F.col("text_id"))).select(
+        "allocated",
+        "text_id",
+        "clean_id",
+        F.count("allocated").over(spellings).alias("merged_ids"),
+        "text_payments",
+        "text_calls",
+        "text_amount",
+        F.sum("text_payments").over(spellings).alias("clean_payments"),
+        F.sum("text_calls").over(spellings).alias("clean_calls"),
+        F.sum("text_amount").over(spellings).cast(TOTAL_TYPE).alias("clean_amount"),
+    )
+    return with_merged.where("allocated").drop("allocated")
+
+
 def feed_quality_report(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """For each feed, the rows without an id or a day, off the roster, in the future, or repeated.
 
