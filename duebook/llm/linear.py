@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from duebook.llm.ngrams import SparseRows
 from duebook.llm.training_sets import FEATURES, FOLD, stored_examples
 from duebook.operators.columns import union_by_name
-from duebook.session import run_together
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -70,7 +69,7 @@ class Learner:
         if folds < 2:
             raise ValueError("out-of-fold predictions need at least two folds")
         training_sets = [examples, *(examples.where(F.col(FOLD) != fold) for fold in range(folds))]
-        whole, *partial = run_together(examples.sparkSession, lambda rows: self.fit(rows, label, width), training_sets)
+        whole, *partial = (self.fit(rows, label, width) for rows in training_sets)
         unseen = (model.transform(examples.where(F.col(FOLD) == fold)) for fold, model in enumerate(partial))
         margin = F.unwrap_udt("rawPrediction")["values"][1]
         return whole, union_by_name(unseen).select(*examples.columns, margin.alias("margin"))
