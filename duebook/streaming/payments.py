@@ -11,6 +11,7 @@ from duebook.features.payments import has_transaction_id
 from duebook.features.promises import PROMISE_COLUMNS, promise_events, with_first_payment
 from duebook.functions.dates import month_of
 from duebook.functions.keys import KEY
+from duebook.operators.joins import narrowed_to
 from duebook.sources.batch_tables import AppendTable, KeyedTable
 from duebook.sources.feeds import dated_events, dated_payments, typed_payments
 from duebook.sources.outputs import OutputFolder

@@ -13,35 +13,20 @@ from duebook.plans.retention import retention_purge
 from duebook.reports.leads import dialer_lead_list
 from duebook.reports.quality import text_id_match_gap
 from duebook.sources.tables import Tables
-from tests.tables import LABEL_IDS, at, bag, by_key, land, stored_rows
-
-
-def roster(*customers):
-    return [{"customer_id": str(customer)} for customer in customers]
-
-
-def call(customer, started, number=None, disposition="BUSY"):
-    return {"customer_id": str(customer), "start_date": at(started), "mobile_number": number, "disposition": disposition}
-
-
-def payment(customer, paid, amount="5", status=None):
-    return {"customer_id": customer, "create_date": f"2025-{paid}", "amt_payment": amount, "presentation_status": status}
+from tests.rows import call, comment, payment, roster
+from tests.tables import at, bag, by_key, land, stored_rows
 
 
 def test_each_customer_is_dialled_or_held_back_for_the_first_reason_that_applies(spark, tables_dir, tmp_path):
-    def comment(customer, made, outcome=None, due=None):
-        made_on = {"customer_id": customer, "create_date": at(made)}
-        return made_on | {"dis_body": LABEL_IDS[outcome], "ptp_date": due and at(due)}
-
     week = [f"09-{day}" for day in range(13, 19)]
     folder = tables_dir(
         allocation_rows=roster(*range(1, 9)),
         collection_comment_data=[
             comment(1, "07-01", "Stop Calling"),
-            comment(3, "08-20", due="09-18"),
+            comment(3, "08-20", ptp_date=at("09-18")),
             comment(6, "09-19", "Stop Calling"),
-            comment(7, "08-20", due="09-30"),
-            comment(8, "09-10", due="09-17"),
+            comment(7, "08-20", ptp_date=at("09-30")),
+            comment(8, "09-10", ptp_date=at("09-17")),
         ],
         payment_rows=[
             payment("1", "09-02"),
@@ -52,15 +37,15 @@ def test_each_customer_is_dialled_or_held_back_for_the_first_reason_that_applies
             payment("7", "08-20"),
         ],
         ivr_calls=[
-            call(4, "09-10", "n/a"),
-            call(4, "09-19", "44"),
+            call(4, "09-10", mobile_number="n/a"),
+            call(4, "09-19", mobile_number="44"),
             *(call(5, started) for started in week),
-            call(5, "09-18 23:59", "55"),
-            *(call(6, started, "66") for started in [*week, *week, "09-12 23:59"]),
-            call(7, "09-01", "+7 1", "answered"),
-            call(7, "09-02", "72"),
-            call(8, "09-02", "9"),
-            call(8, "09-02", "82"),
+            call(5, "09-18 23:59", mobile_number="55"),
+            *(call(6, started, mobile_number="66") for started in [*week, *week, "09-12 23:59"]),
+            call(7, "09-01", "answered", mobile_number="+7 1"),
+            call(7, "09-02", mobile_number="72"),
+            call(8, "09-02", mobile_number="9"),
+            call(8, "09-02", mobile_number="82"),
         ],
     )
     for _ in range(2):
@@ -81,7 +66,8 @@ def test_only_a_master_that_agrees_with_the_feeds_is_released(spark, tables_dir,
     assert offer("fresh") == ({True}, set())
     released = set((tmp_path / f"{RELEASED}.parquet").iterdir())
     land(folder, payment_rows=[payment("2", "09-03", "0.01"), payment("off the roster", "09-03")])
-    assert offer("stale") == ({False}, {("sum_paid_this_month", 5, Decimal("5.01")), ("payment_count_this_month", 1, 2)})
+    differences = {("sum_paid_this_month", 5, Decimal("5.01")), ("payment_count_this_month", 1, 2)}
+    assert offer("stale") == ({False}, differences)
     assert set((tmp_path / f"{RELEASED}.parquet").iterdir()) == released
     assert len(stored_rows(tmp_path, CHECKS)) == 18
 
