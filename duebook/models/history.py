@@ -24,12 +24,12 @@ LOOK_BACKS = {
     "payments": (7, 30, 90, _LONGEST_LOOK_BACK),
     "failed_payments": (_LONGEST_LOOK_BACK,),
     "logins": (7, 30),
-    "comments": (30,),
+    "comments": (7, 30),
     "contacts": (30,),
     "willing": (30,),
     "refusals": (30,),
     "promises": (7, 30),
-    "calls": (30,),
+    "calls": (7, 30),
     "connects": (30,),
 }
 HISTORY_FEATURES = (*(f"{count}_{days}d" for count, spans in LOOK_BACKS.items() for days in spans), "since_payment")

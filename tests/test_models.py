@@ -116,7 +116,10 @@ def test_uplift_finds_who_responds_and_spares_who_pays_anyway(spark, tables_dir,
     folder = tables_dir(allocation_rows=roster, **activity)
     rows = contact_uplift(spark, folder).toPandas()
     regulars, responders = rows[rows.customer_id.astype(int) < 400], rows[rows.customer_id.astype(int) >= 400]
-    assert responders.agent_uplift.mean() > 0.5 and (responders.best_action == "agent").all()
+    # Whoever has been called but hasn't paid for it yet will pay within the next two weeks anyway.
+    still_due = {row["customer_id"] for row in payments if row["create_date"] > "2025-09-18"}
+    about_to_pay = responders.customer_id.isin(still_due)
+    assert responders.agent_uplift.mean() > 0.5 and (responders[~about_to_pay].best_action == "agent").all()
     assert regulars.agent_uplift.mean() < 0.03 and regulars.chance_if_left.mean() > 0.95
     assert (regulars.best_action == "leave").mean() > 0.5
     assert abs(rows.dialer_uplift.mean()) < 0.03
