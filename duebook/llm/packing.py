@@ -11,14 +11,14 @@ import os
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, chain, islice, pairwise
 from os import PathLike
 from pathlib import Path
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -97,7 +97,7 @@ def pack_documents(
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     rows = documents.select(F.col(DOC_ID).cast("long"), readable(TEXT).alias(TEXT)).sortWithinPartitions(DOC_ID, TEXT)
     pack = partial(_pack_partition, definition=definition, capacity=capacity, most_open=most_open, end_id=end_id)
-    return rows.mapInArrow(pack, from_arrow_schema(_SEQUENCE_SCHEMA))
+    return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_SEQUENCE_SCHEMA))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -110,11 +110,14 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 def _pack_partition(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, most_open: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is None:
+        return
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    pieces = _pieces(batches, TextEncoder(definition.value), capacity, np.array([end_id], ID_TYPE).tobytes())
+    end = np.array([end_id], ID_TYPE).tobytes()
+    pieces = _pieces(chain([first], batches), TextEncoder(definition.value), capacity, end)
     closed = best_fit(((piece.length, piece) for piece in pieces), capacity, most_open)
-    numbered = enumerate(closed, TaskContext.get().partitionId() << 32)
+    numbered = enumerate(closed, first["partition"][0].as_py() << 32)
     while rows := [_sequence(*sequence) for sequence in islice(numbered, _SEQUENCES_PER_BATCH)]:
         yield pa.RecordBatch.from_pylist(rows, _SEQUENCE_SCHEMA)
 

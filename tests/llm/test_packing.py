@@ -60,7 +60,7 @@ def test_every_document_can_be_put_together_again(spark):
     texts = [prose(number % 30, number) for number in range(300)]
     texts += [None, prose(60_000, "long", "cc"), " the" * 63, " the" * 64, " the" * 127]
     documents = with_clashing_columns(table(spark, enumerate(texts))).repartition(2, "doc_id")
-    pieces = pieces_of(pack_documents(documents, tokenizer_file(), capacity=64)).collect()
+    pieces = pieces_of(pack_documents(documents, tokenizer_file(), capacity=64)).coalesce(1).collect()
 
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.piece):
