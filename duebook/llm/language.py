@@ -22,7 +22,6 @@ from duebook.llm.columns import TEXT, spare_name, with_fields
 from duebook.llm.linear import Learner, LinearModels
 from duebook.llm.ngrams import Ngrams
 from duebook.llm.training_sets import ngram_examples, sample_labels, with_texts
-from duebook.session import run_together
 
 UNDETERMINED = "und"
 LANGUAGE_NGRAMS = Ngrams(chars=(1, 2, 3), bits=15, letters_only=True)
@@ -98,11 +97,8 @@ def fit_language_model(
     languages = np.array(sorted(row.lang for row in labelled.select("lang").distinct().collect()))
     codewords = code_matrix(len(languages))
     examples = ngram_examples(labelled, ngrams)
-
-    def fit_bit(sides: np.ndarray):
-        return learner.fit(examples, F.col("lang").isin(languages[sides > 0].tolist()), ngrams.width)
-
-    classifiers = LinearModels.of(run_together(documents.sparkSession, fit_bit, codewords.T))
+    bits = (F.col("lang").isin(languages[sides > 0].tolist()) for sides in codewords.T)
+    classifiers = LinearModels.of([learner.fit(examples, bit, ngrams.width) for bit in bits])
     model = LanguageModel(tuple(languages.tolist()), codewords, np.ones_like(codewords), ngrams, classifiers)
     return replace(model, bit_weights=_bit_weights(model, labelled)) if codewords.size else model
 
