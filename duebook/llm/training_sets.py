@@ -21,7 +21,7 @@ FEATURES = "features"
 FOLD = "fold"
 MOST_CLASSES = 1_000
 
-_VALUES_PER_PART = 4_000_000
+_VALUES_PER_PART = 1_500_000
 
 
 def sample_labels(labels: DataFrame, columns: Sequence[str], max_rows: int, balance: str | None = None) -> DataFrame:
