@@ -16,6 +16,8 @@ FINGERPRINT = "fingerprint"
 # Each half of a 64-bit sum counts one bit of the hashes, so 32 sums count them all. No array is long enough to
 # overflow a half.
 _HALF = BITS // 2
+_BOTH_HALVES = 1 + 2**_HALF
+_FLAG_BIT = 30
 
 
 def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -38,11 +40,12 @@ def simhash(rows: DataFrame, hashes: Column, *keys: Column | str) -> DataFrame:
     features = rows.select(*keys, F.explode_outer(hashes).alias("feature"))
     names = features.columns[:-1]
     features = features.withColumn("feature", F.coalesce("feature", F.lit(0)))
-    sums = (F.expr(f"sum(feature >>> {bit} & {1 + 2**_HALF}L) AS votes_{bit}") for bit in range(_HALF))
-    counted = features.groupBy(*names).agg(F.count("*").alias("voters"), *sums)
-    votes = [f"votes_{bit % _HALF} >>> {bit // _HALF * _HALF} & {2**_HALF - 1}L" for bit in range(BITS)]
-    majority = " | ".join(f"(voters - 2 * ({count})) >>> {BITS - 1} << {bit}" for bit, count in enumerate(votes))
-    return counted.select(*names, F.expr(majority).alias(FINGERPRINT))
+    sums = (F.expr(f"sum(feature >>> {bit} & {_BOTH_HALVES}) AS votes_{bit}") for bit in range(_HALF))
+    # Added to a count, this carries into the flag bit exactly if the count is a majority. Settling two bits per step
+    # keeps the generated code short enough for the JVM to compile.
+    head_start = F.expr(f"({2**_FLAG_BIT - 1} - (count(*) >> 1)) * {_BOTH_HALVES} AS head_start")
+    flags = (f"((votes_{bit} + head_start) >>> {_FLAG_BIT} & {_BOTH_HALVES}) << {bit}" for bit in range(_HALF))
+    return features.groupBy(*names).agg(head_start, *sums).select(*names, F.expr(" | ".join(flags)).alias(FINGERPRINT))
 
 
 def bits_apart(one: Column, another: Column) -> Column:
