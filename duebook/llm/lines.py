@@ -126,11 +126,10 @@ def block_masks(wordings: int, max_distance: int) -> list[int]:
 
 def _repeated_places(lines: DataFrame, max_distance: int, min_similarity: float, slice_rows: int) -> DataFrame:
     """The ``document`` and ``line_no`` of every line that isn't the first of its group."""
-    worded = lines.select("document", "line_no", normal_words(F.col("line")).alias("words"))
-    hashed = worded.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
-    digest = F.when(F.size("words") > 0, F.xxhash64("words"))
-    hashed = hashed.select("document", "line_no", digest.alias(_DIGEST), F.array_distinct("words").alias("words"))
-    fingerprinted = simhash(hashed, F.col("words"), "document", "line_no", _DIGEST)
+    hashes = F.transform(normal_words(F.col("line")), lambda word: F.xxhash64(word))
+    digest = F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias(_DIGEST)
+    hashed = lines.withColumn("hashes", hashes).select("document", "line_no", digest, "hashes")
+    fingerprinted = simhash(hashed, F.array_distinct("hashes"), "document", "line_no", _DIGEST)
     occurrences = stage(fingerprinted.select(F.struct("document", "line_no").alias(_PLACE), *_WORDING))
     occurrences = occurrences.where(F.col(_DIGEST).isNotNull())
     wordings = stage(occurrences.groupBy(*_WORDING).agg(F.min(_PLACE).alias(_PLACE), F.count("*").alias("uses")))
@@ -146,18 +145,19 @@ def _variant_roots(
 ) -> DataFrame:
     """As ``node``, the first place of each wording that is linked to an earlier one."""
     masks = block_masks(wordings.count(), max_distance)
-    is_near = bits_apart(F.col(FINGERPRINT), F.col("other_fingerprint")) <= max_distance
 
-    def filed(rows: DataFrame) -> DataFrame:
+    def filed(rows: DataFrame, all_pairs: bool = True) -> DataFrame:
         keyed = rows.withColumn("mask", F.explode(F.lit(np.array(masks, np.int64))))
         bucket = F.xxhash64("mask", F.col(FINGERPRINT).bitwiseAND(F.col("mask")))
-        return tiled(keyed.select(bucket.alias(BUCKET), *rows.columns), _DIGEST, slice_rows)
+        return tiled(keyed.select(bucket.alias(BUCKET), *rows.columns), _DIGEST, slice_rows, all_pairs)
 
-    def meeting(entries: DataFrame, condition: Column, how: str) -> DataFrame:
-        others = entries.toDF(*(f"other_{name}" for name in entries.columns))
-        return entries.join(others, (F.col(BUCKET) == F.col("other_bucket")) & is_near & condition, how)
+    def meeting(entries: DataFrame, condition: str, how: str) -> DataFrame:
+        # As long as no column is renamed, both sides share one shuffle.
+        are_near = bits_apart(F.col(f"one.{FINGERPRINT}"), F.col(f"other.{FINGERPRINT}")) <= max_distance
+        are_wanted = F.expr(f"one.{BUCKET} = other.{BUCKET} AND {condition}")
+        return entries.alias("one").join(entries.alias("other"), are_near & are_wanted, how)
 
-    accompanied = meeting(filed(wordings.select(*_WORDING)), F.col(_DIGEST) != F.col("other_digest"), "left_semi")
+    accompanied = meeting(filed(wordings.select(*_WORDING)), f"one.{_DIGEST} != other.{_DIGEST}", "left_semi")
     suspects = stage(wordings.drop("uses").join(stage(accompanied.select(*_WORDING).distinct()), _WORDING, "left_semi"))
     texts = stage(_normal_forms(lines, suspects.select(_PLACE)))
 
@@ -171,12 +171,14 @@ def _variant_roots(
     turned = F.expr(f"{FINGERPRINT} << int({BUCKET} & 63) | {FINGERPRINT} >>> int(-({BUCKET} & 63))")
     in_order = Window.partitionBy(BUCKET).orderBy(turned, _DIGEST)
     previous = {f"other_{name}": F.lag(name).over(in_order) for name in (FINGERPRINT, _PLACE)}
-    neighbours = filed(suspects).withColumns(previous).where(is_near).select(_PLACE, "other_place")
+    is_near = bits_apart(F.col(FINGERPRINT), F.col("other_fingerprint")) <= max_distance
+    neighbours = filed(suspects, all_pairs=False).withColumns(previous).where(is_near).select(_PLACE, "other_place")
     joined = component_roots(verified(neighbours).select(_PLACE, "other_place"))
 
     grouped = suspects.join(joined.toDF(_PLACE, "root"), _PLACE, "left").withColumn("root", F.coalesce("root", _PLACE))
-    apart = meeting(filed(stage(grouped)), F.col("root") < F.col("other_root"), "inner")
-    bridges = verified(apart.select(_PLACE, "other_place", "root", "other_root")).select("root", "other_root")
+    apart = meeting(filed(stage(grouped)), "one.root < other.root", "inner")
+    pairs = apart.select("one.place", "other.place", "one.root", "other.root")
+    bridges = verified(pairs.toDF(_PLACE, "other_place", "root", "other_root")).select("root", "other_root")
     return joined.union(component_roots(bridges))
 
 

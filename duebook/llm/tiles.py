@@ -13,12 +13,12 @@ SLICE_ROWS = 2_048
 _SAMPLED_PER_SLICE = 32
 
 
-def tiled(entries: DataFrame, member: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def tiled(entries: DataFrame, member: str, slice_rows: int = SLICE_ROWS, all_pairs: bool = True) -> DataFrame:
     """Replace every ``bucket`` of more than about ``slice_rows`` entries by tiles of about twice that.
 
     Such a bucket is cut into slices by a hash of the column ``member``, and there is a tile for every two slices,
     so any two of its entries still meet. Sizes are estimated from a share of the members; they only decide where
-    entries meet, never whether they do.
+    entries meet, never whether they do. Without ``all_pairs``, just neighbouring slices meet, at a linear cost.
     """
     stride = max(1, slice_rows // _SAMPLED_PER_SLICE)
     sampled = entries.where(F.pmod(F.xxhash64(member), F.lit(stride)) == 0)
@@ -29,7 +29,8 @@ def tiled(entries: DataFrame, member: str, slice_rows: int = SLICE_ROWS) -> Data
 
     slices = F.col("slices")
     own = F.pmod(F.hash(member), slices)
-    partners = F.explode_outer(F.array_remove(F.sequence(F.lit(0), slices - 1), own))
-    spread = entries.join(crowded, BUCKET, "left").withColumn("partner", partners)
+    ring = F.when(slices.isNotNull(), F.array(F.pmod(own - 1, slices), F.pmod(own + 1, slices)))
+    partners = F.array_remove(F.sequence(F.lit(0), slices - 1), own) if all_pairs else ring
+    spread = entries.join(crowded, BUCKET, "left").withColumn("partner", F.explode_outer(partners))
     tile = F.xxhash64(BUCKET, F.least(own, "partner"), F.greatest(own, "partner"))
     return spread.withColumn(BUCKET, F.when(slices.isNull(), F.col(BUCKET)).otherwise(tile)).select(*entries.columns)
