@@ -68,7 +68,8 @@ def dedup_lines(
 
     text = F.when(F.col(removed).isNull(), F.col(TEXT)).otherwise(let(F.split(TEXT, "\n"), without_repeats))
     count = {count_as: F.zeroifnull(F.array_size(removed))} if count_as else {}
-    joined = documents.join(by_document, key == F.col(document), "left")
+    # The lists grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    joined = documents.join(by_document.hint("shuffle_hash"), key == F.col(document), "left")
     return joined.withColumns({TEXT: text, **count}).drop(document, removed)
 
 
