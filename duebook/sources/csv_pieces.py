@@ -34,7 +34,7 @@ CHECKED_SCHEMA = pa.schema(
 _SEARCH_BYTES = 2**16
 
 
-def survey_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the lines that start in each range: the answers if they begin outside a quoted cell, and inside one."""
     for block in one_by_one(batches):
         with open_file(block) as file:

@@ -185,7 +185,7 @@ def _checked_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame
     checked = (
         ranges.withColumn("end", F.least(F.col("start") + piece_bytes, "size"))
         .repartition(tasks)
-        .mapInArrow(csv_pieces.survey_blocks, _typed(csv_pieces.BLOCK_SCHEMA))
+        .mapInArrow(csv_pieces.scan_blocks, _typed(csv_pieces.BLOCK_SCHEMA))
         .groupBy("file_path")
         .applyInArrow(csv_pieces.chain_blocks, _typed(csv_pieces.PIECE_SCHEMA))
         .repartition(tasks)
