@@ -34,8 +34,8 @@ OPEN_SEQUENCES = 1_024
 
 _PLACE = {DOC_ID: pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "offset": pa.int64()}
 _SEQUENCE_SCHEMA = pa.schema({"sequence_id": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(pa.struct(_PLACE))})
-_ENCODED_BYTES = 2**22
-_SEQUENCES_PER_BATCH = 512
+_ENCODED_BYTES = 2**20
+_SEQUENCES_PER_BATCH = 128
 
 
 class _Piece(NamedTuple):
@@ -94,9 +94,10 @@ def pack_documents(
     """
     if capacity < 1 or most_open < 1:
         raise ValueError("capacity and most_open must be positive")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     rows = documents.select(F.col(DOC_ID).cast("long"), readable(TEXT).alias(TEXT)).sortWithinPartitions(DOC_ID, TEXT)
-    pack = partial(_pack_partition, definition=definition, capacity=capacity, most_open=most_open, end_id=end_id)
+    pack = partial(_pack_partition, tokenizer=tokenizer, capacity=capacity, most_open=most_open, end_id=end_id)
     return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_SEQUENCE_SCHEMA))
 
 
@@ -108,18 +109,26 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, most_open: int, end_id: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, most_open: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     end = np.array([end_id], ID_TYPE).tobytes()
-    pieces = _pieces(chain([first], batches), TextEncoder(definition.value), capacity, end)
+    pieces = _pieces(chain([first], batches), _encoder(tokenizer.value), capacity, end)
     closed = best_fit(((piece.length, piece) for piece in pieces), capacity, most_open)
     numbered = enumerate(closed, first["partition"][0].as_py() << 32)
     while rows := [_sequence(*sequence) for sequence in islice(numbered, _SEQUENCES_PER_BATCH)]:
         yield pa.RecordBatch.from_pylist(rows, _SEQUENCE_SCHEMA)
+    pa.default_memory_pool().release_unused()
+
+
+def _encoder(tokenizer: dict) -> TextEncoder:
+    """A Python worker keeps its copy of a broadcast from task to task, and with it one encoder and its memo."""
+    if "encoder" not in tokenizer:
+        tokenizer["encoder"] = TextEncoder(tokenizer["definition"])
+    return tokenizer["encoder"]
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, capacity: int, end: bytes) -> Iterator[_Piece]:

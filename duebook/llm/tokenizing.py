@@ -12,10 +12,10 @@ from tokenizers import Tokenizer
 
 # Ids are little-endian unsigned 32-bit integers, which is how training loaders map them into memory.
 ID_TYPE = np.dtype("<u4")
-MEMO_WORDS = 600_000
+MEMO_WORDS = 400_000
 
 _LONGEST_MEMO_WORD = 40
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 2_000
 # The bytes that white space can begin with in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
