@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,19 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 2**18
 # Every row counts as this much more text, which bounds the rows of a slice too.
 ROW_BYTES = 256
+BATCH_BYTES = 2**21
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """Have the session send Python about ``size`` bytes at a time, unless it already has a limit of its own.
+
+    Spark's default suits short rows. Of documents it makes batches of tens of megabytes, which every task holds
+    several times outside the heap. A text is never cut: a longer one just ends its batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, size)
 
 
 def readable(text: Column | str) -> Column:
