@@ -1,49 +1,58 @@
 """Removing lines that a corpus repeats, also with small changes. Everything here is a Spark expression.
 
 A line is normalised to its lower-cased runs of letters, joined by spaces, so case, numbers, punctuation and spacing
-don't matter. Equal normal forms are one *wording*. Two wordings link if the SimHashes of their sets of words are
-within ``max_distance`` bits and their edit similarity, one less the Levenshtein distance per character of the longer,
-is at least ``min_similarity``. Of every connected group, only the first occurrence in the corpus stays.
-
-Near fingerprints agree on some blocks of their bits, by the pigeonhole principle, so candidates meet in equi-joins
-(Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). A group of variants is never expanded into all its
-pairs. Wordings are first verified against their neighbours in sorted order, which connects most of a group at linear
-cost; then only the candidates that are still in different groups are verified, so no link is lost.
+don't matter. Equal normal forms are one *wording*. Two wordings link if their edit similarity, one less the
+Levenshtein distance per character of the longer, is at least ``min_similarity``. Of every connected group, only the
+first occurrence in the corpus stays.
+
+Candidates meet in equi-joins on many bands of the MinHash of their character n-grams. Every link is verified, but
+the search is probabilistic: a pair that shares two thirds of its n-grams is all but sure to meet, one that shares
+half does 19 times in 20, and one with typos in most of its words often doesn't.
+
+A group of variants is never expanded into all its pairs. Wordings are first verified against their neighbours in
+sorted order, which connects most of a group at linear cost; then only the candidates that are still in different
+groups are verified, so no candidate's link is lost.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations, pairwise
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import TEXT, identified, let, spare_name
-from duebook.llm.simhash import BITS, FINGERPRINT, as_long, bits_apart, simhash
+from duebook.llm.minhash import BANDS, GRAM, SIGNATURE, SKETCH, agreements, banded, minhash
 from duebook.llm.tiles import BUCKET, SLICE_ROWS, tiled
 from duebook.operators.graph import component_roots
 from duebook.operators.skew import salted_join
 from duebook.sources.scratch import stage
 
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
-# A place is a document and a line number. A wording is known by two hashes, and named by its first place.
-_PLACE, _DIGEST = "place", "digest"
-_WORDING = [FINGERPRINT, _DIGEST]
-# Unrelated lines share their commonest words, so their fingerprints agree on this share of the bits.
-_CHANCE_AGREEMENT = 0.54
-# Shuffling one entry costs as much as comparing so many fingerprints.
-_ENTRY_COST = 150
+# A place is a document and a line number. A wording is known by two hashes and its length, and named by its first
+# place.
+_PLACE, _DIGEST, _LENGTH = "place", "digest", "length"
+_WORDING = [_DIGEST, "second_digest", _LENGTH]
+# Long lines share many short n-grams by chance, so n starts at 2 and grows by one above each of these lengths.
+_GRAM_STEPS = (20, 50, 200, 800, 3_200)
+# Sketches that agree on fewer hashes share under a third of their n-grams, and have met by chance.
+_MIN_AGREEMENTS = 24
+# One pass shuffles so many entries per signature of the corpus, or so many in all if that is more.
+_PASS_BANDS, _PASS_ENTRIES = 8, 4_000_000
+# These two only spare work: the bands in which neighbours are tried, and the words that an alignment looks ahead.
+_NEIGHBOUR_BANDS, _LOOKAHEAD = 4, 1_024
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The filter for wanted lines has at most this many 64-bit cells, however many lines there are.
 _FILTER_CELLS = 2**20
 
 
 def dedup_lines(
     documents: DataFrame,
-    max_distance: int = MAX_DISTANCE,
+    *,
     min_similarity: float = MIN_SIMILARITY,
     count_as: str | None = "n_removed",
     slice_rows: int = SLICE_ROWS,
@@ -57,7 +66,8 @@ def dedup_lines(
     """
     documents, key = identified(documents)
     lines = documents.select(key.alias("document"), F.posexplode(F.split(TEXT, "\n")).alias("line_no", "line"))
-    repeats = _repeated_places(lines, max_distance, min_similarity, slice_rows)
+    with _short_lived_shuffles(documents.sparkSession):
+        repeats = _repeated_places(lines, min_similarity, slice_rows)
 
     document, removed = spare_name(), spare_name()
     by_document = stage(repeats.groupBy("document").agg(F.collect_list("line_no")).toDF(document, removed))
@@ -82,7 +92,7 @@ def is_similar(one: Column, another: Column, min_similarity: float) -> Column:
     """Whether two texts of words and single spaces have at least this edit similarity.
 
     Levenshtein's distance is quadratic in the length. So the words that both begin and end with are set aside,
-    which doesn't change it, and it isn't computed if replacing the rest word for word is cheap enough already.
+    which doesn't change it, and it isn't computed if a greedy alignment of the other words is cheap enough already.
     """
     allowed = F.floor(F.greatest(F.length(one), F.length(another)) * (1 - min_similarity) + 1e-9).cast("int")
 
@@ -96,11 +106,8 @@ def is_similar(one: Column, another: Column, min_similarity: float) -> Column:
         agreements = F.array_append(F.zip_with(words["left"], words["right"], F.equal_null), False)
         return let(F.array_position(agreements, False).cast("int"), from_place)
 
-    def replacing(left: Column, right: Column) -> Column:
-        return F.when(left == right, 0).otherwise(F.greatest(F.length(left), F.length(right)) + 1)
-
     def within_limit(rests: Column) -> Column:
-        at_most = F.aggregate(F.zip_with(rests["left"], rests["right"], replacing), F.lit(0), lambda a, b: a + b)
+        at_most = _aligning_cost(rests["left"], rests["right"])
         # Each word keeps the space after it, so that a rest of no words is shorter by that space too.
         left, right = (F.array_join(F.array_append(rests[side], ""), " ") for side in ("left", "right"))
         return (at_most <= allowed) | (F.call_function("levenshtein", left, right, allowed) >= 0)
@@ -109,77 +116,136 @@ def is_similar(one: Column, another: Column, min_similarity: float) -> Column:
     return let(let(let(words, reversed_rests), reversed_rests), within_limit)
 
 
-def block_masks(wordings: int, max_distance: int) -> list[int]:
-    """Masks such that two fingerprints within the distance are equal under at least one.
+def _aligning_cost(left: Column, right: Column) -> Column:
+    """An upper bound on the edit distance of two arrays of words, from one greedy walk along both.
 
-    With the bits cut into blocks, all but ``max_distance`` blocks are equal, and there is a mask for each such
-    choice. More blocks mean more masks but fewer chance meetings; their number is the cheapest for so many wordings.
+    Where they differ, one side skips ahead to the other's next three words. Failing that, one word is replaced.
     """
 
-    def cost(blocks: int) -> float:
-        meetings = wordings * _CHANCE_AGREEMENT ** (BITS * (blocks - max_distance) / blocks)
-        return math.comb(blocks, max_distance) * (_ENTRY_COST + meetings)
+    def triples(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+
+    # A state holds how many words of each side are done, and their cost.
+    def replacing(state: Column, skip: Column) -> Column:
+        skipped = (F.slice(words, state[side] + 1, skip[side]) for side, words in enumerate((left, right)))
+        cost = F.greatest(*(F.length(F.array_join(F.array_append(words, ""), " ")) for words in skipped))
+        return F.array(state[0] + skip[0], state[1] + skip[1], state[2] + cost)
+
+    def walk(anchors: Column) -> Column:
+        def advance(state: Column, _: Column) -> Column:
+            def gap(side: int) -> Column:
+                ahead = F.slice(anchors[side], state[side] + 2, _LOOKAHEAD)
+                return F.array_position(ahead, F.get(anchors[1 - side], state[1 - side])).cast("int")
+
+            skip = F.when(gap(0) > 0, F.array(gap(0), F.lit(0))).when(gap(1) > 0, F.array(F.lit(0), gap(1)))
+            skipping = let(skip.otherwise(F.lit([1, 1])), lambda words: replacing(state, words))
+            agree = F.equal_null(F.get(left, state[0]), F.get(right, state[1]))
+            return F.when(agree, F.array(state[0] + 1, state[1] + 1, state[2])).otherwise(skipping)
+
+        rests = F.array(F.size(left), F.size(right))
+        return F.aggregate(left, F.lit([0, 0, 0]), advance, lambda state: replacing(state, rests)[2])
+
+    return let(F.array(triples(left), triples(right)), walk)
 
-    count = min(range(max_distance + 1, BITS + 1), key=cost)
-    blocks = [2**end - 2**start for start, end in pairwise(BITS * block // count for block in range(count + 1))]
-    return [as_long(sum(equal)) for equal in combinations(blocks, count - max_distance)]
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files as soon as its result is staged, so that passes don't add up on disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
-def _repeated_places(lines: DataFrame, max_distance: int, min_similarity: float, slice_rows: int) -> DataFrame:
+
+def _gram_size(length: Column) -> Column:
+    return sum(((length > step).cast("int") for step in _GRAM_STEPS), F.lit(2))
+
+
+def _repeated_places(lines: DataFrame, min_similarity: float, slice_rows: int) -> DataFrame:
     """The ``document`` and ``line_no`` of every line that isn't the first of its group."""
-    hashes = F.transform(normal_words(F.col("line")), lambda word: F.xxhash64(word))
-    digest = F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias(_DIGEST)
-    hashed = lines.withColumn("hashes", hashes).select("document", "line_no", digest, "hashes")
-    fingerprinted = simhash(hashed, F.array_distinct("hashes"), "document", "line_no", _DIGEST)
-    occurrences = stage(fingerprinted.select(F.struct("document", "line_no").alias(_PLACE), *_WORDING))
-    occurrences = occurrences.where(F.col(_DIGEST).isNotNull())
-    wordings = stage(occurrences.groupBy(*_WORDING).agg(F.min(_PLACE).alias(_PLACE), F.count("*").alias("uses")))
-
-    roots = _variant_roots(wordings, lines, max_distance, min_similarity, slice_rows)
-    copied = wordings.where(F.col("uses") > 1).select(*_WORDING, F.col(_PLACE).alias("first"))
+    length = F.col(_LENGTH)
+    forms = lines.withColumn("form", F.array_join(normal_words(F.col("line")), " "))
+    forms = forms.withColumns(dict(zip(_WORDING, (F.xxhash64("form"), F.hash("form"), F.length("form")))))
+    # A line is also signed with the n of every shorter line that it can be similar to.
+    sizes = F.when(length > 0, F.sequence(_gram_size(F.floor(length * min_similarity)), _gram_size(length)))
+    signed = minhash(forms.withColumn(GRAM, F.explode(sizes)), "form", "document", "line_no", *_WORDING)
+    signed = stage(signed.select(F.struct("document", "line_no").alias(_PLACE), *_WORDING, GRAM, *SIGNATURE))
+    wordings = signed.groupBy(*_WORDING, GRAM, *SIGNATURE).agg(F.min(_PLACE).alias(_PLACE), F.count("*").alias("uses"))
+    wordings = stage(wordings)
+
+    roots = _variant_roots(wordings.drop("second_digest", "uses"), lines, min_similarity, slice_rows)
+    is_own = F.col(GRAM) == _gram_size(length)
+    occurrences = signed.where(is_own).select(_PLACE, *_WORDING)
+    copied = wordings.where(is_own & (F.col("uses") > 1)).select(*_WORDING, F.col(_PLACE).alias("first"))
     copies = salted_join(occurrences, copied, _WORDING).where(F.col(_PLACE) != F.col("first"))
     return copies.select(f"{_PLACE}.*").union(roots.select("node.*"))
 
 
-def _variant_roots(
-    wordings: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float, slice_rows: int
-) -> DataFrame:
+def _variant_roots(wordings: DataFrame, lines: DataFrame, min_similarity: float, slice_rows: int) -> DataFrame:
     """As ``node``, the first place of each wording that is linked to an earlier one."""
-    masks = block_masks(wordings.count(), max_distance)
+    pass_entries = max(_PASS_BANDS * wordings.count(), _PASS_ENTRIES)
 
-    def filed(rows: DataFrame, all_pairs: bool = True) -> DataFrame:
-        keyed = rows.withColumn("mask", F.explode(F.lit(np.array(masks, np.int64))))
-        bucket = F.xxhash64("mask", F.col(FINGERPRINT).bitwiseAND(F.col("mask")))
-        return tiled(keyed.select(bucket.alias(BUCKET), *rows.columns), _DIGEST, slice_rows, all_pairs)
+    def filed(rows: DataFrame, bands: Sequence[int], all_pairs: bool = True) -> DataFrame:
+        return tiled(banded(rows, bands, BUCKET), _DIGEST, slice_rows, all_pairs)
 
-    def meeting(entries: DataFrame, condition: str, how: str) -> DataFrame:
+    def in_all_bands(rows: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        passes = max(math.ceil(BANDS * rows.count() / pass_entries), 1)
+        found = (stage(search(filed(rows, range(first, BANDS, passes))).distinct()) for first in range(passes))
+        return reduce(lambda one, another: one.union(another), found)
+
+    def are_near(one: str, other: str) -> Column:
+        lengths = F.col(one + _LENGTH), F.col(other + _LENGTH)
+        lengths_fit = F.least(*lengths) >= F.greatest(*lengths) * min_similarity - 1e-6
+        return lengths_fit & (agreements(one, other) >= _MIN_AGREEMENTS)
+
+    def meeting(ones: DataFrame, others: DataFrame, condition: str, how: str) -> DataFrame:
         # As long as no column is renamed, both sides share one shuffle.
-        are_near = bits_apart(F.col(f"one.{FINGERPRINT}"), F.col(f"other.{FINGERPRINT}")) <= max_distance
         are_wanted = F.expr(f"one.{BUCKET} = other.{BUCKET} AND {condition}")
-        return entries.alias("one").join(entries.alias("other"), are_near & are_wanted, how)
+        return ones.alias("one").join(others.alias("other").hint("merge"), are_near("one.", "other.") & are_wanted, how)
 
-    accompanied = meeting(filed(wordings.select(*_WORDING)), f"one.{_DIGEST} != other.{_DIGEST}", "left_semi")
-    suspects = stage(wordings.drop("uses").join(stage(accompanied.select(*_WORDING).distinct()), _WORDING, "left_semi"))
-    texts = stage(_normal_forms(lines, suspects.select(_PLACE)))
+    def accompanied(entries: DataFrame) -> DataFrame:
+        return meeting(entries, entries, f"one.{_DIGEST} != other.{_DIGEST}", "left_semi").select(_DIGEST)
+
+    suspects = stage(wordings.join(in_all_bands(wordings.drop(_PLACE), accompanied), _DIGEST, "left_semi"))
+    texts = stage(_normal_forms(lines, suspects.select(_PLACE).distinct()))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = stage(pairs.distinct())
         halves = salted_join(pairs, texts, [_PLACE])
-        both = salted_join(halves, texts.toDF("other_place", "other_form"), ["other_place"], keys_from=pairs)
+        # A broadcast would leave all the verifying to the few tasks that read the pairs.
+        others = texts.toDF("other_place", "other_form").hint("merge")
+        both = salted_join(halves, others, ["other_place"], keys_from=pairs)
         return both.where(is_similar(F.col("form"), F.col("other_form"), min_similarity))
 
-    # Each bucket sorts by a rotation of its own, so that a wording has other neighbours in each.
-    turned = F.expr(f"{FINGERPRINT} << int({BUCKET} & 63) | {FINGERPRINT} >>> int(-({BUCKET} & 63))")
-    in_order = Window.partitionBy(BUCKET).orderBy(turned, _DIGEST)
-    previous = {f"other_{name}": F.lag(name).over(in_order) for name in (FINGERPRINT, _PLACE)}
-    is_near = bits_apart(F.col(FINGERPRINT), F.col("other_fingerprint")) <= max_distance
-    neighbours = filed(suspects, all_pairs=False).withColumns(previous).where(is_near).select(_PLACE, "other_place")
+    # Each bucket has an order of its own, so that a wording has other neighbours in each.
+    in_order = Window.partitionBy(BUCKET).orderBy(F.xxhash64(BUCKET, _DIGEST))
+    previous = {f"other_{name}": F.lag(name).over(in_order) for name in (_PLACE, _LENGTH, *SKETCH)}
+    neighbours = filed(suspects, range(_NEIGHBOUR_BANDS), all_pairs=False).withColumns(previous)
+    neighbours = neighbours.where(are_near("", "other_")).where("other_place IS NOT NULL").select(_PLACE, "other_place")
     joined = component_roots(verified(neighbours).select(_PLACE, "other_place"))
 
+    def apart(entries: DataFrame) -> DataFrame:
+        # Smaller groups look for larger ones, so a bucket's largest group is never compared with itself.
+        largest = F.max("rank").over(Window.partitionBy(BUCKET))
+        smaller = entries.withColumn("largest", largest).where(F.col("rank") < F.col("largest"))
+        met = meeting(smaller, entries, "one.rank < other.rank", "inner")
+        pairs = met.select("one.place", "other.place", "one.rank.root", "other.rank.root")
+        return pairs.toDF(_PLACE, "other_place", "root", "other_root")
+
     grouped = suspects.join(joined.toDF(_PLACE, "root"), _PLACE, "left").withColumn("root", F.coalesce("root", _PLACE))
-    apart = meeting(filed(stage(grouped)), "one.root < other.root", "inner")
-    pairs = apart.select("one.place", "other.place", "one.root", "other.root")
-    bridges = verified(pairs.toDF(_PLACE, "other_place", "root", "other_root")).select("root", "other_root")
+    sized = salted_join(grouped, joined.groupBy("root").count(), ["root"], "left", keys_from=joined)
+    ranked = stage(sized.select(*suspects.columns, F.struct(F.zeroifnull("count").alias("size"), "root").alias("rank")))
+    pairs = in_all_bands(ranked, apart)
+
+    # One link is enough for two groups, so their other pairs are verified only if the first is no link.
+    ends = ["root", "other_root"]
+    firsts = pairs.groupBy(*ends).agg(F.min(F.struct(_PLACE, "other_place")).alias("pair")).select(*ends, "pair.*")
+    firsts = stage(firsts)
+    bridges = stage(verified(firsts).select(*ends))
+    rest = pairs.join(bridges, ends, "left_anti").join(firsts, [_PLACE, "other_place"], "left_anti")
+    bridges = bridges.union(verified(rest).select(*ends))
     return joined.union(component_roots(bridges))
 
 

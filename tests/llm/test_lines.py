@@ -2,15 +2,16 @@
 
 import random
 import re
+from functools import cache
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from duebook.llm import lines
-from duebook.llm.lines import block_masks, dedup_lines, is_similar
+from duebook.llm.lines import dedup_lines, is_similar
 from duebook.sources.scratch import stage
 from tests.llm.corpus import by_id, components, prose, runs_python, table, with_clashing_columns, words
 
@@ -28,19 +29,25 @@ def similar_by_hand(one, another, percent=80):
     return 100 * levenshtein(one, another) <= (100 - percent) * max(len(one), len(another))
 
 
-def fingerprint_by_hand(form):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form.split())]
-    return sum((2 * sum(value >> bit & 1 for value in hashes) > len(hashes)) << bit for bit in range(64))
+def similar_pairs(forms):
+    """Every pair is compared, by an edit distance that isn't Spark's."""
+    query = """
+        WITH forms AS (SELECT unnest(?) AS form)
+        SELECT a.form, b.form FROM forms a JOIN forms b ON a.form < b.form
+        WHERE 5 * levenshtein(a.form, b.form) <= greatest(length(a.form), length(b.form))
+    """
+    return duckdb.execute(query, [list(forms)]).fetchall()
 
 
-def deduplicated_by_hand(texts):
+@cache
+def deduplicated_by_hand(*texts):
     def form_of(line):
         return " ".join(re.findall(r"[^\W\d_]+", line.lower()))
 
-    prints = {form: fingerprint_by_hand(form) for text in texts for form in map(form_of, text.split("\n")) if form}
-    near = [pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 3]
-    roots, seen = components(prints, [pair for pair in near if similar_by_hand(*pair)]), set()
-    assert 0 < len(set(roots.values())) < len(roots) - 50 and not all(roots[a] == roots[b] for a, b in near)
+    forms = {form for text in texts for form in map(form_of, text.split("\n")) if form}
+    roots, seen = components(forms, similar_pairs(forms)), set()
+    assert 0 < len(set(roots.values())) < len(roots) - 50
+    assert any(roots[a] != roots[b] and set(a.split()) == set(b.split()) for a, b in combinations(forms, 2))
 
     def is_first(line):
         root = roots.get(form_of(line))
@@ -57,11 +64,18 @@ def edited(original, chance, edits):
     return " ".join(changed) or "x"
 
 
-@pytest.mark.parametrize(("wordings", "masks"), [(0, 4), (10**5, 4), (10**8, 10), (10**11, 35)])
-def test_near_fingerprints_are_equal_under_some_mask_at_every_size(wordings, masks):
-    found = block_masks(wordings, 3)
-    assert len(found) == masks
-    assert all(any(not sum(1 << bit for bit in bits) & mask for mask in found) for bits in combinations(range(64), 3))
+def test_a_line_with_one_other_word_is_a_repeat_at_every_length(spark, monkeypatch):
+    chance, texts = random.Random(1), []
+    for seed, size in enumerate([8, 10, 14, 19, 25, 40, 57, 100] * 10):
+        own = words(size, seed, "bb")
+        texts.append(" ".join(own))
+        own[chance.randrange(size)] = prose(1, -seed, "bb")
+        texts.append(" ".join(own))
+    texts.append(" ".join(reversed(texts[0].split())))
+
+    monkeypatch.setattr(lines, "_PASS_ENTRIES", 8_000)
+    found = by_id(dedup_lines(table(spark, enumerate(texts))))
+    assert [found[number].text for number in range(len(texts))] == deduplicated_by_hand(*texts)
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
@@ -89,7 +103,7 @@ def test_the_result_equals_that_of_comparing_every_pair(spark, monkeypatch, slic
 
     monkeypatch.setattr(lines, "stage", stage_natively)
     found = by_id(stage_natively(dedup_lines(table(spark, enumerate(texts)), slice_rows=slice_rows)))
-    assert [found[number].text for number in range(len(texts))] == deduplicated_by_hand(texts)
+    assert [found[number].text for number in range(len(texts))] == deduplicated_by_hand(*texts)
 
 
 def test_odd_rows(spark):
