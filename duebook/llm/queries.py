@@ -88,11 +88,11 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that are read back from the output.
 
-    SHA-256 has to see a conversation in one piece, so this report, unlike the formatting, gathers its parts. Doing
-    that first lets one shuffle serve both.
+    SHA-256 has to see a conversation in one piece, so this report gathers what was read back from its parts. The
+    formatting and the round trip come before that, so they stay spread by part.
     """
     template = chat.ChatTemplate()
-    parts = chat.format_conversations(conversations.repartition("conv_id"), template)
+    parts = chat.format_conversations(conversations, template)
     parts = parts.withColumn("turns", template.parse(F.col(TEXT)))
     transcript = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn[TEXT], F.lit("")))
     read_back = F.struct(

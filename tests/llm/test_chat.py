@@ -91,6 +91,15 @@ def test_a_long_conversation_comes_in_parts_that_make_up_the_whole(spark):
     assert len(parts) == 3 and "".join(part.text for part in parts) == format_conversations(rows).first().text
 
 
+def test_digests_gather_a_conversation_only_after_its_parts_are_read_back(spark):
+    digests = chat_digests(table(spark, [(1, place, "assistant", str(place)) for place in range(600)], SCHEMA))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    shuffles = list(re.finditer(r"Exchange hashpartitioning\((.*), \d+\)", plan))
+    assert [shuffle[1].count("#") for shuffle in shuffles] == [1, 2]
+    assert shuffles[0].end() < plan.index("Generate inline") < shuffles[1].start()
+    assert digests.first()[1:5] == expected_digests([("assistant", str(place)) for place in range(600)])
+
+
 def test_odd_rows(spark):
     long = "< [x \\ </s>" * 50_000
     rows = [
