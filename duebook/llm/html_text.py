@@ -6,7 +6,8 @@ labelled pages: a word scores the share of its like that were content, and a tag
 the tags between paragraphs cost next to nothing, while those that only surround articles cost many words.
 
 Tokens are alike if they have the same kind, zone and side. The side says whether a token is inside or outside the
-element that its page marks as the article; a page that marks none is scored by the counts that ignore sides.
+elements that its page marks as the article, taken with their headline; a page that marks none is scored by the counts
+that ignore sides.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -130,7 +131,9 @@ def _blocks(tokens: Sequence[Token]) -> dict[int, str]:
 def _feature(token: Token, marked: range) -> tuple[str, str, str]:
     """All inline and unknown tags are one kind, which bounds the number of features."""
     is_distinct = token.kind == WORDS or token.element.name in BLOCK_TAGS
-    side = INSIDE if token.block in marked else OUTSIDE if marked else UNMARKED
+    # The tag that opens the article is outside, or its like would learn to cost much between the article's parts too.
+    is_opening = token.block == marked.start and token.kind in BLOCK_TAGS
+    side = INSIDE if token.block in marked and not is_opening else OUTSIDE if marked else UNMARKED
     return token.kind if is_distinct else _INLINE, token.element.zone, side
 
 
@@ -173,18 +176,46 @@ def _known_blocks(tokens: Sequence[Token], known_text: str) -> set[int]:
 
 
 def _marked_blocks(tokens: Sequence[Token]) -> range:
-    """The blocks of the page's ``article`` element, or failing that, of one that is named like one.
+    """The blocks of the page's article: sibling elements that are ``article`` or named like one, and their headline.
 
-    It must have the headline or a third of the words, which a teaser doesn't. Of several, the wordiest counts.
+    Together they must have the headline or a third of the words. Of several such sets the wordiest counts, but
+    ``article`` elements with a third of the words come first.
     """
-    page_words = sum(token.size for token in tokens if _is_text(token))
-
-    def is_marked(element: Element) -> bool:
-        is_substantial = element.zone != FURNITURE and (element.has_headline or 3 * element.words >= page_words)
-        return element.is_article and is_substantial
-
-    ends = [token for token in tokens if token.kind.startswith("/") and is_marked(token.element)]
-    if not ends:
+    sizes = [0] * (tokens[-1].block + 1 if tokens else 0)
+    starts: dict[Element, int] = {}
+    siblings: dict[tuple[Element, str], dict[Element, range]] = {}
+    for token in tokens:
+        element = token.element
+        start = starts.setdefault(element, token.block)
+        sizes[token.block] += token.size * (_is_text(token) and element.zone != LINK)
+        if element.is_article and element.zone != FURNITURE and token.kind.startswith("/"):
+            siblings.setdefault((element.parent, element.name), {})[element] = range(start, token.block)
+    before = [0, *accumulate(sizes)]
+
+    def words(*spans: range) -> int:
+        return sum(before[span.stop] - before[span.start] for span in spans)
+
+    def is_long(*spans: range) -> bool:
+        return 3 * words(*spans) >= before[-1]
+
+    def rank(parts: Mapping[Element, range]) -> tuple[bool, int]:
+        return next(iter(parts)).name == "article" and is_long(*parts.values()), words(*parts.values())
+
+    found = [own for own in siblings.values() if is_long(*own.values()) or any(part.has_headline for part in own)]
+    if not found:
         return range(0)
-    end = max(ends, key=lambda token: (token.element.name == "article", token.element.words))
-    return range(next(token.block for token in tokens if token.element is end.element), end.block)
+    parts = max(found, key=rank)
+    main = max(parts, key=lambda part: words(parts[part]))
+
+    def is_teaser(part: Element) -> bool:
+        return not words(parts[part]) or (part.has_headline and main.has_headline and not is_long(parts[part]))
+
+    kept = [part for part in parts if part is main or not is_teaser(part)]
+    start, stop = parts[kept[0]].start, parts[kept[-1]].stop
+    if not any(part.has_headline for part in kept):
+        # A headline within an article that has already ended is that article's own.
+        ended = [span for own in siblings.values() for part, span in own.items() if part.name == "article"]
+        earliest = max((span.stop for span in ended if span.stop <= start), default=0)
+        headlines = (block for element, block in starts.items() if element.name == "h1" and element.zone != FURNITURE)
+        start = max((block for block in headlines if earliest <= block < start), default=start)
+    return range(start, stop)
