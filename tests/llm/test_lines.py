@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import lines
 from duebook.llm.lines import dedup_lines, is_similar
+from duebook.llm.minhash import BANDS, banded, minhash
 from duebook.sources.scratch import stage
 from tests.llm.corpus import by_id, components, prose, runs_python, table, with_clashing_columns, words
 
@@ -106,6 +107,38 @@ def test_the_result_equals_that_of_comparing_every_pair(spark, monkeypatch, slic
     assert [found[number].text for number in range(len(texts))] == deduplicated_by_hand(*texts)
 
 
+def test_a_wording_is_signed_once_and_shuffled_about_once_per_band(spark, monkeypatch):
+    variants = [f"{prose(60, seed)} {ending}" for seed in range(20) for ending in ("one", "two")]
+    signed, filed = [], []
+
+    def counting_minhash(rows, *arguments):
+        signed.append(rows.count())
+        return minhash(rows, *arguments)
+
+    def counting_banded(rows, bands, key_as):
+        filed.append(rows.count() * len(bands))
+        return banded(rows, bands, key_as)
+
+    monkeypatch.setattr(lines, "minhash", counting_minhash)
+    monkeypatch.setattr(lines, "banded", counting_banded)
+    found = by_id(dedup_lines(table(spark, enumerate(variants * 3))))
+    assert {key: row.text for key, row in found.items() if row.text} == dict(list(enumerate(variants))[::2])
+    assert signed == [len(variants)]
+    assert BANDS * len(variants) <= sum(filed) < 1.1 * BANDS * len(variants)
+
+
+@pytest.mark.parametrize("slice_rows", [32, 2_048])
+def test_groups_of_every_size_meet_each_other_but_not_themselves(spark, slice_rows):
+    roots = [0] * 70 + [70] * 64 + [134] * 63 + [197] * 2 + [199, 200]
+    alike = [(node, "all have one signature", 22, 3) for node in range(len(roots))]
+    signed = minhash(table(spark, alike, "node long, form string, length int, gram int"), "form", "node", "length")
+    joined = table(spark, [(node, root) for node, root in enumerate(roots) if node != root], "node long, root long")
+    pairs = lines._pairs_across(signed, joined, 0.8, slice_rows).collect()
+    assert all((pair.root, pair.other_root) == (roots[pair.node], roots[pair.other_node]) for pair in pairs)
+    across = {(a, b) for a, b in combinations(range(len(roots)), 2) if roots[a] != roots[b]}
+    assert {tuple(sorted(pair[:2])) for pair in pairs} == across
+
+
 def test_odd_rows(spark):
     long = prose(80_000, "long")
     rows = [
