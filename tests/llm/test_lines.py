@@ -8,11 +8,12 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from duebook.llm import lines
-from duebook.llm.lines import dedup_lines, is_similar
-from duebook.llm.minhash import BANDS, banded, minhash
+from duebook.llm.lines import dedup_lines, is_similar, normal_form
+from duebook.llm.minhash import BANDS, HASHES, SIGNATURE, banded, minhash
 from duebook.sources.scratch import stage
 from tests.llm.corpus import by_id, components, prose, runs_python, table, with_clashing_columns, words
 
@@ -89,6 +90,21 @@ def test_the_shortcuts_agree_with_the_whole_edit_distance(spark, percent):
     assert [row[0] for row in verdicts.collect()] == [similar_by_hand(*pair, percent) for pair in pairs]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_shortcuts_for_long_texts_hold_at_every_length(spark, monkeypatch, percent):
+    monkeypatch.setattr(lines, "_SHORT_LENGTH", 0)
+    test_the_shortcuts_agree_with_the_whole_edit_distance(spark, percent)
+
+
+def test_short_texts_and_replaced_words_need_no_alignment(spark, monkeypatch):
+    own = words(200, "long")
+    replaced = ["other" if place % 20 == 0 else word for place, word in enumerate(own)]
+    pairs = [(prose(6, 1), prose(6, 2)), (prose(6, 1), prose(6, 1) + "s"), (" ".join(own), " ".join(replaced))]
+    monkeypatch.setattr(lines, "_aligning_cost", lambda *_: F.raise_error("aligned").cast("int"))
+    verdicts = table(spark, pairs, "a string, b string").select(is_similar(F.col("a"), F.col("b"), 0.8))
+    assert [row[0] for row in verdicts.collect()] == [False, True, True]
+
+
 @pytest.mark.parametrize("slice_rows", [8, 2_048])
 def test_the_result_equals_that_of_comparing_every_pair(spark, monkeypatch, slice_rows):
     chance = random.Random(5)
@@ -139,6 +155,32 @@ def test_groups_of_every_size_meet_each_other_but_not_themselves(spark, slice_ro
     assert {tuple(sorted(pair[:2])) for pair in pairs} == across
 
 
+def test_a_normal_form_is_the_runs_of_letters_whatever_parts_them(spark):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices("aaBÉд語𐐀   ,1_\t😀", k=chance.randrange(30))) for _ in range(500)]
+    texts.append("a " * 100_000)
+    found = table(spark, enumerate(texts)).select(normal_form(F.col("text"))).collect()
+    assert [row[0] for row in found] == [" ".join(re.findall(r"[^\W\d_]+", text.lower())) for text in texts]
+
+
+def test_signatures_are_exact_without_checks_for_overflow(spark):
+    def signature_by_hand(text):
+        padded = f"  {text}  "
+        runs = [xxhash.xxh64_intdigest(padded[at : at + 3].encode("utf-16-be"), 42) for at in range(len(padded) - 2)]
+        factors = random.Random(0).sample(range(2**30 + 1, 2**31, 2), HASHES)
+        return bytes(min((run >> 32) * factor % 2**32 for run in runs) >> 8 & 255 for factor in factors)
+
+    texts = [prose(size, size, "cc") for size in (1, 9, 200)]
+    signed = minhash(table(spark, enumerate(texts)).withColumn("gram", F.lit(3)), "text", "doc_id")
+    found = by_id(signed.select("doc_id", *SIGNATURE))
+    assert [np.array(found[key][1:], "<i8").tobytes() for key in range(3)] == list(map(signature_by_hand, texts))
+
+    aggregate = signed._jdf.queryExecution().analyzed().child()
+    least = aggregate.aggregateExpressions().last().child().aggregateFunction().child()
+    assert least.children().head().left().evalMode().toString() == "LEGACY"
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_odd_rows(spark):
     long = prose(80_000, "long")
     rows = [
