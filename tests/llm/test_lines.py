@@ -147,12 +147,60 @@ def test_a_wording_is_signed_once_and_shuffled_about_once_per_band(spark, monkey
 def test_groups_of_every_size_meet_each_other_but_not_themselves(spark, slice_rows):
     roots = [0] * 70 + [70] * 64 + [134] * 63 + [197] * 2 + [199, 200]
     alike = [(node, "all have one signature", 22, 3) for node in range(len(roots))]
+    forms = table(spark, alike, "node long, form string, length int, gram int")
+    signed = minhash(forms, "form", "node", "length")
+    joined = table(spark, [(node, root) for node, root in enumerate(roots) if node != root], "node long, root long")
+
+    def forms_of(nodes):
+        assert sorted(row.node for row in nodes.collect()) == list(range(len(roots)))
+        return forms.select("node", "form")
+
+    pairs = lines._pairs_across(signed, joined, forms_of, 0.8, slice_rows).collect()
+    assert sorted(tuple(sorted(pair)) for pair in pairs) == list(combinations(sorted(set(roots)), 2))
+
+
+@pytest.mark.parametrize("slice_rows", [32, 2_048])
+def test_a_single_link_between_groups_is_found_among_all_their_candidates(spark, slice_rows):
+    roots = [0] * 70 + [70] * 64 + [134] * 63 + [197] * 2 + [199, 200]
+    twins = {133: 69, 196: 100, 198: 150, 199: 33}
+    texts = [(node, prose(8, twins.get(node, node))) for node in range(len(roots))]
+    alike = [(node, "all have one signature", 22, 3) for node in range(len(roots))]
     signed = minhash(table(spark, alike, "node long, form string, length int, gram int"), "form", "node", "length")
     joined = table(spark, [(node, root) for node, root in enumerate(roots) if node != root], "node long, root long")
-    pairs = lines._pairs_across(signed, joined, 0.8, slice_rows).collect()
-    assert all((pair.root, pair.other_root) == (roots[pair.node], roots[pair.other_node]) for pair in pairs)
-    across = {(a, b) for a, b in combinations(range(len(roots)), 2) if roots[a] != roots[b]}
-    assert {tuple(sorted(pair[:2])) for pair in pairs} == across
+    forms = table(spark, texts, "node long, form string")
+    pairs = lines._pairs_across(signed, joined, lambda nodes: forms.join(nodes, "node"), 0.8, slice_rows).collect()
+    assert sorted(tuple(sorted(pair)) for pair in pairs) == [(0, 70), (0, 199), (70, 134), (134, 197)]
+
+
+def test_lines_of_one_template_are_not_listed_in_pairs(spark, monkeypatch):
+    texts = [f"{prose(9, 'template')} {prose(4, seed, 'bb')}" for seed in range(500)]
+    roots, sizes = components(texts, similar_pairs(texts)), []
+
+    def counting_stage(rows):
+        staged = stage(rows)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(lines, "stage", counting_stage)
+    found = by_id(dedup_lines(table(spark, enumerate(texts))))
+    firsts = {roots[text]: text for text in reversed(texts)}
+    assert sorted(row.text for row in found.values() if row.text) == sorted(firsts.values())
+    assert max(sizes) <= BANDS * len(texts)
+
+
+def test_both_sides_of_a_band_search_share_one_shuffle(spark, monkeypatch):
+    alike = [(node, node, "all have one signature", 22, 3) for node in range(3)]
+    forms = table(spark, alike, "node long, rank long, form string, length int, gram int")
+    ranked, plans = stage(minhash(forms, "form", "node", "length", "rank")), []
+
+    def explaining_stage(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows)
+
+    monkeypatch.setattr(lines, "stage", explaining_stage)
+    assert [len(row.buckets) for row in lines._meetings(ranked, 1_000, 0.8, 2_048).collect()] == [BANDS] * 3
+    assert len(plans) == 1 and "ReusedExchange" in plans[0]
 
 
 def test_a_normal_form_is_the_runs_of_letters_whatever_parts_them(spark):
