@@ -105,6 +105,13 @@ def test_short_texts_and_replaced_words_need_no_alignment(spark, monkeypatch):
     assert [row[0] for row in verdicts.collect()] == [False, True, True]
 
 
+def test_unlikely_pairs_get_their_verdict_without_an_alignment(spark, monkeypatch):
+    pairs = [(prose(90, 1), prose(90, 2)), (prose(90, 1), f"opening {prose(90, 1)} closing")]
+    monkeypatch.setattr(lines, "_aligning_cost", lambda *_: F.raise_error("aligned").cast("int"))
+    verdicts = table(spark, pairs, "a string, b string").select(is_similar(F.col("a"), F.col("b"), 0.8, likely=False))
+    assert [row[0] for row in verdicts.collect()] == [False, True]
+
+
 @pytest.mark.parametrize("slice_rows", [8, 2_048])
 def test_the_result_equals_that_of_comparing_every_pair(spark, monkeypatch, slice_rows):
     chance = random.Random(5)
