@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -103,12 +104,11 @@ class DailyRun:
         if "allocation" in pending:
             finish("allocation", self._write_roster())
         if feed_jobs := [job for job in pending if job in JOB_FEEDS]:
-            roster = self._stored_roster()
+            roster, decoding = self._stored_roster(), Lock()
             with ExitStack() as cleanup:
                 tables = self._tables_with_drops(cleanup, feed_jobs)
-                run_together(
-                    tables.spark, lambda job: finish(job, self._write_features(job, tables, roster)), feed_jobs
-                )
+                write = partial(self._write_features, tables=tables, roster=roster, decoding=decoding)
+                run_together(tables.spark, lambda job: finish(job, write(job)), feed_jobs)
         if "master" in pending:
             finish("master", compile_master(self.outputs, self.text_ids))
         return written
@@ -154,8 +154,11 @@ class DailyRun:
         rows = with_date_formats(rows, self.date_formats)
         return with_text_ids(rows, key) if self.text_ids and key in rows.columns else rows
 
-    def _write_features(self, job: str, tables: Tables, roster: DataFrame | None) -> DataFrame:
-        feed = self._as_read(tables[JOB_FEEDS[job]], "user_id" if job == "tickets" else KEY)
+    def _write_features(self, job: str, tables: Tables, roster: DataFrame | None, decoding: Lock) -> DataFrame:
+        # The first delivered feed to be opened decodes the drop folder. If the other didn't wait for that, Spark
+        # would decode the same files for it on other executors.
+        with decoding if job in JOB_LAYOUTS else nullcontext():
+            feed = self._as_read(tables[JOB_FEEDS[job]], "user_id" if job == "tickets" else KEY)
         match job:
             case "app_login":
                 features = login_features(feed, self._as_read(tables["collection_view"]), self.as_of, roster)
