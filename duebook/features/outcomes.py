@@ -12,6 +12,7 @@ from duebook.errors import ConfigurationError
 from duebook.functions.labels import in_label_set, value_of_label
 from duebook.operators.joins import broadcast_if_small, is_small
 from duebook.operators.skew import salted_join
+from duebook.sources.scratch import stage
 from duebook.sources.tables import Tables
 
 # The business's contact outcomes, best first.
@@ -87,11 +88,13 @@ class CommentLabels:
 
     The labels are a short list and are broadcast once that is checked. The notes (``st_comment``) grow
     with the feed. Only the few comments that need a note look it up, and once the notes are too many to
-    broadcast, they do so by a salted join.
+    broadcast, they do so by a salted join. That reads them twice, first to find the hot notes; with ``staged``
+    they are set aside for it, so that the feed is searched for them only once. A stream can't be staged.
     """
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, staged: bool = False):
         self._tables = tables
+        self._staged = staged
         self._labels = broadcast_if_small(tables["collection_labels"])
 
     def with_sub_disposition(self, comments: DataFrame) -> DataFrame:
@@ -124,6 +127,7 @@ class CommentLabels:
             noted = unlabelled.join(F.broadcast(notes), "comment_id", "left")
         else:
             history = self._tables["collection_comment_data"] if comments.isStreaming else None
+            unlabelled = stage(unlabelled) if self._staged else unlabelled
             noted = salted_join(unlabelled, notes, ["comment_id"], "left", keys_from=history)
         filled = self._with_label(noted, "status_id", "status", name).drop("status_id")
         return comments.where(~needs_note).unionByName(filled)

@@ -167,7 +167,8 @@ class DailyRun:
             case "payments":
                 features = payment_features(feed, self.as_of, roster)
             case "comments":
-                features = comment_features(feed, CommentLabels(tables), self.as_of, roster, OutcomeLadder.of(tables))
+                labels = CommentLabels(tables, staged=True)
+                features = comment_features(feed, labels, self.as_of, roster, OutcomeLadder.of(tables))
             case _:
                 features = ivr_features(feed, self.as_of, roster, self.call_date_mode)
         if feed.isEmpty():

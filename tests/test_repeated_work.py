@@ -3,10 +3,15 @@
 import pytest
 
 from duebook.errors import MissingColumnError
+from duebook.operators.joins import BROADCAST_ROWS
+from duebook.operators.skew import HOT_ROWS
 from duebook.plans import daily
 from duebook.sources.files import Delivery
 from duebook.sources.layouts import ALLOCATION
-from tests.tables import by_key, stored_rows
+from duebook.sources.outputs import OutputFolder
+from duebook.sources.tables import Tables
+from tests.rows import comment, roster
+from tests.tables import LABEL_IDS, bag, by_key, stored_rows
 from tests.workbooks import workbook
 
 # A delivery that is made up for the tests, with missing ids and dates, repeated rows and a file cut off on purpose.
@@ -23,6 +28,17 @@ def archive(files):
     return [{"file_path": path, "content": content} for path, content in files.items()]
 
 
+def plan_of(rows):
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def with_many_notes(spark, folder):
+    """The tables with so many further notes, which no comment uses, that they are not broadcast."""
+    tables = Tables(spark, folder)
+    unused = spark.range(1000, 1001 + BROADCAST_ROWS).selectExpr("id", "0 AS status_id")
+    return tables.replacing(st_comment=tables["st_comment"].union(unused))
+
+
 @pytest.fixture
 def found_decoded(spark, monkeypatch):
     """Watches a method of deliveries, and lists for each call on an export whether all files were decoded by then."""
@@ -54,3 +70,24 @@ def test_the_calls_are_written_although_the_payments_fail(spark, tables_dir, tmp
     with pytest.raises(MissingColumnError):
         daily.daily_run(spark, tables_dir(drop_files=archive(without_amounts)), output_dir=tmp_path)
     assert {row["customer_id"]: row["MTD_AI"] for row in stored_rows(tmp_path, "ivr_data")} == {"1": None, "2": 1}
+
+
+def test_the_join_with_many_notes_does_not_scan_the_comments_again(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(OutputFolder, "_stored", lambda _, name, table, rows: rows)
+    features = daily.comment_features(spark, with_many_notes(spark, awkward_dir))
+    assert plan_of(features).count("collection_comment_data.parquet") == 1
+    assert bag(features) == bag(daily.comment_features(spark, awkward_dir))
+
+
+def test_many_notes_with_a_hot_one_a_repeated_one_and_missing_ones(spark, tables_dir):
+    notes = [{"id": number, "status_id": LABEL_IDS[label]} for number, label in [(5, "PTP"), (6, "RTP"), (6, "Paid")]]
+    links = [(1, 5)] * 2 * HOT_ROWS + [(2, 6), (3, 7), (3, None), (None, 5)]
+    comments = [comment(customer, "09-02", comment_id=note) for customer, note in links]
+    folder = tables_dir(allocation_rows=roster(1, 2, 3, 4), collection_comment_data=comments, st_comment=notes)
+    features = daily.comment_features(spark, with_many_notes(spark, folder))
+    found = by_key(features.select("customer_id", "mtd_most_positive_comment", "mtd_comment_count"))
+    assert found == {"1": ("PTP", 2 * HOT_ROWS), "2": ("Paid", 2), "3": (None, 2), "4": (None, None)}
+
+
+def test_many_notes_and_no_comment(spark, silent_dir):
+    assert by_key(daily.comment_features(spark, with_many_notes(spark, silent_dir))) == dict.fromkeys("12", (None,) * 6)
