date_format_report: decode each export once

Symptom: The report scans the decoded files once for payments and once for calls. Both scans started on an empty cache, so Spark decoded files twice on different executors.
Evidence: On an archive of 6,000 files, a second decoding stage read 2,000 of them again and took 11 task seconds beside the first stage's 36.
Fix: The list of skipped files, which takes a single scan, is written first. The report then finds every file decoded, and no job is added.
Effect: at 1 GB of input CPU 598 -> 524 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.26 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2046 -> 1930 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 19.69 -> 13.57 GB, longest task 59 -> 73 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 574 -> 395 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.26 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -103,8 +103,9 @@ def date_format_report(
                 F.max(F.coalesce(*readings)).alias("last_time"),
             )
         )
-        stored = outputs.write_table("date_format_report", report)
+        # This single scan goes first and decodes the files. The report's two scans would both decode them.
         report_skipped(unused_files(file_statuses(drops)), DROP_FOLDER, outputs)
+        stored = outputs.write_table("date_format_report", report)
     return stored
 
 

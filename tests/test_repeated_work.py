@@ -1,17 +1,21 @@
 """What several steps of a job need is worked out once, and odd rows fare the same for it."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duebook.errors import MissingColumnError
 from duebook.operators.joins import BROADCAST_ROWS
 from duebook.operators.skew import HOT_ROWS
 from duebook.plans import daily
+from duebook.plans.file_loads import date_format_report
 from duebook.sources.files import Delivery
 from duebook.sources.layouts import ALLOCATION
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Tables
 from tests.rows import comment, roster
-from tests.tables import LABEL_IDS, bag, by_key, stored_rows
+from tests.tables import LABEL_IDS, at, bag, by_key, stored_rows
 from tests.workbooks import workbook
 
 # A delivery that is made up for the tests, with missing ids and dates, repeated rows and a file cut off on purpose.
@@ -58,6 +62,19 @@ def found_decoded(spark, monkeypatch):
     return watch
 
 
+@pytest.fixture
+def scans_per_write(monkeypatch):
+    """For each table that is written, how many scans of decoded files it takes. All scans of the first one decode."""
+    write, scans = DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        scans.append(len(re.findall(r"^\(\d+\) InMemoryTableScan", plan_of(writer._df), re.MULTILINE)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return scans
+
+
 def test_only_one_job_of_the_daily_run_decodes_the_drop_folder(spark, tables_dir, found_decoded):
     decoded = found_decoded("columns_delivered")
     master = daily.daily_run(spark, tables_dir(drop_files=archive(FILES)))
@@ -91,3 +108,15 @@ def test_many_notes_with_a_hot_one_a_repeated_one_and_missing_ones(spark, tables
 
 def test_many_notes_and_no_comment(spark, silent_dir):
     assert by_key(daily.comment_features(spark, with_many_notes(spark, silent_dir))) == dict.fromkeys("12", (None,) * 6)
+
+
+def test_a_single_scan_decodes_the_files_of_the_date_report(spark, tables_dir, tmp_path, scans_per_write):
+    report = date_format_report(spark, tables_dir(drop_files=archive(FILES)), output_dir=tmp_path)
+    assert sorted(report.collect()) == [
+        ("drops/calls.csv", "answer_date", "default", 2, at("09-03"), at("09-03")),
+        ("drops/calls.csv", "answer_date", "unparsed", 1, None, None),
+        ("drops/pay.csv", "create_date", "default", 3, at("09-02"), at("09-02")),
+    ]
+    skipped = sorted(row["file_path"] for row in stored_rows(tmp_path, "skipped_drops_files"))
+    assert skipped == ["drops/cut.csv", "drops/empty.csv"]
+    assert scans_per_write == [1, 2]
