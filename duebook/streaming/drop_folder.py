stream_drop_folder: decode each batch of exports once

Symptom: The totals scan a batch's decoded files once for payments and once for calls. Both scans started on an empty cache, so Spark decoded files twice on different executors.
Evidence: On an archive of 6,000 files, a second decoding stage read 3,000 of them again and took 10 task seconds beside the first stage's 30.
Fix: The skipped files, which take a single scan, are stored first, so the totals find every file decoded. A restart completes any batch that either table lacks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 452 -> 447 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.04 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1698 -> 1779 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 26.85 -> 18.25 GB, longest task 47 -> 52 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 543 -> 390 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.04 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -40,8 +40,9 @@ def stream_drop_folder(
 
     def store(arrived: DataFrame, batch: int | str) -> None:
         with Delivery(arrived, needs=SUMMARISED_COLUMNS) as drops:
-            totals.apply(str(batch), _contributions(drops))
+            # This single scan goes first and decodes the files. The totals' two scans would both decode them.
             skipped.apply(str(batch), unused_files(file_statuses(drops)).hint("rebalance"))
+            totals.apply(str(batch), _contributions(drops))
 
     if drop_dir is None:
         files = archived_folder(open_tables(spark, source).stream("drop_files"), DROP_FOLDER)
@@ -57,7 +58,8 @@ def stream_drop_folder(
         if not new.isEmpty():
             batch = str(len(taken.applied_batches))
             taken.apply(batch, new.withColumn("batch", F.lit(batch)))
-        for batch in taken.applied_batches[len(skipped.applied_batches) :]:
+        in_both_tables = min(len(skipped.applied_batches), len(totals.applied_batches))
+        for batch in taken.applied_batches[in_both_tables:]:
             store(taken.read().where(F.col("batch") == batch), batch)
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

@@ -10,11 +10,13 @@ from duebook.operators.joins import BROADCAST_ROWS
 from duebook.operators.skew import HOT_ROWS
 from duebook.plans import daily
 from duebook.plans.file_loads import date_format_report
+from duebook.sources.batch_tables import AppendTable, read_batch_table
 from duebook.sources.files import Delivery
 from duebook.sources.layouts import ALLOCATION
 from duebook.sources.outputs import OutputFolder
 from duebook.sources.tables import Tables
-from tests.rows import comment, roster
+from duebook.streaming.drop_folder import stream_drop_folder
+from tests.rows import comment, day, roster
 from tests.tables import LABEL_IDS, at, bag, by_key, stored_rows
 from tests.workbooks import workbook
 
@@ -120,3 +122,29 @@ def test_a_single_scan_decodes_the_files_of_the_date_report(spark, tables_dir, t
     skipped = sorted(row["file_path"] for row in stored_rows(tmp_path, "skipped_drops_files"))
     assert skipped == ["drops/cut.csv", "drops/empty.csv"]
     assert scans_per_write == [1, 2]
+
+
+def test_a_single_scan_decodes_the_files_of_a_streamed_batch(spark, tables_dir, tmp_path, scans_per_write):
+    totals = stream_drop_folder(spark, tables_dir(drop_files=archive(FILES)), output_dir=tmp_path)
+    assert by_key(totals) == {"payments": ("1", day("09-02"), 2, 10, None), "calls": ("2", day("09-03"), 1, None, 1)}
+    assert set(by_key(read_batch_table(spark, tmp_path / "live_skipped_files"))) == {"drops/cut.csv", "drops/empty.csv"}
+    assert scans_per_write == [1, 2]
+
+
+@pytest.mark.parametrize("behind", ["live_drop_totals", "live_skipped_files"])
+def test_a_restart_completes_a_batch_that_only_one_table_has(spark, tmp_path, monkeypatch, behind):
+    def watch():
+        return stream_drop_folder(spark, Tables(spark), drop_dir=tmp_path / "drops", output_dir=tmp_path)
+
+    def apply_to_the_others(table, batch, rows):
+        return not table.location.path.endswith(behind) and apply(table, batch, rows)
+
+    (tmp_path / "drops").mkdir()
+    for path in ("drops/pay.csv", "drops/cut.csv"):
+        (tmp_path / path).write_bytes(FILES[path])
+    apply = AppendTable.apply
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "apply", apply_to_the_others)
+        watch()
+    assert watch().select("row_count", "amount").collect() == [(2, 10)]
+    assert set(by_key(read_batch_table(spark, tmp_path / "live_skipped_files"))) == {"drops/cut.csv"}
